@@ -4,8 +4,6 @@ All functions take optional ``seen`` sightings, as ``sightings`` returns them. T
 every record, which lets a log be cleaned piece by piece with the same result as in one go.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +12,10 @@ from echoless.operators.comparison import has_match, lay_out, timed, with_earlie
 from echoless.operators.expiry import DROPPED, quick_verdict, settle_doubts, with_clock
 from echoless.operators.rule import DedupRule
 from echoless.operators.skew import lookup_join, narrow_to
-from echoless.sources.folders import materialize
+from echoless.sources.folders import Keep, materialize
 
 MAX_BROADCAST_CLOCKS = 10_000
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def drop_duplicates(records: DataFrame, rule: DedupRule = DedupRule(), seen: DataFrame | None = None) -> DataFrame:
     """The records that are no duplicates, unchanged."""
@@ -29,7 +25,10 @@ def drop_duplicates(records: DataFrame, rule: DedupRule = DedupRule(), seen: Dat
 def flag_duplicates(
     records: DataFrame, rule: DedupRule = DedupRule(), seen: DataFrame | None = None, keep: Keep = materialize
 ) -> DataFrame:
-    """Every record with the further column ``is_duplicate``, which is never null."""
+    """Every record with the further column ``is_duplicate``, which is never null.
+
+    A rule with a retention reads its intermediate results more than once, and stores them with ``keep``.
+    """
     if rule.retention_ms is not None:
         judged = _judge(records, rule, seen, keep)
         return judged.select(*records.columns, (F.col("_verdict") == DROPPED).alias("is_duplicate"))

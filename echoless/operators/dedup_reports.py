@@ -145,7 +145,7 @@ def sweep_retentions(
     judged = (
         duplicates.withColumn("_minutes", F.explode(F.lit(minutes)))
         .withColumn("_horizon", F.expr(f"_clock - _minutes * {MINUTE_MS}L"))
-        .withColumn("_verdict", quick_verdict(rule))
+        .select(*rows.columns, "_minutes", "_horizon", quick_verdict(rule).alias("_verdict"))
     )
     report_rows = (
         F.expr(

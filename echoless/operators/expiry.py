@@ -16,6 +16,7 @@ from echoless.operators.comparison import GRIDS, age_class, has_match, matches_i
 from echoless.operators.rule import DedupRule
 from echoless.operators.running import with_running
 from echoless.operators.skew import lookup_join, narrow_to
+from echoless.sources.folders import Keep, materialize
 
 BYPASSED, NEW, DROPPED, EXPIRED = "bypassed", "new", "dropped", "expired"
 SUMMARY_LEVELS = 3
@@ -54,7 +55,7 @@ def quick_verdict(rule: DedupRule) -> Column:
     )
 
 
-def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule) -> DataFrame:
+def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule, keep: Keep = materialize) -> DataFrame:
     """Fill in the null ``_verdict`` values of ``judged``. Both inputs are read more than once.
 
     The sightings are summarised in spans of time of three widths, each a multiple of the one before. Any stretch is
@@ -67,7 +68,7 @@ def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule) -> D
     fan_out = ceil(rule.window_ms ** (1 / SUMMARY_LEVELS)) + 1
     widths = F.explode(F.array(*(F.lit(fan_out**level).cast("bigint") for level in range(SUMMARY_LEVELS))))
     identity = {"_key": F.struct(*rule.keys), "_arrival": F.struct("_new", *rule.order)}
-    doubtful = doubtful.withColumns(identity)
+    doubtful = keep(doubtful).withColumns(identity)
 
     start = f"_ms - {rule.before}" if rule.arrival_time else f"greatest(_ms - {rule.before}, _horizon)"
     ends = doubtful.selectExpr(*identity, "_horizon", f"{start} AS _start", f"_ms + {rule.after} AS _end")
@@ -96,4 +97,4 @@ def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule) -> D
     question = [*identity, "_horizon"]
     answers = caught.select(*question, F.lit(DROPPED).alias("_verdict")).distinct()
     settled = doubtful.drop("_verdict").join(answers, question, "left").fillna({"_verdict": EXPIRED})
-    return judged.where("_verdict IS NOT NULL").unionByName(settled.drop(*identity))
+    return judged.where("_verdict IS NOT NULL").unionByName(keep(settled.drop(*identity)))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoless.model import PAIR_HEADERS, PAIR_POSITION, POSITION, RECORD
-from echoless.operators.join import DEFAULT_JOIN_WINDOW_MS, SIDES, USABLE, check_window
+from echoless.operators.join import DEFAULT_JOIN_WINDOW_MS, SIDES, USABLE, check_window, filter_by_partner
 from echoless.operators.records import stack
 from echoless.operators.running import with_running
 from echoless.operators.skew import find_crowds, lookup_join
@@ -45,10 +45,10 @@ def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT
     """
     check_window(window_ms)
     both = stack("side", left=left.select(*RECORD), right=right.select(*RECORD)).where(USABLE)
-    waiting = both.select("rec_key", "side", *POSITION, F.unix_millis("event_ts").alias("_ms"))
+    waiting = both.select("rec_key", "side", *POSITION, "event_ts", F.unix_millis("event_ts").alias("_ms"))
     found = []
     for pass_no in count():
-        outcomes = materialize(_match_stretches(waiting, window_ms, pass_no))
+        outcomes = materialize(_match_stretches(waiting.drop("event_ts"), window_ms, pass_no))
         found.append(outcomes.where("left_offset IS NOT NULL"))
         unfinished = outcomes.where("left_offset IS NULL")
         if unfinished.isEmpty():
@@ -57,8 +57,9 @@ def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT
         waiting = _without(waiting, found[-1])
         crowded_instants = unfinished.where("left_ms IS NOT NULL")
         if not crowded_instants.isEmpty():
-            found.append(materialize(_match_by_rank(waiting, crowded_instants)))
+            found.append(materialize(_match_by_rank(waiting.drop("event_ts"), crowded_instants)))
             waiting = _without(waiting, found[-1])
+        waiting = materialize(filter_by_partner(waiting, window_ms, has_partner=True))
     return reduce(DataFrame.unionByName, found).selectExpr(*PAIR_POSITION, "rec_key", "right_ms - left_ms AS lag_ms")
 
 
@@ -81,8 +82,10 @@ def _match_stretches(records: DataFrame, window_ms: int, pass_no: int) -> DataFr
     ):
         times = {side: nearest(F.expr(f"IF(side = '{side}', _ms, NULL)")).over(frame) for side in SIDES}
         blocks = blocks.withColumns({f"{name}_{side}": F.coalesce(ms, F.expr(unknown)) for side, ms in times.items()})
+    gap_to = {side: f"least(_ms - previous_{side}, next_{side} - _ms)" for side in SIDES}
+    hopeful = blocks.where(f"IF(side = 'left', {gap_to['right']}, {gap_to['left']}) <= {window_ms}")
     task = partial(_match_partition, window_ms=window_ms, stretch_rows=(GROUPS_PER_STRETCH + pass_no % 7) * group_rows)
-    return blocks.sortWithinPartitions("_block", "rec_key", *order).mapInPandas(task, OUTCOME_SCHEMA)
+    return hopeful.drop("_slices", "_width").sortWithinPartitions("_block", "rec_key", *order).mapInPandas(task, OUTCOME_SCHEMA)
 
 
 def _first_copies(records: DataFrame, limit: int) -> DataFrame:
@@ -115,11 +118,11 @@ def _match_partition(batches: Iterator[pd.DataFrame], window_ms: int, stretch_ro
     for rows, starts in _stretches(batches, stretch_rows):
         times, sides = rows["_ms"].tolist(), (rows["side"] == "right").tolist()
         positions = list(zip(rows["partition_no"].tolist(), rows["offset_no"].tolist()))
+        keys, home = rows["rec_key"].tolist(), rows["_home"].tolist()
         columns = times, sides, positions, rows["_hides_more"].tolist()
         ends = [*starts[1:], len(rows)]
         before = rows[["previous_left", "previous_right"]].to_numpy()[starts].tolist()
         after = rows[["next_left", "next_right"]].to_numpy()[np.subtract(ends, 1)].tolist()
-        keys, home = rows["rec_key"].tolist(), rows["_home"].tolist()
         outcomes = []
         for start, end, low, high in zip(starts, ends, before, after):
             line = _TimeLine(*(column[start:end] for column in columns), window_ms, low, high)
@@ -127,7 +130,7 @@ def _match_partition(batches: Iterator[pd.DataFrame], window_ms: int, stretch_ro
                 a, b = start + a, start + b
                 if home[a]:
                     outcomes.append((keys[a], *positions[a], *positions[b], times[a], times[b]))
-            if line.unfinished:
+            if any(home[start + row] for row in line.undecided_left_rows()):
                 a, b = (start + each for each in line.crowded_pair or (0, 0))
                 instants = (times[a], times[b]) if line.crowded_pair and home[a] else (None, None)
                 outcomes.append((keys[start], None, None, None, None, *instants))
@@ -172,7 +175,8 @@ class _TimeLine:
         self.previous, self.next = list(range(-1, len(self.heads) - 1)), list(range(1, len(self.heads) + 1))
         self.positions, self.hides_more, self.window, self.low, self.high = positions, hides_more, window, low, high
         self.candidates = []
-        self.unfinished = False
+        self.doubted_rows = []
+        self.halted = False
         self.crowded_pair = None
 
     def certain_pairs(self) -> Iterator[tuple[int, int]]:
@@ -185,15 +189,23 @@ class _TimeLine:
                 certain = self._is_certain(lots, lag)
                 if certain:
                     yield rows
+                else:
+                    self.doubted_rows.append(rows[0])
                 if self.hides_more[rows[0]] or self.hides_more[rows[1]]:
-                    self.unfinished = True
+                    self.halted = True
                     self.crowded_pair = rows if certain and not self._is_tied(lots, lag) else None
                     return
                 self._use(lots[0])
                 self._use(lots[1])
             self._offer(min(lots), max(lots))
-        free = (lot for lot, (head, end) in enumerate(zip(self.heads, self.ends)) if head < end)
-        self.unfinished |= any(min(self._distances_to_doubt(lot)) <= self.window for lot in free)
+
+    def undecided_left_rows(self) -> Iterator[int]:
+        """After matching: a row of each left lot that may have a partner other than those yielded."""
+        yield from self.doubted_rows
+        for lot, (head, end) in enumerate(zip(self.heads, self.ends)):
+            if head < end and not self.sides[lot]:
+                if self.halted or min(self._distances_to_doubt(lot)) <= self.window:
+                    yield head
 
     def _offer(self, first: int, second: int) -> None:
         if self._can_pair(first, second):
@@ -233,7 +245,6 @@ class _TimeLine:
         bounds, inwards = (self.low, max) if from_low <= lag else (self.high, min)
         for side, lot in enumerate(lots):
             bounds[side] = inwards(bounds[side], self.times[lot])
-        self.unfinished = True
         return False
 
     def _is_tied(self, lots: tuple[int, int], lag: int) -> bool:

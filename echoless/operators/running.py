@@ -89,9 +89,11 @@ def with_range(rows: DataFrame, columns: Sequence[str], cuts: Sequence[str]) ->
     ranged = rows.withColumn("_range", F.lit(0))
     if not cuts:
         return ranged
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(rows.select(*columns).schema))
+    # One nullable type for both sides spares each comparison a cast.
+    kind = rows.select(*columns).schema.toNullable()
+    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(kind))
+    ranged = ranged.withColumn("_sought", F.struct(*columns).cast(kind))
     for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col("_range") + (1 << bit)
-        reached = F.struct(*columns) >= F.try_element_at(bounds, further)
-        ranged = ranged.withColumn("_range", F.when(reached, further).otherwise(F.col("_range")))
-    return ranged
+        reached = F.col("_sought") >= F.get(bounds, F.expr(f"_range | {(1 << bit) - 1}"))
+        ranged = ranged.withColumn("_range", F.when(reached, F.expr(f"_range | {1 << bit}")).otherwise(F.col("_range")))
+    return ranged.drop("_sought")

@@ -28,13 +28,15 @@ from echoless.plans.dedup import EARLIER_IN_PARTITION_SQL, LATEST_MATCHES_SQL, M
 from echoless.plans.delivery import PUBLISHED_SQL, SENT_EARLIER_SQL
 from echoless.plans.joins import PAIR_CONTENT_SQL, PARTNERS_SQL
 from echoless.plans.records import PARSED_LINES_SQL
+from echoless.settings import broker_servers
+from echoless.sources.broker import Broker
 from echoless.sources.folders import Folder, scratch_folder
 from echoless.sources.tables import read_table
 from echoless.sources.topics import Topic, TopicStore, header_names
 from echoless.streaming.dedup import DedupJob
 from echoless.streaming.ingest import LineIngestJob
 from echoless.streaming.join import JoinJob
-from echoless.streaming.rekey import RekeyJob
+from echoless.streaming.rekey import ForwardJob, RekeyJob
 from echoless.streaming.replay import replay_tables
 
 OUTPUT_GROUP = "output-reader"
@@ -175,3 +177,50 @@ SELECT l.producer_id AS left_producer, l.seq_no AS left_seq, r.producer_id AS ri
        {PAIR_CONTENT_SQL}
 FROM sends l JOIN sends r ON l.topic = 'left' AND r.topic = 'right' AND {PARTNERS_SQL}
 """
+
+
+def copy_through_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the input log into an intermediate topic and from there on to the output topic, which is returned."""
+    work, replay = scratch_folder(spark, "through"), replay_tables(spark, folder, ["offset_no"], "input_log")
+    store = TopicStore(spark, work / "topics")
+    through, output = store.topic("through"), store.topic("output")
+    replay.drive(
+        ForwardJob(spark, work / "first", *replay.sources, [through]),
+        ForwardJob(spark, work / "second", through, [output]),
+    )
+    return output.read().select(*RECORD)
+
+
+INPUT_RECORDS_SQL = "SELECT partition_no, offset_no, rec_key, rec_value, event_ts FROM input_log"
+
+
+def copy_to_two_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the input log to two topics while reading it once, and return both, told apart by ``sink``."""
+    work, replay = scratch_folder(spark, "copies"), replay_tables(spark, folder, ["offset_no"], "input_log")
+    store = TopicStore(spark, work / "topics")
+    through, output = store.topic("through"), store.topic("output")
+    replay.drive(ForwardJob(spark, work / "state", *replay.sources, [through, output]))
+    return stack("sink", through=through.read(), output=output.read()).select("sink", *RECORD)
+
+
+TWO_COPIES_SQL = f"SELECT unnest(['through', 'output']) AS sink, * FROM ({INPUT_RECORDS_SQL})"
+
+
+def run_all_jobs(spark: SparkSession, folder: str, topics: Broker | TopicStore | None = None) -> DataFrame:
+    """Try out a deployment: load the three logs into topics, run all three jobs, and return each ``job``'s output.
+
+    Unless ``topics`` is given, they are on the brokers that ``spark.echoless.brokerServers`` names, or without that
+    setting in a scratch folder. Their names begin with "trial-", and they should be empty.
+    """
+    work, servers = scratch_folder(spark, "trial"), broker_servers(spark)
+    topics = topics or (Broker(spark, servers) if servers else TopicStore(spark, work / "topics"))
+
+    def topic(name: str) -> Topic:
+        return topics.topic(f"trial-{name}")
+
+    for name in ("input", "left", "right"):
+        topic(name).forward(read_table(spark, folder, f"{name}_log"))
+    DedupJob(spark, work / "dedup", topic("input"), [topic("dedup")]).run_available()
+    JoinJob(spark, work / "join", topic("left"), topic("right"), topic("join")).run_available()
+    RekeyJob(spark, work / "rekey", topic("input"), topic("through"), topic("rekey")).run_available()
+    return stack("job", **{name: topic(name).read() for name in ("dedup", "join", "rekey")}).select("job", *RECORD)

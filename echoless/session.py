@@ -4,14 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Continuous jobs apply these to their query's own copy of the session.
+MICRO_BATCH_SETTINGS = {
+    # Lets a small cached batch shrink to a few partitions, and so to a few output files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Ids and times hardly compress, and trying triples the cost of caching.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Unlike the default encoding, this one has statistics, so that time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 RECOMMENDED_SETTINGS = {
+    **MICRO_BATCH_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Lets a small cached micro-batch shrink to a few partitions, and so to a few output files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Unlike the default encoding, this one has statistics, so that time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch generates more classes than the default of 100, and the next one needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Capturing a Python call site for every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

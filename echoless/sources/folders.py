@@ -10,7 +10,7 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -132,6 +132,8 @@ class Folder:
 
 
 Location = str | PurePath | Folder
+# A way to hold rows that are read more than once: ``materialize``, or a cache that its owner releases.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def read_folders(

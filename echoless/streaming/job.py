@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from echoless.session import MICRO_BATCH_SETTINGS
 from echoless.sources.folders import Folder, Location
 from echoless.sources.topics import Topic, WriteId
 
@@ -78,8 +79,8 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", (self.state / "checkpoint").path).start()
 
     def _process(self, rows: DataFrame, number: int) -> None:
-        # This session is the query's own copy. Without the setting, each small cached batch keeps all its partitions.
-        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        for name, value in MICRO_BATCH_SETTINGS.items():
+            rows.sparkSession.conf.set(name, value)
         with MicroBatch(self.run_id, number) as batch:
             self.process(rows, batch)
 
