@@ -8,21 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one valid JSON object, else null.
+def parse_sealed(text: Column) -> Column:
+    """Parse text that starts like an object. ``unseal`` then gives the object.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an array whose
     second element is its hash: only if that is where it was put did the text end with its object.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.try_parse_json(F.when(text.rlike(r"^\s*\{"), sealed))
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.try_parse_json(F.when(text.startswith("{") | text.rlike(r"^\s+\{"), sealed))
 
-    def unseal(array: Column) -> Column:
-        return F.when(F.try_variant_get(array, "$[1]", "bigint") == seal, F.variant_get(array, "$[0]", "variant"))
 
-    # The one-element array binds the parsed value to a name, so that the text is parsed once.
-    return F.get(F.transform(F.array(parsed), unseal), 0)
+def unseal(parsed: Column, text: Column) -> Column:
+    """The text as a variant if it is exactly one valid JSON object, else null."""
+    intact = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(intact, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def string_member(document: Column, name: str) -> Column:

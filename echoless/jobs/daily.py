@@ -1,5 +1,6 @@
 """Jobs that take a log one UTC day of arrival at a time."""
 
+from collections.abc import Iterator
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from echoless.functions.time import utc_date
 from echoless.model import ARRIVAL_ORDER, RECORD_SCHEMA
 from echoless.operators.dedup import drop_duplicates, relevant_sightings, sightings
 from echoless.operators.rule import DedupRule
-from echoless.sources.folders import Folder, Location, read_folders
+from echoless.sources.folders import Folder, Location, read_folders, scratch_folder
 from echoless.sources.keyed_table import KeyedTable
 
 REGISTRY_SCHEMA = (
@@ -18,37 +19,38 @@ REGISTRY_SCHEMA = (
 )
 
 
-def arrival_days(log: DataFrame) -> list[date]:
-    """The days on which records arrived, oldest first."""
-    return sorted(day for (day,) in log.select(utc_date("arrived_ts")).distinct().collect())
+def split_by_day(log: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Each day on which records arrived, oldest first, with those records.
 
-
-def arrivals_on(log: DataFrame, day: date) -> DataFrame:
-    """One day's records. The filter reaches the scan, so a log that is stored in arrival order is not read whole."""
-    start = _start_of(day)
-    return log.where((F.col("arrived_ts") >= start) & (F.col("arrived_ts") < start + timedelta(days=1)))
+    One pass sorts the log into scratch folders, since filtering it for every day could read it whole every time.
+    """
+    days = scratch_folder(log.sparkSession, "days") / "log"
+    days.publish(log.withColumn("day", utc_date("arrived_ts")), partition_by=["day"])
+    for name in days.names():
+        yield date.fromisoformat(name.removeprefix("day=")), read_folders(log.sparkSession, [days / name], log.schema)
 
 
 class CleanTable:
     """A log without its duplicates, in one folder per ``load_date``, with the sightings that later days need."""
 
     def __init__(self, spark: SparkSession, path: Location, rule: DedupRule = DedupRule()):
+        if rule.retention_ms is not None:
+            raise ValueError("a clean table compares with all earlier days, so its rule cannot have a retention")
         self.spark, self.rule = spark, rule
         self._records, self._sightings = (Folder(spark, str(path)) / name for name in ("records", "sightings"))
 
     def load(self, log: DataFrame) -> None:
         """Load all days of ``log``, from the first that is not finished."""
-        for day in arrival_days(log):
-            self.load_day(log, day)
+        for day, records in split_by_day(log):
+            self.load_day(day, records)
 
-    def load_day(self, log: DataFrame, day: date) -> None:
-        """Load a complete day, which appears in one step. A day that is loaded already stays as it is."""
+    def load_day(self, day: date, records: DataFrame) -> None:
+        """Load all the records that arrived on a day, in one step. A day that is loaded already stays as it is."""
         name, loaded = f"load_date={day}", self._records.names()
         if name in loaded:
             return
         if loaded and name < loaded[-1]:
             raise ValueError(f"{day} cannot be loaded after a later day, whose duplicates it might reveal")
-        records = arrivals_on(log, day)
         own = sightings(records, self.rule)
         (self._sightings / name).publish(own)
         seen = None
@@ -73,11 +75,17 @@ class IdRegistry(KeyedTable):
     def __init__(self, spark: SparkSession, path: Location):
         super().__init__(spark, path, REGISTRY_SCHEMA, _merge_registry_rows)
 
-    def merge_day(self, log: DataFrame, day: date) -> None:
-        """Merge in a complete day. The order of days does not matter, and a day counts once however often given."""
-        records = arrivals_on(log, day).where("rec_value IS NOT NULL")
-        times = ("event_ts AS first_ts", "event_ts AS last_ts")
-        self.upsert(records.selectExpr("rec_value AS event_id", *ARRIVAL_ORDER, "rec_key", *times, "1 AS n_records"), str(day))
+    def load(self, log: DataFrame) -> None:
+        """Merge in all days of ``log``."""
+        for day, records in split_by_day(log):
+            self.merge_day(day, records)
+
+    def merge_day(self, day: date, records: DataFrame) -> None:
+        """Merge in all the records that arrived on a day. Days may come in any order, and each counts only once."""
+        rows = records.where("rec_value IS NOT NULL").selectExpr(
+            "*", "rec_value AS event_id", "event_ts AS first_ts", "event_ts AS last_ts", "1 AS n_records"
+        )
+        self.upsert(rows, str(day))
 
 
 def _merge_registry_rows(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ from echoless.sources.topics import Topic, WriteId
 REJECTED_SCHEMA = f"{LINE_HEADERS}, line_text string, event_ts timestamp"
 
 
-def load_lines(lines: DataFrame, topic: Topic, quarantine_path: Location, write_id: WriteId, separator: str = ":") -> None:
+def load_lines(
+    lines: DataFrame, topic: Topic, quarantine_path: Location, write_id: WriteId, separator: str = ":"
+) -> None:
     """Append lines to ``topic`` in the order they were read, and quarantine keyed lines without the separator."""
     parsed = parse_lines(lines, separator)
     quarantine = Folder(lines.sparkSession, str(quarantine_path)) / f"{write_id.writer}-{write_id.batch}"

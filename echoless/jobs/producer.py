@@ -1,6 +1,7 @@
 """Publishing producers' sends to their topics, each once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from echoless.model import SEND_HEADERS, SEND_ID
 from echoless.operators.transactions import published_sends
@@ -13,7 +14,11 @@ def publish(store: TopicStore, sends: DataFrame) -> DataFrame:
     A retry lands once, even if it comes in a later call. One producer's sends in a partition keep their order.
     """
     planned_at = store.next_commit()
-    missing = sends.dropDuplicates(list(SEND_ID)).join(receipts(store), [*SEND_ID, "topic"], "left_anti")
+    missing = sends.dropDuplicates(list(SEND_ID))
+    if planned_at:
+        # A retry repeats its event time, so what landed before the earliest of these sends need not be compared.
+        landed = receipts(store).where(F.col("event_ts") >= sends.select(F.min("event_ts")).scalar())
+        missing = missing.join(landed, list(SEND_ID), "left_anti")
     store.append(missing, SEND_ID, SEND_HEADERS, planned_at=planned_at)
     return receipts(store)
 

@@ -12,6 +12,7 @@ from echoless.operators.comparison import has_match, lay_out, timed, with_earlie
 from echoless.operators.expiry import DROPPED, quick_verdict, settle_doubts, with_clock
 from echoless.operators.rule import DedupRule
 from echoless.operators.skew import lookup_join, narrow_to
+from echoless.operators.sliding import block_of
 from echoless.sources.folders import Keep, materialize
 
 MAX_BROADCAST_CLOCKS = 10_000
@@ -77,8 +78,10 @@ def retained_sightings(seen: DataFrame, rule: DedupRule) -> DataFrame:
 
 def relevant_sightings(seen: DataFrame, records: DataFrame, rule: DedupRule) -> DataFrame:
     """``seen`` without most sightings that cannot matter to ``records``, so that a small batch shuffles little."""
-    id_hash = F.xxhash64(*rule.keys)
-    relevant = narrow_to(seen, id_hash, records.select(id_hash))
+    place = F.xxhash64(*rule.keys, block_of(rule.before, rule.after))
+    window_ends = F.expr(f"explode(array(_ms - {rule.before}, _ms + {rule.after}))")
+    wanted = timed(records, rule).withColumn("_ms", window_ends).select(place)
+    relevant = narrow_to(timed(seen, rule), place, wanted).select(*seen.columns)
     if rule.retention_ms is None or rule.arrival_time:
         return relevant
     clock_setters = seen.groupBy(*rule.scope).agg(F.max_by(F.struct(*seen.columns), rule.time).alias("_latest"))
@@ -100,4 +103,4 @@ def _judge(records: DataFrame, rule: DedupRule, seen: DataFrame | None, keep: Ke
     judged = keep(
         compared.select(*records.columns, "_new", "_ms", "_stamp", "_horizon", quick_verdict(rule).alias("_verdict"))
     )
-    return settle_doubts(judged.where("_new"), judged, rule)
+    return settle_doubts(judged.where("_new"), judged, rule, keep)

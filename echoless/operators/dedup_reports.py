@@ -74,11 +74,12 @@ def bursts(log: DataFrame, gap_ms: int = DEFAULT_WINDOW_MS // 2) -> DataFrame:
     cell_bursts = (
         cells.withColumn("opens_ts", F.when(continues, None).otherwise(F.col("first_ts")))
         .withColumn("start_ts", F.max("opens_ts").over(so_far(["rec_value"], "_cell")))
-        .select(*on, "start_ts", F.max("last_ts").over(burst).alias("end_ts"), F.sum("n").over(burst).alias("n_records"))
+        .withColumns({"end_ts": F.max("last_ts").over(burst), "n_records": F.sum("n").over(burst)})
         .where("n_records > 1")
     )
+    senders = records.select(*on, "rec_key").distinct()
     return (
-        lookup_join(records.select(*on, "rec_key").distinct(), cell_bursts, on, ["rec_key"], crowds=find_crowds(records, on))
+        lookup_join(senders, cell_bursts, on, ["rec_key"], crowds=find_crowds(records, on))
         .groupBy(F.col("rec_value").alias("event_id"), "start_ts", "end_ts", "n_records")
         .agg(F.count_distinct("rec_key").alias("n_keys"))
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoless.functions.time import HOUR_MS, floor_to
+from echoless.functions.time import MINUTE_MS, floor_to
 from echoless.operators.dedup import flag_duplicates
 from echoless.operators.join import USABLE
 from echoless.operators.rule import DedupRule
@@ -16,19 +16,20 @@ from echoless.sources.folders import materialize
 def repeat_gaps(log: DataFrame) -> DataFrame:
     """How often (``n``) each gap in milliseconds lies between successive distinct times of one key and value.
 
-    Times are sorted within each hour, and only each hour's first and last are compared across hours.
+    Times are sorted within cells of ten minutes, which cannot hold more than 600,000 distinct ones. Across cells
+    only each one's first and last are compared.
     """
     message = ["rec_key", "rec_value"]
-    hours = (
+    cells = (
         log.where(USABLE)
         .withColumn("ms", F.unix_millis("event_ts"))
-        .groupBy(floor_to("ms", HOUR_MS).alias("hour"), *message)
+        .groupBy(floor_to("ms", 10 * MINUTE_MS).alias("cell"), *message)
         .agg(F.sort_array(F.collect_set("ms")).alias("times"))
     )
     inner = "transform(slice(times, 2, size(times)), (ms, i) -> ms - times[i])"
     return (
-        hours.selectExpr("hour", *message, "times[0] AS first", "element_at(times, -1) AS last", f"{inner} AS gaps")
-        .withColumn("previous", F.lag("last").over(Window.partitionBy(F.xxhash64(*message), *message).orderBy("hour")))
+        cells.selectExpr("cell", *message, "times[0] AS first", "element_at(times, -1) AS last", f"{inner} AS gaps")
+        .withColumn("previous", F.lag("last").over(Window.partitionBy(F.xxhash64(*message), *message).orderBy("cell")))
         .selectExpr("explode(array_append(gaps, first - previous)) AS gap")
         .where("gap IS NOT NULL")
         .groupBy("gap")

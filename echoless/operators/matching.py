@@ -85,7 +85,8 @@ def _match_stretches(records: DataFrame, window_ms: int, pass_no: int) -> DataFr
     gap_to = {side: f"least(_ms - previous_{side}, next_{side} - _ms)" for side in SIDES}
     hopeful = blocks.where(f"IF(side = 'left', {gap_to['right']}, {gap_to['left']}) <= {window_ms}")
     task = partial(_match_partition, window_ms=window_ms, stretch_rows=(GROUPS_PER_STRETCH + pass_no % 7) * group_rows)
-    return hopeful.drop("_slices", "_width").sortWithinPartitions("_block", "rec_key", *order).mapInPandas(task, OUTCOME_SCHEMA)
+    in_order = hopeful.drop("_slices", "_width").sortWithinPartitions("_block", "rec_key", *order)
+    return in_order.mapInPandas(task, OUTCOME_SCHEMA)
 
 
 def _first_copies(records: DataFrame, limit: int) -> DataFrame:
@@ -110,8 +111,8 @@ def _match_by_rank(records: DataFrame, instant_pairs: DataFrame) -> DataFrame:
 
 
 def _without(records: DataFrame, pairs: DataFrame) -> DataFrame:
-    used = stack("side", **{side: pairs.select(f"{side}_partition", f"{side}_offset").toDF(*POSITION) for side in SIDES})
-    return materialize(records.join(used, ["offset_no", "partition_no", "side"], "left_anti"))
+    used = {side: pairs.select(f"{side}_partition", f"{side}_offset").toDF(*POSITION) for side in SIDES}
+    return materialize(records.join(stack("side", **used), ["offset_no", "partition_no", "side"], "left_anti"))
 
 
 def _match_partition(batches: Iterator[pd.DataFrame], window_ms: int, stretch_rows: int) -> Iterator[pd.DataFrame]:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoless.functions.json import parse_object, string_member
+from echoless.functions.json import parse_sealed, string_member, unseal
 from echoless.functions.text import decode_text, is_ill_formed
 from echoless.functions.time import producer_time
 from echoless.model import LINE_ID, POSITION, SOURCE_POSITION
@@ -57,7 +57,8 @@ def parse_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
 def with_document(records: DataFrame, column: str = "rec_value") -> DataFrame:
     """Add ``document``: the column parsed as a JSON object, or null if it is none."""
     # Spark does not inline a generator's output, so later filters and projections share one parse.
-    return records.withColumn("document", F.explode(F.array(parse_object(F.col(column)))))
+    parsed = records.withColumn("document", F.explode(F.array(parse_sealed(F.col(column)))))
+    return parsed.withColumn("document", unseal(F.col("document"), F.col(column)))
 
 
 def with_string_members(records: DataFrame, *names: str) -> DataFrame:

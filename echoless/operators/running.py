@@ -8,6 +8,7 @@ of the ranges before it.
 from collections.abc import Sequence
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -85,15 +86,18 @@ def as_cuts(rows: DataFrame, columns: Sequence[str], limit: int) -> list[str]:
 
 
 def with_range(rows: DataFrame, columns: Sequence[str], cuts: Sequence[str]) -> DataFrame:
-    """Add ``_range``, the number of cuts at or before each row, by a binary search that stays in generated code."""
-    ranged = rows.withColumn("_range", F.lit(0))
+    """Add ``_range``, the number of cuts at or before each row, found by binary search."""
     if not cuts:
-        return ranged
+        return rows.withColumn("_range", F.lit(0))
     # One nullable type for both sides spares each comparison a cast.
     kind = rows.select(*columns).schema.toNullable()
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(kind))
-    ranged = ranged.withColumn("_sought", F.struct(*columns).cast(kind))
+    # As a subquery the cuts reach each task as one block of bytes; a literal would be an object for every value.
+    text = rows.sparkSession.createDataFrame(pa.table({"cuts": [f"[{','.join(cuts)}]"]}))
+    bounds = text.select(F.from_json("cuts", ArrayType(kind))).scalar()
+    # A projection for each step stays in generated code, which a higher-order function would not.
+    ranged = rows.withColumns({"_sought": F.struct(*columns).cast(kind), "_range": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
         reached = F.col("_sought") >= F.get(bounds, F.expr(f"_range | {(1 << bit) - 1}"))
-        ranged = ranged.withColumn("_range", F.when(reached, F.expr(f"_range | {1 << bit}")).otherwise(F.col("_range")))
-    return ranged.drop("_sought")
+        ranged = ranged.withColumn("_range", F.col("_range") + F.when(reached, 1 << bit).otherwise(0))
+    # The generator keeps later joins from inlining the steps into each other, which would double with every step.
+    return ranged.drop("_sought").withColumn("_range", F.explode(F.array("_range")))

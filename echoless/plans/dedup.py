@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoless.jobs.daily import CleanTable, IdRegistry, arrival_days
+from echoless.jobs.daily import CleanTable, IdRegistry
 from echoless.jobs.resume import as_ledger, load_ledger, resume_from_ledger, save_ledger
 from echoless.model import POSITION, RECORD
 from echoless.operators.dedup import drop_duplicates, flag_duplicates, sightings, with_retained, with_verdicts
@@ -11,7 +11,7 @@ from echoless.operators.records import with_string_members
 from echoless.operators.rule import DEFAULT_WINDOW_MS, PARTITION_RULE, DedupRule
 from echoless.operators.spacing import drop_duplicates_of_kept
 from echoless.plans.records import JSON_MEMBERS_SQL
-from echoless.sources.folders import Location, scratch_folder
+from echoless.sources.folders import Location, materialize, scratch_folder
 from echoless.sources.tables import read_table, table_source
 
 # Conditions on a record r and another record s.
@@ -91,8 +91,8 @@ FROM ({LATEST_MATCHES_SQL})
 
 def dedup_by_json_id(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON log without repeats of the id inside its values, even where the rest of the payload differs."""
-    log = with_string_members(read_table(spark, folder, "json_log"), "event_id")
-    return drop_duplicates(log, DedupRule(event_id="event_id")).select(*RECORD, "event_id")
+    parsed_once = materialize(with_string_members(read_table(spark, folder, "json_log"), "event_id"))
+    return drop_duplicates(parsed_once, DedupRule(event_id="event_id")).select(*RECORD, "event_id")
 
 
 JSON_ID_SURVIVORS_SQL = f"""
@@ -186,9 +186,8 @@ SELECT * EXCLUDE (arrived_ts), CAST(epoch_ms(epoch_ms(arrived_ts)) AS DATE) AS l
 
 def first_seen_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the input log day by day into a registry of ids, and return that registry."""
-    log, registry = read_table(spark, folder, "input_log"), IdRegistry(spark, scratch_folder(spark, "registry"))
-    for day in arrival_days(log):
-        registry.merge_day(log, day)
+    registry = IdRegistry(spark, scratch_folder(spark, "registry"))
+    registry.load(read_table(spark, folder, "input_log"))
     return registry.read().drop("arrived_ts")
 
 

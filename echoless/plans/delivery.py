@@ -144,7 +144,8 @@ def commit_rewinds(spark: SparkSession, folder: str) -> DataFrame:
 
 REWINDS_SQL = """
 SELECT *, (SELECT count(*) FROM input_log r
-           WHERE r.partition_no = c.partition_no AND offset_no >= to_offset AND offset_no < from_offset) AS n_redelivered
+           WHERE r.partition_no = c.partition_no
+             AND offset_no >= to_offset AND offset_no < from_offset) AS n_redelivered
 FROM (
     SELECT commit_no, group_name, partition_no,
            lag(next_offset) OVER (PARTITION BY group_name, partition_no ORDER BY commit_no) AS from_offset,

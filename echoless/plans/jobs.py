@@ -121,7 +121,8 @@ WHERE NOT EXISTS (
 
 def console_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Feed the console lines into a topic, drop repeated messages, and return both output topics."""
-    work, replay = scratch_folder(spark, "console"), replay_tables(spark, folder, ["read_ts", *LINE_ID], "console_lines")
+    work = scratch_folder(spark, "console")
+    replay = replay_tables(spark, folder, ["read_ts", *LINE_ID], "console_lines")
     store = TopicStore(spark, work / "topics")
     lines, through, output = (store.topic(name, LINE_HEADERS) for name in ("input", "through", "output"))
     rule = DedupRule(order=LINE_ORDER).expiring(arrival_time="event_ts")
@@ -219,7 +220,7 @@ def run_all_jobs(spark: SparkSession, folder: str, topics: Broker | TopicStore |
         return topics.topic(f"trial-{name}")
 
     for name in ("input", "left", "right"):
-        topic(name).forward(read_table(spark, folder, f"{name}_log"))
+        topic(name).forward(read_table(spark, folder, f"{name}_log").withColumn("arrived_ts", F.current_timestamp()))
     DedupJob(spark, work / "dedup", topic("input"), [topic("dedup")]).run_available()
     JoinJob(spark, work / "join", topic("left"), topic("right"), topic("join")).run_available()
     RekeyJob(spark, work / "rekey", topic("input"), topic("through"), topic("rekey")).run_available()

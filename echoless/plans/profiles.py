@@ -69,7 +69,8 @@ def approx_heavy_ids(spark: SparkSession, folder: str, share: float = 0.002) ->
 
 
 HEAVY_ITEMS_SQL = """
-SELECT field_name, item, count(*) AS est_records, CAST(sum(count(*)) OVER (PARTITION BY field_name) AS BIGINT) AS n_total
+SELECT field_name, item, count(*) AS est_records,
+       CAST(sum(count(*)) OVER (PARTITION BY field_name) AS BIGINT) AS n_total
 FROM (SELECT 'key' AS field_name, rec_key AS item FROM input_log UNION ALL SELECT 'value', rec_value FROM input_log)
 WHERE item IS NOT NULL GROUP BY field_name, item QUALIFY 500 * est_records >= n_total
 """

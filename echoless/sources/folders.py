@@ -45,6 +45,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def make(self) -> None:
+        """Create the folder if it is missing."""
+        self._file_system.mkdirs(self._location)
+
     def names(self) -> list[str]:
         """The visible entries, sorted."""
         if not self.exists():
@@ -150,7 +154,7 @@ def read_folders(
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder under ``spark.checkpoint.dir`` that every executor can reach. It goes when the application ends."""
     folder = Folder(spark, _shared_root(spark)) / f"echoless-{purpose}-{uuid.uuid4().hex}"
-    folder._file_system.mkdirs(folder._location)
+    folder.make()
     folder._file_system.deleteOnExit(folder._location)
     return folder
 

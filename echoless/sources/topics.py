@@ -1,22 +1,26 @@
 """Topics kept as Parquet files.
 
 A ``TopicStore`` is a folder of numbered commits, ``commit=N/topic_dir=NAME/*.parquet``. A commit appears in one
-rename, even if it spans topics. Its note lists the last batch of every writer, so a repeated write adds nothing.
+rename, even if it spans topics. The latest commit's note holds all that a writer or reader needs to know:
+
+* ``writers``: the last batch of every writer, so that a repeated write adds nothing;
+* ``starts``: the commit from which each truncated topic is visible;
+* ``ends``: each topic's next offsets as they were before the commit ``ends_at``.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from echoless.functions.text import decode_text, encode_text, partition_of
-from echoless.model import POSITION, TOPIC_PARTITIONS
+from echoless.model import CONTENT, POSITION, TOPIC_PARTITIONS
 from echoless.operators.running import with_running
 from echoless.sources.folders import Folder, Location, read_folders
 from echoless.sources.tables import escape_glob
@@ -94,6 +98,7 @@ class TopicStore:
 
     def stream(self, topic: str, headers: str = "") -> DataFrame:
         """One topic as a stream. Each micro-batch holds whole commits, in order."""
+        self.folder.make()
         reader = self.spark.readStream.schema(_with_folder_columns(headers)).option("basePath", self.folder.path)
         # Files are never too old: those of a slow write may be much older than its commit.
         reader = reader.option("maxFileAge", "36500d")
@@ -117,16 +122,18 @@ class TopicStore:
         if self._is_done(self._note_before(base), write_id):
             return
         ends = self._end_offsets(base)
-        placed = records.select(*dict.fromkeys(("topic", "rec_key", "rec_value", "event_ts", *order, *header_names(headers))))
-        placed = placed.withColumn("_partition", partition_of("rec_key", self.partitions, F.xxhash64(*order))).persist()
+        columns = dict.fromkeys(("topic", *CONTENT, *order, *header_names(headers)))
+        partition = partition_of("rec_key", self.partitions, F.xxhash64(*order))
+        placed = records.select(*columns, partition.alias("_partition")).persist()
         try:
-            numbered = with_running(placed, ["topic", "_partition"], order, _rank=("sum", F.lit(1)))
-            end = F.lit(0)
-            for topic, offsets in ends.items():
-                end = F.when(F.col("topic") == topic, F.get(F.lit(offsets), "_partition")).otherwise(end)
-            position = {"partition_no": F.col("_partition"), "offset_no": end + F.col("_rank")}
-            positioned = numbered.withColumns({**position, "arrived_ts": F.current_timestamp()})
-            self._commit(_encode(positioned, headers), base, write_id, lambda note, _: note.update(ends=ends, ends_at=base))
+            positioned = with_running(placed, ["topic", "_partition"], order, _rank=("sum", F.lit(1))).withColumns(
+                {
+                    "partition_no": F.col("_partition"),
+                    "offset_no": _end_offset(ends) + F.col("_rank"),
+                    "arrived_ts": F.current_timestamp(),
+                }
+            )
+            self._commit(_encode(positioned, headers), base, write_id, ends=ends)
         finally:
             placed.unpersist()
 
@@ -138,15 +145,17 @@ class TopicStore:
 
     def truncate(self, topic: str) -> None:
         """Hide a topic's present records. No file is removed, and appended offsets continue."""
-        self._commit(None, self.next_commit(), None, lambda note, number: note["starts"].update({topic: number}))
+        self._commit(None, self.next_commit(), truncated=topic)
 
     def _commit(
         self,
         stored: DataFrame | None,
         base: int,
-        write_id: WriteId | None,
-        amend_note: Callable[[dict, int], None] = lambda note, number: None,
+        write_id: WriteId | None = None,
+        ends: dict[str, list[int]] | None = None,
+        truncated: str | None = None,
     ) -> None:
+        """Write a draft and give it the first free number from ``base`` on, unless a commit in between conflicts."""
         with self.folder.draft() as draft:
             if stored is not None:
                 stored.write.partitionBy("topic_dir").parquet(draft.path)
@@ -154,7 +163,10 @@ class TopicStore:
             while not self._is_done(note := self._note_before(number), write_id):
                 if number > base and set(draft.names()) & set(self._commit_folder(number - 1).names()):
                     raise ConcurrentWriteError(f"commit {number - 1} of {self.folder.path} wrote to the same topic")
-                amend_note(note, number)
+                if ends is not None:
+                    note.update(ends=ends, ends_at=base)
+                if truncated is not None:
+                    note["starts"][truncated] = number
                 if write_id:
                     note["writers"][write_id.writer] = write_id.batch
                 draft.write_note(note)
@@ -214,6 +226,14 @@ class FolderTopic:
         self.store.truncate(self.name)
 
 
+def _end_offset(ends: dict[str, list[int]]) -> Column:
+    """The next offset in each row's ``topic`` and ``_partition``."""
+    if not ends:
+        return F.lit(0)
+    by_topic = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))
+    return F.coalesce(F.get(F.try_element_at(by_topic, F.col("topic")), "_partition"), F.lit(0))
+
+
 def _folder_name(topic: str) -> str:
     return re.sub(_UNSAFE, "", topic)[:100] or "-"
 

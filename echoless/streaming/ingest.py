@@ -21,7 +21,9 @@ class WireIngestJob(StreamJob):
     Each position lands once, however much later it is fetched again: the two tables are the job's memory.
     """
 
-    def __init__(self, spark: SparkSession, state_path: Location, source: Source, table_path: Location, quarantine_path: Location):
+    def __init__(
+        self, spark: SparkSession, state_path: Location, source: Source, table_path: Location, quarantine_path: Location
+    ):
         super().__init__(spark, state_path)
         self.source = source
         self._table, self._quarantine = Folder(spark, str(table_path)), Folder(spark, str(quarantine_path))

@@ -113,7 +113,8 @@ class JoinJob(TopicJob):
 
     def _answered(self, pairs: DataFrame, batch: MicroBatch, old_clocks: dict, clocks: dict) -> DataFrame:
         """The positions of the waiting left records that have had a partner, in this batch or before."""
-        now = pairs.selectExpr("'left'", "left_arrived_ts", "left_partition", "left_offset").toDF("side", *ARRIVAL_ORDER)
+        lefts = pairs.select(F.lit("left"), "left_arrived_ts", "left_partition", "left_offset")
+        now = lefts.toDF("side", *ARRIVAL_ORDER)
         ledger = Ledger(self.state / "answered", batch.number)
         before = ledger.recall(now, lambda earlier: earlier.where(self._waits(old_clocks)))
         ledger.record(now.where(self._waits(clocks)).distinct())

@@ -34,9 +34,10 @@ class Replay:
             self._copies = [scratch_folder(spark, "replay") for _ in tables]
             for rows, copy in zip(contents, self._copies):
                 with_range(rows, order, cuts).write.partitionBy("_range").parquet((copy / "held").path)
-                (copy / "released").publish(None, note={})
+                (copy / "released").make()
             self.sources = [
-                ParquetSource(spark, (copy / "released").path, table.schema) for table, copy in zip(tables, self._copies)
+                ParquetSource(spark, (copy / "released").path, table.schema)
+                for table, copy in zip(tables, self._copies)
             ]
 
     def drive(self, *jobs: Job) -> None:

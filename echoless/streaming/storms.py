@@ -17,7 +17,12 @@ class StormAlertJob(StreamJob):
     """Appends one alert to the table at ``alerts_path`` for the record with which each storm begins."""
 
     def __init__(
-        self, spark: SparkSession, state_path: Location, source: Source, alerts_path: Location, rule: StormRule = StormRule()
+        self,
+        spark: SparkSession,
+        state_path: Location,
+        source: Source,
+        alerts_path: Location,
+        rule: StormRule = StormRule(),
     ):
         super().__init__(spark, state_path)
         self.source, self.rule, self._alerts = source, rule, Folder(spark, str(alerts_path))
@@ -35,7 +40,8 @@ class StormAlertJob(StreamJob):
         if earlier is not None:
             arrivals = arrivals.unionByName(earlier.withColumn("is_new", F.lit(False)))
         onsets = storm_onsets(arrivals, self.rule).where("is_new")
-        (self._alerts / batch.label).publish(onsets.selectExpr(*POSITION, "rec_value AS event_id", "arrived_ts AS alert_ts"))
+        alerts = onsets.selectExpr(*POSITION, "rec_value AS event_id", "arrived_ts AS alert_ts")
+        (self._alerts / batch.label).publish(alerts)
 
     def alerts(self) -> DataFrame:
         """The alerts so far."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from echoless.functions.time import utc_hour
 from echoless.model import ARRIVAL_ORDER, RECORD_SCHEMA
 from echoless.operators.records import select_key, with_string_members
-from echoless.operators.rule import ARRIVAL_RULE, DedupRule
+from echoless.operators.rule import ARRIVAL_RULE
 from echoless.sources.folders import Location
 from echoless.sources.keyed_table import KeyedTable
 from echoless.sources.topics import Source
@@ -65,12 +65,7 @@ class AccountEventsJob(TableJob):
     """For each account in a stream of JSON values: its events, and the repeats that were not counted as events."""
 
     schema = "account string, n_events bigint, n_duplicates bigint"
-
-    def __init__(
-        self, spark: SparkSession, state_path: Location, source: Source, table_path: Location, rule: DedupRule = ARRIVAL_RULE
-    ):
-        super().__init__(spark, state_path, source, table_path)
-        self.rule = replace(rule, event_id="event_id")
+    rule = replace(ARRIVAL_RULE, event_id="event_id")
 
     def stream(self) -> DataFrame:
         return with_string_members(self.source.stream(), "event_id", "account").drop("rec_value")
@@ -84,12 +79,7 @@ class DuplicateRateJob(TableJob):
     """For each UTC hour of arrival: the records received, dropped as duplicates, passed unchecked and found new."""
 
     schema = "hour_start timestamp, n_records bigint, n_duplicates bigint, n_bypassed bigint"
-
-    def __init__(
-        self, spark: SparkSession, state_path: Location, source: Source, table_path: Location, rule: DedupRule = ARRIVAL_RULE
-    ):
-        super().__init__(spark, state_path, source, table_path)
-        self.rule = rule
+    rule = ARRIVAL_RULE
 
     def stream(self) -> DataFrame:
         return self.source.stream().select(*dict.fromkeys(("arrived_ts", *self.rule.columns)))

@@ -17,6 +17,7 @@ from tests.support import Record, arrow_table
 # 22:00 UTC on 5 and on 7 March 2025: traffic runs for four hours from each, across midnight.
 EVENINGS = (1_741_212_000_000, 1_741_212_000_000 + 2 * DAY_MS)
 STEP_MS = 50_000
+DELAYS_MS = [0] * 9 + [3 * STEP_MS] * 2 + [HOUR_MS - STEP_MS, HOUR_MS, HOUR_MS + STEP_MS, DAY_MS]
 TEXTS = ["", " ", "a", "A", "a ", "bc", "ab", "c", "é", "é", "\U0001f6f0", "￮", "%s {0}", "x\0y", "z" * 3000]
 BYTES = [None, b"", b"ok", b"\0", "�é".encode(), b"\xff\xfe", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf"]
 NO_OBJECTS = ["", "null", "7", '[{"event_id":"a"}]', '{"event_id":"a"', '{"event_id":"a"} x', '{"event_id":"a"},1']
@@ -60,9 +61,9 @@ def make_log(rng, size, make_value):
         value, time = make_value(rng), _moment(rng, rng.choice(EVENINGS))
         clock_error = rng.choices([0, HOUR_MS, -EVENINGS[0] - HOUR_MS], [90, 1, 5])[0]
         for _ in range(rng.choices([1, 2, 4, 30], [70, 20, 9, 1])[0]):
-            delay = rng.choices([0, 3 * STEP_MS, HOUR_MS - STEP_MS, HOUR_MS, HOUR_MS + STEP_MS, DAY_MS], [9, 2, 1, 1, 1, 1])
+            arrived_ts = time + rng.choice(DELAYS_MS) + rng.choice([0, 0, 1])
             event_ts = None if rng.random() < 0.03 else time + clock_error
-            contents.append((time + delay[0] + rng.choice([0, 0, 1]), rng.choice([0, 0, 0, 3, 11]), key, value, event_ts))
+            contents.append((arrived_ts, rng.choice([0, 0, 0, 3, 11]), key, value, event_ts))
     contents.sort(key=lambda content: content[0] + rng.choice([0, 0, 0, 4 * STEP_MS]))
     offsets, records = {0: -1, 3: 2**31 - 20, 11: 2**53}, []
     for arrived_ts, partition, key, value, event_ts in contents:
@@ -90,8 +91,8 @@ def _json_value(rng):
         "amount": rng.choice([None, "100", 100.0, 100.5, [100], *[100] * 9]),
         "cause": {"event_id": "nested", "account": "a"},
     }
-    kept = [name for name in rng.sample(list(members), len(members)) if rng.random() < 0.93]
-    return json.dumps({name: members[name] for name in kept}, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
+    kept = {name: members[name] for name in rng.sample(list(members), len(members)) if rng.random() < 0.93}
+    return json.dumps(kept, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
 
 
 def _wire_record(rng, offset):
@@ -117,7 +118,8 @@ def _sends(rng, size):
 
 
 def _event(rng):
-    time = rng.choice([None, *[_moment(rng, rng.choice([EVENINGS[0], -HOUR_MS]), steps=100) + rng.choice([0, 0.5])] * 9])
+    moment = _moment(rng, rng.choice([EVENINGS[0], -HOUR_MS]), steps=100) + rng.choice([0, 0.5])
+    time = None if rng.random() < 0.1 else moment
     kind = rng.choice([None, "", "click", "click", "Click"])
     return rng.randrange(80), time, rng.choice([None, 1, 2]), kind, rng.choice([None, 0.5]), rng.choice([None, *TEXTS])
 

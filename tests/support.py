@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from echoless.model import RECORD_SCHEMA
-from echoless.sources.tables import SCHEMAS
+from echoless.sources.tables import SCHEMAS, ParquetSource
 
 Record = namedtuple("Record", "partition_no offset_no rec_key rec_value event_ts arrived_ts")
 
@@ -45,6 +45,18 @@ def log_of(*contents, key="k", partition=0, first_offset=0):
     return [Record(partition, offset, key, value, time, offset) for offset, (value, time) in numbered]
 
 
+class Feed:
+    """A stream to which a test adds files."""
+
+    def __init__(self, spark, path, schema=RECORD_SCHEMA):
+        path.mkdir()
+        self.path, self.schema, self.stream = path, schema, ParquetSource(spark, str(path), schema).stream
+
+    def add(self, rows):
+        pq.write_table(arrow_table(rows, self.schema), self.path / "_unfinished")
+        (self.path / "_unfinished").rename(self.path / f"{len(list(self.path.iterdir()))}.parquet")
+
+
 def rows_of(table):
     """The rows of a DataFrame or an Arrow table as named tuples."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
@@ -89,8 +101,12 @@ def column_types(table):
 
 @contextmanager
 def setting(spark, name, value):
+    previous = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
