@@ -1,7 +1,7 @@
 """Jobs that take a log one UTC day of arrival at a time."""
 
 from collections.abc import Iterator
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from echoless.functions.time import utc_date
 from echoless.model import ARRIVAL_ORDER, RECORD_SCHEMA
 from echoless.operators.dedup import drop_duplicates, relevant_sightings, sightings
 from echoless.operators.rule import DedupRule
+from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, Location, read_folders, scratch_folder
 from echoless.sources.keyed_table import KeyedTable
 
@@ -20,7 +21,7 @@ REGISTRY_SCHEMA = (
 
 
 def split_by_day(log: DataFrame) -> Iterator[tuple[date, DataFrame]]:
-    """Each day on which records arrived, oldest first, with those records.
+    """Each day on which records arrived, oldest first, with those records. They last until the iteration ends.
 
     One pass sorts the log into scratch folders, since filtering it for every day could read it whole every time.
     """
@@ -28,6 +29,7 @@ def split_by_day(log: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     days.publish(log.withColumn("day", utc_date("arrived_ts")), partition_by=["day"])
     for name in days.names():
         yield date.fromisoformat(name.removeprefix("day=")), read_folders(log.sparkSession, [days / name], log.schema)
+    days.discard_if_own()
 
 
 class CleanTable:
@@ -53,15 +55,12 @@ class CleanTable:
             raise ValueError(f"{day} cannot be loaded after a later day, whose duplicates it might reveal")
         own = sightings(records, self.rule)
         (self._sightings / name).publish(own)
-        seen = None
-        if loaded:
-            seen = read_folders(self.spark, [self._sightings / earlier for earlier in loaded], own.schema)
-            # Sightings from well before midnight matter only to the few records that are timed before it too.
-            event_time, midnight = F.col(self.rule.time), _start_of(day)
-            recent = event_time >= midnight - timedelta(milliseconds=self.rule.before)
-            older = relevant_sightings(seen.where(~recent), records.where(event_time < midnight), self.rule)
-            seen = seen.where(recent).unionByName(older)
-        (self._records / name).publish(drop_duplicates(records, self.rule, seen))
+        with Cache() as cache:
+            seen = None
+            if loaded:
+                earlier = read_folders(self.spark, [self._sightings / each for each in loaded], own.schema)
+                seen = cache.keep(relevant_sightings(earlier, records, self.rule))
+            (self._records / name).publish(drop_duplicates(records, self.rule, seen))
 
     def read(self) -> DataFrame:
         """The surviving records of all finished days, with their ``load_date``."""
@@ -96,7 +95,3 @@ def _merge_registry_rows(rows: DataFrame) -> DataFrame:
         F.sum("n_records").alias("n_records"),
     )
     return merged.select("event_id", "first.*", "first_ts", "last_ts", "n_records")
-
-
-def _start_of(day: date) -> datetime:
-    return datetime.combine(day, time(), UTC)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echoless.operators.dedup import drop_duplicates, retained_sightings, sightings
 from echoless.operators.rule import PARTITION_RULE, DedupRule
+from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, Location, read_folders
 from echoless.sources.tables import SCHEMAS, ParquetSource
 
@@ -33,6 +34,7 @@ def resume_from_ledger(
     """
     output = Folder(log.sparkSession, str(output_path))
     if not output.exists():
-        output.publish(drop_duplicates(log, rule, seen))
+        with Cache() as cache:
+            output.publish(drop_duplicates(log, rule, seen, cache.keep))
     save_ledger(retained_sightings(sightings(log, rule).unionByName(seen), rule), next_ledger_path)
     return read_folders(log.sparkSession, [output], log.schema)

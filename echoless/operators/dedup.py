@@ -11,16 +11,18 @@ from echoless.functions.time import epoch_ms
 from echoless.operators.comparison import has_match, lay_out, timed, with_earlier_extremes
 from echoless.operators.expiry import DROPPED, quick_verdict, settle_doubts, with_clock
 from echoless.operators.rule import DedupRule
-from echoless.operators.skew import lookup_join, narrow_to
-from echoless.operators.sliding import block_of
+from echoless.operators.skew import lookup_join
+from echoless.operators.sliding import near_to
 from echoless.sources.folders import Keep, materialize
 
 MAX_BROADCAST_CLOCKS = 10_000
 
 
-def drop_duplicates(records: DataFrame, rule: DedupRule = DedupRule(), seen: DataFrame | None = None) -> DataFrame:
+def drop_duplicates(
+    records: DataFrame, rule: DedupRule = DedupRule(), seen: DataFrame | None = None, keep: Keep = materialize
+) -> DataFrame:
     """The records that are no duplicates, unchanged."""
-    return flag_duplicates(records, rule, seen).where("NOT is_duplicate").drop("is_duplicate")
+    return flag_duplicates(records, rule, seen, keep).where("NOT is_duplicate").drop("is_duplicate")
 
 
 def flag_duplicates(
@@ -78,10 +80,8 @@ def retained_sightings(seen: DataFrame, rule: DedupRule) -> DataFrame:
 
 def relevant_sightings(seen: DataFrame, records: DataFrame, rule: DedupRule) -> DataFrame:
     """``seen`` without most sightings that cannot matter to ``records``, so that a small batch shuffles little."""
-    place = F.xxhash64(*rule.keys, block_of(rule.before, rule.after))
-    window_ends = F.expr(f"explode(array(_ms - {rule.before}, _ms + {rule.after}))")
-    wanted = timed(records, rule).withColumn("_ms", window_ends).select(place)
-    relevant = narrow_to(timed(seen, rule), place, wanted).select(*seen.columns)
+    relevant = near_to(timed(seen, rule), timed(records, rule), rule.keys, rule.before, rule.after)
+    relevant = relevant.select(*seen.columns)
     if rule.retention_ms is None or rule.arrival_time:
         return relevant
     clock_setters = seen.groupBy(*rule.scope).agg(F.max_by(F.struct(*seen.columns), rule.time).alias("_latest"))

@@ -15,7 +15,8 @@ from echoless.functions.time import floor_to
 from echoless.operators.comparison import GRIDS, age_class, has_match, matches_in_cell
 from echoless.operators.rule import DedupRule
 from echoless.operators.running import with_running
-from echoless.operators.skew import lookup_join, narrow_to
+from echoless.operators.skew import NO_CROWDS, lookup_join, narrow_to
+from echoless.settings import rows_per_group
 from echoless.sources.folders import Keep, materialize
 
 BYPASSED, NEW, DROPPED, EXPIRED = "bypassed", "new", "dropped", "expired"
@@ -63,7 +64,8 @@ def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule, keep
     hundred summaries at most, however dense its id.
     """
     doubtful = judged.where("_verdict IS NULL")
-    if doubtful.count() == 0:
+    n_ends = 2 * doubtful.count()
+    if n_ends == 0:
         return judged
     fan_out = ceil(rule.window_ms ** (1 / SUMMARY_LEVELS)) + 1
     widths = F.explode(F.array(*(F.lit(fan_out**level).cast("bigint") for level in range(SUMMARY_LEVELS))))
@@ -76,7 +78,7 @@ def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule, keep
     region = F.xxhash64("_key", floor_to("_ms", fan_out**SUMMARY_LEVELS))
     wider_span = floor_to("_ms", f"_width * {fan_out}").alias("_wider_span")
     summaries = (
-        narrow_to(sightings.where("_ms IS NOT NULL").withColumns(identity), region, ends.select(region))
+        narrow_to(sightings.where("_ms IS NOT NULL").withColumns(identity), region, ends.select(region), n_ends)
         .withColumn("_width", widths)
         .groupBy(floor_to("_ms", "_width"), wider_span, "_key", "_width", *age_class(rule))
         .agg(
@@ -93,6 +95,7 @@ def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule, keep
         identity=["_arrival"],
         how="left_semi",
         condition="_low >= _start AND _high <= _end AND _first < _arrival AND _newest >= _horizon",
+        crowds=NO_CROWDS if n_ends <= rows_per_group(judged.sparkSession) else None,
     )
     question = [*identity, "_horizon"]
     answers = caught.select(*question, F.lit(DROPPED).alias("_verdict")).distinct()

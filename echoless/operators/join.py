@@ -91,7 +91,7 @@ def window_join(
     """
     check_window(window_ms)
     left, right = (as_side(records.where(USABLE), side) for records, side in zip((left, right), SIDES))
-    return _as_joined_records(interval_join(left, right, "rec_key", window_ms, window_ms), joiner)
+    return as_joined_records(interval_join(left, right, "rec_key", window_ms, window_ms), joiner)
 
 
 def nearest_join(
@@ -133,7 +133,7 @@ def nearest_join(
         .where(f"abs(lag_ms) <= {window_ms}")
     )
     pairs = lookup_join(left, closest, on=["_ms", "rec_key"], identity=["left_partition", "left_offset"])
-    return _as_joined_records(pairs, joiner).select(*PAIR_POSITION, *CONTENT, "lag_ms")
+    return as_joined_records(pairs, joiner).select(*PAIR_POSITION, *CONTENT, "lag_ms")
 
 
 def filter_by_partner(sided: DataFrame, window_ms: int, has_partner: bool) -> DataFrame:
@@ -178,7 +178,8 @@ def unmatched_records(left: DataFrame, right: DataFrame, window_ms: int = DEFAUL
     return explained.select(*columns, "reason").fillna({"reason": "key_absent"}).unionByName(unusable)
 
 
-def _as_joined_records(pairs: DataFrame, joiner: Joiner) -> DataFrame:
+def as_joined_records(pairs: DataFrame, joiner: Joiner) -> DataFrame:
+    """Give each pair a value and the later of its event times."""
     value = joiner(F.col("left_value"), F.col("right_value"))
     return pairs.withColumns({"rec_value": value, "event_ts": F.greatest("left_ts", "right_ts")})
 

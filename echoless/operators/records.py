@@ -90,8 +90,8 @@ def leaving_topic(records: DataFrame) -> DataFrame:
 
 
 def stack(label: str, /, **tables: DataFrame) -> DataFrame:
-    """Tables with the same columns as one, each row carrying its table's name in the column ``label``."""
+    """Several tables as one, matched by column name, each row carrying its table's name in the column ``label``."""
     first, *rest = (rows.withColumn(label, F.lit(name)) for name, rows in tables.items())
     for rows in rest:
-        first = first.unionByName(rows)
+        first = first.unionByName(rows, allowMissingColumns=True)
     return first

@@ -54,8 +54,13 @@ class Crowds:
         return self.with_slices(rows, name).withColumn(name, F.expr(f"explode(sequence(0L, {name} - 1L))"))
 
 
+NO_CROWDS = Crowds((), {})
+
+
 def find_crowds(rows: DataFrame, columns: Sequence[Column | str], group_rows: int | None = None) -> Crowds:
     """The groups by ``columns`` that have more than about ``group_rows`` rows."""
+    if rows.isStreaming:
+        raise ValueError("the operators take stored rows; for a stream, use a job from echoless.streaming")
     group_rows = group_rows or rows_per_group(rows.sparkSession)
     expected = min(SAMPLED_ROWS_PER_GROUP, group_rows)
     largest = (
@@ -93,11 +98,11 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), reduce(and_, tests), how).drop("_slice", *renamed.values())
 
 
-def narrow_to(rows: DataFrame, row_hash: Column, wanted_hashes: DataFrame) -> DataFrame:
-    """Spare a later shuffle the rows whose hash is not wanted, if the wanted hashes are few enough to broadcast.
+def narrow_to(rows: DataFrame, row_hash: Column, wanted_hashes: DataFrame, n_wanted: int) -> DataFrame:
+    """Spare a later shuffle the rows whose hash is not wanted, if ``n_wanted`` hashes are few enough to broadcast.
 
     Otherwise all rows are returned, so the caller must not depend on the filter.
     """
-    if wanted_hashes.count() > broadcast_rows(rows.sparkSession):
+    if n_wanted > broadcast_rows(rows.sparkSession):
         return rows
     return rows.join(F.broadcast(wanted_hashes.toDF("_wanted")), row_hash == F.col("_wanted"), "left_semi")

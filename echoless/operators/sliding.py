@@ -13,7 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from echoless.functions.time import HOUR_MS, floor_to
+from echoless.functions.time import HOUR_MS, MINUTE_MS, floor_to
+from echoless.settings import broadcast_rows
+
+MAX_STRETCHES = 100_000
 
 
 def block_width(before: int, after: int) -> int:
@@ -43,6 +46,27 @@ def in_time_blocks(
     )
 
 
+def near_to(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], before: int, after: int) -> DataFrame:
+    """``stored`` without most rows that are out of reach of all ``arrivals``, found without shuffling either.
+
+    Nearly all arrivals fall in a few recent stretches of time, which are kept whole. Of the quiet stretches, which
+    only late records reach, just the wanted keys are kept. Their hashes are counted to fit a broadcast.
+    """
+    stretch = floor_to("_ms", max(before + after + 1, 10 * MINUTE_MS))
+    ends = arrivals.where("_ms IS NOT NULL").withColumn("_ms", F.expr(f"explode(array(_ms - {before}, _ms + {after}))"))
+    sizes = ends.groupBy(stretch).count().orderBy("count").limit(MAX_STRETCHES + 1).collect()
+    if len(sizes) > MAX_STRETCHES:
+        return stored
+    room, busy = broadcast_rows(stored.sparkSession), []
+    for start, size in sizes:
+        room -= size
+        if room < 0:
+            busy.append(start)
+    place = F.when(stretch.isin(busy), 0).otherwise(F.xxhash64(*keys, stretch))
+    wanted = ends.select(place.alias("_wanted")).where("_wanted <> 0").union(stored.sparkSession.range(1))
+    return stored.join(F.broadcast(wanted), place == F.col("_wanted"), "left_semi")
+
+
 def so_far(groups: Sequence[Column | str], *order: Column | str) -> WindowSpec:
     """The frame from the first row of a group up to and including the current one."""
     return Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

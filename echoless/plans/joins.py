@@ -4,10 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from echoless.functions.text import join_values
 from echoless.model import CONTENT, PAIR_POSITION, RECORD, SOURCE_HEADERS, SOURCE_POSITION
 from echoless.operators import join_reports as reports
 from echoless.operators.dedup import drop_duplicates
-from echoless.operators.join import DEFAULT_JOIN_WINDOW_MS, nearest_join, split_sides, unmatched_records, window_join
+from echoless.operators.join import (
+    DEFAULT_JOIN_WINDOW_MS,
+    Joiner,
+    nearest_join,
+    split_sides,
+    unmatched_records,
+    window_join,
+)
 from echoless.operators.matching import match_one_to_one
 from echoless.operators.records import leaving_topic, select_key, stack, with_string_members
 from echoless.operators.rule import DedupRule
@@ -45,6 +53,19 @@ SELECT {PAIR_POSITION_SQL}, {PAIR_CONTENT_SQL}, {LAG_SQL} AS lag_ms FROM left_lo
 """
 
 
+def joined_values(spark: SparkSession, folder: str, joiner: Joiner = join_values) -> DataFrame:
+    """Each pair's two values beside the one that ``joiner`` makes of them, to check a joiner before deploying it."""
+    pairs = window_join(*_logs(spark, folder), joiner=joiner)
+    return pairs.select(*PAIR_POSITION, "left_value", "right_value", "rec_value")
+
+
+JOINED_VALUES_SQL = f"""
+SELECT {PAIR_POSITION_SQL}, l.rec_value AS left_value, r.rec_value AS right_value,
+       'left=' || left_value || ', right=' || right_value AS rec_value
+FROM left_log l JOIN right_log r ON {PARTNERS_SQL}
+"""
+
+
 def join_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """The records on either side that the join silently loses, with the reason for each."""
     return unmatched_records(*_logs(spark, folder))

@@ -136,7 +136,7 @@ class Folder:
 
 
 Location = str | PurePath | Folder
-# A way to hold rows that are read more than once: ``materialize``, or a cache that its owner releases.
+# A way to hold rows that are read more than once: ``materialize`` or ``Cache.keep``.
 Keep = Callable[[DataFrame], DataFrame]
 
 

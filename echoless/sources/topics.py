@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from echoless.functions.text import decode_text, encode_text, partition_of
 from echoless.model import CONTENT, POSITION, TOPIC_PARTITIONS
 from echoless.operators.running import with_running
+from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, Location, read_folders
 from echoless.sources.tables import escape_glob
 
@@ -124,8 +125,8 @@ class TopicStore:
         ends = self._end_offsets(base)
         columns = dict.fromkeys(("topic", *CONTENT, *order, *header_names(headers)))
         partition = partition_of("rec_key", self.partitions, F.xxhash64(*order))
-        placed = records.select(*columns, partition.alias("_partition")).persist()
-        try:
+        with Cache() as cache:
+            placed = cache.keep(records.select(*columns, partition.alias("_partition")))
             positioned = with_running(placed, ["topic", "_partition"], order, _rank=("sum", F.lit(1))).withColumns(
                 {
                     "partition_no": F.col("_partition"),
@@ -134,8 +135,6 @@ class TopicStore:
                 }
             )
             self._commit(_encode(positioned, headers), base, write_id, ends=ends)
-        finally:
-            placed.unpersist()
 
     def forward(self, records: DataFrame, headers: str = "", write_id: WriteId | None = None) -> None:
         """Add records to the topics in their ``topic`` column at the positions they have, which needs no shuffle."""

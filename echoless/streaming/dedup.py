@@ -19,9 +19,9 @@ def flag_batch(
     records = batch.keep(records)
     own = sightings(records, rule)
     ledger = Ledger(changelog, batch.number, keep_expired)
-    seen = ledger.recall(own, lambda earlier: retained_sightings(earlier, rule))
+    seen = ledger.recall(own.schema, lambda earlier: retained_sightings(earlier, rule))
     ledger.record(own if keep_expired else retained_sightings(own, rule))
-    relevant = None if seen is None else relevant_sightings(seen, records, rule)
+    relevant = None if seen is None else batch.keep(relevant_sightings(seen, records, rule))
     flagged = flag_duplicates(records, rule, relevant, batch.keep)
     return flagged if rule.retention_ms is not None else batch.keep(flagged)
 

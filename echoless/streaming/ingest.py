@@ -32,7 +32,7 @@ class WireIngestJob(StreamJob):
         return self.source.stream()
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        fresh = batch.keep(with_wire_status(self._not_landed(rows, batch).distinct()))
+        fresh = batch.keep(with_wire_status(self._not_landed(rows.distinct(), batch)))
         (self._table / batch.label).publish(decode_records(fresh.where("status = 'ok'")))
         (self._quarantine / batch.label).publish(fresh.where("status <> 'ok'"))
 
@@ -52,10 +52,10 @@ class WireIngestJob(StreamJob):
         rows = batch.keep(rows)
         landed = read_folders(rows.sparkSession, earlier, rows.select(*WIRE_POSITION).schema)
         # Offsets mostly rise, so file statistics rule out nearly all that landed before.
-        (lowest,) = rows.select(F.min("offset_no")).first()
+        lowest, n_rows = rows.select(F.min("offset_no"), F.count("*")).first()
         position = F.xxhash64(*WIRE_POSITION)
-        landed = narrow_to(landed.where(F.col("offset_no") >= lowest), position, rows.select(position))
-        return rows.distinct().join(landed, list(WIRE_POSITION), "left_anti")
+        landed = narrow_to(landed.where(F.col("offset_no") >= lowest), position, rows.select(position), n_rows)
+        return rows.join(landed, list(WIRE_POSITION), "left_anti")
 
 
 class LineIngestJob(StreamJob):

@@ -13,38 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from echoless.session import MICRO_BATCH_SETTINGS
+from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, Location
 from echoless.sources.topics import Topic, WriteId
 
 DEFAULT_INTERVAL = "10 seconds"
 
 
-class MicroBatch:
+class MicroBatch(Cache):
     """One micro-batch: the name of its writes, and the rows that are cached until it ends."""
 
     def __init__(self, run_id: str, number: int):
+        super().__init__()
         self.number = number
         self.write_id = WriteId(run_id, number)
         self.label = f"{run_id}-{number}"
-        self._cached: list[DataFrame] = []
 
     def write_id_for(self, sink: str) -> WriteId:
         """A name for one of several writes."""
         return WriteId(f"{self.write_id.writer}/{sink}", self.number)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that are used more than once. Spark recomputes what a lost executor held."""
-        if not rows.is_cached:
-            self._cached.append(rows.persist())
-        return rows
-
-    def __enter__(self) -> "MicroBatch":
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
 
 class StreamJob(ABC):
     """A job that saves its progress and state in ``state_path``, and resumes from there when it is made again."""

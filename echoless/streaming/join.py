@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from echoless.functions.text import join_values
 from echoless.functions.time import DAY_MS
-from echoless.model import ARRIVAL_ORDER, PAIR_POSITION, POSITION
+from echoless.model import PAIR_POSITION
 from echoless.operators.join import (
     DEFAULT_JOIN_WINDOW_MS,
+    SIDES,
     USABLE,
     Joiner,
+    as_joined_records,
     as_side,
     check_window,
     split_sides,
@@ -19,13 +21,15 @@ from echoless.operators.join import (
 )
 from echoless.operators.records import stack
 from echoless.operators.rule import DedupRule
-from echoless.operators.skew import narrow_to
-from echoless.sources.folders import Location, read_folders
+from echoless.operators.sliding import near_to
+from echoless.sources.folders import Location
 from echoless.sources.topics import Source, Topic
 from echoless.streaming.dedup import flag_batch
 from echoless.streaming.job import MicroBatch, TopicJob
 from echoless.streaming.ledger import Ledger
 
+ANSWERED_SCHEMA = "side string, arrived_ts timestamp, left_partition int, left_offset bigint"
+
 
 class JoinJob(TopicJob):
     """Appends each pair of a window join to ``output`` once, as soon as both of its records have arrived.
@@ -62,36 +66,44 @@ class JoinJob(TopicJob):
             raise RuntimeError("this join has been finished; reset it to run it again")
         return self._both_sides()
 
-    def process(self, rows: DataFrame, batch: MicroBatch, input_ended: bool = False) -> None:
+    def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         rows = batch.keep(rows)
         ledger = Ledger(self.state / "waiting", batch.number)
         # A stream's clock is the latest arrival seen in it.
-        old_clocks, clocks = ledger.facts, dict(ledger.facts)
+        clocks = dict(ledger.facts)
         for side, latest in rows.groupBy("side").agg(F.max(F.unix_millis("arrived_ts"))).collect():
             clocks[side] = max(latest, clocks.get(side, latest))
+        waited, waits = self._waits(ledger.facts), self._waits(clocks)
 
         if self.dedup:
             flagged = flag_batch(rows, self.dedup, self.state / "changelog", batch)
             rows = flagged.where("NOT is_duplicate").drop("is_duplicate")
         arrivals = rows.where(USABLE)
-        waiting = ledger.recall(arrivals, lambda earlier: earlier.where(self._waits(old_clocks)))
-        ledger.record(arrivals.where(self._waits(clocks)), clocks)
+        waiting = ledger.recall(arrivals.schema, lambda earlier: earlier.where(waited))
+        ledger.record(arrivals.where(waits), clocks)
 
-        results = self._new_pairs(arrivals, waiting)
+        results = self._new_pairs(arrivals, waiting, batch)
         if self.left_outer:
-            results = batch.keep(results)
-            candidates = arrivals if waiting is None else arrivals.unionByName(waiting)
-            given_up = candidates if input_ended else candidates.where(~self._waits(clocks))
-            answered = self._answered(results, batch, old_clocks, clocks)
-            results = results.unionByName(self._alone(given_up, answered), allowMissingColumns=True)
+            answered = self._answered(batch.keep(results), batch, waited, waits)
+            given_up = (arrivals if waiting is None else arrivals.unionByName(waiting)).where(~waits)
+            results = results.unionByName(self._unanswered(given_up, answered))
         self.output.append(results, PAIR_POSITION, batch.write_id)
 
     def finish(self) -> None:
-        """Declare that both inputs have ended, after ``run_available`` has returned: all waits end now."""
+        """Declare that both inputs have ended: process what is left of them, and end all waits."""
         finished = self.state / "finished"
-        finished.publish(None, {"batch": max((self.state / "waiting").numbers("batch"), default=-1) + 1})
-        with MicroBatch(self.run_id, finished.note()["batch"]) as batch:
-            self.process(read_folders(self.spark, [], self._both_sides().schema), batch, input_ended=True)
+        if not finished.exists():
+            self.run_available()
+            finished.publish(None, {"batch": max((self.state / "waiting").numbers("batch"), default=-1) + 1})
+        if not self.left_outer:
+            return
+        last = MicroBatch(self.run_id, finished.note()["batch"])
+        ledger, answers = (Ledger(self.state / name, last.number) for name in ("waiting", "answered"))
+        waited = self._waits(ledger.facts)
+        waiting = ledger.recall(self._both_sides().schema, lambda earlier: earlier.where(waited))
+        if waiting is not None:
+            answered = answers.recall(ANSWERED_SCHEMA, lambda earlier: earlier.where(waited))
+            self.output.append(self._unanswered(waiting, answered), PAIR_POSITION, last.write_id)
 
     def _both_sides(self) -> DataFrame:
         return stack("side", left=self.left.stream(), right=self.right.stream())
@@ -101,26 +113,32 @@ class JoinJob(TopicJob):
         other_clock = F.when(F.col("side") == "left", F.lit(clocks.get("right"))).otherwise(F.lit(clocks.get("left")))
         return F.coalesce(F.unix_millis("arrived_ts") + self.wait_ms >= other_clock, F.lit(True))
 
-    def _new_pairs(self, arrivals: DataFrame, waiting: DataFrame | None) -> DataFrame:
+    def _new_pairs(self, arrivals: DataFrame, waiting: DataFrame | None, batch: MicroBatch) -> DataFrame:
+        """The pairs that have a new record on at least one side."""
         new_left, new_right = split_sides(arrivals)
         meetings = [(new_left, new_right)]
         if waiting is not None:
-            key_hash = F.xxhash64("rec_key")
-            old_left, old_right = split_sides(narrow_to(waiting, key_hash, arrivals.select(key_hash)))
+            old, new = (records.withColumn("_ms", F.unix_millis("event_ts")) for records in (waiting, arrivals))
+            near = near_to(old, new, ["rec_key"], self.window_ms, self.window_ms).drop("_ms")
+            old_left, old_right = split_sides(batch.keep(near))
             meetings = [(new_left, new_right.unionByName(old_right)), (old_left, new_right)]
         pairs = reduce(DataFrame.unionByName, (window_join(*sides, self.window_ms, self.joiner) for sides in meetings))
         return pairs.where(f"abs(unix_millis(left_arrived_ts) - unix_millis(right_arrived_ts)) <= {self.wait_ms}")
 
-    def _answered(self, pairs: DataFrame, batch: MicroBatch, old_clocks: dict, clocks: dict) -> DataFrame:
-        """The positions of the waiting left records that have had a partner, in this batch or before."""
-        lefts = pairs.select(F.lit("left"), "left_arrived_ts", "left_partition", "left_offset")
-        now = lefts.toDF("side", *ARRIVAL_ORDER)
+    def _answered(self, pairs: DataFrame, batch: MicroBatch, waited: Column, waits: Column) -> DataFrame:
+        """The waiting left records that have had a partner, in this batch or before."""
+        now = pairs.selectExpr(
+            "'left' AS side", "left_arrived_ts AS arrived_ts", "left_partition", "left_offset"
+        ).distinct()
         ledger = Ledger(self.state / "answered", batch.number)
-        before = ledger.recall(now, lambda earlier: earlier.where(self._waits(old_clocks)))
-        ledger.record(now.where(self._waits(clocks)).distinct())
-        return (now if before is None else now.unionByName(before)).select(*POSITION).distinct()
-
-    def _alone(self, given_up: DataFrame, answered: DataFrame) -> DataFrame:
-        alone = as_side(split_sides(given_up)[0].join(answered, list(POSITION), "left_anti"), "left")
-        value = self.joiner(F.col("left_value"), F.lit(None).cast("string"))
-        return alone.withColumns({"rec_value": value, "event_ts": F.col("left_ts")})
+        before = ledger.recall(ANSWERED_SCHEMA, lambda earlier: earlier.where(waited))
+        ledger.record(now.where(waits))
+        return now if before is None else now.unionByName(before)
+
+    def _unanswered(self, given_up: DataFrame, answered: DataFrame | None) -> DataFrame:
+        """The left records that are not ``answered``, as pairs with a null right side."""
+        left, right = (as_side(records, side) for records, side in zip(split_sides(given_up), SIDES))
+        if answered is not None:
+            left = left.join(answered, ["left_offset", "left_partition"], "left_anti")
+        nulls = {field.name: F.lit(None).cast(field.dataType) for field in right.drop("rec_key").schema}
+        return as_joined_records(left.withColumns({**nulls, "lag_ms": F.lit(None).cast("bigint")}), self.joiner)

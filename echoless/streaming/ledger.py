@@ -28,13 +28,14 @@ class Ledger:
             for number in note["expired"]:
                 self._entry(number).discard_if_own()
 
-    def recall(self, like: DataFrame, retained: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        """The earlier rows, in the columns of ``like``, that ``retained`` lets through; None if there are none."""
+    def recall(self, schema: StructType | str, retained: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """The earlier rows that ``retained`` lets through; None if there are none."""
         if not self._live:
             return None
-        schema = StructType([*like.schema, StructField("batch", LongType())])
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        numbered = StructType([*fields, StructField("batch", LongType())])
         entries = [self._entry(number) for number in self._live]
-        rows = retained(read_folders(like.sparkSession, entries, schema, base=self._folder))
+        rows = retained(read_folders(self._folder.spark, entries, numbered, base=self._folder))
         self._live = sorted(number for (number,) in rows.select("batch").distinct().collect())
         return rows.drop("batch") if self._live else None
 

@@ -33,7 +33,7 @@ class StormAlertJob(StreamJob):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         rows = batch.keep(rows)
         ledger = Ledger(self.state / "arrivals", batch.number)
-        earlier = ledger.recall(rows, self._recent)
+        earlier = ledger.recall(rows.schema, self._recent)
         ledger.record(self._recent(rows))
 
         arrivals = rows.withColumn("is_new", F.lit(True))

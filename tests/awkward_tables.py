@@ -18,8 +18,9 @@ from tests.support import Record, arrow_table
 EVENINGS = (1_741_212_000_000, 1_741_212_000_000 + 2 * DAY_MS)
 STEP_MS = 50_000
 DELAYS_MS = [0] * 9 + [3 * STEP_MS] * 2 + [HOUR_MS - STEP_MS, HOUR_MS, HOUR_MS + STEP_MS, DAY_MS]
-TEXTS = ["", " ", "a", "A", "a ", "bc", "ab", "c", "é", "é", "\U0001f6f0", "￮", "%s {0}", "x\0y", "z" * 3000]
-BYTES = [None, b"", b"ok", b"\0", "�é".encode(), b"\xff\xfe", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf"]
+TEXTS = ["", " ", "a", "A", "a ", "bc", "ab", "c", "é", "e\u0301", "\U0001f6f0", "\uffee"]
+TEXTS += ["%s {0}", "x\0y", "z" * 3000]
+BYTES = [None, b"", b"ok", b"\0", "\ufffdé".encode(), b"\xff\xfe", b"a\xe2\x82", b"\xed\xa0\x80", b"\xc0\xaf"]
 NO_OBJECTS = ["", "null", "7", '[{"event_id":"a"}]', '{"event_id":"a"', '{"event_id":"a"} x', '{"event_id":"a"},1']
 
 
@@ -102,7 +103,7 @@ def _wire_record(rng, offset):
 
 
 def _line(rng, number):
-    text = rng.choice(["", ":", "k:", ":v", "v", "k:v", "j:v", "k:v", " k : v:w ", "k：v", "v:w"])
+    text = rng.choice(["", ":", "k:", ":v", "v", "k:v", "j:v", "k:v", " k : v:w ", "k\uff1av", "v:w"])
     return number % 3, number // 3 + 1, text, rng.random() < 0.8, _moment(rng, steps=150)
 
 

@@ -50,6 +50,7 @@ QUERIES_WITH_SQL = [
     (dedup_reports.duplicate_lineage, dedup_reports.LINEAGE_SQL),
     (dedup_reports.linked_id_groups, dedup_reports.LINKED_GROUPS_SQL),
     (joins.join_logs, joins.PAIRS_SQL),
+    (joins.joined_values, joins.JOINED_VALUES_SQL),
     (joins.join_unmatched, joins.UNMATCHED_SQL),
     (joins.join_nearest, joins.NEAREST_PAIRS_SQL),
     (joins.dedup_then_join, joins.PAIRS_OF_SURVIVORS_SQL),

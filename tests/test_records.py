@@ -66,7 +66,7 @@ def test_only_one_whole_valid_object_has_an_id(spark):
     whole = '{"cause":{"event_id":"inner"},"event\\u005fid":" a\\u002d\\"\\ud83d\\udef0","n":[1e400,-0.0]}'
     endings = ["x", "]", ",1]", ',{"a":1}', "{}", "\n ", " ", "\0", "//"]
     values = ['""', "null", "7", "true", '["a"]', "{}", "NaN", "01", "'a'", '"\t"', '"\\x"', '"a",', '"null"', '"7"']
-    texts = [None, "﻿" + whole, " \n" + whole, "\f" + whole, f"[{whole}]", '{"EVENT_ID":"a"}', '{event_id:"a"}']
+    texts = [None, "\ufeff" + whole, " \n" + whole, "\f" + whole, f"[{whole}]", '{"EVENT_ID":"a"}', '{event_id:"a"}']
     texts += [whole[:length] for length in range(len(whole) + 1)] + [whole + ending for ending in endings]
     assert_ids_agree_with_python(spark, texts + [f'{{"event_id":{value}}}' for value in values])
 

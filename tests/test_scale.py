@@ -10,6 +10,7 @@ from echoless import DedupRule
 from echoless.operators.comparison import lay_out, timed
 from echoless.operators.running import with_running
 from echoless.operators.skew import find_crowds, lookup_join, narrow_to
+from echoless.operators.sliding import near_to
 from echoless.plans import dedup, delivery, joins
 from echoless.settings import ROWS_PER_GROUP
 from tests.support import bag, run_sql, setting
@@ -70,8 +71,14 @@ def test_a_lookup_spreads_a_crowded_key(spark, many_tasks):
 
 def test_only_few_hashes_are_broadcast(spark, tiny_groups):
     rows = spark.range(1000)
-    assert narrow_to(rows, F.col("id"), spark.range(120)).count() == 120
-    assert narrow_to(rows, F.col("id"), spark.range(121)) is rows
+    assert narrow_to(rows, F.col("id"), spark.range(120), 120).count() == 120
+    assert narrow_to(rows, F.col("id"), spark.range(121), 121) is rows
+
+
+def test_state_is_narrowed_to_busy_stretches_and_the_keys_of_late_records(spark, tiny_groups):
+    stored = spark.range(3000).selectExpr("id % 1000 AS key", "(id DIV 1000) * 3600000 + 50 AS _ms")
+    timely, late = stored.where("_ms > 7200000 AND key < 500"), stored.where("_ms = 50 AND key = 7")
+    assert bag(near_to(stored, timely.union(late), ["key"], 5, 5)) == bag(stored.where("_ms > 7200000").union(late))
 
 
 def test_lag_with_more_positions_than_can_be_broadcast(spark, awkward_folder, tiny_groups, monkeypatch):
