@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 
 # Continuous jobs apply these to their query's own copy of the session.
 MICRO_BATCH_SETTINGS = {
-    # Lets a small cached batch shrink to a few partitions, and so to a few output files.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Ids and times hardly compress, and trying triples the cost of caching.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Unlike the default encoding, this one has statistics, so that time filters skip row groups.

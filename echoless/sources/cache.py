@@ -4,6 +4,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+# Lets a small cached result shrink to a few partitions, and so to a few tasks and output files.
+ADAPTIVE_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class Cache:
     """A context in which DataFrames can be cached. Spark recomputes whatever a lost executor held."""
@@ -14,7 +17,13 @@ class Cache:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are read more than once, until the context ends."""
         if not rows.is_cached:
-            self._kept.append(rows.persist())
+            settings = rows.sparkSession.conf
+            previous = settings.get(ADAPTIVE_PARTITIONS)
+            settings.set(ADAPTIVE_PARTITIONS, "true")
+            try:
+                self._kept.append(rows.persist())
+            finally:
+                settings.set(ADAPTIVE_PARTITIONS, previous)
         return rows
 
     def __enter__(self) -> Self:
