@@ -19,7 +19,7 @@ def publish(store: TopicStore, sends: DataFrame) -> DataFrame:
         # A retry repeats its event time, so what landed before the earliest of these sends need not be compared.
         landed = receipts(store).where(F.col("event_ts") >= sends.select(F.min("event_ts")).scalar())
         missing = missing.join(landed, list(SEND_ID), "left_anti")
-    store.append(missing, SEND_ID, SEND_HEADERS, planned_at=planned_at)
+    store.append(topic=None, records=missing, order=SEND_ID, headers=SEND_HEADERS, planned_at=planned_at)
     return receipts(store)
 
 

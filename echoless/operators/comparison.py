@@ -55,19 +55,18 @@ def with_earlier_extremes(laid_out: DataFrame, rule: DedupRule) -> DataFrame:
     If sightings age by arrival, also add their ``_oldest`` and ``_newest`` stamps.
     """
     half_cell = rule.before + 1
-    columns = {}
+    rows, order = laid_out, ["_new", *rule.order, "_ms"]
     for grid in GRIDS:
-        laid_out = laid_out.withColumn(f"_cell{grid}", floor_to(f"_ms + {grid * half_cell}", 2 * half_cell))
-        earlier = (
-            Window.partitionBy(f"_cell{grid}", *block_columns(rule))
-            .orderBy("_new", *rule.order)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        columns |= {f"_low{grid}": F.min("_ms").over(earlier), f"_high{grid}": F.max("_ms").over(earlier)}
+        cell = floor_to(f"_ms + {grid * half_cell}", 2 * half_cell)
+        arrivals = Window.partitionBy(*block_columns(rule), cell).orderBy(*order)
+        earlier = arrivals.rowsBetween(Window.unboundedPreceding, -1)
+        extremes = {"_low": F.min("_ms"), "_high": F.max("_ms")}
         if rule.arrival_time:
-            columns[f"_oldest{grid}"] = F.min("_stamp").over(earlier)
-            columns[f"_newest{grid}"] = F.max("_stamp").over(earlier)
-    return laid_out.withColumns(columns).drop(*(f"_cell{grid}" for grid in GRIDS))
+            extremes |= {"_oldest": F.min("_stamp"), "_newest": F.max("_stamp")}
+        rows = rows.withColumns({f"{name}{grid}": extreme.over(earlier) for name, extreme in extremes.items()})
+        # Of identical rows, the one that came first here must come first in the next grid, even if a sort spills.
+        order.append(F.expr(f"{matches_in_cell(rule, grid)} IS TRUE"))
+    return rows
 
 
 def matches_in_cell(rule: DedupRule, grid: int) -> str:

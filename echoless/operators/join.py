@@ -67,9 +67,9 @@ def interval_join(
 
     # A tile's work is the product of its sides, so they are kept well below an ordinary group.
     tile_rows = max(1, rows_per_group(left.sparkSession) // 10)
-    left_crowds = None if sparse_left else find_crowds(left, tuple(on), tile_rows)
-    right_crowds = find_crowds(right, tuple(on), tile_rows)
-    left_identity, right_identity = left.columns, right.columns
+    left_crowds = None if sparse_left else find_crowds(left, on, tile_rows)
+    right_crowds = find_crowds(right, on, tile_rows)
+    left_identity, right_identity = _position_columns(left), _position_columns(right)
     if left_crowds:
         left, right = left_crowds.scatter(left, left_identity, "_row"), left_crowds.replicate(right, "_row")
         on.append("_row")
@@ -184,5 +184,10 @@ def as_joined_records(pairs: DataFrame, joiner: Joiner) -> DataFrame:
     return pairs.withColumns({"rec_value": value, "event_ts": F.greatest("left_ts", "right_ts")})
 
 
+def _position_columns(records: DataFrame) -> list[str]:
+    """The integers and times, which tell copies apart and are cheap to hash."""
+    return [name for name, kind in records.dtypes if kind in ("int", "bigint", "timestamp")]
+
+
 def _other_side() -> Column:
     return F.expr("IF(side = 'left', 'right', 'left')")

@@ -7,7 +7,7 @@ from echoless.model import ARRIVAL_ORDER, POSITION
 from echoless.operators.graph import connected_components, follow_to_root
 from echoless.operators.rule import DEFAULT_WINDOW_MS, DedupRule
 from echoless.operators.skew import lookup_join
-from echoless.operators.sliding import with_sliding_minima
+from echoless.operators.sliding import with_alone, with_sliding_minima
 from echoless.sources.folders import materialize
 
 
@@ -23,8 +23,9 @@ def trace_duplicates(log: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> Data
         "rec_value", F.unix_millis("event_ts").alias("_ms"), F.struct(*ARRIVAL_ORDER).alias("arrival")
     )
     instants = records.groupBy(*on).agg(F.min("arrival").alias("first"), F.count("*").alias("n_copies"))
+    repeated = with_alone(instants, ["rec_value"], rule.before, rule.after).where("NOT _alone OR n_copies > 1")
     links = (
-        with_sliding_minima(instants, ["rec_value"], rule.before, rule.after, "first")
+        with_sliding_minima(repeated, ["rec_value"], rule.before, rule.after, "first")
         .withColumn("parent", F.least("_least_before", "_least_after"))
         .where("parent <> first OR n_copies > 1")
         .selectExpr(*on, "nullif(first, parent) AS node", "parent", "1L AS hops")

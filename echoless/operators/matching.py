@@ -6,36 +6,27 @@ of time; each accepts only the pairs that nothing beyond its ends could prevent,
 records that are left.
 """
 
-import heapq
-import sys
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count
+from math import ceil
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoless.model import PAIR_HEADERS, PAIR_POSITION, POSITION, RECORD
+from echoless.model import PAIR_POSITION, POSITION, RECORD
 from echoless.operators.join import DEFAULT_JOIN_WINDOW_MS, SIDES, USABLE, check_window, filter_by_partner
+from echoless.operators.matching_task import OUTCOME_SCHEMA, match_partition
 from echoless.operators.records import stack
-from echoless.operators.running import with_running
+from echoless.operators.running import sample_cuts, with_range, with_running
 from echoless.operators.skew import find_crowds, lookup_join
-from echoless.operators.sliding import block_width, in_time_blocks
 from echoless.settings import rows_per_group
 from echoless.sources.folders import materialize
 
-ALL_TIME_MS = 2**52
-# Room for the shown copies of a pair's two instants and their two neighbours, several times over.
+TIME_ORDER = ("_ms", "side", *POSITION)
+# For each direction in time: how to sort towards a row, how to pick the nearest time, and the time if there is none.
+DIRECTIONS = {"next": (F.desc, F.min, 2**60), "previous": (F.asc, F.max, -(2**60))}
+# Room for the shown copies of a pair's two instants and their two neighbours, twice over.
 GROUPS_PER_STRETCH = 8
-# A row without positions says that its key needs another pass. If it has times, the two instants are each other's
-# only closest partners and have more copies than were shown.
-OUTCOME_SCHEMA = f"rec_key string, {PAIR_HEADERS}, left_ms bigint, right_ms bigint"
-
-# Tasks receive this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT_JOIN_WINDOW_MS) -> DataFrame:
@@ -64,29 +55,46 @@ def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT
 
 
 def _match_stretches(records: DataFrame, window_ms: int, pass_no: int) -> DataFrame:
-    """One pass. Blocks and stretches end elsewhere in each, so that no pair is cut off for ever."""
+    """One pass. Its stretches have a size of their own, so that no pair is cut apart in every pass."""
     group_rows = rows_per_group(records.sparkSession)
-    margin = 2 * window_ms + 1
-    width = min(block_width(margin, margin) << pass_no, ALL_TIME_MS)
+    stretch_rows = (GROUPS_PER_STRETCH + pass_no % 7) * group_rows
     keys = find_crowds(records, ["rec_key"])
-    shown = _first_copies(records, group_rows) if keys else records.withColumn("_hides_more", F.lit(False))
-    sized = keys.with_slices(shown, "_slices").withColumn("_width", F.expr(f"IF(_slices > 1, {width}L, {ALL_TIME_MS})"))
-    blocks = in_time_blocks(sized, ["rec_key"], margin, margin, width="_width")
+    ordinary, crowded = keys.separate(records)
+    unbounded = {f"{direction}_{side}": F.lit(None) for direction in DIRECTIONS for side in SIDES}
+    rows = ordinary.withColumns({"_range": F.lit(0), "_hides_more": F.lit(False), **unbounded})
+    if keys:
+        rows = rows.unionByName(_cut_into_ranges(materialize(_first_copies(crowded, group_rows)), stretch_rows))
 
     # Each row learns the nearest time of either side before and after it, in case a stretch ends there.
-    order = ["_ms", "side", *POSITION]
-    block = Window.partitionBy("_block", "rec_key").rowsBetween(Window.unboundedPreceding, -1)
-    for name, nearest, frame, unknown in (
-        ("next", F.min, block.orderBy(*map(F.desc, order)), f"_block + _width + {margin}"),
-        ("previous", F.max, block.orderBy(*order), f"_block - {margin} - 1"),
-    ):
-        times = {side: nearest(F.expr(f"IF(side = '{side}', _ms, NULL)")).over(frame) for side in SIDES}
-        blocks = blocks.withColumns({f"{name}_{side}": F.coalesce(ms, F.expr(unknown)) for side, ms in times.items()})
+    in_range = Window.partitionBy("rec_key", "_range").rowsBetween(Window.unboundedPreceding, -1)
+    for direction, (sort, nearest, never) in DIRECTIONS.items():
+        for side in SIDES:
+            inside = nearest(_time_if(side)).over(in_range.orderBy(*map(sort, TIME_ORDER)))
+            rows = rows.withColumn(f"{direction}_{side}", F.coalesce(inside, f"{direction}_{side}", F.lit(never)))
     gap_to = {side: f"least(_ms - previous_{side}, next_{side} - _ms)" for side in SIDES}
-    hopeful = blocks.where(f"IF(side = 'left', {gap_to['right']}, {gap_to['left']}) <= {window_ms}")
-    task = partial(_match_partition, window_ms=window_ms, stretch_rows=(GROUPS_PER_STRETCH + pass_no % 7) * group_rows)
-    in_order = hopeful.drop("_slices", "_width").sortWithinPartitions("_block", "rec_key", *order)
-    return in_order.mapInPandas(task, OUTCOME_SCHEMA)
+    return (
+        rows.where(f"IF(side = 'left', {gap_to['right']}, {gap_to['left']}) <= {window_ms}")
+        .sortWithinPartitions("rec_key", "_range", *TIME_ORDER)
+        .mapInPandas(partial(match_partition, window_ms=window_ms, stretch_rows=stretch_rows), OUTCOME_SCHEMA)
+    )
+
+
+def _cut_into_ranges(records: DataFrame, range_rows: int) -> DataFrame:
+    """Add a ``_range``, and the key's nearest times of either side before and after that range."""
+    order, n_rows = ["rec_key", *TIME_ORDER], records.count()
+    ranged = with_range(records, order, sample_cuts(records, order, n_rows, ceil(n_rows / range_rows)))
+    other_ranges = Window.partitionBy("rec_key").rowsBetween(Window.unboundedPreceding, -1)
+    outside = (
+        nearest(nearest(_time_if(side))).over(other_ranges.orderBy(sort("_range"))).alias(f"{direction}_{side}")
+        for direction, (sort, nearest, _) in DIRECTIONS.items()
+        for side in SIDES
+    )
+    one_per_crowd_or_cut = ranged.groupBy("rec_key", "_range").agg(*outside)
+    return ranged.join(F.broadcast(one_per_crowd_or_cut), ["rec_key", "_range"])
+
+
+def _time_if(side: str) -> Column:
+    return F.expr(f"IF(side = '{side}', _ms, NULL)")
 
 
 def _first_copies(records: DataFrame, limit: int) -> DataFrame:
@@ -113,141 +121,3 @@ def _match_by_rank(records: DataFrame, instant_pairs: DataFrame) -> DataFrame:
 def _without(records: DataFrame, pairs: DataFrame) -> DataFrame:
     used = {side: pairs.select(f"{side}_partition", f"{side}_offset").toDF(*POSITION) for side in SIDES}
     return materialize(records.join(stack("side", **used), ["offset_no", "partition_no", "side"], "left_anti"))
-
-
-def _match_partition(batches: Iterator[pd.DataFrame], window_ms: int, stretch_rows: int) -> Iterator[pd.DataFrame]:
-    for rows, starts in _stretches(batches, stretch_rows):
-        times, sides = rows["_ms"].tolist(), (rows["side"] == "right").tolist()
-        positions = list(zip(rows["partition_no"].tolist(), rows["offset_no"].tolist()))
-        keys, home = rows["rec_key"].tolist(), rows["_home"].tolist()
-        columns = times, sides, positions, rows["_hides_more"].tolist()
-        ends = [*starts[1:], len(rows)]
-        before = rows[["previous_left", "previous_right"]].to_numpy()[starts].tolist()
-        after = rows[["next_left", "next_right"]].to_numpy()[np.subtract(ends, 1)].tolist()
-        outcomes = []
-        for start, end, low, high in zip(starts, ends, before, after):
-            line = _TimeLine(*(column[start:end] for column in columns), window_ms, low, high)
-            for a, b in line.certain_pairs():
-                a, b = start + a, start + b
-                if home[a]:
-                    outcomes.append((keys[a], *positions[a], *positions[b], times[a], times[b]))
-            if any(home[start + row] for row in line.undecided_left_rows()):
-                a, b = (start + each for each in line.crowded_pair or (0, 0))
-                instants = (times[a], times[b]) if line.crowded_pair and home[a] else (None, None)
-                outcomes.append((keys[start], None, None, None, None, *instants))
-        if outcomes:
-            yield pd.DataFrame(outcomes, dtype=object)
-
-
-def _stretches(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[tuple[pd.DataFrame, list[int]]]:
-    """The sorted rows in chunks of at most ``limit``, with where each key's block starts in them.
-
-    A block is cut only if it is longer than a chunk.
-    """
-
-    def starts_in(rows: pd.DataFrame) -> list[int]:
-        keys, blocks = rows["rec_key"].to_numpy(), rows["_block"].to_numpy()
-        return [0, *(np.flatnonzero((keys[1:] != keys[:-1]) | (blocks[1:] != blocks[:-1])) + 1).tolist()]
-
-    held = []
-    for batch in batches:
-        held.append(batch)
-        while sum(map(len, held)) > limit:
-            rows = pd.concat(held)
-            cut = starts_in(rows.iloc[: limit + 1])[-1] or limit
-            held = [rows.iloc[cut:]]
-            yield rows.iloc[:cut], starts_in(rows.iloc[:cut])
-    if held:
-        rows = pd.concat(held)
-        yield rows, starts_in(rows)
-
-
-class _TimeLine:
-    """One stretch of a key's sorted records, as a linked list of lots: the copies of one side at one time.
-
-    ``low`` and ``high`` hold, for each side, the nearest time at either end at which a record of unknown fate may
-    lie. They start outside the stretch and move inwards past every pair that such a record could have prevented.
-    """
-
-    def __init__(self, times: list, sides: list, positions: list, hides_more: list, window: int, low: list, high: list):
-        self.heads = [i for i in range(len(times)) if i == 0 or times[i] != times[i - 1] or sides[i] != sides[i - 1]]
-        self.ends = [*self.heads[1:], len(times)]
-        self.times, self.sides = [times[i] for i in self.heads], [sides[i] for i in self.heads]
-        self.previous, self.next = list(range(-1, len(self.heads) - 1)), list(range(1, len(self.heads) + 1))
-        self.positions, self.hides_more, self.window, self.low, self.high = positions, hides_more, window, low, high
-        self.candidates = []
-        self.doubted_rows = []
-        self.halted = False
-        self.crowded_pair = None
-
-    def certain_pairs(self) -> Iterator[tuple[int, int]]:
-        """Match closest first, and yield the left and right row of each pair that is beyond doubt."""
-        for lot in range(len(self.heads) - 1):
-            self._offer(lot, lot + 1)
-        while self.candidates:
-            lag, _, _, rows, lots = heapq.heappop(self.candidates)
-            if rows == (self.heads[lots[0]], self.heads[lots[1]]):
-                certain = self._is_certain(lots, lag)
-                if certain:
-                    yield rows
-                else:
-                    self.doubted_rows.append(rows[0])
-                if self.hides_more[rows[0]] or self.hides_more[rows[1]]:
-                    self.halted = True
-                    self.crowded_pair = rows if certain and not self._is_tied(lots, lag) else None
-                    return
-                self._use(lots[0])
-                self._use(lots[1])
-            self._offer(min(lots), max(lots))
-
-    def undecided_left_rows(self) -> Iterator[int]:
-        """After matching: a row of each left lot that may have a partner other than those yielded."""
-        yield from self.doubted_rows
-        for lot, (head, end) in enumerate(zip(self.heads, self.ends)):
-            if head < end and not self.sides[lot]:
-                if self.halted or min(self._distances_to_doubt(lot)) <= self.window:
-                    yield head
-
-    def _offer(self, first: int, second: int) -> None:
-        if self._can_pair(first, second):
-            lots = (second, first) if self.sides[first] else (first, second)
-            rows = self.heads[lots[0]], self.heads[lots[1]]
-            lag = self.times[second] - self.times[first]
-            heapq.heappush(self.candidates, (lag, self.positions[rows[0]], self.positions[rows[1]], rows, lots))
-
-    def _can_pair(self, first: int, second: int) -> bool:
-        return (
-            first >= 0
-            and second < len(self.heads)
-            and self.sides[first] != self.sides[second]
-            and self.times[second] - self.times[first] <= self.window
-            and self.heads[first] < self.ends[first]
-            and self.heads[second] < self.ends[second]
-        )
-
-    def _use(self, lot: int) -> None:
-        self.heads[lot] += 1
-        if self.heads[lot] == self.ends[lot]:
-            first, second = self.previous[lot], self.next[lot]
-            if first >= 0:
-                self.next[first] = second
-            if second < len(self.heads):
-                self.previous[second] = first
-            self._offer(first, second)
-
-    def _distances_to_doubt(self, lot: int) -> tuple[int, int]:
-        other = not self.sides[lot]
-        return self.times[lot] - self.low[other], self.high[other] - self.times[lot]
-
-    def _is_certain(self, lots: tuple[int, int], lag: int) -> bool:
-        from_low, from_high = map(min, self._distances_to_doubt(lots[0]), self._distances_to_doubt(lots[1]))
-        if from_low > lag and from_high > lag:
-            return True
-        bounds, inwards = (self.low, max) if from_low <= lag else (self.high, min)
-        for side, lot in enumerate(lots):
-            bounds[side] = inwards(bounds[side], self.times[lot])
-        return False
-
-    def _is_tied(self, lots: tuple[int, int], lag: int) -> bool:
-        rivals = (self.previous[min(lots)], min(lots)), (max(lots), self.next[max(lots)])
-        return any(self._can_pair(a, b) and self.times[b] - self.times[a] == lag for a, b in rivals)

@@ -22,7 +22,7 @@ class DedupRule:
     Attributes:
         event_id: the column to compare, of any type that Spark can group by.
         time: the column with the event time.
-        order: the columns that give the arrival order.
+        order: the columns that give the arrival order. With a retention, no two records of a scope may tie.
         scope: further columns that must be equal. Here null equals null.
         window_ms: the whole width of the window. If it is odd, the extra millisecond lies ahead.
         retention_ms: how long a sighting counts, or None for ever. A record whose matches have all expired passes.

@@ -6,14 +6,13 @@ of the ranges before it.
 """
 
 from collections.abc import Sequence
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from echoless.settings import rows_per_group
+from echoless.settings import PIECES_PER_GROUP, rows_per_group
 
 MAX_RANGES = 16_384
 SAMPLED_ROWS_PER_RANGE = 20
@@ -44,7 +43,9 @@ def with_running(
         frame = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return _TOTALS[kind][0](value).over(frame)
 
-    cuts = [] if known_small else sample_cuts(rows, [*scope, *order], 2 * rows_per_group(rows.sparkSession))
+    n_rows, cuts = 0 if known_small else rows.count(), []
+    if (n_groups := n_rows // rows_per_group(rows.sparkSession)) > 1:
+        cuts = sample_cuts(rows, [*scope, *order], n_rows, PIECES_PER_GROUP * n_groups)
     ranged = with_range(rows, [*scope, *order], cuts)
     carried = {name: F.lit(None) for name in totals}
     if cuts:
@@ -68,10 +69,9 @@ def with_running(
     )
 
 
-def sample_cuts(rows: DataFrame, columns: Sequence[str], range_rows: int) -> list[str]:
-    """Values of ``columns`` that cut the sorted rows into ranges of about ``range_rows``, or into MAX_RANGES."""
-    n_rows = rows.count()
-    n_ranges = min(ceil(n_rows / range_rows), MAX_RANGES)
+def sample_cuts(rows: DataFrame, columns: Sequence[str], n_rows: int, n_ranges: int) -> list[str]:
+    """Values of ``columns`` that cut the ``n_rows`` sorted rows into ranges of similar size, MAX_RANGES at most."""
+    n_ranges = min(n_ranges, MAX_RANGES)
     if n_ranges < 2:
         return []
     n_sampled = SAMPLED_ROWS_PER_RANGE * n_ranges

@@ -18,8 +18,10 @@ from echoless.operators.rule import DEFAULT_WINDOW_MS, DedupRule
 
 # 2**14 hashes per theta sketch: at most 128 KiB, with a standard error of 0.8%.
 THETA_LOG_SIZE = 14
-# Frequent-item sketches are merged in two steps, so that no task merges one from every input split.
-MERGE_SHARDS = 64
+# Ranks in a KLL sketch of this size are within 0.02% with 99% confidence. It takes under 500 KiB.
+KLL_SIZE = 20_000
+# Sketches are merged in two steps, so that no task merges one from every input split.
+MERGE_SHARDS = 512
 
 
 def fingerprint(column: str) -> Column:
@@ -31,8 +33,10 @@ def daily_id_summaries(log: DataFrame) -> DataFrame:
     """For each UTC arrival day: the number of records with a value, and a mergeable sketch of the values."""
     return (
         log.where("rec_value IS NOT NULL")
-        .groupBy(utc_date("arrived_ts").alias("arrival_date"))
+        .groupBy(utc_date("arrived_ts").alias("arrival_date"), _shard())
         .agg(F.count("*").alias("n_records"), F.theta_sketch_agg(fingerprint("rec_value"), THETA_LOG_SIZE).alias("ids"))
+        .groupBy("arrival_date")
+        .agg(F.sum("n_records").alias("n_records"), F.theta_union_agg("ids", THETA_LOG_SIZE).alias("ids"))
     )
 
 
@@ -59,8 +63,10 @@ def estimate_key_overlap(left: DataFrame, right: DataFrame) -> DataFrame:
     return (
         stack("side", left=left, right=right)
         .where(USABLE)
-        .groupBy(utc_date("arrived_ts").alias("arrival_date"))
+        .groupBy(utc_date("arrived_ts").alias("arrival_date"), _shard())
         .agg(*sketches)
+        .groupBy("arrival_date")
+        .agg(*(F.theta_union_agg(side, THETA_LOG_SIZE).alias(side) for side in SIDES))
         .select("arrival_date", n_left.alias("left_keys"), n_right.alias("right_keys"), n_shared.alias("shared_keys"))
     )
 
@@ -75,7 +81,7 @@ def heavy_items(log: DataFrame, share: float, **fields: str) -> DataFrame:
     labelled = (F.struct(F.lit(label).alias("field_name"), F.col(name).alias("item")) for label, name in fields.items())
     items = log.select(F.inline(F.array(*labelled))).where("item IS NOT NULL").withColumn("print", fingerprint("item"))
     at_most_most_per_field = (
-        items.groupBy("field_name", F.spark_partition_id() % MERGE_SHARDS)
+        items.groupBy("field_name", _shard())
         .agg(F.expr(f"approx_top_k_accumulate(print, {tracked}) AS sketch"), F.count("*").alias("n"))
         .groupBy("field_name")
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total"))
@@ -90,14 +96,18 @@ def heavy_items(log: DataFrame, share: float, **fields: str) -> DataFrame:
     )
 
 
-def delay_quantiles(logs: DataFrame, per_mille: Sequence[int], accuracy: int = 20_000) -> DataFrame:
-    """For each ``topic``: quantiles of arrival time minus event time, their ranks off by at most 1 / ``accuracy``."""
-    quantiles = F.percentile_approx("delay", [each / 1000 for each in per_mille], accuracy)
+def delay_quantiles(logs: DataFrame, per_mille: Sequence[int]) -> DataFrame:
+    """For each ``topic``: quantiles of arrival time minus event time. Each is a delay that really occurred."""
+    ranks = ", ".join(f"{each / 1000}D" for each in per_mille)
+    delay = "unix_millis(arrived_ts) - unix_millis(event_ts)"
     return (
         logs.where("event_ts IS NOT NULL")
-        .withColumn("delay", F.expr("unix_millis(arrived_ts) - unix_millis(event_ts)"))
+        .groupBy("topic", _shard())
+        .agg(F.expr(f"kll_sketch_agg_bigint({delay}, {KLL_SIZE}) AS sketch"), F.count("*").alias("n"))
         .groupBy("topic")
-        .agg(F.lit(list(per_mille)).alias("per_mille"), quantiles.alias("delay_ms"), F.count("*").alias("n_timed"))
+        .agg(F.expr(f"kll_merge_agg_bigint(sketch, {KLL_SIZE}) AS sketch"), F.sum("n").alias("n_timed"))
+        .withColumn("per_mille", F.lit(list(per_mille)))
+        .withColumn("delay_ms", F.expr(f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))"))
         .select("topic", F.inline(F.arrays_zip("per_mille", "delay_ms")), "n_timed")
     )
 
@@ -129,3 +139,7 @@ def sample_ids(log: DataFrame, share: float, seed: int = 0) -> DataFrame:
         raise ValueError(f"the share must lie between 0 and 1, but is {share}")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "rec_value"), 32)
     return log.where(F.col("rec_value").isNotNull() & (draw < share * 2**32))
+
+
+def _shard() -> Column:
+    return F.spark_partition_id() % MERGE_SHARDS

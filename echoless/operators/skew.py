@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoless.settings import broadcast_rows, rows_per_group
+from echoless.settings import PIECES_PER_GROUP, broadcast_rows, rows_per_group
 
 # A group that is not among this many largest ones holds under 1/50,000 of the rows.
 MAX_CROWDS = 50_000
@@ -71,7 +71,8 @@ def find_crowds(rows: DataFrame, columns: Sequence[Column | str], group_rows: in
         .orderBy(F.desc("count"))
         .limit(MAX_CROWDS)
     )
-    return Crowds(columns, {group: min(hits // expected + 1, MAX_SLICES) for group, hits in largest.collect()})
+    slices = {group: min(PIECES_PER_GROUP * hits // expected, MAX_SLICES) for group, hits in largest.collect()}
+    return Crowds(tuple(columns), slices)
 
 
 def lookup_join(

@@ -29,18 +29,16 @@ def block_of(before: int, after: int) -> Column:
     return floor_to("_ms", block_width(before, after))
 
 
-def in_time_blocks(
-    rows: DataFrame, keys: Sequence[str], before: int, after: int, width: str | None = None
-) -> DataFrame:
+def in_time_blocks(rows: DataFrame, keys: Sequence[str], before: int, after: int) -> DataFrame:
     """Shuffle rows by ``keys`` and ``_block``, so that each meets all from ``before`` ms earlier to ``after`` later.
 
     Rows near a border are repeated in the neighbouring block, where ``_home`` is false. Windows that are partitioned
-    by at least ``keys`` and ``_block`` need no further shuffle. ``width`` may name a column with each key's width.
+    by at least ``keys`` and ``_block`` need no further shuffle.
     """
-    width = width or str(block_width(before, after))
+    width = block_width(before, after)
     first, last = floor_to(f"_ms - {after}", width), floor_to(f"_ms + {before}", width)
     return (
-        rows.withColumn("_block", F.explode_outer(F.sequence(first, last, F.expr(width))))
+        rows.withColumn("_block", F.explode_outer(F.sequence(first, last, F.lit(width))))
         .repartition(*keys, "_block")
         .withColumn("_home", F.col("_block").eqNullSafe(floor_to("_ms", width)))
     )
@@ -97,25 +95,28 @@ def sum_within_blocks(
     return sweep.withColumn("_at", at).withColumns(sums).where("_sign = 0").drop("_sign", "_at")
 
 
-def with_sliding_minima(instants: DataFrame, keys: Sequence[str], before: int, after: int, value: str) -> DataFrame:
+def with_alone(instants: DataFrame, keys: Sequence[str], before: int, after: int) -> DataFrame:
+    """Put instants in time blocks, and add ``_alone``: whether no other is in reach."""
+    in_order = Window.partitionBy(*keys, "_block").orderBy("_ms")
+    nearest = F.least(F.col("_ms") - F.lag("_ms").over(in_order), F.lead("_ms").over(in_order) - F.col("_ms"))
+    alone = F.coalesce(nearest > max(before, after), F.lit(True))
+    return in_time_blocks(instants, keys, before, after).withColumn("_alone", alone)
+
+
+def with_sliding_minima(blocks: DataFrame, keys: Sequence[str], before: int, after: int, value: str) -> DataFrame:
     """Add the least ``value`` from ``before`` ms earlier up to each instant, and from it up to ``after`` ms later.
 
-    The columns are ``_least_before`` and ``_least_after``, and ``_alone`` if no other instant is in reach. ``after``
-    must be ``before`` or one more. In cells as wide as the reach, either stretch is the rest of the instant's own
-    cell plus a part of the neighbouring one. Shifting the neighbours' instants into the cell turns both parts into
-    running minima.
+    The columns are ``_least_before`` and ``_least_after``. ``blocks`` comes from ``with_alone``, and ``after`` must be
+    ``before`` or one more. In cells as wide as the reach, either stretch is the rest of the instant's own cell plus a
+    part of the neighbouring one. Shifting the neighbours' instants into the cell turns both parts into running minima.
     """
-    in_order = Window.partitionBy("_block", *keys).orderBy("_ms")
-    nearest = F.least(F.col("_ms") - F.lag("_ms").over(in_order), F.lead("_ms").over(in_order) - F.col("_ms"))
     shifted = (
-        in_time_blocks(instants, keys, before, after)
-        .withColumn("_alone", F.coalesce(nearest > after, F.lit(True)))
-        .withColumn("_shift", F.expr("explode(IF(_alone, array(0), array(-1, 0, 1)))"))
+        blocks.withColumn("_shift", F.expr("explode(IF(_alone, array(0), array(-1, 0, 1)))"))
         .withColumn("_at", F.expr(f"_ms + CASE _shift WHEN -1 THEN -{after} WHEN 0 THEN 0 ELSE {before} END"))
         .withColumn("_cell", floor_to("_at", before + 1))
     )
-    rising = so_far(["_cell", "_block", *keys], "_at", "_shift")
-    falling = so_far(["_cell", "_block", *keys], F.desc("_at"), F.desc("_shift"))
+    rising = so_far([*keys, "_block", "_cell"], "_at", "_shift")
+    falling = so_far([*keys, "_block", "_cell"], F.desc("_at"), F.desc("_shift"))
 
     def least(shift: int, frame: WindowSpec) -> Column:
         return F.min(F.expr(f"IF(_shift = {shift}, {value}, NULL)")).over(frame)

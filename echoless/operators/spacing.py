@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from echoless.operators.comparison import timed
 from echoless.operators.graph import follow_to_root
 from echoless.operators.rule import DedupRule
-from echoless.operators.sliding import in_time_blocks, with_sliding_minima
+from echoless.operators.sliding import in_time_blocks, with_alone, with_sliding_minima
 from echoless.sources.folders import materialize
 
 
@@ -33,8 +33,11 @@ def drop_duplicates_of_kept(records: DataFrame, rule: DedupRule = DedupRule()) -
         .groupBy("_ms", F.struct(*rule.keys).alias("_key"))
         .agg(F.min(F.struct(F.struct(*rule.order).alias("_arrival"), *payload)).alias("_first"))
     )
+    # Spark sorts by a leading number much faster than by a struct.
+    keys = ["_hash", "_key"]
+    blocks = with_alone(instants.withColumn("_hash", F.xxhash64("_key")), keys, reach, reach)
     ranked = materialize(
-        with_sliding_minima(instants, ["_key"], reach, reach, "_first._arrival").selectExpr(
+        with_sliding_minima(blocks, keys, reach, reach, "_first._arrival").selectExpr(
             "_key",
             "_ms",
             "_first",

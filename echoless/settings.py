@@ -6,6 +6,9 @@ ROWS_PER_GROUP = "spark.echoless.rowsPerGroup"
 ROWS_PER_BATCH = "spark.echoless.rowsPerBatch"
 BROKER_SERVERS = "spark.echoless.brokerServers"
 
+# What is split at all is split finer than a group: pieces reach tasks by hash, and small ones even out better.
+PIECES_PER_GROUP = 2
+
 
 def rows_per_group(spark: SparkSession) -> int:
     """The size above which a key, a partition or a group of copies is split over several tasks."""

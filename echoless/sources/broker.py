@@ -1,4 +1,4 @@
-"""Topics on a live broker, through Spark's connector, which must be on the class path.
+"""Topics on a live broker, through Spark's ``spark-sql-kafka-0-10`` connector, which must be on the class path.
 
 A broker's record has no field for our headers, and the connector cannot set its time. Both travel as JSON in one
 record header; records of other producers, which lack it, are timed by their own timestamp. The connector delivers
@@ -15,7 +15,6 @@ from echoless.functions.text import decode_text, encode_text, partition_of
 from echoless.model import POSITION, TOPIC_PARTITIONS
 from echoless.sources.topics import WriteId, header_names
 
-CONNECTOR = "kafka"
 CARRIER_HEADER = "echoless"
 
 
@@ -33,18 +32,18 @@ class Broker:
     def load(self, topic: str, streaming: bool) -> DataFrame:
         """A topic's committed records from the earliest on, in the connector's columns."""
         options = {
-            f"{CONNECTOR}.bootstrap.servers": self.servers,
-            f"{CONNECTOR}.isolation.level": "read_committed",
+            "kafka.bootstrap.servers": self.servers,
+            "kafka.isolation.level": "read_committed",
             "subscribe": topic,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
         }
-        return (self.spark.readStream if streaming else self.spark.read).format(CONNECTOR).options(**options).load()
+        return (self.spark.readStream if streaming else self.spark.read).format("kafka").options(**options).load()
 
     def save(self, topic: str, messages: DataFrame) -> None:
         """Send rows that have the connector's columns."""
-        options = {f"{CONNECTOR}.bootstrap.servers": self.servers, f"{CONNECTOR}.enable.idempotence": "true"}
-        messages.write.format(CONNECTOR).options(**options, topic=topic).mode("append").save()
+        options = {"kafka.bootstrap.servers": self.servers, "kafka.enable.idempotence": "true"}
+        messages.write.format("kafka").options(**options, topic=topic).mode("append").save()
 
 
 @dataclass(frozen=True)

@@ -108,70 +108,74 @@ class TopicStore:
 
     def append(
         self,
+        topic: str | None,
         records: DataFrame,
         order: Sequence[str],
         headers: str = "",
         write_id: WriteId | None = None,
         planned_at: int | None = None,
     ) -> None:
-        """Add records to the topics in their ``topic`` column, all in one commit.
+        """Add records to ``topic``, or if that is None to those in their ``topic`` column, all in one commit.
 
         Equal keys go to the same partition, whose offsets continue without gaps in ``order``. If the records were
         chosen by looking at the store, ``planned_at`` is what ``next_commit`` said before that.
         """
         base = self.next_commit() if planned_at is None else planned_at
-        if self._is_done(self._note_before(base), write_id):
+        if _is_done(self._note_before(base), write_id):
             return
+        if topic is not None:
+            records = records.withColumn("topic", F.lit(topic))
         ends = self._end_offsets(base)
         columns = dict.fromkeys(("topic", *CONTENT, *order, *header_names(headers)))
         partition = partition_of("rec_key", self.partitions, F.xxhash64(*order))
-        with Cache() as cache:
+        with Cache() as cache, self.folder.draft() as draft:
             placed = cache.keep(records.select(*columns, partition.alias("_partition")))
-            positioned = with_running(placed, ["topic", "_partition"], order, _rank=("sum", F.lit(1))).withColumns(
+            positioned = with_running(placed, ["_partition", "topic"], order, _rank=("sum", F.lit(1))).withColumns(
                 {
                     "partition_no": F.col("_partition"),
                     "offset_no": _end_offset(ends) + F.col("_rank"),
                     "arrived_ts": F.current_timestamp(),
                 }
             )
-            self._commit(_encode(positioned, headers), base, write_id, ends=ends)
+            _write(positioned, headers, topic, draft)
+            self._commit(draft, base, write_id, ends=ends)
 
-    def forward(self, records: DataFrame, headers: str = "", write_id: WriteId | None = None) -> None:
-        """Add records to the topics in their ``topic`` column at the positions they have, which needs no shuffle."""
+    def forward(self, topic: str, records: DataFrame, headers: str = "", write_id: WriteId | None = None) -> None:
+        """Add records to a topic at the positions they have, which needs no shuffle."""
         base = self.next_commit()
-        if not self._is_done(self._note_before(base), write_id):
-            self._commit(_encode(records, headers), base, write_id)
+        if not _is_done(self._note_before(base), write_id):
+            with self.folder.draft() as draft:
+                _write(records.withColumn("topic", F.lit(topic)), headers, topic, draft)
+                self._commit(draft, base, write_id)
 
     def truncate(self, topic: str) -> None:
         """Hide a topic's present records. No file is removed, and appended offsets continue."""
-        self._commit(None, self.next_commit(), truncated=topic)
+        with self.folder.draft() as draft:
+            self._commit(draft, self.next_commit(), truncated=topic)
 
     def _commit(
         self,
-        stored: DataFrame | None,
+        draft: Folder,
         base: int,
         write_id: WriteId | None = None,
         ends: dict[str, list[int]] | None = None,
         truncated: str | None = None,
     ) -> None:
-        """Write a draft and give it the first free number from ``base`` on, unless a commit in between conflicts."""
-        with self.folder.draft() as draft:
-            if stored is not None:
-                stored.write.partitionBy("topic_dir").parquet(draft.path)
-            number = base
-            while not self._is_done(note := self._note_before(number), write_id):
-                if number > base and set(draft.names()) & set(self._commit_folder(number - 1).names()):
-                    raise ConcurrentWriteError(f"commit {number - 1} of {self.folder.path} wrote to the same topic")
-                if ends is not None:
-                    note.update(ends=ends, ends_at=base)
-                if truncated is not None:
-                    note["starts"][truncated] = number
-                if write_id:
-                    note["writers"][write_id.writer] = write_id.batch
-                draft.write_note(note)
-                if draft.rename_to(self._commit_folder(number)):
-                    return
-                number += 1
+        """Give a draft the first free number from ``base`` on, unless a commit in between conflicts with it."""
+        number = base
+        while not _is_done(note := self._note_before(number), write_id):
+            if number > base and set(draft.names()) & set(self._commit_folder(number - 1).names()):
+                raise ConcurrentWriteError(f"commit {number - 1} of {self.folder} wrote to the same topic")
+            if ends is not None:
+                note.update(ends=ends, ends_at=base)
+            if truncated is not None:
+                note["starts"][truncated] = number
+            if write_id:
+                note["writers"][write_id.writer] = write_id.batch
+            draft.write_note(note)
+            if draft.rename_to(self._commit_folder(number)):
+                return
+            number += 1
 
     def _end_offsets(self, base: int) -> dict[str, list[int]]:
         """Each topic's next offsets. Only the commits since they were last noted are scanned."""
@@ -196,10 +200,6 @@ class TopicStore:
     def _commit_folder(self, number: int) -> Folder:
         return self.folder / f"commit={number:010d}"
 
-    @staticmethod
-    def _is_done(note: dict, write_id: WriteId | None) -> bool:
-        return write_id is not None and note["writers"].get(write_id.writer, -1) >= write_id.batch
-
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -216,15 +216,19 @@ class FolderTopic:
         return self.store.stream(self.name, self.headers).drop("topic")
 
     def append(self, records: DataFrame, order: Sequence[str], write_id: WriteId | None = None) -> None:
-        self.store.append(records.withColumn("topic", F.lit(self.name)), order, self.headers, write_id)
+        self.store.append(self.name, records, order, self.headers, write_id)
 
     def forward(self, records: DataFrame, write_id: WriteId | None = None) -> None:
-        self.store.forward(records.withColumn("topic", F.lit(self.name)), self.headers, write_id)
+        self.store.forward(self.name, records, self.headers, write_id)
 
     def truncate(self) -> None:
         self.store.truncate(self.name)
 
 
+def _is_done(note: dict, write_id: WriteId | None) -> bool:
+    return write_id is not None and note["writers"].get(write_id.writer, -1) >= write_id.batch
+
+
 def _end_offset(ends: dict[str, list[int]]) -> Column:
     """The next offset in each row's ``topic`` and ``_partition``."""
     if not ends:
@@ -241,9 +245,8 @@ def _with_folder_columns(headers: str) -> str:
     return ", ".join(filter(None, (STORED_SCHEMA, headers, "commit bigint, topic_dir string")))
 
 
-def _encode(records: DataFrame, headers: str) -> DataFrame:
-    return records.select(
-        F.expr(f"coalesce(nullif(left(regexp_replace(topic, '{_UNSAFE}', ''), 100), ''), '-') AS topic_dir"),
+def _write(records: DataFrame, headers: str, only_topic: str | None, draft: Folder) -> None:
+    stored = records.select(
         "topic",
         *POSITION,
         encode_text("rec_key").alias("key_bytes"),
@@ -252,6 +255,12 @@ def _encode(records: DataFrame, headers: str) -> DataFrame:
         "arrived_ts",
         *header_names(headers),
     )
+    if only_topic is not None:
+        # A partitioned write would sort the rows first, even by a constant.
+        stored.write.parquet((draft / f"topic_dir={_folder_name(only_topic)}").path)
+    else:
+        folder_name = F.expr(f"coalesce(nullif(left(regexp_replace(topic, '{_UNSAFE}', ''), 100), ''), '-')")
+        stored.withColumn("topic_dir", folder_name).write.partitionBy("topic_dir").parquet(draft.path)
 
 
 def _decode(stored: DataFrame, headers: str, topic: str | None, starts: dict[str, int]) -> DataFrame:

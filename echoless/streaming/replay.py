@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,8 @@ class Replay:
         spark = tables[0].spark
         contents = [table.read() for table in tables]
         everything = reduce(DataFrame.union, (rows.select(*order) for rows in contents))
-        cuts = sample_cuts(everything, order, rows_per_batch(spark))
+        n_rows = everything.count()
+        cuts = sample_cuts(everything, order, n_rows, ceil(n_rows / rows_per_batch(spark)))
         self.sources, self._n_slices, self._copies = list(tables), len(cuts) + 1, []
         if cuts:
             self._copies = [scratch_folder(spark, "replay") for _ in tables]

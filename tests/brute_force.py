@@ -19,26 +19,23 @@ def is_usable(record):
 
 def verdicts(records, rule):
     """Each position's verdict under a rule whose id is the value."""
-    result, history = {}, {}
+    result, history, clocks = {}, {}, {}
     for record in by_arrival(records, rule.order):
         if not is_sighting(record):
             result[position(record)] = "bypassed"
             continue
-        earlier = history.setdefault(tuple(getattr(record, name) for name in rule.scope), [])
-        matches = [
-            other
-            for other in earlier
-            if other.rec_value == record.rec_value and -rule.before <= other.event_ts - record.event_ts <= rule.after
-        ]
+        scope = tuple(getattr(record, name) for name in rule.scope)
+        earlier = history.setdefault((scope, record.rec_value), [])
+        matches = [other for other in earlier if -rule.before <= other.event_ts - record.event_ts <= rule.after]
         if rule.retention_ms is None or not matches:
             retained = matches
         elif rule.arrival_time:
             retained = [other for other in matches if record.arrived_ts - other.arrived_ts <= rule.retention_ms]
         else:
-            clock = max(other.event_ts for other in earlier)
-            retained = [other for other in matches if clock - other.event_ts <= rule.retention_ms]
+            retained = [other for other in matches if clocks[scope] - other.event_ts <= rule.retention_ms]
         result[position(record)] = "dropped" if retained else "expired" if matches else "new"
         earlier.append(record)
+        clocks[scope] = max(record.event_ts, clocks.get(scope, record.event_ts))
     return result
 
 

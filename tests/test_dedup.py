@@ -77,6 +77,12 @@ def test_composite_ids_and_any_payload(spark, any_groups):
     assert sorted(list(row.payload.items()) for row in kept) == [[(0, 0)], [(1, 1)]]
 
 
+def test_one_of_several_identical_rows_survives(spark):
+    rows = spark.range(240).selectExpr("id % 6 AS n", "0 AS ms")
+    kept = drop_duplicates(rows, DedupRule(event_id="n", time="ms", order=("n",)))
+    assert sorted(row.n for row in kept.collect()) == list(range(6))
+
+
 @pytest.mark.parametrize("window_ms", [1, 2, 7, 20])
 def test_flags_equal_brute_force(spark, any_groups, window_ms):
     records, rule = dense_log(window_ms), DedupRule(window_ms=window_ms)

@@ -82,6 +82,14 @@ def test_delay_quantiles(spark, folder):
         assert min(abs(rank - len(delays) * row.per_mille / 1000) for rank in ranks) <= 0.0005 * len(delays) + 1
 
 
+def test_delay_quantiles_stay_accurate_far_beyond_the_sketch_size(spark):
+    logs = spark.range(2_000_000).selectExpr(
+        "'t' AS topic", "timestamp_millis(0) AS event_ts", "timestamp_millis(id * 7919 % 2000000) AS arrived_ts"
+    )
+    delays = {row.per_mille: row.delay_ms for row in rows_of(sketches.delay_quantiles(logs, [500, 999]))}
+    assert delays == pytest.approx({500: 1_000_000, 999: 1_998_000}, abs=1000)
+
+
 def test_approximate_dedup_passes_no_duplicate_and_drops_only_near_misses(spark, folder):
     records = stored_rows(folder, "input_log")
     exact, wide = (brute_force.verdicts(records, DedupRule(window_ms=window)) for window in (300_000, 600_000))

@@ -97,7 +97,7 @@ def test_a_write_planned_before_another_to_its_topic_is_refused(spark, tmp_path)
     store = TopicStore(spark, tmp_path)
     publish(store, sends(spark, (0, None, "t")))
     with pytest.raises(ConcurrentWriteError):
-        store.append(sends(spark, (1, None, "t")), ["seq_no"], planned_at=0)
+        store.append("t", sends(spark, (1, None, "t")), ["seq_no"], planned_at=0)
     assert store.read().count() == 1
 
 
