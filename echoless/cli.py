@@ -9,6 +9,8 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,12 +55,17 @@ def duration_ms(text: str) -> int:
 
 def follow(queries: Sequence[StreamingQuery], stop: threading.Event) -> None:
     """Wait until ``stop`` is set or a query ends. Then stop all, and raise the error of any that failed."""
-    while all(query.isActive for query in queries) and not stop.wait(1):
-        pass
-    for query in queries:
-        query.stop()
-    for query in queries:
-        query.awaitTermination()
+    try:
+        while all(query.isActive for query in queries) and not stop.wait(1):
+            pass
+        for query in queries:
+            query.stop()
+        for query in queries:
+            query.awaitTermination()
+    except (ConnectionError, Py4JError, StreamingQueryException):
+        # A request to stop may interrupt a micro-batch, or end the JVM as well. The next start repeats that batch.
+        if not stop.is_set():
+            raise
 
 
 def _run(stages: Sequence[TopicJob], args: argparse.Namespace) -> None:

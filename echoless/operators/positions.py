@@ -32,8 +32,9 @@ def backlog_at(log: DataFrame, marks: DataFrame) -> DataFrame:
     marks = marks.toDF(*POSITION).distinct()
     records = log.selectExpr(*POSITION, "1L AS n", "arrived_ts")
     cuts = as_cuts(marks, POSITION, MAX_BROADCAST_MARKS + 1)
-    few = len(cuts) <= MAX_BROADCAST_MARKS
-    if few:
+    most_steps = None
+    if len(cuts) <= MAX_BROADCAST_MARKS:
+        most_steps = 2 * len(cuts) + MAX_TOPIC_PARTITIONS
         records = (
             with_range(records, POSITION, cuts)
             .groupBy("partition_no", "_range")
@@ -44,7 +45,7 @@ def backlog_at(log: DataFrame, marks: DataFrame) -> DataFrame:
         "*", "~offset_no AS from_end", "n IS NULL AS is_mark"
     )
     totals = {"n_ahead": ("sum", "n"), "oldest_ts": ("min", "arrived_ts")}
-    counted = with_running(steps, ["partition_no"], ["from_end", "is_mark"], known_small=few, **totals)
+    counted = with_running(steps, ["partition_no"], ["from_end", "is_mark"], most_steps, **totals)
     return counted.where("is_mark").select(*POSITION, *totals)
 
 

@@ -29,21 +29,22 @@ def with_running(
     rows: DataFrame,
     scope: Sequence[str],
     order: Sequence[str],
-    known_small: bool = False,
+    n_rows: int | None = None,
     **totals: tuple[str, Column | str],
 ) -> DataFrame:
     """Add totals over the rows of the same ``scope`` that come strictly before each row in ``order``.
 
     Each total is given as ``name=(kind, value)``, where kind is "min", "max" or "sum". Over no rows a sum is 0 and
     the others are null. ``order`` must be unique within a scope. Finding the ranges reads ``rows`` up to three more
-    times, which ``known_small`` spares a caller that has a bound on their number.
+    times. One of those counts them, which a caller can spare by giving ``n_rows`` or a bound on it.
     """
 
     def earlier(groups: Sequence[str], by: Sequence[str], kind: str, value: Column | str) -> Column:
         frame = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
         return _TOTALS[kind][0](value).over(frame)
 
-    n_rows, cuts = 0 if known_small else rows.count(), []
+    n_rows = rows.count() if n_rows is None else n_rows
+    cuts = []
     if (n_groups := n_rows // rows_per_group(rows.sparkSession)) > 1:
         cuts = sample_cuts(rows, [*scope, *order], n_rows, PIECES_PER_GROUP * n_groups)
     ranged = with_range(rows, [*scope, *order], cuts)

@@ -1,6 +1,8 @@
 """Ready-made queries over a folder of Parquet tables.
 
 Each takes ``(spark, folder)`` and returns a DataFrame. A constant ending in ``_SQL`` beside a query states the same
-result in plain DuckDB SQL, without regard to cost; the tests compare the two. Queries that write topics or tables
-put them in a new scratch folder under ``spark.checkpoint.dir``.
+result in plain DuckDB SQL, without regard to cost; the tests compare the two.
+
+A query that runs a job keeps its topics, tables and state in ``work_path``. Called again with the same path, it
+resumes where it stopped. Without one it uses a new scratch folder under ``spark.checkpoint.dir``.
 """

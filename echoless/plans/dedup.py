@@ -11,7 +11,7 @@ from echoless.operators.records import with_string_members
 from echoless.operators.rule import DEFAULT_WINDOW_MS, PARTITION_RULE, DedupRule
 from echoless.operators.spacing import drop_duplicates_of_kept
 from echoless.plans.records import JSON_MEMBERS_SQL
-from echoless.sources.folders import Location, materialize, scratch_folder
+from echoless.sources.folders import Location, materialize, scratch_folder, work_folder
 from echoless.sources.tables import read_table, table_source
 
 # Conditions on a record r and another record s.
@@ -147,9 +147,9 @@ FROM input_log WHERE rec_value IS NOT NULL AND event_ts IS NOT NULL
 """
 
 
-def dedup_resume_from_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def dedup_resume_from_ledger(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """The input log's survivors when the sightings of the run before it still count."""
-    work = scratch_folder(spark, "resume")
+    work = work_folder(spark, work_path)
     seen = load_ledger(spark, table_source(spark, folder, "seen_changelog").path)
     log = read_table(spark, folder, "input_log").select(*RECORD)
     return resume_from_ledger(log, seen, work / "survivors", work / "ledger")
@@ -172,9 +172,9 @@ WHERE offset_no IS NOT NULL AND NOT EXISTS (
 """
 
 
-def dedup_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+def dedup_daily_load(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Load the input log day by day into a clean table, and return that table."""
-    table = CleanTable(spark, scratch_folder(spark, "daily"))
+    table = CleanTable(spark, work_folder(spark, work_path))
     table.load(read_table(spark, folder, "input_log"))
     return table.read().select(*RECORD, "load_date")
 
@@ -184,9 +184,9 @@ SELECT * EXCLUDE (arrived_ts), CAST(epoch_ms(epoch_ms(arrived_ts)) AS DATE) AS l
 """
 
 
-def first_seen_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def first_seen_upsert(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Merge the input log day by day into a registry of ids, and return that registry."""
-    registry = IdRegistry(spark, scratch_folder(spark, "registry"))
+    registry = IdRegistry(spark, work_folder(spark, work_path))
     registry.load(read_table(spark, folder, "input_log"))
     return registry.read().drop("arrived_ts")
 

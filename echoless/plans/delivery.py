@@ -1,6 +1,7 @@
 """Producers and consumers: publishing, reading as a group, and audits of both."""
 
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from echoless.model import CONTENT, RECORD, SEND_ID
 from echoless.operators.positions import find_rewinds, lag_by_group, plan_rewind
 from echoless.operators.transactions import delivery_audit, shadowed_sends, transaction_outcomes
 from echoless.plans.dedup import MATCH_SQL
-from echoless.sources.folders import materialize, scratch_folder
+from echoless.sources.folders import Folder, Location, materialize, work_folder
 from echoless.sources.tables import read_table, table_source
 from echoless.sources.topics import TopicStore
 
@@ -29,9 +30,9 @@ FROM (SELECT DISTINCT group_name FROM group_commits) g,
 """
 
 
-def publish_atomic(spark: SparkSession, folder: str) -> DataFrame:
+def publish_atomic(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Publish each transaction wholly or not at all, and return what a reader of all topics then sees."""
-    store = TopicStore(spark, scratch_folder(spark, "publish"))
+    store = TopicStore(spark, work_folder(spark, work_path))
     sends = read_table(spark, folder, "producer_sends").where("txn_id IS NOT NULL")
     visible = publish_committed(store, sends, read_table(spark, folder, "txn_calls"))
     return visible.select(*SEND_ID, "txn_id", "topic", *CONTENT)
@@ -43,9 +44,9 @@ WHERE txn_id IS NOT NULL AND {PUBLISHED_SQL}
 """
 
 
-def write_idempotent(spark: SparkSession, folder: str) -> DataFrame:
+def write_idempotent(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Append the sends outside transactions so that retries add no copies, and return where each landed."""
-    store = TopicStore(spark, scratch_folder(spark, "publish"))
+    store = TopicStore(spark, work_folder(spark, work_path))
     sends = read_table(spark, folder, "producer_sends").where("txn_id IS NULL")
     return publish(store, sends).select(*SEND_ID, "topic", *RECORD)
 
@@ -98,16 +99,18 @@ WHERE r.published GROUP BY ALL HAVING NOT bool_or(s.published)
 """
 
 
-def _saved_positions(spark: SparkSession, folder: str) -> PositionTable:
-    positions = PositionTable(spark, scratch_folder(spark, "positions"))
-    positions.upsert(read_table(spark, folder, "group_commits"), "commit-log")
+def _saved_positions(work: Folder, folder: str) -> PositionTable:
+    positions = PositionTable(work.spark, work / "positions")
+    positions.upsert(read_table(work.spark, folder, "group_commits"), "commit-log")
     return positions
 
 
-def consume_incremental(spark: SparkSession, folder: str, group: str = "auditor") -> DataFrame:
+def consume_incremental(
+    spark: SparkSession, folder: str, work_path: Location | None = None, group: str = "auditor"
+) -> DataFrame:
     """Resume a group on the input log. Each delivered record comes with the position saved for its partition."""
-    log = table_source(spark, folder, "input_log")
-    consumer = ConsumerGroup(group, log, _saved_positions(spark, folder), scratch_folder(spark, "deliveries"))
+    work, log = work_folder(spark, work_path), table_source(spark, folder, "input_log")
+    consumer = ConsumerGroup(group, log, _saved_positions(work, folder), work / "deliveries")
     delivered = consumer.poll()
     one_per_partition = consumer.saved_positions().select(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
     return delivered.select(*RECORD, one_per_partition[F.col("partition_no")].alias("saved_offset"))
@@ -155,11 +158,13 @@ FROM (
 """
 
 
-def rewind_to_time(spark: SparkSession, folder: str, to: datetime = datetime(2025, 3, 6, tzinfo=UTC)) -> DataFrame:
+def rewind_to_time(
+    spark: SparkSession, folder: str, work_path: Location | None = None, to: datetime = datetime(2025, 3, 6, tzinfo=UTC)
+) -> DataFrame:
     """Move every group to a point in event time, and report how many records it will read again or skip."""
-    positions = _saved_positions(spark, folder)
+    positions = _saved_positions(work_folder(spark, work_path), folder)
     moves = materialize(plan_rewind(read_table(spark, folder, "input_log"), positions.read(), to))
-    positions.move(moves.withColumnRenamed("new_offset", "next_offset"), "rewind")
+    positions.move(moves.withColumnRenamed("new_offset", "next_offset"), f"rewind-{uuid4().hex}")
     return moves
 
 

@@ -30,32 +30,39 @@ from echoless.plans.joins import PAIR_CONTENT_SQL, PARTNERS_SQL
 from echoless.plans.records import PARSED_LINES_SQL
 from echoless.settings import broker_servers
 from echoless.sources.broker import Broker
-from echoless.sources.folders import Folder, scratch_folder
+from echoless.sources.folders import Folder, Location, scratch_folder, work_folder
 from echoless.sources.tables import read_table
 from echoless.sources.topics import Topic, TopicStore, header_names
 from echoless.streaming.dedup import DedupJob
 from echoless.streaming.ingest import LineIngestJob
 from echoless.streaming.join import JoinJob
 from echoless.streaming.rekey import ForwardJob, RekeyJob
-from echoless.streaming.replay import replay_tables
+from echoless.streaming.replay import Replay
 
 OUTPUT_GROUP = "output-reader"
 WAITED_FOR_SQL = "abs(epoch_ms(l.arrived_ts) - epoch_ms(r.arrived_ts)) <= 86400000"
 
 
 def _consume(topic: Topic, work: Folder) -> DataFrame:
-    return ConsumerGroup(OUTPUT_GROUP, topic, PositionTable(work.spark, work / "positions"), work / "deliveries").poll()
+    group = ConsumerGroup(OUTPUT_GROUP, topic, PositionTable(work.spark, work / "positions"), work / "deliveries")
+    group.poll()
+    return group.delivered()
 
 
 def dedup_job(
-    spark: SparkSession, folder: str, window_ms: int = DEFAULT_WINDOW_MS, retention_ms: int = DEFAULT_RETENTION_MS
+    spark: SparkSession,
+    folder: str,
+    work_path: Location | None = None,
+    window_ms: int = DEFAULT_WINDOW_MS,
+    retention_ms: int = DEFAULT_RETENTION_MS,
 ) -> DataFrame:
     """Stream the input log, drop repeats within each partition, and deliver the rest to two topics.
 
     The result is both topics, told apart by ``sink``. The output topic is read as a consumer group.
     """
     rule = replace(PARTITION_RULE, window_ms=window_ms, retention_ms=retention_ms)
-    work, replay = scratch_folder(spark, "dedup"), replay_tables(spark, folder, ["offset_no"], "input_log")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ["offset_no"], "input_log")
     store = TopicStore(spark, work / "topics")
     through, output = store.topic("through"), store.topic("output")
     replay.drive(DedupJob(spark, work / "state", *replay.sources, [through, output], rule))
@@ -68,9 +75,12 @@ FROM ({LATEST_MATCHES_SQL}) WHERE match_ms IS NULL OR match_ms < clock_ms - 3600
 """
 
 
-def join_job(spark: SparkSession, folder: str, window_ms: int = DEFAULT_JOIN_WINDOW_MS) -> DataFrame:
+def join_job(
+    spark: SparkSession, folder: str, work_path: Location | None = None, window_ms: int = DEFAULT_JOIN_WINDOW_MS
+) -> DataFrame:
     """Stream the request and reply logs into a joined topic, and return that topic."""
-    work, replay = scratch_folder(spark, "join"), replay_tables(spark, folder, ["arrived_ts"], "left_log", "right_log")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ["arrived_ts"], "left_log", "right_log")
     joined = TopicStore(spark, work / "topics").topic("joined")
     replay.drive(JoinJob(spark, work / "state", *replay.sources, joined, window_ms))
     return joined.read().select(*CONTENT)
@@ -79,27 +89,31 @@ def join_job(spark: SparkSession, folder: str, window_ms: int = DEFAULT_JOIN_WIN
 JOINED_TOPIC_SQL = f"SELECT {PAIR_CONTENT_SQL} FROM left_log l JOIN right_log r ON {PARTNERS_SQL} AND {WAITED_FOR_SQL}"
 
 
-def rekey_job(spark: SparkSession, folder: str) -> DataFrame:
+def rekey_job(spark: SparkSession, folder: str, work_path: Location | None = None, reset: bool = True) -> DataFrame:
     """Start afresh, key the input log by value through an intermediate topic, and return the output topic."""
-    work, replay = scratch_folder(spark, "rekey"), replay_tables(spark, folder, ["offset_no"], "input_log")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ["offset_no"], "input_log")
     store = TopicStore(spark, work / "topics")
     through, output = store.topic("through", SOURCE_HEADERS), store.topic("output", SOURCE_HEADERS)
     job = RekeyJob(spark, work / "state", *replay.sources, through, output)
-    job.reset()
+    if reset:
+        job.reset()
     replay.drive(job)
     return output.read().select(*SOURCE_POSITION, *RECORD)
 
 
-def reprocess(spark: SparkSession, folder: str, window_ms: int = 10 * SECOND_MS) -> DataFrame:
+def reprocess(
+    spark: SparkSession, folder: str, work_path: Location | None = None, window_ms: int = 10 * SECOND_MS
+) -> DataFrame:
     """De-duplicate the input log, reset the job, and replay it with another window into a topic of its own.
 
     The result is the second run's output; ``recovered`` marks the records that the first run dropped.
     """
-    work, rule = scratch_folder(spark, "reprocess"), DedupRule().per_partition()
+    work, rule = work_folder(spark, work_path), DedupRule().per_partition()
     store = TopicStore(spark, work / "topics")
     first, second = store.topic("first-run"), store.topic("second-run")
     for output, each_rule in ((first, rule), (second, replace(rule, window_ms=window_ms))):
-        replay = replay_tables(spark, folder, ["offset_no"], "input_log")
+        replay = Replay(scratch_folder(spark, "replay"), folder, ["offset_no"], "input_log")
         job = DedupJob(spark, work / "state", *replay.sources, [output], each_rule)
         job.reset()
         replay.drive(job)
@@ -119,10 +133,10 @@ WHERE NOT EXISTS (
 """
 
 
-def console_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+def console_dedup_job(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Feed the console lines into a topic, drop repeated messages, and return both output topics."""
-    work = scratch_folder(spark, "console")
-    replay = replay_tables(spark, folder, ["read_ts", *LINE_ID], "console_lines")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ["read_ts", *LINE_ID], "console_lines")
     store = TopicStore(spark, work / "topics")
     lines, through, output = (store.topic(name, LINE_HEADERS) for name in ("input", "through", "output"))
     rule = DedupRule(order=LINE_ORDER).expiring(arrival_time="event_ts")
@@ -141,9 +155,9 @@ WHERE NOT EXISTS (
 """
 
 
-def publish_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+def publish_dedup_job(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Publish the committed sends to the input topic, drop repeated values, and consume the output topic."""
-    work = scratch_folder(spark, "publish")
+    work = work_folder(spark, work_path)
     store = TopicStore(spark, work / "topics")
     published, through, output = (store.topic(name, SEND_HEADERS) for name in ("input", "through", "output"))
     sends = read_table(spark, folder, "producer_sends").where(F.col("topic") == published.name)
@@ -160,9 +174,9 @@ WHERE NOT EXISTS (FROM sends s WHERE {MATCH_SQL} AND {SENT_EARLIER_SQL})
 """
 
 
-def publish_join_job(spark: SparkSession, folder: str) -> DataFrame:
+def publish_join_job(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Publish retried sends once to the left and right topics, join those, and return the joined topic."""
-    work = scratch_folder(spark, "publish")
+    work = work_folder(spark, work_path)
     store = TopicStore(spark, work / "topics")
     sends = read_table(spark, folder, "producer_sends").where("txn_id IS NULL AND topic IN ('left', 'right')")
     (work / "receipts").publish(publish(store, sends).select(*SEND_ID, "topic", *POSITION))
@@ -180,9 +194,10 @@ FROM sends l JOIN sends r ON l.topic = 'left' AND r.topic = 'right' AND {PARTNER
 """
 
 
-def copy_through_topic(spark: SparkSession, folder: str) -> DataFrame:
+def copy_through_topic(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Stream the input log into an intermediate topic and from there on to the output topic, which is returned."""
-    work, replay = scratch_folder(spark, "through"), replay_tables(spark, folder, ["offset_no"], "input_log")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ["offset_no"], "input_log")
     store = TopicStore(spark, work / "topics")
     through, output = store.topic("through"), store.topic("output")
     replay.drive(
@@ -195,9 +210,10 @@ def copy_through_topic(spark: SparkSession, folder: str) -> DataFrame:
 INPUT_RECORDS_SQL = "SELECT partition_no, offset_no, rec_key, rec_value, event_ts FROM input_log"
 
 
-def copy_to_two_topics(spark: SparkSession, folder: str) -> DataFrame:
+def copy_to_two_topics(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Stream the input log to two topics while reading it once, and return both, told apart by ``sink``."""
-    work, replay = scratch_folder(spark, "copies"), replay_tables(spark, folder, ["offset_no"], "input_log")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ["offset_no"], "input_log")
     store = TopicStore(spark, work / "topics")
     through, output = store.topic("through"), store.topic("output")
     replay.drive(ForwardJob(spark, work / "state", *replay.sources, [through, output]))

@@ -13,12 +13,12 @@ from echoless.plans.dedup import EARLIER_SQL, MATCH_SQL, NEAR_SQL
 from echoless.plans.jobs import WAITED_FOR_SQL
 from echoless.plans.joins import PAIR_CONTENT_SQL, PAIR_POSITION_SQL, PARTNERS_SQL
 from echoless.plans.records import JSON_MEMBERS_SQL
-from echoless.sources.folders import scratch_folder
+from echoless.sources.folders import Location, work_folder
 from echoless.sources.topics import TopicStore
 from echoless.streaming.dedup import DedupJob
 from echoless.streaming.ingest import WireIngestJob
 from echoless.streaming.join import JoinJob
-from echoless.streaming.replay import replay_tables
+from echoless.streaming.replay import Replay
 from echoless.streaming.storms import StormAlertJob
 from echoless.streaming.tables import AccountEventsJob, CountByValueJob, DuplicateRateJob, LatestByKeyJob, TableJob
 
@@ -26,23 +26,29 @@ from echoless.streaming.tables import AccountEventsJob, CountByValueJob, Duplica
 REMEMBERED_SQL = f"{EARLIER_SQL} AND epoch_ms(r.arrived_ts) - epoch_ms(s.arrived_ts) <= 3600000"
 
 
-def _stream_survivors(spark: SparkSession, folder: str, rule: DedupRule) -> DataFrame:
-    work, replay = scratch_folder(spark, "dedup"), replay_tables(spark, folder, ARRIVAL_ORDER, "input_log")
+def _stream_survivors(spark: SparkSession, folder: str, work_path: Location | None, rule: DedupRule) -> DataFrame:
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ARRIVAL_ORDER, "input_log")
     output = TopicStore(spark, work / "topics").topic("output")
     replay.drive(DedupJob(spark, work / "state", *replay.sources, [output], rule, keep_changelog=False))
     return output.read().select(*RECORD)
 
 
-def _final_table(spark: SparkSession, folder: str, log: str, job_class: type[TableJob]) -> DataFrame:
-    work, replay = scratch_folder(spark, "upsert"), replay_tables(spark, folder, ARRIVAL_ORDER, log)
+def _final_table(
+    spark: SparkSession, folder: str, work_path: Location | None, log: str, job_class: type[TableJob]
+) -> DataFrame:
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ARRIVAL_ORDER, log)
     job = job_class(spark, work / "state", *replay.sources, work / "table")
     replay.drive(job)
     return job.read()
 
 
-def dedup_stream(spark: SparkSession, folder: str, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame:
+def dedup_stream(
+    spark: SparkSession, folder: str, work_path: Location | None = None, window_ms: int = DEFAULT_WINDOW_MS
+) -> DataFrame:
     """The input stream without repeats in any partition, each sighting remembered for an hour after it arrived."""
-    return _stream_survivors(spark, folder, replace(ARRIVAL_RULE, window_ms=window_ms))
+    return _stream_survivors(spark, folder, work_path, replace(ARRIVAL_RULE, window_ms=window_ms))
 
 
 STREAM_SURVIVORS_SQL = f"""
@@ -51,13 +57,13 @@ WHERE NOT EXISTS (FROM input_log s WHERE {MATCH_SQL} AND {REMEMBERED_SQL})
 """
 
 
-def stream_dedup_shared_clock(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_shared_clock(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """The input stream without repeats, forgetting sightings an hour behind the greatest event time of the whole job.
 
     A record that comes later than that is forwarded. The clock moves with every record, not with every micro-batch,
     so the result does not depend on batch sizes.
     """
-    return _stream_survivors(spark, folder, DedupRule().expiring())
+    return _stream_survivors(spark, folder, work_path, DedupRule().expiring())
 
 
 SHARED_CLOCK_SURVIVORS_SQL = f"""
@@ -71,9 +77,9 @@ WHERE NOT EXISTS (FROM input_log s WHERE {MATCH_SQL} AND {EARLIER_SQL} AND epoch
 """
 
 
-def count_by_key(spark: SparkSession, folder: str) -> DataFrame:
+def count_by_key(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """The running count of input records per key, after re-keying by value."""
-    return _final_table(spark, folder, "input_log", CountByValueJob)
+    return _final_table(spark, folder, work_path, "input_log", CountByValueJob)
 
 
 COUNTS_BY_VALUE_SQL = """
@@ -81,9 +87,9 @@ SELECT rec_value AS rec_key, count(*) AS n_records FROM input_log WHERE rec_valu
 """
 
 
-def stream_dedup_count(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_count(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Running counts of events per account in the JSON log, which repeats do not inflate."""
-    return _final_table(spark, folder, "json_log", AccountEventsJob)
+    return _final_table(spark, folder, work_path, "json_log", AccountEventsJob)
 
 
 ACCOUNT_EVENTS_SQL = f"""
@@ -98,9 +104,9 @@ GROUP BY account
 """
 
 
-def stream_duplicate_rate(spark: SparkSession, folder: str) -> DataFrame:
+def stream_duplicate_rate(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Hourly counts of the input records received, dropped and passed unchecked, for monitoring."""
-    return _final_table(spark, folder, "input_log", DuplicateRateJob)
+    return _final_table(spark, folder, work_path, "input_log", DuplicateRateJob)
 
 
 HOURLY_DUPLICATE_RATE_SQL = f"""
@@ -113,9 +119,9 @@ GROUP BY hour_start
 """
 
 
-def stream_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_by_key(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """The latest input record of each key, as a compacted topic keeps it. A null value deletes its key."""
-    return _final_table(spark, folder, "input_log", LatestByKeyJob).select(*CONTENT, *POSITION)
+    return _final_table(spark, folder, work_path, "input_log", LatestByKeyJob).select(*CONTENT, *POSITION)
 
 
 LATEST_BY_KEY_SQL = """
@@ -125,9 +131,10 @@ QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY arrived_ts DESC, partit
 """
 
 
-def stream_ingest_records(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_records(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Land the raw records. Return the record table and the quarantine together, told apart by ``status``."""
-    work, replay = scratch_folder(spark, "ingest"), replay_tables(spark, folder, ["offset_no"], "wire_records")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ["offset_no"], "wire_records")
     job = WireIngestJob(spark, work / "state", *replay.sources, work / "records", work / "quarantine")
     replay.drive(job)
     landed = job.records().withColumn("status", F.lit("ok"))
@@ -149,9 +156,10 @@ FROM (
 """
 
 
-def stream_dedup_join(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_join(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """The pairs of the request and reply streams after each has lost its repeats, all in one job."""
-    work, replay = scratch_folder(spark, "join"), replay_tables(spark, folder, ARRIVAL_ORDER, "left_log", "right_log")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ARRIVAL_ORDER, "left_log", "right_log")
     joined = TopicStore(spark, work / "topics").topic("joined", PAIR_HEADERS)
     replay.drive(JoinJob(spark, work / "state", *replay.sources, joined, dedup=ARRIVAL_RULE))
     return joined.read().select(*PAIR_POSITION, *CONTENT)
@@ -165,13 +173,15 @@ ON {PARTNERS_SQL} AND {WAITED_FOR_SQL}
 """
 
 
-def stream_outer_join(spark: SparkSession, folder: str) -> DataFrame:
+def stream_outer_join(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """The pairs of the request and reply streams, and each request whose reply never came."""
-    work, replay = scratch_folder(spark, "join"), replay_tables(spark, folder, ARRIVAL_ORDER, "left_log", "right_log")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ARRIVAL_ORDER, "left_log", "right_log")
     headers = f"{PAIR_HEADERS}, left_value string, right_value string"
     joined = TopicStore(spark, work / "topics").topic("joined", headers)
     job = JoinJob(spark, work / "state", *replay.sources, joined, left_outer=True)
-    replay.drive(job)
+    if not job.is_finished():
+        replay.drive(job)
     job.finish()
     return joined.read().select(*PAIR_POSITION, "rec_key", "left_value", "right_value")
 
@@ -183,9 +193,10 @@ WHERE l.rec_key IS NOT NULL AND l.rec_value IS NOT NULL AND l.event_ts IS NOT NU
 """
 
 
-def stream_retry_storms(spark: SparkSession, folder: str) -> DataFrame:
+def stream_retry_storms(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """One alert for each time that an id begins to arrive ten or more times within five minutes."""
-    work, replay = scratch_folder(spark, "storms"), replay_tables(spark, folder, ARRIVAL_ORDER, "input_log")
+    work = work_folder(spark, work_path)
+    replay = Replay(work, folder, ARRIVAL_ORDER, "input_log")
     job = StormAlertJob(spark, work / "state", *replay.sources, work / "alerts")
     replay.drive(job)
     return job.alerts()

@@ -159,6 +159,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
+def work_folder(spark: SparkSession, path: Location | None) -> Folder:
+    """The folder at ``path``, or a new scratch folder if that is None."""
+    return scratch_folder(spark, "work") if path is None else Folder(spark, str(path))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back, which cuts their lineage and survives lost executors."""
     folder = scratch_folder(rows.sparkSession, "table")

@@ -118,7 +118,8 @@ class TopicStore:
         """Add records to ``topic``, or if that is None to those in their ``topic`` column, all in one commit.
 
         Equal keys go to the same partition, whose offsets continue without gaps in ``order``. If the records were
-        chosen by looking at the store, ``planned_at`` is what ``next_commit`` said before that.
+        chosen by looking at the store, ``planned_at`` is what ``next_commit`` said before that. Without
+        records there is no commit.
         """
         base = self.next_commit() if planned_at is None else planned_at
         if _is_done(self._note_before(base), write_id):
@@ -130,7 +131,11 @@ class TopicStore:
         partition = partition_of("rec_key", self.partitions, F.xxhash64(*order))
         with Cache() as cache, self.folder.draft() as draft:
             placed = cache.keep(records.select(*columns, partition.alias("_partition")))
-            positioned = with_running(placed, ["_partition", "topic"], order, _rank=("sum", F.lit(1))).withColumns(
+            n_records = placed.count()
+            if n_records == 0:
+                return
+            ranked = with_running(placed, ["_partition", "topic"], order, n_records, _rank=("sum", F.lit(1)))
+            positioned = ranked.withColumns(
                 {
                     "partition_no": F.col("_partition"),
                     "offset_no": _end_offset(ends) + F.col("_rank"),

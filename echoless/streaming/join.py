@@ -62,7 +62,7 @@ class JoinJob(TopicJob):
         self.dedup = dedup and dedup.within("side")
 
     def stream(self) -> DataFrame:
-        if (self.state / "finished").exists():
+        if self.is_finished():
             raise RuntimeError("this join has been finished; reset it to run it again")
         return self._both_sides()
 
@@ -105,6 +105,10 @@ class JoinJob(TopicJob):
             answered = answers.recall(ANSWERED_SCHEMA, lambda earlier: earlier.where(waited))
             self.output.append(self._unanswered(waiting, answered), PAIR_POSITION, last.write_id)
 
+    def is_finished(self) -> bool:
+        """Whether ``finish`` has been called. If that call was cut short, it may be repeated."""
+        return (self.state / "finished").exists()
+
     def _both_sides(self) -> DataFrame:
         return stack("side", left=self.left.stream(), right=self.right.stream())
 

@@ -5,12 +5,12 @@ from functools import reduce
 from math import ceil
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from echoless.operators.running import sample_cuts, with_range
 from echoless.settings import rows_per_batch
-from echoless.sources.folders import scratch_folder
-from echoless.sources.tables import ParquetSource, table_source
+from echoless.sources.folders import Folder
+from echoless.sources.tables import SCHEMAS, ParquetSource, table_source
 
 
 class Job(Protocol):
@@ -19,40 +19,45 @@ class Job(Protocol):
 
 
 class Replay:
-    """Stored tables as streams in ``order``, whatever the order of the rows in their files.
+    """The named tables of ``folder`` as streams in ``order``, whatever the order of the rows in their files.
 
-    Tables that fit one micro-batch are streamed where they lie. Larger ones are copied once into slices of
-    ``spark.echoless.rowsPerBatch`` rows, which the streams receive one after another.
+    Tables that fit one micro-batch are streamed where they lie. Larger ones are copied once into ``work``, in slices
+    of ``spark.echoless.rowsPerBatch`` rows that the streams receive one after another. A replay that is made again
+    with the same ``work`` folder goes on where it stopped.
     """
 
-    def __init__(self, order: Sequence[str], *tables: ParquetSource):
-        spark = tables[0].spark
-        contents = [table.read() for table in tables]
-        everything = reduce(DataFrame.union, (rows.select(*order) for rows in contents))
-        n_rows = everything.count()
-        cuts = sample_cuts(everything, order, n_rows, ceil(n_rows / rows_per_batch(spark)))
-        self.sources, self._n_slices, self._copies = list(tables), len(cuts) + 1, []
-        if cuts:
-            self._copies = [scratch_folder(spark, "replay") for _ in tables]
-            for rows, copy in zip(contents, self._copies):
-                with_range(rows, order, cuts).write.partitionBy("_range").parquet((copy / "held").path)
-                (copy / "released").make()
-            self.sources = [
-                ParquetSource(spark, (copy / "released").path, table.schema)
-                for table, copy in zip(tables, self._copies)
-            ]
+    def __init__(self, work: Folder, folder: str, order: Sequence[str], *names: str):
+        self._copy, self._names = work / "replay", names
+        self.sources = [table_source(work.spark, folder, name) for name in names]
+        if not self._copy.exists():
+            with work.draft() as draft:
+                draft.write_note({"slices": self._slice(order, draft)})
+                draft.rename_to(self._copy)
+        self._n_slices = self._copy.note()["slices"]
+        if self._n_slices > 1:
+            self.sources = [ParquetSource(work.spark, self._released(name).path, SCHEMAS[name]) for name in names]
 
     def drive(self, *jobs: Job) -> None:
         """Feed the streams to their end. After each slice the jobs, in this order, catch up and stop."""
         for number in range(self._n_slices):
-            for copy in self._copies:
-                held = copy / "held" / f"_range={number}"
+            for name in self._names:
+                held = self._copy / name / "held" / f"_range={number}"
                 if held.exists():
-                    held.rename_to(copy / "released" / f"slice-{number}")
+                    held.rename_to(self._released(name) / f"slice-{number}")
             for job in jobs:
                 job.run_available()
 
+    def _slice(self, order: Sequence[str], target: Folder) -> int:
+        """Write the slices, unless one is enough, and return their number."""
+        tables = [source.read() for source in self.sources]
+        everything = reduce(DataFrame.union, (rows.select(*order) for rows in tables))
+        n_rows = everything.count()
+        cuts = sample_cuts(everything, order, n_rows, ceil(n_rows / rows_per_batch(target.spark)))
+        if cuts:
+            for name, rows in zip(self._names, tables):
+                with_range(rows, order, cuts).write.partitionBy("_range").parquet((target / name / "held").path)
+                (target / name / "released").make()
+        return len(cuts) + 1
 
-def replay_tables(spark: SparkSession, folder: str, order: Sequence[str], *names: str) -> Replay:
-    """A replay of the named tables in ``folder``."""
-    return Replay(order, *(table_source(spark, folder, name) for name in names))
+    def _released(self, name: str) -> Folder:
+        return self._copy / name / "released"

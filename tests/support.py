@@ -76,7 +76,7 @@ def bag(table):
     table = table if isinstance(table, pa.Table) else table.toArrow()
     inexact = [pa.types.is_floating(field.type) for field in table.schema]
     return Counter(
-        tuple(float(f"{value:.10g}") if rounds and value else value for value, rounds in zip(row, inexact))
+        tuple(float(f"{value:.10g}") if is_double and value else value for value, is_double in zip(row, inexact))
         for row in rows_of(table)
     )
 

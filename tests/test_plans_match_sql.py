@@ -1,9 +1,12 @@
 """Every query against the plain SQL that states its result."""
 
+from functools import partial
+
 import pytest
 
 from echoless.plans import dedup, dedup_reports, delivery, jobs, joins, profiles, records, streams
 from echoless.settings import ROWS_PER_BATCH
+from echoless.sources.folders import Folder
 from tests.support import bag, column_types, run_sql, setting
 
 QUERIES_WITH_SQL = [
@@ -97,3 +100,30 @@ def test_on_sample_tables(spark, sample_folder, query, sql):
 def test_on_awkward_tables_in_split_groups_and_several_batches(spark, awkward_folder, tiny_groups, query, sql):
     with setting(spark, ROWS_PER_BATCH, 190):
         assert_matches(spark, awkward_folder, query, sql)
+
+
+@pytest.mark.parametrize(
+    "query", [jobs.dedup_job, jobs.publish_dedup_job, streams.stream_outer_join], ids=lambda query: query.__name__
+)
+def test_when_stopped_after_every_single_commit(spark, awkward_folder, tmp_path, monkeypatch, query):
+    commit, stops = Folder.rename_to, []
+
+    def commit_and_stop(draft, target):
+        done = commit(draft, target)
+        # Every restart polls anew, so stopping after later polls too would never end.
+        if "poll" not in target.path or target.path.endswith(("poll=0", "poll-0")):
+            stops.append(target)
+            raise OSError("machine lost")
+        return done
+
+    monkeypatch.setattr(Folder, "rename_to", commit_and_stop)
+    resumable = partial(query, work_path=tmp_path)
+    with setting(spark, ROWS_PER_BATCH, 300):
+        for _ in range(20):
+            try:
+                assert_matches(spark, awkward_folder, resumable, dict(QUERIES_WITH_SQL)[query])
+                break
+            except Exception as error:
+                if "machine lost" not in str(error):
+                    raise
+    assert 6 < len(set(stops)) == len(stops) < 20

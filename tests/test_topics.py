@@ -107,6 +107,8 @@ def test_retries_in_a_later_write_add_and_move_nothing(spark, tmp_path):
     second = publish(store, sends(spark, (1, None, "t"), (2, None, "t")))
     assert first < bag(second)
     assert bag(second.select("seq_no", "offset_no")) == Counter([(0, 0), (1, 1), (2, 2)])
+    publish(store, sends(spark, (2, None, "t")))
+    assert store.next_commit() == 2
 
 
 def test_transactions_appear_wholly_and_only_once_committed(spark, tmp_path):
