@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from echoless.functions.time import epoch_ms, floor_to
 from echoless.operators.rule import DedupRule
-from echoless.operators.skew import find_crowds
+from echoless.operators.running import with_running
+from echoless.operators.skew import Crowds, find_crowds
 from echoless.operators.sliding import block_of, in_time_blocks
 
 GRIDS = (0, 1)
+IS_SIGHTING = "_ms IS NOT NULL"
 
 
 def timed(records: DataFrame, rule: DedupRule, new: bool = True) -> DataFrame:
@@ -34,12 +36,19 @@ def age_class(rule: DedupRule) -> list[Column]:
     return [floor_to("_stamp", rule.retention_ms + 1)] if rule.arrival_time else []
 
 
-def lay_out(rows: DataFrame, rule: DedupRule, sample_from: DataFrame | None = None) -> DataFrame:
-    """Shuffle timed rows so that each meets the sightings in its window, and no task gets too many.
+def lay_out(rows: DataFrame, rule: DedupRule, remembered: DataFrame | None = None) -> DataFrame:
+    """Shuffle timed rows and remembered sightings so that each meets those in its window, and no task gets too many.
 
-    Rows that need no comparison take a ``_lane`` of their own, which spreads them evenly.
+    If sightings expire, the rows also get their ``_clock``. Those that need no comparison take a ``_lane`` of their
+    own, which spreads them evenly.
     """
-    marked = _mark_copies(rows, rule, rows if sample_from is None else sample_from)
+    everything = rows if remembered is None else rows.unionByName(remembered, allowMissingColumns=True)
+    blocks = find_crowds(everything.where(IS_SIGHTING), [*rule.keys, block_of(rule.before, rule.after)])
+    marked = _mark_copies(rows, rule, blocks)
+    if rule.retention_ms is not None:
+        marked = _with_clock(marked, rows, rule, remembered)
+    if remembered is not None:
+        marked = marked.unionByName(_without_repeats(remembered, rule, blocks), allowMissingColumns=True)
     lane = F.when(F.expr("_copy OR _ms IS NULL"), F.hash(*rule.order)).otherwise(0)
     return in_time_blocks(marked.withColumn("_lane", lane), [*rule.keys, "_lane"], rule.before, rule.after)
 
@@ -79,25 +88,40 @@ def has_match(rule: DedupRule) -> Column:
     return F.expr(f"_copy OR ({' OR '.join(matches_in_cell(rule, grid) for grid in GRIDS)}) IS TRUE")
 
 
-def _mark_copies(rows: DataFrame, rule: DedupRule, sample_from: DataFrame) -> DataFrame:
+def _mark_copies(rows: DataFrame, rule: DedupRule, blocks: Crowds) -> DataFrame:
     """In crowded blocks, mark all but the first arrival of each instant as ``_copy``.
 
     A copy has a match whatever else happened, and suppresses nothing that the first arrival does not, so it need not
     join its block. Where sightings age by arrival the last one joins it too, as it outlives the first. A crowded
     instant is cut into slices, each of which sends its own first arrival.
     """
-    sightings = sample_from.where("_ms IS NOT NULL")
-    blocks = find_crowds(sightings, [*rule.keys, block_of(rule.before, rule.after)])
     if not blocks:
         return rows.withColumn("_copy", F.lit(False))
-    ordinary, crowded = blocks.separate(rows, only_if="_ms IS NOT NULL")
-    # Remembered sightings have no arrival order to be scattered by, and their repeats say nothing.
-    crowded = crowded.where("_new").unionByName(crowded.where("NOT _new").dropDuplicates(rule.sighting_columns))
-    sliced = find_crowds(sightings, [*rule.keys, "_ms"]).scatter(crowded, rule.order, "_slice")
-    instant = Window.partitionBy("_ms", *rule.keys, "_slice", *age_class(rule))
+    ordinary, crowded = blocks.separate(rows, only_if=IS_SIGHTING)
+    sliced = find_crowds(rows.where(IS_SIGHTING), [*rule.keys, "_ms"]).scatter(crowded, rule.order, "_slice")
+    arrivals = Window.partitionBy("_ms", *rule.keys, "_slice", *age_class(rule)).orderBy(*rule.order)
+    copy = F.row_number().over(arrivals) > 1
     if rule.arrival_time:
-        arrivals = instant.orderBy("_new", "_stamp", *rule.order)
-        copy = (F.row_number().over(arrivals) > 1) & F.lead("_stamp").over(arrivals).isNotNull()
-    else:
-        copy = F.row_number().over(instant.orderBy("_new", *rule.order)) > 1
+        copy &= F.lead("_stamp").over(arrivals).isNotNull()
     return ordinary.withColumn("_copy", F.lit(False)).unionByName(sliced.withColumn("_copy", copy).drop("_slice"))
+
+
+def _without_repeats(remembered: DataFrame, rule: DedupRule, blocks: Crowds) -> DataFrame:
+    """In crowded blocks, keep one remembered sighting per instant: the one that is retained longest."""
+    if blocks:
+        ordinary, crowded = blocks.separate(remembered, only_if=IS_SIGHTING)
+        others = [name for name in ("_new", "_stamp") if name in remembered.columns]
+        instants = crowded.groupBy("_ms", *rule.keys).agg(*(F.max(name).alias(name) for name in others))
+        remembered = ordinary.unionByName(instants, allowMissingColumns=True)
+    return remembered.withColumn("_copy", F.lit(False))
+
+
+def _with_clock(marked: DataFrame, unmarked: DataFrame, rule: DedupRule, remembered: DataFrame | None) -> DataFrame:
+    """Add the ``_clock`` that each row finds when it arrives."""
+    if rule.arrival_time:
+        return marked.withColumn("_clock", F.col("_stamp"))
+    if remembered is not None:
+        starts = remembered.groupBy(*rule.scope, "_new").agg(F.max("_ms").alias("_ms"))
+        marked, unmarked = (rows.unionByName(starts, allowMissingColumns=True) for rows in (marked, unmarked))
+    clocked = with_running(marked, rule.scope, ["_new", *rule.order], same_rows=unmarked, _clock=("max", "_ms"))
+    return clocked.where("_new")

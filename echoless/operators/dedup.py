@@ -1,6 +1,6 @@
 """Windowed de-duplication of stored records. ``DedupRule`` says what a duplicate is.
 
-All functions take optional ``seen`` sightings, as ``sightings`` returns them. They count as having arrived before
+The operators take optional ``seen`` sightings, as ``sightings`` returns them. They count as having arrived before
 every record, which lets a log be cleaned piece by piece with the same result as in one go.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from echoless.functions.time import epoch_ms
 from echoless.operators.comparison import has_match, lay_out, timed, with_earlier_extremes
-from echoless.operators.expiry import DROPPED, quick_verdict, settle_doubts, with_clock
+from echoless.operators.expiry import DROPPED, quick_verdict, settle_doubts
 from echoless.operators.rule import DedupRule
 from echoless.operators.skew import lookup_join
 from echoless.operators.sliding import near_to
@@ -90,12 +90,8 @@ def relevant_sightings(seen: DataFrame, records: DataFrame, rule: DedupRule) ->
 
 def _compare(records: DataFrame, rule: DedupRule, seen: DataFrame | None) -> DataFrame:
     """The records and the remembered sightings, each once, with the extremes of their earlier neighbours."""
-    rows = timed(records, rule)
     remembered = None if seen is None else timed(seen.select(*rule.sighting_columns), rule, new=False)
-    clocked = rows if rule.retention_ms is None else with_clock(rows, rule, remembered)
-    if remembered is not None:
-        rows, clocked = (part.unionByName(remembered, allowMissingColumns=True) for part in (rows, clocked))
-    return with_earlier_extremes(lay_out(clocked, rule, sample_from=rows), rule).where("_home")
+    return with_earlier_extremes(lay_out(timed(records, rule), rule, remembered), rule).where("_home")
 
 
 def _judge(records: DataFrame, rule: DedupRule, seen: DataFrame | None, keep: Keep) -> DataFrame:

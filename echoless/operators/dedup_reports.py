@@ -11,7 +11,7 @@ from echoless.functions.time import MINUTE_MS, floor_to, utc_date
 from echoless.model import ARRIVAL_ORDER, CONTENT
 from echoless.operators.comparison import block_columns, has_match, lay_out, timed, with_earlier_extremes
 from echoless.operators.dedup import drop_duplicates, flag_duplicates, sightings
-from echoless.operators.expiry import DROPPED, EXPIRED, quick_verdict, settle_doubts, with_clock
+from echoless.operators.expiry import DROPPED, EXPIRED, quick_verdict, settle_doubts
 from echoless.operators.join import as_side, interval_join
 from echoless.operators.records import with_document
 from echoless.operators.rule import DEFAULT_RETENTION_MS, DEFAULT_WINDOW_MS, DedupRule
@@ -141,8 +141,7 @@ def sweep_retentions(
     """For each retention: how many duplicates the rule would catch, and how many pass as their matches expired."""
     minutes = sorted(set(retention_minutes))
     rows = timed(log.select(*rule.columns), rule).where("_ms IS NOT NULL")
-    laid_out = lay_out(with_clock(rows, rule), rule, sample_from=rows)
-    duplicates = materialize(with_earlier_extremes(laid_out, rule).where(F.col("_home") & has_match(rule)))
+    duplicates = materialize(with_earlier_extremes(lay_out(rows, rule), rule).where(F.col("_home") & has_match(rule)))
     judged = (
         duplicates.withColumn("_minutes", F.explode(F.lit(minutes)))
         .withColumn("_horizon", F.expr(f"_clock - _minutes * {MINUTE_MS}L"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from echoless.functions.time import floor_to
 from echoless.operators.comparison import GRIDS, age_class, has_match, matches_in_cell
 from echoless.operators.rule import DedupRule
-from echoless.operators.running import with_running
 from echoless.operators.skew import NO_CROWDS, lookup_join, narrow_to
 from echoless.settings import rows_per_group
 from echoless.sources.folders import Keep, materialize
@@ -23,16 +22,6 @@ BYPASSED, NEW, DROPPED, EXPIRED = "bypassed", "new", "dropped", "expired"
 SUMMARY_LEVELS = 3
 
 
-def with_clock(rows: DataFrame, rule: DedupRule, remembered: DataFrame | None = None) -> DataFrame:
-    """Add the ``_clock`` that each timed row finds when it arrives."""
-    if rule.arrival_time:
-        return rows.withColumn("_clock", F.col("_stamp"))
-    if remembered is not None:
-        starting_clocks = remembered.groupBy(*rule.scope, "_new").agg(F.max("_ms").alias("_ms"))
-        rows = rows.unionByName(starting_clocks, allowMissingColumns=True)
-    return with_running(rows, rule.scope, ["_new", *rule.order], _clock=("max", "_ms")).where("_new")
-
-
 def quick_verdict(rule: DedupRule) -> Column:
     """The verdict of a compared row that has a ``_horizon``, or null if the extremes leave it in doubt."""
     first, last = f"_ms - {rule.before}", f"_ms + {rule.after}"

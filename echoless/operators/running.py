@@ -17,12 +17,9 @@ from echoless.settings import PIECES_PER_GROUP, rows_per_group
 MAX_RANGES = 16_384
 SAMPLED_ROWS_PER_RANGE = 20
 
-# For each kind of total: its aggregate, and how two partial totals combine when either may be null.
-_TOTALS = {
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-    "sum": (F.sum, lambda first, second: F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))),
-}
+_AGGREGATE = {"min": F.min, "max": F.max, "sum": F.sum}
+# How two partial totals combine when either may be null.
+_COMBINE = {"min": F.least, "max": F.greatest, "sum": lambda first, second: F.zeroifnull(first) + F.zeroifnull(second)}
 
 
 def with_running(
@@ -30,28 +27,33 @@ def with_running(
     scope: Sequence[str],
     order: Sequence[str],
     n_rows: int | None = None,
+    same_rows: DataFrame | None = None,
     **totals: tuple[str, Column | str],
 ) -> DataFrame:
     """Add totals over the rows of the same ``scope`` that come strictly before each row in ``order``.
 
     Each total is given as ``name=(kind, value)``, where kind is "min", "max" or "sum". Over no rows a sum is 0 and
     the others are null. ``order`` must be unique within a scope. Finding the ranges reads ``rows`` up to three more
-    times. One of those counts them, which a caller can spare by giving ``n_rows`` or a bound on it.
+    times. One of those counts them, which a caller can spare by giving ``n_rows`` or a bound on it. If ``rows`` is
+    costly, ``same_rows`` may stand in for these reads: a cheaper table that agrees in the columns used here.
     """
 
     def earlier(groups: Sequence[str], by: Sequence[str], kind: str, value: Column | str) -> Column:
         frame = Window.partitionBy(*groups).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return _TOTALS[kind][0](value).over(frame)
+        return _AGGREGATE[kind](value).over(frame)
 
-    n_rows = rows.count() if n_rows is None else n_rows
+    same_rows = rows if same_rows is None else same_rows
+    n_rows = same_rows.count() if n_rows is None else n_rows
     cuts = []
     if (n_groups := n_rows // rows_per_group(rows.sparkSession)) > 1:
-        cuts = sample_cuts(rows, [*scope, *order], n_rows, PIECES_PER_GROUP * n_groups)
+        cuts = sample_cuts(same_rows, [*scope, *order], n_rows, PIECES_PER_GROUP * n_groups)
     ranged = with_range(rows, [*scope, *order], cuts)
     carried = {name: F.lit(None) for name in totals}
     if cuts:
-        summaries = ranged.groupBy(*scope, "_range").agg(
-            *(_TOTALS[kind][0](value).alias(name) for name, (kind, value) in totals.items())
+        summaries = (
+            with_range(same_rows, [*scope, *order], cuts)
+            .groupBy(*scope, "_range")
+            .agg(*(_AGGREGATE[kind](value).alias(name) for name, (kind, value) in totals.items()))
         )
         # Only a scope that continues over a cut carries anything in, and each cut falls in one scope.
         one_per_cut = summaries.select(
@@ -64,7 +66,7 @@ def with_running(
     return ranged.select(
         *rows.columns,
         *(
-            _TOTALS[kind][1](carried[name], earlier([*scope, "_range"], order, kind, value)).alias(name)
+            _COMBINE[kind](carried[name], earlier([*scope, "_range"], order, kind, value)).alias(name)
             for name, (kind, value) in totals.items()
         ),
     )

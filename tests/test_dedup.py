@@ -107,7 +107,7 @@ def test_verdicts_equal_brute_force(spark, any_groups, rule):
 
 
 @pytest.mark.parametrize("rule", EXPIRING_RULES.values(), ids=EXPIRING_RULES)
-def test_relevant_retained_sightings_stand_for_all_earlier_records(spark, rule):
+def test_relevant_retained_sightings_stand_for_all_earlier_records(spark, any_groups, rule):
     records = brute_force.by_arrival(dense_log(seed=3, size=530), rule.order)
     earlier, later = frame(spark, records[:500]), frame(spark, records[500:])
     seen = relevant_sightings(retained_sightings(sightings(earlier, rule), rule), later, rule)
