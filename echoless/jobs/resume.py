@@ -35,6 +35,6 @@ def resume_from_ledger(
     output = Folder(log.sparkSession, str(output_path))
     if not output.exists():
         with Cache() as cache:
-            output.publish(drop_duplicates(log, rule, seen, cache.keep))
+            output.publish(drop_duplicates(log, rule, seen, cache))
     save_ledger(retained_sightings(sightings(log, rule).unionByName(seen), rule), next_ledger_path)
     return read_folders(log.sparkSession, [output], log.schema)

@@ -13,27 +13,29 @@ from echoless.operators.expiry import DROPPED, quick_verdict, settle_doubts
 from echoless.operators.rule import DedupRule
 from echoless.operators.skew import lookup_join
 from echoless.operators.sliding import near_to
-from echoless.sources.folders import Keep, materialize
+from echoless.sources.cache import Cache
+from echoless.sources.folders import materialize
 
 MAX_BROADCAST_CLOCKS = 10_000
 
 
 def drop_duplicates(
-    records: DataFrame, rule: DedupRule = DedupRule(), seen: DataFrame | None = None, keep: Keep = materialize
+    records: DataFrame, rule: DedupRule = DedupRule(), seen: DataFrame | None = None, cache: Cache | None = None
 ) -> DataFrame:
     """The records that are no duplicates, unchanged."""
-    return flag_duplicates(records, rule, seen, keep).where("NOT is_duplicate").drop("is_duplicate")
+    return flag_duplicates(records, rule, seen, cache).where("NOT is_duplicate").drop("is_duplicate")
 
 
 def flag_duplicates(
-    records: DataFrame, rule: DedupRule = DedupRule(), seen: DataFrame | None = None, keep: Keep = materialize
+    records: DataFrame, rule: DedupRule = DedupRule(), seen: DataFrame | None = None, cache: Cache | None = None
 ) -> DataFrame:
     """Every record with the further column ``is_duplicate``, which is never null.
 
-    A rule with a retention reads its intermediate results more than once, and stores them with ``keep``.
+    A rule with a retention reads its intermediate results more than once. They are held in ``cache``, or
+    without one in scratch tables that last until the application ends.
     """
     if rule.retention_ms is not None:
-        judged = _judge(records, rule, seen, keep)
+        judged = _judge(records, rule, seen, cache)
         return judged.select(*records.columns, (F.col("_verdict") == DROPPED).alias("is_duplicate"))
     compared = _compare(records, rule, seen).where("_new")
     return compared.select(*records.columns, has_match(rule).alias("is_duplicate"))
@@ -47,7 +49,7 @@ def with_verdicts(records: DataFrame, rule: DedupRule, seen: DataFrame | None =
     """
     if rule.retention_ms is None:
         raise ValueError("verdicts need a rule with a retention; use flag_duplicates")
-    return _judge(records, rule, seen, materialize).select(*records.columns, F.col("_verdict").alias("verdict"))
+    return _judge(records, rule, seen).select(*records.columns, F.col("_verdict").alias("verdict"))
 
 
 def sightings(records: DataFrame, rule: DedupRule) -> DataFrame:
@@ -94,9 +96,10 @@ def _compare(records: DataFrame, rule: DedupRule, seen: DataFrame | None) -> Dat
     return with_earlier_extremes(lay_out(timed(records, rule), rule, remembered), rule).where("_home")
 
 
-def _judge(records: DataFrame, rule: DedupRule, seen: DataFrame | None, keep: Keep) -> DataFrame:
+def _judge(records: DataFrame, rule: DedupRule, seen: DataFrame | None, cache: Cache | None = None) -> DataFrame:
     compared = _compare(records, rule, seen).withColumn("_horizon", F.expr(f"_clock - {rule.retention_ms}"))
+    keep = cache.keep if cache else materialize
     judged = keep(
         compared.select(*records.columns, "_new", "_ms", "_stamp", "_horizon", quick_verdict(rule).alias("_verdict"))
     )
-    return settle_doubts(judged.where("_new"), judged, rule, keep)
+    return settle_doubts(judged.where("_new"), judged, rule, cache)

@@ -16,7 +16,8 @@ from echoless.operators.comparison import GRIDS, age_class, has_match, matches_i
 from echoless.operators.rule import DedupRule
 from echoless.operators.skew import NO_CROWDS, lookup_join, narrow_to
 from echoless.settings import rows_per_group
-from echoless.sources.folders import Keep, materialize
+from echoless.sources.cache import Cache
+from echoless.sources.folders import materialize
 
 BYPASSED, NEW, DROPPED, EXPIRED = "bypassed", "new", "dropped", "expired"
 SUMMARY_LEVELS = 3
@@ -45,7 +46,7 @@ def quick_verdict(rule: DedupRule) -> Column:
     )
 
 
-def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule, keep: Keep = materialize) -> DataFrame:
+def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule, cache: Cache | None = None) -> DataFrame:
     """Fill in the null ``_verdict`` values of ``judged``. Both inputs are read more than once.
 
     The sightings are summarised in spans of time of three widths, each a multiple of the one before. Any stretch is
@@ -56,10 +57,11 @@ def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule, keep
     n_ends = 2 * doubtful.count()
     if n_ends == 0:
         return judged
+    store = cache.store if cache else materialize
     fan_out = ceil(rule.window_ms ** (1 / SUMMARY_LEVELS)) + 1
     widths = F.explode(F.array(*(F.lit(fan_out**level).cast("bigint") for level in range(SUMMARY_LEVELS))))
     identity = {"_key": F.struct(*rule.keys), "_arrival": F.struct("_new", *rule.order)}
-    doubtful = keep(doubtful).withColumns(identity)
+    doubtful = store(doubtful).withColumns(identity)
 
     start = f"_ms - {rule.before}" if rule.arrival_time else f"greatest(_ms - {rule.before}, _horizon)"
     ends = doubtful.selectExpr(*identity, "_horizon", f"{start} AS _start", f"_ms + {rule.after} AS _end")
@@ -89,4 +91,4 @@ def settle_doubts(judged: DataFrame, sightings: DataFrame, rule: DedupRule, keep
     question = [*identity, "_horizon"]
     answers = caught.select(*question, F.lit(DROPPED).alias("_verdict")).distinct()
     settled = doubtful.drop("_verdict").join(answers, question, "left").fillna({"_verdict": EXPIRED})
-    return judged.where("_verdict IS NOT NULL").unionByName(keep(settled.drop(*identity)))
+    return judged.where("_verdict IS NOT NULL").unionByName(store(settled.drop(*identity)))

@@ -4,6 +4,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from echoless.sources.folders import Folder, materialize, scratch_folder
+
 # Lets a small cached result shrink to a few partitions, and so to a few tasks and output files.
 ADAPTIVE_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -13,6 +15,7 @@ class Cache:
 
     def __init__(self) -> None:
         self._kept: list[DataFrame] = []
+        self._stored: list[Folder] = []
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that are read more than once, until the context ends."""
@@ -26,9 +29,16 @@ class Cache:
                 settings.set(ADAPTIVE_PARTITIONS, previous)
         return rows
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Hold rows in a scratch table until the context ends. Unlike ``keep``, this shortens all later plans."""
+        self._stored.append(scratch_folder(rows.sparkSession, "table"))
+        return materialize(rows, self._stored[-1])
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
         for rows in reversed(self._kept):
             rows.unpersist()
+        for folder in self._stored:
+            folder.discard_if_own()

@@ -10,7 +10,7 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -120,6 +120,7 @@ class Folder:
         """Remove the folder if this process made it. Anything else is left alone."""
         if self.path in _own_paths:
             self._file_system.delete(self._location, True)
+            self._file_system.cancelDeleteOnExit(self._location)
             _own_paths.discard(self.path)
 
     @cached_property
@@ -136,8 +137,6 @@ class Folder:
 
 
 Location = str | PurePath | Folder
-# A way to hold rows that are read more than once: ``materialize`` or ``Cache.keep``.
-Keep = Callable[[DataFrame], DataFrame]
 
 
 def read_folders(
@@ -155,6 +154,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder under ``spark.checkpoint.dir`` that every executor can reach. It goes when the application ends."""
     folder = Folder(spark, _shared_root(spark)) / f"echoless-{purpose}-{uuid.uuid4().hex}"
     folder.make()
+    _own_paths.add(folder.path)
     folder._file_system.deleteOnExit(folder._location)
     return folder
 
@@ -164,9 +164,9 @@ def work_folder(spark: SparkSession, path: Location | None) -> Folder:
     return scratch_folder(spark, "work") if path is None else Folder(spark, str(path))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write rows to a scratch table and read them back, which cuts their lineage and survives lost executors."""
-    folder = scratch_folder(rows.sparkSession, "table")
+    folder = folder or scratch_folder(rows.sparkSession, "table")
     rows.write.mode("append").parquet(folder.path)
     return read_folders(rows.sparkSession, [folder], rows.schema)
 

@@ -21,8 +21,8 @@ def flag_batch(
     ledger = Ledger(changelog, batch.number, keep_expired)
     seen = ledger.recall(own.schema, lambda earlier: retained_sightings(earlier, rule))
     ledger.record(own if keep_expired else retained_sightings(own, rule))
-    relevant = None if seen is None else batch.keep(relevant_sightings(seen, records, rule))
-    flagged = flag_duplicates(records, rule, relevant, batch.keep)
+    relevant = None if seen is None else batch.store(relevant_sightings(seen, records, rule))
+    flagged = flag_duplicates(records, rule, relevant, batch)
     return flagged if rule.retention_ms is not None else batch.keep(flagged)
 
 

@@ -77,7 +77,7 @@ class JoinJob(TopicJob):
 
         if self.dedup:
             flagged = flag_batch(rows, self.dedup, self.state / "changelog", batch)
-            rows = flagged.where("NOT is_duplicate").drop("is_duplicate")
+            rows = batch.store(flagged.where("NOT is_duplicate").drop("is_duplicate"))
         arrivals = rows.where(USABLE)
         waiting = ledger.recall(arrivals.schema, lambda earlier: earlier.where(waited))
         ledger.record(arrivals.where(waits), clocks)
@@ -124,7 +124,7 @@ class JoinJob(TopicJob):
         if waiting is not None:
             old, new = (records.withColumn("_ms", F.unix_millis("event_ts")) for records in (waiting, arrivals))
             near = near_to(old, new, ["rec_key"], self.window_ms, self.window_ms).drop("_ms")
-            old_left, old_right = split_sides(batch.keep(near))
+            old_left, old_right = split_sides(batch.store(near))
             meetings = [(new_left, new_right.unionByName(old_right)), (old_left, new_right)]
         pairs = reduce(DataFrame.unionByName, (window_join(*sides, self.window_ms, self.joiner) for sides in meetings))
         return pairs.where(f"abs(unix_millis(left_arrived_ts) - unix_millis(right_arrived_ts)) <= {self.wait_ms}")

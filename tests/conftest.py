@@ -20,10 +20,13 @@ def spark():
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # These three only cut the start-up cost of the many tiny jobs.
+            # The rest only cut the start-up cost of the many tiny jobs.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedJobs": "10",
+            "spark.ui.retainedStages": "10",
         },
     )
     session.sparkContext.setLogLevel("OFF")

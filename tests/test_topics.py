@@ -14,6 +14,7 @@ from echoless.plans.delivery import write_idempotent
 from echoless.plans.jobs import rekey_job
 from echoless.plans.records import write_records
 from echoless.settings import ROWS_PER_BATCH
+from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, scratch_folder
 from echoless.sources.keyed_table import KeyedTable
 from echoless.sources.tables import SCHEMAS
@@ -170,6 +171,14 @@ def test_folders_of_others_are_neither_replaced_nor_removed(spark, tmp_path):
     assert theirs.exists() and theirs.names() == []
 
 
+def test_a_cache_releases_what_it_held(spark):
+    with Cache() as cache:
+        kept, stored = cache.keep(spark.range(2)), cache.store(spark.range(3))
+        file = Folder(spark, stored.inputFiles()[0])
+        assert kept.is_cached and file.exists() and stored.count() == 3
+    assert not kept.is_cached and not file.exists()
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     scratch = scratch_folder(spark, "test")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
