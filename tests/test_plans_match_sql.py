@@ -96,12 +96,14 @@ def test_on_sample_tables(spark, sample_folder, query, sql):
     assert_matches(spark, sample_folder, query, sql)
 
 
+@pytest.mark.slow
 @every_query
 def test_on_awkward_tables_in_split_groups_and_several_batches(spark, awkward_folder, tiny_groups, query, sql):
     with setting(spark, ROWS_PER_BATCH, 190):
         assert_matches(spark, awkward_folder, query, sql)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     "query", [jobs.dedup_job, jobs.publish_dedup_job, streams.stream_outer_join], ids=lambda query: query.__name__
 )
