@@ -42,6 +42,10 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    def uri(self) -> str:
+        """The path with its file system spelt out, for readers that lack Hadoop's defaults."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -73,9 +77,13 @@ class Folder:
             stream.close()
 
     def write_note(self, note: dict) -> None:
-        stream = self._file_system.create((self / NOTE_FILE)._location)
+        self.write_file(NOTE_FILE, json.dumps(note).encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Put a small file into the folder."""
+        stream = self._file_system.create((self / name)._location)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
 
