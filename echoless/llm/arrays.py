@@ -50,6 +50,16 @@ def run_offsets(begins: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(begins, True))
 
 
+def nonzero_runs(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of equal values other than 0 within the rows, and the offsets of each row's."""
+    is_edge = np.append(changes(values), True)
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    wanted = np.flatnonzero(values[edges[:-1]] != 0)
+    starts = edges[wanted]
+    return starts, edges[wanted + 1], np.searchsorted(starts, offsets)
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The different values, ascending."""
     ordered = np.sort(values)

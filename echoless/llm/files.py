@@ -1,7 +1,7 @@
 """Binary files that tasks write to the shared file system and map into memory."""
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ def write_sections(folder_uri: str, magic: bytes, sections: Sequence[np.ndarray]
     return name
 
 
-def map_sections(file_uri: str, magic: bytes) -> Iterable[np.ndarray]:
+def map_sections(file_uri: str, magic: bytes) -> list[np.ndarray]:
     """The bytes of each section. A file on a mounted file system is mapped, and one in a remote store is fetched."""
     file_system, path = _resolve(file_uri)
     is_mounted = isinstance(file_system, fs.LocalFileSystem)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from echoless.llm.arrays import factorize, mix, offsets_of, ranges
 from echoless.llm.columns import text_of
-from echoless.llm.tasks import Columns, map_partitions, text_function
+from echoless.llm.tasks import Columns, column_function, map_partitions
 from echoless.llm.texts import LETTER, MARK, Texts, character_kinds, code_points, window_hashes
 
 UNDETERMINED = "und"
@@ -122,7 +122,7 @@ class LanguageProfiles:
         languages the first by name wins. Long texts are read to their end.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
-        return text_function(lambda texts: shared.value.nearest(texts), "lang string, score double", text)
+        return column_function(lambda texts: shared.value.nearest(texts), "lang string, score double", text_of(text))
 
     def nearest(self, texts: pa.Array) -> Columns:
         """The language and the score of each text."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from echoless.llm.arrays import distinct, from_varints, list_array, mix, owners, to_varints
 from echoless.llm.columns import ids_and_texts
 from echoless.llm.network import Network
-from echoless.llm.tasks import Columns, groups, map_partitions, map_slices, text_function
+from echoless.llm.tasks import Columns, column_function, groups, map_partitions, map_slices
 from echoless.llm.texts import Texts
 
 # Words share this many rows by their hash, so the vectors have the same size for any corpus.
@@ -113,7 +113,7 @@ class QualityClassifier:
         def judge(texts: pa.Array) -> Columns:
             return [shared.value.network.probabilities(shared.value.vectors.pool(texts))]
 
-        return text_function(judge, "score double", text)["score"]
+        return column_function(judge, "score double", text_of(text))["score"]
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:

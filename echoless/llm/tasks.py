@@ -80,18 +80,18 @@ def groups(slices: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, It
         yield value, map(itemgetter(1), group)
 
 
-def text_function(function: Callable[[pa.Array], Columns], schema: str, text: str | Column) -> Column:
-    """A struct column that ``function`` computes from slices of a text column. Other columns stay in the JVM."""
+def column_function(function: Callable[..., Columns], schema: str, *columns: Column) -> Column:
+    """A struct column that ``function`` computes from slices of these columns. All others stay in the JVM."""
     ship_package(SparkSession.active().sparkContext)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
-    def run(texts: pa.Array) -> pa.Array:
-        slices = _slices(pa.record_batch([texts], ["text"]), SLICE_BYTES)
-        return pa.concat_batches([_record_batch(function(part["text"]), layout) for part in slices]).to_struct_array()
+    def run(*arrays: pa.Array) -> pa.Array:
+        slices = _slices(pa.record_batch(list(arrays), list(map(str, range(len(arrays))))), SLICE_BYTES)
+        return pa.concat_batches([_record_batch(function(*part.columns), layout) for part in slices]).to_struct_array()
 
     # The result is deterministic. The mark keeps Catalyst from computing it again for a filter.
-    return F.arrow_udf(run, fields).asNondeterministic()(text_of(text))
+    return F.arrow_udf(run, fields).asNondeterministic()(*columns)
 
 
 @cache

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from echoless.llm.arrays import GOLDEN, binary_array, binary_values, mix, offsets_of, ranges
+from echoless.llm.arrays import GOLDEN, binary_array, binary_values, mix, nonzero_runs, offsets_of, ranges
 
 BLANK, LETTER, DIGIT, SIGN, MARK = range(5)
 
@@ -48,15 +48,15 @@ class Texts:
 
     def spaced_words(self) -> Words:
         """The runs of anything but ASCII white space."""
-        return self._runs(self.translate(_UNSPACED))
+        return Words(self, *nonzero_runs(self.translate(_UNSPACED), self.offsets))
 
     def plain_words(self) -> Words:
         """The runs of letters and digits."""
-        return self._runs(self.byte_kinds() == LETTER)
+        return Words(self, *nonzero_runs(self.byte_kinds() == LETTER, self.offsets))
 
     def words_and_signs(self) -> Words:
         """The runs of letters and digits, and the runs of signs between them."""
-        return self._runs(self.byte_kinds())
+        return Words(self, *nonzero_runs(self.byte_kinds(), self.offsets))
 
     def byte_kinds(self) -> np.ndarray:
         """For each byte, whether its character is a BLANK, a SIGN or part of a word, which is given as LETTER."""
@@ -79,15 +79,6 @@ class Texts:
         """The eight bytes from each position on as an integer, with zeros beyond the end of the batch."""
         return np.ndarray(len(self.data) + 1, "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
 
-    def _runs(self, kinds: np.ndarray) -> Words:
-        is_edge = np.ones(len(kinds) + 1, bool)
-        np.not_equal(kinds[1:], kinds[:-1], out=is_edge[1:-1])
-        is_edge[self.offsets] = True
-        edges = np.flatnonzero(is_edge)
-        wanted = np.flatnonzero(kinds[edges[:-1]] != 0)
-        starts = edges[wanted]
-        return Words(self, starts, edges[wanted + 1], np.searchsorted(starts, self.offsets))
-
 
 @dataclass(frozen=True)
 class Words:
