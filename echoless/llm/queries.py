@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echoless.llm.decontamination import questions_and_answers, with_leaks
+from echoless.llm.identifiers import KINDS
+from echoless.llm.jaccard_join import similarity_classes
 from echoless.llm.language import LanguageProfiles
+from echoless.llm.ngram_model import NgramModel
 from echoless.llm.packing import pack_documents
 from echoless.llm.quality_classifier import QualityClassifier
 from echoless.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
+from echoless.llm.repeats import remove_repeats
+from echoless.llm.sanitization import with_sanitized
 from echoless.llm.token_files import write_token_files
 from echoless.llm.tokenization import tokenizer_file
+from echoless.llm.vocabulary import encode_corpus
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -33,6 +40,54 @@ def training_pieces(documents: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The table ``benchmark``, with the last sentence of each item as its answer."""
+    return questions_and_answers(read_table(spark, folder, "benchmark"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items and how many, with the score and overlaps of the clearest."""
+    judged = with_leaks(read_table(spark, folder).select("doc_id", "text"), benchmark_items(spark, folder))
+    count, clearest = F.size("leaks").cast("long"), F.get("leaks", 0)
+    details = (clearest[name].alias(name) for name in ("item_id", "score", "question_overlap", "answer_overlap"))
+    return judged.select("row.doc_id", (count > 0).alias("contaminated"), count.alias("n_items"), *details)
+
+
+SIMILARITY_CLASSES_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT coalesce(text, '') AS text, min(doc_id) AS id, count(*) AS copies FROM documents GROUP BY 1
+), ngrams AS (
+    SELECT DISTINCT id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS ngram
+    FROM (SELECT id, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS w FROM texts) WHERE len(w) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY id) AS size FROM ngrams
+), links AS (
+    SELECT a.id, b.id AS other FROM sized a JOIN sized b ON a.ngram = b.ngram AND a.id <> b.id
+    GROUP BY a.id, b.id, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+), reach(id, other) AS (
+    SELECT id, id FROM texts UNION SELECT r.id, l.other FROM reach r JOIN links l ON r.other = l.id
+)
+SELECT doc_id, (SELECT min(other) FROM reach r WHERE r.id = t.id) AS class_id,
+    (copies - 1 + (SELECT coalesce(sum(o.copies), 0) FROM links l JOIN texts o ON l.other = o.id WHERE l.id = t.id))
+        ::BIGINT AS n_links
+FROM documents d JOIN texts t ON coalesce(d.text, '') = t.text
+"""
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a Jaccard similarity of 0.8 on five-word runs."""
+    return similarity_classes(read_table(spark, folder)).select("doc_id", "class_id", "n_links")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when all repeated 200-byte strings are cut, with a digest of what is left."""
+    return remove_repeats(read_table(spark, folder)).select(
+        *("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed")),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
     return training_pieces(read_table(spark, folder)).drop("ids")
@@ -46,6 +101,57 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's identifiers by kind, a digest of their spans, and all spans that sanitising changes."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return with_sanitized(read_table(spark, folder).select("doc_id", "text")).select(
+        "row.doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+RULE_VERDICTS_SQL = r"""
+WITH parts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT number, place, word || ' ' || lead(word, 1) OVER text || ' ' || lead(word, 2) OVER text AS phrase
+    FROM (SELECT number, unnest(words) AS word, unnest(range(len(words))) AS place FROM parts)
+    WINDOW text AS (PARTITION BY number ORDER BY place)
+), repeats AS (
+    SELECT number, count(DISTINCT place + step) AS n
+    FROM (FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY number, phrase) > 1), range(3) s(step)
+    GROUP BY number
+), measured AS (
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n, 0) AS n_repeat_words,
+        (n_words < 50)::BIGINT + 2 * (100 * n_repeat_words > 50 * n_words)::INT
+        + 4 * (100 * n_symbols > 10 * n_words)::INT + 8 * (n_dup_lines >= 3 AND 100 * n_dup_lines > 30 * len(lines))::INT
+        + 16 * (100 * len(regexp_extract_all(body, '\p{Lu}')) > 50 * word_chars)::INT
+        + 32 * (100 * len(regexp_extract_all(body, '[^\p{L}\p{M}\x20\x09-\x0D]')) > 40 * word_chars)::INT
+        + 64 * (word_chars NOT BETWEEN 3 * n_words AND 10 * n_words)::INT
+        + 128 * (100 * len([1 FOR line IN lines IF regexp_matches(line, '^ *[-*•]')]) > 90 * len(lines))::INT
+        + 256 * (100 * len([1 FOR line IN lines IF regexp_matches(line, '(\.\.\.|…) *$')]) > 30 * len(lines))::INT
+        + 512 * (n_words > 100000)::INT AS failures
+    FROM parts LEFT JOIN repeats USING (number)
+)
+SELECT * EXCLUDE (failures), failures & 3 <> 0 AS base_failed, failures & 63 = 0 AND bit_count(failures) <= 1 AS kept,
+    failures, 2 AS policy_version
+FROM measured
+"""
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measurements and failure bits, and its verdicts under the base and the current policy."""
     return apply_policy(rule_ledger(read_table(spark, folder))).select(
@@ -67,3 +173,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     classifier = QualityClassifier.fit(documents, read_table(spark, folder, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), classifier.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability by single words and by a trigram model, both learnt from nine in ten."""
+    corpus = encode_corpus(read_table(spark, folder), learn=~in_fold(0, of=10))
+    model = NgramModel.fit(corpus)
+    return model.score(corpus).select(
+        *("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.facts()["n_tokens"]).cast("long").alias("train_tokens"),
+        *(F.col("unigram_score").alias("base_score"), "score"),
+    )
