@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoless.llm.arrays import distinct, from_varints, list_array, mix, owners, to_varints
-from echoless.llm.columns import ids_and_texts
+from echoless.llm.columns import ids_and_texts, text_of
 from echoless.llm.network import Network
 from echoless.llm.tasks import Columns, column_function, groups, map_partitions, map_slices
 from echoless.llm.texts import Texts
