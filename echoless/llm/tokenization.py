@@ -13,15 +13,18 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from echoless.llm.arrays import binary_array, offsets_of, ranges
-from echoless.llm.texts import BLANK, LETTER, Texts
+from echoless.llm.texts import BLANK, Texts
 
 # Larger slices repeat more of their words.
 TOKENIZER_SLICE_BYTES = 4 << 20
 REMEMBERED_PIECES = 400_000
 PIECES_PER_CALL = 2048
 
-_SPACE, _STOP = 1, 2
-_BREAKS = bytes(_SPACE * (byte in b" \t\n\r") + _STOP * (byte in b"!#$%&*,.:;?") for byte in range(256))
+_SPACE, _STOP, _ALPHANUMERIC = 1, 2, 3
+_ROLES = bytes(
+    _SPACE * (byte in b" \t\n\r") + _STOP * (byte in b"!#$%&*,.:;?") + _ALPHANUMERIC * bytes([byte]).isalnum()
+    for byte in range(256)
+)
 _PROBE = " It's 12.5%, isn't it?!\r\n\n  \tCafe\u0301 ΟΔΟΣ. x\u00a0 y ,z;'s 東京。 <|endoftext|> a.b:\n1,000 *e* end.\n "
 
 
@@ -77,8 +80,9 @@ class Encoder:
     def _cuts(self, texts: Texts) -> np.ndarray:
         is_cut = np.zeros(len(texts.data) + 1, bool)
         if self._cuts_words:
-            before, after = texts.byte_kinds()[:-1], texts.translate(_BREAKS)[1:]
-            is_cut[1:-1] = (after == _SPACE) & (before != BLANK) | (after == _STOP) & (before == LETTER)
+            roles = texts.translate(_ROLES)
+            is_cut[1:-1] = (roles[1:] == _SPACE) & (texts.byte_kinds()[:-1] != BLANK)
+            is_cut[1:-1] |= (roles[1:] == _STOP) & (roles[:-1] == _ALPHANUMERIC)
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
 
