@@ -5,15 +5,16 @@ of listing a bucket's pairs, each text joins a block of bounded size, chosen by
 that meet in any bucket form a tile. A task compares a tile's texts on their full n-gram sets with one matrix
 product. Each candidate pair lies in exactly one tile, however many bands it agrees in.
 
-A small group of near copies is a single tile. A crowd of them is cut into many tiles, each of which returns one row
-for each text; the comparisons, but not the rows, are then as many as the links that they count.
+A small group of near copies is a single tile. A crowd of them is first compared with its most central text. Those
+that are close enough to it form a core, which the triangle inequality shows to be linked throughout, so tiles within
+a core are skipped. The rest of the crowd is cut into tiles, each of which returns only one row for each text.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -32,6 +33,7 @@ from echoless.operators.skew import find_crowds, lookup_join
 # What a text weighs besides its n-grams, which bounds the number of texts in a block.
 TEXT_WEIGHT = 400
 CELLS_PER_PRODUCT = 1 << 22
+NO_CORE = -1
 
 
 @dataclass(frozen=True)
@@ -76,14 +78,17 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     """
     with Scratch() as scratch:
         join = _SelfJoin(documents, similarity, scratch)
-        rows = lookup_join(join.rows.select("doc_id", "digest"), join.classes(), ["digest"], ["doc_id"])
-        return store(rows.select("doc_id", F.col("leader.representative").alias("class_id"), "n_links", "representative"))
+        # Jaccard distance is a metric, so texts within half the distance of a third are linked with each other.
+        classes = join.classes(core_similarity=(1 + similarity.threshold) / 2)
+        rows = lookup_join(join.rows.select("doc_id", "digest"), classes, ["digest"], ["doc_id"])
+        return store(rows.selectExpr("doc_id", "leader.representative AS class_id", "n_links", "representative"))
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each link between different texts once: their representatives ``left_id`` and ``right_id``, and ``jaccard``."""
     with Scratch() as scratch:
-        pairs = _SelfJoin(documents, similarity, scratch).compare(_list_pairs, "a long, b long, jaccard double")
+        join = _SelfJoin(documents, similarity, scratch)
+        pairs = join.compare(join.meetings(), similarity, _list_pairs, "a long, b long, jaccard double")
         left, right = (F.sort_array(F.array("a", "b"))[place] for place in range(2))
         return store(pairs.select(left.alias("left_id"), right.alias("right_id"), "jaccard"))
 
@@ -91,8 +96,9 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each class: that with the least ``doc_id``. Ties go by the content of the rows."""
     with Scratch() as scratch:
-        leaders = _SelfJoin(documents, similarity, scratch).classes().where("digest = leader.digest")
-        kept = store(leaders.select(_row_key("digest", "representative")))
+        # No links are counted here, so one link to the central text is enough for a core.
+        classes = _SelfJoin(documents, similarity, scratch).classes(core_similarity=similarity.threshold)
+        kept = store(classes.where("digest = leader.digest").select(_row_key("digest", "representative")))
     rows = documents.select(_row_key(digest_of(text_of()), "doc_id"), F.struct("*").alias("row"))
     content = F.col("row").withField("text", F.isnull("row.text")).cast("string")
     return first_per_key(rows, "key", content).join(kept, "key", "left_semi").select("row.*")
@@ -113,9 +119,27 @@ class _SelfJoin:
         )
         self.texts = scratch.store(texts.withColumn("node", F.monotonically_increasing_id()))
 
-    def classes(self) -> DataFrame:
+        postings = self.texts.select("node", "weight", F.explode("buckets").alias("bucket"))
+        self._crowds = find_crowds(postings, ["bucket"])
+        loads = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
+        shared = self._by_bucket(postings.drop("weight"), loads.where("size > 1"))
+        nodes = shared.groupBy("node").agg(
+            F.collect_list(F.struct("load", "bucket")).alias("shared"), F.sum("load").alias("centrality")
+        )
+        home = F.array_max("shared")
+        part = F.pmod(F.xxhash64("node"), F.ceil(home["load"] / similarity.block_weight))
+        nodes = nodes.withColumn("block", F.xxhash64(home["bucket"], part))
+        self._members = scratch.store(nodes.select("node", "block", "centrality", F.inline("shared")))
+
+    def classes(self, core_similarity: float) -> DataFrame:
         """Each text's ``digest``, ``representative`` and ``n_links``, and the ``leader`` of its class."""
-        tallies = self._scratch.store(self.compare(_tally_links, "node long, links long, hub long"))
+        cores = self._cores(core_similarity)
+        tallies = self.compare(self.meetings(cores), self._similarity, _tally_links, "node long, links long, hub long")
+        if cores is not None:
+            totals = cores.groupBy("core").agg(F.sum("copies").alias("total"))
+            within = lookup_join(cores, totals, ["core"], ["node"])
+            tallies = tallies.union(within.selectExpr("node", "total - copies", "core"))
+        tallies = self._scratch.store(tallies)
         edges = tallies.select(F.col("node").cast("string").alias("a"), F.col("hub").cast("string").alias("b"))
         components = connected_components(edges.distinct()).withColumn("node", F.col("node").cast("long"))
         links = tallies.groupBy("node").agg(F.sum("links").alias("links"))
@@ -130,33 +154,46 @@ class _SelfJoin:
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
 
-    def compare(self, report: Callable[..., Columns], schema: str) -> DataFrame:
+    def meetings(self, cores: DataFrame | None = None) -> DataFrame:
+        """For each ``node``: its ``block``, and its ``partners``, the blocks in its buckets but not in its core."""
+        members = self._members.withColumn("core", F.lit(NO_CORE))
+        if cores is not None:
+            members = self._members.join(cores.select("node", "core"), "node", "left").fillna({"core": NO_CORE})
+        members = members.select("node", "bucket", "core", F.xxhash64("block", "core").alias("block"))
+        present = members.drop("node").distinct().toDF("bucket", "other_core", "other_block")
+        pairs = members.select("bucket", "core").distinct().join(present, "bucket")
+        pairs = pairs.where((F.col("core") != F.col("other_core")) | (F.col("core") == NO_CORE))
+        others = pairs.groupBy("bucket", "core").agg(F.collect_list("other_block").alias("blocks"))
+        partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
+        return self._by_bucket(members, others, "core").groupBy("node", "block").agg(partners)
+
+    def compare(self, meetings: DataFrame, similarity: Similarity, report: Callable, schema: str) -> DataFrame:
         """What ``report`` makes of each tile, given its rows and the two rows and the similarity of each link."""
-        wanted = self.texts.join(self._blocks(), "node").withColumn("key", _row_key("digest", "representative"))
+        wanted = self.texts.join(meetings, "node").withColumn("key", _row_key("digest", "representative"))
         contents = first_per_key(self._documents.select(_row_key("digest", "doc_id"), "text"), "key")
         visits = wanted.join(contents, "key").withColumn("partner", F.explode("partners"))
         tiles = visits.select(
             F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
             *("block", "node", "representative", "copies", "text"),
         )
-        similarity = self._similarity
         return map_groups(tiles, "tile", lambda tile: report(tile, *_links(similarity, tile)), schema)
 
-    def _blocks(self) -> DataFrame:
-        """For each ``node`` that shares a bucket: its ``block``, and the ``partners``, the blocks it meets there."""
-        postings = self.texts.select("node", "weight", F.explode("buckets").alias("bucket"))
-        crowds = find_crowds(postings, ["bucket"])
-        loads = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
-        members = lookup_join(postings.drop("weight"), loads.where("size > 1"), ["bucket"], ["node"], crowds=crowds)
-        homes = members.groupBy("node").agg(F.collect_list(F.struct("load", "bucket")).alias("shared"))
-        home = F.array_max("shared")
-        part = F.pmod(F.xxhash64("node"), F.ceil(home["load"] / self._similarity.block_weight))
-        members = homes.select("node", F.xxhash64(home["bucket"], part).alias("block"), "shared")
-        members = self._scratch.store(members.select("node", "block", F.explode("shared.bucket").alias("bucket")))
+    def _cores(self, threshold: float) -> DataFrame | None:
+        """Each ``node`` of a crowd that is so similar to a central text, its ``core``. None if there is no crowd."""
+        crowded = self._members.where(F.col("load") > self._similarity.block_weight)
+        if crowded.isEmpty():
+            return None
+        centres = crowded.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
+        chosen = self._by_bucket(crowded, centres).groupBy("node", "block").agg(F.max("centre")["node"].alias("core"))
+        # A centre is a block of its own, named by its node. The others are negative, which puts them on the left.
+        chosen = self._scratch.store(chosen.withColumn("block", F.xxhash64("block", "core").bitwiseOR(-(1 << 63))))
+        meetings = chosen.select("node", "block", F.array("core").alias("partners"))
+        meetings = meetings.union(chosen.select("core", "block").distinct().select("core", "core", F.array("block")))
+        similarity = replace(self._similarity, threshold=threshold)
+        return self._scratch.store(self.compare(meetings, similarity, _list_core, "node long, copies long, core long"))
 
-        present = members.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-        met = lookup_join(members, present, ["bucket"], ["node"], crowds=crowds)
-        return met.groupBy("node", "block").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
+    def _by_bucket(self, members: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+        return lookup_join(members, lookup, ["bucket", *keys], ["node"], crowds=self._crowds)
 
 
 def _row_key(digest: str | Column, doc_id: str) -> Column:
@@ -207,6 +244,10 @@ def _list_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray, jaccard: np
     return tile["representative"].take(left), tile["representative"].take(right), jaccard
 
 
+def _list_core(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> Columns:
+    return tile["node"].take(left), tile["copies"].take(left), tile["node"].take(right)
+
+
 def _tally_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> Columns:
     """For each linked text: the documents that it is linked with, and one text for all that the tile connects."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

@@ -68,12 +68,15 @@ def test_one_row_of_each_class_stays(spark, truth):
     assert kept.columns == table.columns and tally(kept.select("doc_id", "text")) == Counter(expected)
 
 
-def test_crowds_of_exact_and_near_copies_reach_no_task_whole(spark):
-    texts = [edited(prose("crowd", 200), seed, 1) for seed in range(200)] + [prose("copied", 200)] * 200
+def test_a_crowd_is_cut_into_tiles_and_none_is_needed_within_its_core(spark):
+    texts = [edited(prose("crowd", 300), seed, 1) for seed in range(200)] + [prose("copied", 200)] * 200
+    similarity = Similarity(block_weight=14_000)
     with Scratch() as scratch:
-        join = _SelfJoin(documents(spark, list(enumerate(texts))), Similarity(block_weight=12_000), scratch)
-        sizes = [row.size for row in join.compare(lambda tile, *_: [[len(tile)]], "size int").collect()]
-    assert 20 < max(sizes) < 70
+        join = _SelfJoin(documents(spark, list(enumerate(texts))), similarity, scratch)
+        tiles = join.compare(join.meetings(), similarity, lambda tile, *_: [[len(tile)]], "size int")
+        assert 20 < max(row.size for row in tiles.collect()) < 70
+        cores = join._cores(0.9)
+        assert cores.count() == 200 and join.meetings(cores).isEmpty()
 
 
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.5, 0.99), (0.95, 0.9), (1, 0.9)])
