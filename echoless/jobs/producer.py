@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from echoless.model import SEND_HEADERS, SEND_ID
+from echoless.model import POSITION, SEND_HEADERS, SEND_ID
 from echoless.operators.transactions import published_sends
+from echoless.sources.folders import Folder
 from echoless.sources.topics import TopicStore
 
 
@@ -32,6 +33,12 @@ def publish_committed(store: TopicStore, sends: DataFrame, calls: DataFrame) ->
     return publish(store, published_sends(sends, calls))
 
 
-def receipts(store: TopicStore) -> DataFrame:
+def receipts(store: TopicStore, from_commit: int = 0, before_commit: int | None = None) -> DataFrame:
     """Every published send with the topic and position where it lies."""
-    return store.read(SEND_HEADERS).where("producer_id IS NOT NULL")
+    return store.read(SEND_HEADERS, None, from_commit, before_commit).where("producer_id IS NOT NULL")
+
+
+def report_receipts(store: TopicStore, reports: Folder) -> None:
+    """Add a folder to ``reports`` that says where the sends landed that no earlier one there covers."""
+    start, end = max(reports.numbers("before_commit"), default=0), store.next_commit()
+    (reports / f"before_commit={end}").publish(receipts(store, start, end).select(*SEND_ID, "topic", *POSITION))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from echoless.functions.time import SECOND_MS
 from echoless.jobs.consumer import ConsumerGroup, PositionTable
-from echoless.jobs.producer import publish, publish_committed
+from echoless.jobs.producer import publish, publish_committed, report_receipts
 from echoless.model import (
     CONTENT,
     LINE_HEADERS,
@@ -62,7 +62,7 @@ def dedup_job(
     """
     rule = replace(PARTITION_RULE, window_ms=window_ms, retention_ms=retention_ms)
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ["offset_no"], "input_log")
+    replay = Replay.of_tables(work, folder, ["offset_no"], "input_log")
     store = TopicStore(spark, work / "topics")
     through, output = store.topic("through"), store.topic("output")
     replay.drive(DedupJob(spark, work / "state", *replay.sources, [through, output], rule))
@@ -80,7 +80,7 @@ def join_job(
 ) -> DataFrame:
     """Stream the request and reply logs into a joined topic, and return that topic."""
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ["arrived_ts"], "left_log", "right_log")
+    replay = Replay.of_tables(work, folder, ["arrived_ts"], "left_log", "right_log")
     joined = TopicStore(spark, work / "topics").topic("joined")
     replay.drive(JoinJob(spark, work / "state", *replay.sources, joined, window_ms))
     return joined.read().select(*CONTENT)
@@ -92,7 +92,7 @@ JOINED_TOPIC_SQL = f"SELECT {PAIR_CONTENT_SQL} FROM left_log l JOIN right_log r
 def rekey_job(spark: SparkSession, folder: str, work_path: Location | None = None, reset: bool = True) -> DataFrame:
     """Start afresh, key the input log by value through an intermediate topic, and return the output topic."""
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ["offset_no"], "input_log")
+    replay = Replay.of_tables(work, folder, ["offset_no"], "input_log")
     store = TopicStore(spark, work / "topics")
     through, output = store.topic("through", SOURCE_HEADERS), store.topic("output", SOURCE_HEADERS)
     job = RekeyJob(spark, work / "state", *replay.sources, through, output)
@@ -113,7 +113,7 @@ def reprocess(
     store = TopicStore(spark, work / "topics")
     first, second = store.topic("first-run"), store.topic("second-run")
     for output, each_rule in ((first, rule), (second, replace(rule, window_ms=window_ms))):
-        replay = Replay(scratch_folder(spark, "replay"), folder, ["offset_no"], "input_log")
+        replay = Replay.of_tables(scratch_folder(spark, "replay"), folder, ["offset_no"], "input_log")
         job = DedupJob(spark, work / "state", *replay.sources, [output], each_rule)
         job.reset()
         replay.drive(job)
@@ -136,7 +136,7 @@ WHERE NOT EXISTS (
 def console_dedup_job(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Feed the console lines into a topic, drop repeated messages, and return both output topics."""
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ["read_ts", *LINE_ID], "console_lines")
+    replay = Replay.of_tables(work, folder, ["read_ts", *LINE_ID], "console_lines")
     store = TopicStore(spark, work / "topics")
     lines, through, output = (store.topic(name, LINE_HEADERS) for name in ("input", "through", "output"))
     rule = DedupRule(order=LINE_ORDER).expiring(arrival_time="event_ts")
@@ -156,14 +156,18 @@ WHERE NOT EXISTS (
 
 
 def publish_dedup_job(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
-    """Publish the committed sends to the input topic, drop repeated values, and consume the output topic."""
+    """Publish the committed sends to the input topic, drop repeated values, and consume the output topic.
+
+    What one call publishes is streamed in the order of its event times. A transaction that commits only before a later
+    call follows all that was published earlier, so the copy that was delivered first remains the only one.
+    """
     work = work_folder(spark, work_path)
     store = TopicStore(spark, work / "topics")
     published, through, output = (store.topic(name, SEND_HEADERS) for name in ("input", "through", "output"))
     sends = read_table(spark, folder, "producer_sends").where(F.col("topic") == published.name)
     publish_committed(store, sends, read_table(spark, folder, "txn_calls"))
-    rule = DedupRule(order=SEND_ORDER).expiring(arrival_time="event_ts")
-    DedupJob(spark, work / "state", published, [through, output], rule).run_available()
+    replay = Replay(work, SEND_ORDER, published=published)
+    replay.drive(DedupJob(spark, work / "state", *replay.sources, [through, output], DedupRule(order=SEND_ORDER)))
     return _consume(output, work).select(*SEND_ID, *CONTENT)
 
 
@@ -179,10 +183,11 @@ def publish_join_job(spark: SparkSession, folder: str, work_path: Location | Non
     work = work_folder(spark, work_path)
     store = TopicStore(spark, work / "topics")
     sends = read_table(spark, folder, "producer_sends").where("txn_id IS NULL AND topic IN ('left', 'right')")
-    (work / "receipts").publish(publish(store, sends).select(*SEND_ID, "topic", *POSITION))
+    publish(store, sends)
+    report_receipts(store, work / "receipts")
     left, right = store.topic("left", SEND_HEADERS), store.topic("right", SEND_HEADERS)
     joined = store.topic("joined", "left_producer bigint, left_seq bigint, right_producer bigint, right_seq bigint")
-    JoinJob(spark, work / "state", left, right, joined).run_available()
+    JoinJob(spark, work / "state", left, right, joined, wait_ms=None).run_available()
     return joined.read().select(*header_names(joined.headers), *CONTENT)
 
 
@@ -197,7 +202,7 @@ FROM sends l JOIN sends r ON l.topic = 'left' AND r.topic = 'right' AND {PARTNER
 def copy_through_topic(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Stream the input log into an intermediate topic and from there on to the output topic, which is returned."""
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ["offset_no"], "input_log")
+    replay = Replay.of_tables(work, folder, ["offset_no"], "input_log")
     store = TopicStore(spark, work / "topics")
     through, output = store.topic("through"), store.topic("output")
     replay.drive(
@@ -213,7 +218,7 @@ INPUT_RECORDS_SQL = "SELECT partition_no, offset_no, rec_key, rec_value, event_t
 def copy_to_two_topics(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Stream the input log to two topics while reading it once, and return both, told apart by ``sink``."""
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ["offset_no"], "input_log")
+    replay = Replay.of_tables(work, folder, ["offset_no"], "input_log")
     store = TopicStore(spark, work / "topics")
     through, output = store.topic("through"), store.topic("output")
     replay.drive(ForwardJob(spark, work / "state", *replay.sources, [through, output]))
@@ -223,21 +228,25 @@ def copy_to_two_topics(spark: SparkSession, folder: str, work_path: Location | N
 TWO_COPIES_SQL = f"SELECT unnest(['through', 'output']) AS sink, * FROM ({INPUT_RECORDS_SQL})"
 
 
-def run_all_jobs(spark: SparkSession, folder: str, topics: Broker | TopicStore | None = None) -> DataFrame:
+def run_all_jobs(
+    spark: SparkSession, folder: str, work_path: Location | None = None, topics: Broker | TopicStore | None = None
+) -> DataFrame:
     """Try out a deployment: load the three logs into topics, run all three jobs, and return each ``job``'s output.
 
     Unless ``topics`` is given, they are on the brokers that ``spark.echoless.brokerServers`` names, or without that
-    setting in a scratch folder. Their names begin with "trial-", and they should be empty.
+    setting in the work folder. Their names begin with "trial-", and they should be empty at first. A further call
+    with the same ``work_path`` loads only the files that were added, and the jobs go on where they stopped.
     """
-    work, servers = scratch_folder(spark, "trial"), broker_servers(spark)
+    work, servers = work_folder(spark, work_path), broker_servers(spark)
     topics = topics or (Broker(spark, servers) if servers else TopicStore(spark, work / "topics"))
 
     def topic(name: str) -> Topic:
         return topics.topic(f"trial-{name}")
 
     for name in ("input", "left", "right"):
-        topic(name).forward(read_table(spark, folder, f"{name}_log").withColumn("arrived_ts", F.current_timestamp()))
+        replay = Replay.of_tables(work / name, folder, ["offset_no"], f"{name}_log")
+        replay.drive(ForwardJob(spark, work / name / "load", *replay.sources, [topic(name)]))
     DedupJob(spark, work / "dedup", topic("input"), [topic("dedup")]).run_available()
-    JoinJob(spark, work / "join", topic("left"), topic("right"), topic("join")).run_available()
+    JoinJob(spark, work / "join", topic("left"), topic("right"), topic("join"), wait_ms=None).run_available()
     RekeyJob(spark, work / "rekey", topic("input"), topic("through"), topic("rekey")).run_available()
     return stack("job", **{name: topic(name).read() for name in ("dedup", "join", "rekey")}).select("job", *RECORD)

@@ -28,7 +28,7 @@ REMEMBERED_SQL = f"{EARLIER_SQL} AND epoch_ms(r.arrived_ts) - epoch_ms(s.arrived
 
 def _stream_survivors(spark: SparkSession, folder: str, work_path: Location | None, rule: DedupRule) -> DataFrame:
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ARRIVAL_ORDER, "input_log")
+    replay = Replay.of_tables(work, folder, ARRIVAL_ORDER, "input_log")
     output = TopicStore(spark, work / "topics").topic("output")
     replay.drive(DedupJob(spark, work / "state", *replay.sources, [output], rule, keep_changelog=False))
     return output.read().select(*RECORD)
@@ -38,7 +38,7 @@ def _final_table(
     spark: SparkSession, folder: str, work_path: Location | None, log: str, job_class: type[TableJob]
 ) -> DataFrame:
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ARRIVAL_ORDER, log)
+    replay = Replay.of_tables(work, folder, ARRIVAL_ORDER, log)
     job = job_class(spark, work / "state", *replay.sources, work / "table")
     replay.drive(job)
     return job.read()
@@ -134,7 +134,7 @@ QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY arrived_ts DESC, partit
 def stream_ingest_records(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """Land the raw records. Return the record table and the quarantine together, told apart by ``status``."""
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ["offset_no"], "wire_records")
+    replay = Replay.of_tables(work, folder, ["offset_no"], "wire_records")
     job = WireIngestJob(spark, work / "state", *replay.sources, work / "records", work / "quarantine")
     replay.drive(job)
     landed = job.records().withColumn("status", F.lit("ok"))
@@ -159,7 +159,7 @@ FROM (
 def stream_dedup_join(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """The pairs of the request and reply streams after each has lost its repeats, all in one job."""
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ARRIVAL_ORDER, "left_log", "right_log")
+    replay = Replay.of_tables(work, folder, ARRIVAL_ORDER, "left_log", "right_log")
     joined = TopicStore(spark, work / "topics").topic("joined", PAIR_HEADERS)
     replay.drive(JoinJob(spark, work / "state", *replay.sources, joined, dedup=ARRIVAL_RULE))
     return joined.read().select(*PAIR_POSITION, *CONTENT)
@@ -176,7 +176,7 @@ ON {PARTNERS_SQL} AND {WAITED_FOR_SQL}
 def stream_outer_join(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """The pairs of the request and reply streams, and each request whose reply never came."""
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ARRIVAL_ORDER, "left_log", "right_log")
+    replay = Replay.of_tables(work, folder, ARRIVAL_ORDER, "left_log", "right_log")
     headers = f"{PAIR_HEADERS}, left_value string, right_value string"
     joined = TopicStore(spark, work / "topics").topic("joined", headers)
     job = JoinJob(spark, work / "state", *replay.sources, joined, left_outer=True)
@@ -196,7 +196,7 @@ WHERE l.rec_key IS NOT NULL AND l.rec_value IS NOT NULL AND l.event_ts IS NOT NU
 def stream_retry_storms(spark: SparkSession, folder: str, work_path: Location | None = None) -> DataFrame:
     """One alert for each time that an id begins to arrive ten or more times within five minutes."""
     work = work_folder(spark, work_path)
-    replay = Replay(work, folder, ARRIVAL_ORDER, "input_log")
+    replay = Replay.of_tables(work, folder, ARRIVAL_ORDER, "input_log")
     job = StormAlertJob(spark, work / "state", *replay.sources, work / "alerts")
     replay.drive(job)
     return job.alerts()

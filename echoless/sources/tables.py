@@ -1,13 +1,18 @@
 """The stored tables and their declared schemas."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from echoless.model import RECORD_SCHEMA
 
+# A file stream skips files that are much older than its newest one, but a file may be written long before it appears.
+ANY_FILE_AGE = "36500d"
+
 SCHEMAS = {
     "input_log": RECORD_SCHEMA,
     "json_log": RECORD_SCHEMA,
@@ -44,11 +49,19 @@ class ParquetSource:
             raise ValueError(f"{self.path} lacks the required columns {', '.join(missing)}")
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def read_new(self, known: Collection[str]) -> tuple[DataFrame, list[str]]:
+        """The rows of the files that are not ``known``, and the addresses of those files."""
+        rows = self.read()
+        files = [file for file in rows.inputFiles() if file not in known]
+        if known:
+            rows = self.spark.read.schema(self.schema).parquet(*(escape_glob(unquote(file)) for file in files))
+        return rows, files
+
     def stream(self) -> DataFrame:
         """The rows of the present files, then those of files that are added later."""
         # A file stream takes a single file only when it is named by a pattern.
         parent, slash, name = escape_glob(self.path.rstrip("/")).rpartition("/")
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

@@ -1,6 +1,8 @@
-"""Running continuous jobs over stored tables, as a backfill does."""
+"""Running continuous jobs over stored rows, as a backfill does."""
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
 from functools import reduce
 from math import ceil
 from typing import Protocol
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame
 from echoless.operators.running import sample_cuts, with_range
 from echoless.settings import rows_per_batch
 from echoless.sources.folders import Folder
-from echoless.sources.tables import SCHEMAS, ParquetSource, table_source
+from echoless.sources.tables import ParquetSource, table_source
 
 
 class Job(Protocol):
@@ -18,46 +20,73 @@ class Job(Protocol):
         """Process the input that is there now."""
 
 
+class Growing(Protocol):
+    """Stored rows that grow by whole parts, such as files or commits, which never change once they are there."""
+
+    def read_new(self, known: Collection[str | int]) -> tuple[DataFrame, list[str | int]]:
+        """The rows of all parts that are not ``known``, and those parts."""
+
+
 class Replay:
-    """The named tables of ``folder`` as streams in ``order``, whatever the order of the rows in their files.
+    """Stored inputs as streams in ``order``, whatever the order of the rows in their files.
 
-    Tables that fit one micro-batch are streamed where they lie. Larger ones are copied once into ``work``, in slices
-    of ``spark.echoless.rowsPerBatch`` rows that the streams receive one after another. A replay that is made again
-    with the same ``work`` folder goes on where it stopped.
+    The parts that no earlier replay with this ``work`` folder has taken are copied there, in slices of
+    ``spark.echoless.rowsPerBatch`` rows that the streams receive one after another. So a replay goes on where the last
+    one stopped, and rows that were added since then follow all earlier ones.
     """
 
-    def __init__(self, work: Folder, folder: str, order: Sequence[str], *names: str):
-        self._copy, self._names = work / "replay", names
-        self.sources = [table_source(work.spark, folder, name) for name in names]
-        if not self._copy.exists():
-            with work.draft() as draft:
-                draft.write_note({"slices": self._slice(order, draft)})
-                draft.rename_to(self._copy)
-        self._n_slices = self._copy.note()["slices"]
-        if self._n_slices > 1:
-            self.sources = [ParquetSource(work.spark, self._released(name).path, SCHEMAS[name]) for name in names]
+    def __init__(self, work: Folder, order: Sequence[str], **inputs: Growing):
+        self._folder, self._names = work / "replay", list(inputs)
+        earlier = [self._intake(number).note() for number in self._folder.numbers("intake")]
+        self._is_resumed = bool(earlier)
+        tables, parts = {}, {}
+        for name, stored in inputs.items():
+            tables[name], parts[name] = stored.read_new({part for taken in earlier for part in taken[name]})
+            self._released(name).make()
+        if any(parts.values()):
+            with self._folder.draft() as draft:
+                _write_slices(tables, order, draft)
+                draft.write_note(parts)
+                draft.rename_to(self._intake(len(earlier)))
+        self.sources = [
+            ParquetSource(work.spark, self._released(name).path, rows.schema.toNullable().toDDL())
+            for name, rows in tables.items()
+        ]
+
+    @classmethod
+    def of_tables(cls, work: Folder, folder: str, order: Sequence[str], *names: str) -> Replay:
+        """A replay of the named tables in ``folder``."""
+        return cls(work, order, **{name: table_source(work.spark, folder, name) for name in names})
 
     def drive(self, *jobs: Job) -> None:
         """Feed the streams to their end. After each slice the jobs, in this order, catch up and stop."""
-        for number in range(self._n_slices):
-            for name in self._names:
-                held = self._copy / name / "held" / f"_range={number}"
-                if held.exists():
-                    held.rename_to(self._released(name) / f"slice-{number}")
+
+        def catch_up() -> None:
             for job in jobs:
                 job.run_available()
 
-    def _slice(self, order: Sequence[str], target: Folder) -> int:
-        """Write the slices, unless one is enough, and return their number."""
-        tables = [source.read() for source in self.sources]
-        everything = reduce(DataFrame.union, (rows.select(*order) for rows in tables))
-        n_rows = everything.count()
-        cuts = sample_cuts(everything, order, n_rows, ceil(n_rows / rows_per_batch(target.spark)))
-        if cuts:
-            for name, rows in zip(self._names, tables):
-                with_range(rows, order, cuts).write.partitionBy("_range").parquet((target / name / "held").path)
-                (target / name / "released").make()
-        return len(cuts) + 1
+        if self._is_resumed:
+            catch_up()
+        for number in self._folder.numbers("intake"):
+            intake = self._intake(number)
+            for each in sorted({each for name in self._names for each in (intake / name).numbers("slice")}):
+                for name in self._names:
+                    if (held := intake / name / f"slice={each}").exists():
+                        held.rename_to(self._released(name) / f"slice-{number}-{each}")
+                catch_up()
+
+    def _intake(self, number: int) -> Folder:
+        return self._folder / f"intake={number}"
 
     def _released(self, name: str) -> Folder:
-        return self._copy / name / "released"
+        return self._folder / "released" / name
+
+
+def _write_slices(tables: dict[str, DataFrame], order: Sequence[str], target: Folder) -> None:
+    """Cut all tables at the same values of ``order``."""
+    everything = reduce(DataFrame.union, (rows.select(*order) for rows in tables.values()))
+    n_rows = everything.count()
+    cuts = sample_cuts(everything, order, n_rows, ceil(n_rows / rows_per_batch(target.spark)))
+    for name, rows in tables.items():
+        sliced = with_range(rows, order, cuts).withColumnRenamed("_range", "slice")
+        sliced.write.partitionBy("slice").parquet((target / name).path)
