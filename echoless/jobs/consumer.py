@@ -1,15 +1,17 @@
 """Reading a topic as a named group that remembers how far it got."""
 
+import threading
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from echoless.functions.time import SECOND_MS
 from echoless.operators.positions import GROUP_PARTITION, current_positions
 from echoless.sources.folders import Folder, Location, read_folders
 from echoless.sources.keyed_table import KeyedTable
 from echoless.sources.tables import ParquetSource
-from echoless.sources.topics import Topic
+from echoless.sources.topics import Topic, WriteId
 
 POSITIONS_SCHEMA = "group_name string, partition_no int, next_offset bigint, commit_no bigint"
 
@@ -20,7 +22,7 @@ class PositionTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: Location):
         super().__init__(spark, path, POSITIONS_SCHEMA, current_positions)
 
-    def move(self, positions: DataFrame, label: str) -> None:
+    def move(self, positions: DataFrame, label: str | WriteId) -> None:
         """Commit each row's ``next_offset``, forwards or backwards. Other groups and partitions stay as they are."""
         latest = self.read().selectExpr("coalesce(max(commit_no), -1)").scalar()
         self.upsert(positions.select(*GROUP_PARTITION, "next_offset", (latest + 1).alias("commit_no")), label)
@@ -30,7 +32,8 @@ class ConsumerGroup:
     """Delivers a topic's records to a folder under ``deliveries_path``, each once unless the group is moved back.
 
     A delivery is written first, and the positions saved afterwards are read from it. After a stop in between, the
-    next poll saves them before it looks for more.
+    next poll saves them before it looks for more. The group's saves are numbered in the positions table, so each poll
+    may go to another folder. A poll that finds nothing writes nothing.
     """
 
     def __init__(self, name: str, topic: Topic | ParquetSource, positions: PositionTable, deliveries_path: Location):
@@ -48,10 +51,18 @@ class ConsumerGroup:
         unread = ~F.col("partition_no").isin([partition for partition, _ in saved])
         for partition, offset in saved:
             unread |= F.expr(f"partition_no = {partition} AND offset_no >= {offset}")
-        self._poll_folder(number).publish(records.where(unread))
+        if records.where(unread).isEmpty():
+            return self._read([], records)
+        self._poll_folder(number).publish(records.where(unread), {"save": self.positions.next_write(self._label)})
         self._save_positions(number, records)
         return self._read([self._poll_folder(number)], records)
 
+    def follow(self, stop: threading.Event, interval_ms: int) -> None:
+        """Poll again and again, until ``stop`` is set."""
+        self.poll()
+        while not stop.wait(interval_ms / SECOND_MS):
+            self.poll()
+
     def delivered(self) -> DataFrame:
         """The records of all polls so far."""
         return self._read(self._deliveries.children(), self.topic.read())
@@ -63,7 +74,8 @@ class ConsumerGroup:
     def _save_positions(self, number: int, like: DataFrame) -> None:
         delivery = self._read([self._poll_folder(number)], like)
         reached = delivery.groupBy("partition_no").agg(F.expr("max(offset_no) + 1 AS next_offset"))
-        self.positions.move(reached.withColumn("group_name", F.lit(self.name)), f"{self._label}-poll-{number}")
+        label = WriteId(*self._poll_folder(number).note()["save"])
+        self.positions.move(reached.withColumn("group_name", F.lit(self.name)), label)
 
     def _poll_folder(self, number: int) -> Folder:
         return self._deliveries / f"poll={number}"

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from echoless.sources.folders import Folder, Location, read_folders
+from echoless.sources.topics import WriteId
 
 MAX_UNCOMPACTED_CHANGES = 16
 
@@ -26,29 +27,43 @@ class KeyedTable:
         parts, _ = self._state()
         return self._merged(parts)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert new keys and update known ones, all at once. An upsert with a ``label`` used before does nothing."""
+    def upsert(self, rows: DataFrame, label: str | WriteId) -> None:
+        """Insert new keys and update known ones, all at once. An upsert with a ``label`` used before does nothing.
+
+        Of a writer's numbered upserts only the last number is remembered, however long it runs.
+        """
+        writer, batch = WriteId(label, 0) if isinstance(label, str) else label
         parts, applied = self._state()
-        if label in applied:
+        if batch <= applied.get(writer, -1):
             return
         if len(parts) > MAX_UNCOMPACTED_CHANGES:
             self._compact(parts, applied)
-        (self._changes / label).publish(self.merge(rows))
+        (self._changes / f"{writer}-{batch}").publish(self.merge(rows))
+
+    def next_write(self, writer: str) -> WriteId:
+        """The label that follows the last one of this writer."""
+        return WriteId(writer, self._state()[1].get(writer, -1) + 1)
 
-    def _state(self) -> tuple[list[Folder], set[str]]:
-        """The folders that make up the table, and the labels of all upserts so far."""
+    def _state(self) -> tuple[list[Folder], dict[str, int]]:
+        """The folders that make up the table, and the last upsert of each writer."""
         snapshot = [self._snapshot(number) for number in self._snapshots.numbers("version")[-1:]]
-        compacted = set(snapshot[0].note()["labels"]) if snapshot else set()
-        labels = [label for label in self._changes.names() if label not in compacted]
-        return [*snapshot, *(self._changes / label for label in labels)], compacted.union(labels)
+        compacted = snapshot[0].note()["writers"] if snapshot else {}
+        later = [change for change in self._listed_changes() if change.batch > compacted.get(change.writer, -1)]
+        return [*snapshot, *(self._changes / f"{writer}-{batch}" for writer, batch in later)], compacted | dict(later)
+
+    def _listed_changes(self) -> list[WriteId]:
+        names = (name.rpartition("-") for name in self._changes.names())
+        return sorted(WriteId(writer, int(batch)) for writer, _, batch in names)
 
-    def _compact(self, parts: list[Folder], applied: set[str]) -> None:
+    def _compact(self, parts: list[Folder], applied: dict[str, int]) -> None:
         versions = self._snapshots.numbers("version")
-        self._snapshot(max(versions, default=-1) + 1).publish(self._merged(parts), {"labels": sorted(applied)})
+        self._snapshot(max(versions, default=-1) + 1).publish(self._merged(parts), {"writers": applied})
         # What the previous snapshot replaced can go. What this one replaces stays for readers that have begun.
         if versions:
-            for label in set(self._snapshot(versions[-1]).note()["labels"]).intersection(self._changes.names()):
-                (self._changes / label).discard_if_own()
+            replaced = self._snapshot(versions[-1]).note()["writers"]
+            for writer, batch in self._listed_changes():
+                if batch <= replaced.get(writer, -1):
+                    (self._changes / f"{writer}-{batch}").discard_if_own()
             for version in versions[:-1]:
                 self._snapshot(version).discard_if_own()
 

@@ -4,6 +4,7 @@ A ``TopicStore`` is a folder of numbered commits, ``commit=N/topic_dir=NAME/*.pa
 rename, even if it spans topics. The latest commit's note holds all that a writer or reader needs to know:
 
 * ``writers``: the last batch of every writer, so that a repeated write adds nothing;
+* ``last_writers``: who wrote last to each topic, so that a change of writer is checked for clashing positions;
 * ``starts``: the commit from which each truncated topic is visible;
 * ``ends``: each topic's next offsets as they were before the commit ``ends_at``.
 """
@@ -11,7 +12,8 @@ rename, even if it spans topics. The latest commit's note holds all that a write
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -24,7 +26,7 @@ from echoless.model import CONTENT, POSITION, TOPIC_PARTITIONS
 from echoless.operators.running import with_running
 from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, Location, read_folders
-from echoless.sources.tables import escape_glob
+from echoless.sources.tables import ANY_FILE_AGE, escape_glob
 
 STORED_SCHEMA = (
     "topic string, partition_no int, offset_no bigint, key_bytes binary, value_bytes binary, event_ts timestamp, "
@@ -68,6 +70,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed a topic between the planning of a write and its commit. Nothing was written."""
 
 
+class PositionError(ValueError):
+    """Forwarded records would lie at or before those that another writer put in the topic. Nothing was written."""
+
+
 def header_names(headers: str) -> list[str]:
     """The column names in a schema of headers, which may be empty."""
     return StructType.fromDDL(headers).names if headers else []
@@ -86,12 +92,17 @@ class TopicStore:
         return FolderTopic(self, name, headers)
 
     def next_commit(self) -> int:
-        """The number that the next commit will get."""
-        return max(self.folder.numbers("commit"), default=-1) + 1
-
-    def read(self, headers: str = "", topic: str | None = None, from_commit: int = 0) -> DataFrame:
+        """The number that the next commit will get. Numbers have no gaps, so a few probes find it."""
+        limit = 1
+        while self._commit_folder(limit - 1).exists():
+            limit *= 2
+        return bisect_left(range(limit - 1), True, limit // 2, key=lambda each: not self._commit_folder(each).exists())
+
+    def read(
+        self, headers: str = "", topic: str | None = None, from_commit: int = 0, before_commit: int | None = None
+    ) -> DataFrame:
         """The committed records of one topic or of all, each with its ``topic``."""
-        end = self.next_commit()
+        end = self.next_commit() if before_commit is None else before_commit
         starts = self._note_before(end)["starts"]
         commits = [self._commit_folder(number) for number in range(max(from_commit, starts.get(topic, 0)), end)]
         stored = read_folders(self.spark, commits, _with_folder_columns(headers), base=self.folder)
@@ -101,8 +112,7 @@ class TopicStore:
         """One topic as a stream. Each micro-batch holds whole commits, in order."""
         self.folder.make()
         reader = self.spark.readStream.schema(_with_folder_columns(headers)).option("basePath", self.folder.path)
-        # Files are never too old: those of a slow write may be much older than its commit.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.option("maxFileAge", ANY_FILE_AGE)
         stored = reader.parquet(f"{escape_glob(self.folder.path)}/commit=*/topic_dir={_folder_name(topic)}")
         return _decode(stored, headers, topic, self._note_before(self.next_commit())["starts"])
 
@@ -146,11 +156,18 @@ class TopicStore:
             self._commit(draft, base, write_id, ends=ends)
 
     def forward(self, topic: str, records: DataFrame, headers: str = "", write_id: WriteId | None = None) -> None:
-        """Add records to a topic at the positions they have, which needs no shuffle."""
+        """Add records to a topic at the positions they have, which needs no shuffle.
+
+        After another writer's records they must lie further on in each partition, or consumers would miss them.
+        """
         base = self.next_commit()
-        if not _is_done(self._note_before(base), write_id):
+        note = self._note_before(base)
+        if not _is_done(note, write_id):
             with self.folder.draft() as draft:
                 _write(records.withColumn("topic", F.lit(topic)), headers, topic, draft)
+                last_writers = [note["last_writers"][name] for name in draft.names() if name in note["last_writers"]]
+                if any(write_id is None or writer != write_id.writer for writer in last_writers):
+                    self._check_positions(topic, draft, base)
                 self._commit(draft, base, write_id)
 
     def truncate(self, topic: str) -> None:
@@ -177,11 +194,19 @@ class TopicStore:
                 note["starts"][truncated] = number
             if write_id:
                 note["writers"][write_id.writer] = write_id.batch
+            note["last_writers"].update(dict.fromkeys(draft.names(), write_id and write_id.writer))
             draft.write_note(note)
             if draft.rename_to(self._commit_folder(number)):
                 return
             number += 1
 
+    def _check_positions(self, topic: str, draft: Folder, base: int) -> None:
+        lasts = self.read(topic=topic, before_commit=base).groupBy("partition_no").agg(F.max("offset_no").alias("last"))
+        added = read_folders(self.spark, [draft], STORED_SCHEMA)
+        firsts = added.groupBy("partition_no").agg(F.min("offset_no").alias("first"))
+        if clash := firsts.join(lasts, "partition_no").where("first <= last").first():
+            raise PositionError(f"partition {clash.partition_no} of {topic} has reached offset {clash.last} already")
+
     def _end_offsets(self, base: int) -> dict[str, list[int]]:
         """Each topic's next offsets. Only the commits since they were last noted are scanned."""
         note = self._note_before(base)
@@ -199,7 +224,7 @@ class TopicStore:
 
     def _note_before(self, number: int) -> dict:
         if number == 0:
-            return {"writers": {}, "starts": {}, "ends": {}, "ends_at": 0}
+            return {"writers": {}, "last_writers": {}, "starts": {}, "ends": {}, "ends_at": 0}
         return self._commit_folder(number - 1).note()
 
     def _commit_folder(self, number: int) -> Folder:
@@ -217,6 +242,12 @@ class FolderTopic:
     def read(self, from_commit: int = 0) -> DataFrame:
         return self.store.read(self.headers, self.name, from_commit).drop("topic")
 
+    def read_new(self, known: Collection[int]) -> tuple[DataFrame, list[int]]:
+        """The records of the commits after the ``known`` ones, and the number of the last if there are any records."""
+        end = self.store.next_commit()
+        records = self.store.read(self.headers, self.name, max(known, default=-1) + 1, end).drop("topic")
+        return records, [] if records.isEmpty() else [end - 1]
+
     def stream(self) -> DataFrame:
         return self.store.stream(self.name, self.headers).drop("topic")
 

@@ -42,7 +42,7 @@ class TableJob(StreamJob):
         return self.source.stream()
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        self.table.upsert(self.changes(rows, batch), batch.label)
+        self.table.upsert(self.changes(rows, batch), batch.write_id)
 
     def read(self) -> DataFrame:
         """The table as it stands."""

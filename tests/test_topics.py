@@ -1,5 +1,6 @@
 """Topics, keyed tables, and the producers and consumers on top of them."""
 
+import threading
 import zlib
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from echoless import ConsumerGroup, PositionTable, TopicStore, publish, publish_committed
 from echoless.model import POSITION
-from echoless.plans.delivery import write_idempotent
+from echoless.plans.delivery import rewind_to_time, write_idempotent
 from echoless.plans.jobs import rekey_job
 from echoless.plans.records import write_records
 from echoless.settings import ROWS_PER_BATCH
@@ -18,7 +19,7 @@ from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, scratch_folder
 from echoless.sources.keyed_table import KeyedTable
 from echoless.sources.tables import SCHEMAS
-from echoless.sources.topics import ConcurrentWriteError, WriteId
+from echoless.sources.topics import ConcurrentWriteError, PositionError, WriteId
 from tests.support import bag, frame, log_of, rows_of, setting, stored_rows
 
 
@@ -87,6 +88,23 @@ def test_truncation_hides_one_topic_and_removes_nothing(spark, tmp_path):
     assert pq.read_table(tmp_path).num_rows == 3
 
 
+def test_another_writer_may_forward_only_beyond_the_end_of_a_partition(spark, tmp_path):
+    topic = TopicStore(spark, tmp_path).topic("t")
+    topic.forward(frame(spark, log_of(("a", 0), first_offset=5)), WriteId("first", 0))
+    for offset in (5, 2):
+        with pytest.raises(PositionError, match="reached offset 5"):
+            topic.forward(frame(spark, log_of(("b", 0), first_offset=offset)), WriteId("second", 0))
+    topic.forward(frame(spark, log_of(("c", 0), first_offset=6) + log_of(("d", 0), partition=1)), WriteId("second", 0))
+    assert sorted(row.rec_value for row in rows_of(topic.read())) == ["a", "c", "d"]
+
+
+def test_the_next_commit_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(20):
+        assert TopicStore(spark, tmp_path).next_commit() == number
+        (tmp_path / f"commit={number:010d}").mkdir()
+
+
 def test_writers_of_different_topics_may_race(spark, tmp_path):
     store, records = TopicStore(spark, tmp_path), frame(spark, log_of(("v", 0)))
     with ThreadPoolExecutor(4) as pool:
@@ -153,14 +171,33 @@ def test_a_group_gets_each_record_once_despite_a_stop_and_again_after_a_rewind(s
     assert sorted(row.rec_value for row in rows_of(group.poll())) == ["b", "c"]
 
 
-def test_a_keyed_table_counts_each_upsert_once_across_compactions(spark, tmp_path, monkeypatch):
+def test_a_group_follows_its_topic_until_it_is_stopped(spark, tmp_path):
+    topic, positions = TopicStore(spark, tmp_path / "topics").topic("t"), PositionTable(spark, tmp_path / "positions")
+    group, stop = ConsumerGroup("g", topic, positions, tmp_path / "deliveries"), threading.Event()
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(group.follow, stop, 50)
+        topic.forward(frame(spark, log_of(("a", 0))))
+        while not following.done() and group.saved_positions().isEmpty():
+            stop.wait(0.1)
+        stop.set()
+        following.result()
+    assert [row.rec_value for row in rows_of(group.delivered())] == ["a"]
+
+
+def test_a_rewind_saves_the_positions_that_it_reports(spark, awkward_folder, tmp_path):
+    moves = rewind_to_time(spark, awkward_folder, tmp_path).select("group_name", "partition_no", "new_offset")
+    assert Counter() < bag(moves) <= bag(PositionTable(spark, tmp_path / "positions").read().drop("commit_no"))
+
+
+@pytest.mark.parametrize("label", ["change-{}".format, lambda number: WriteId("change-0", number)], ids=["name", "number"])
+def test_a_keyed_table_counts_each_upsert_once_across_compactions(spark, tmp_path, monkeypatch, label):
     monkeypatch.setattr("echoless.sources.keyed_table.MAX_UNCOMPACTED_CHANGES", 1)
     schema = "key bigint, n bigint"
     table = KeyedTable(spark, tmp_path, schema, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
     for number in (0, 1, 2, 3, 4, 0, 4):
-        table.upsert(frame(spark, [(0, 1), (number, 10)], schema), f"change-{number}")
+        table.upsert(frame(spark, [(0, 1), (number, 10)], schema), label(number))
     assert bag(table.read()) == Counter([(0, 15), (1, 10), (2, 10), (3, 10), (4, 10)])
-    assert not (tmp_path / "changes" / "change-0").exists()
+    assert not (tmp_path / "changes" / "change-0-0").exists()
 
 
 def test_folders_of_others_are_neither_replaced_nor_removed(spark, tmp_path):
