@@ -5,17 +5,23 @@ record header; records of other producers, which lack it, are timed by their own
 at least once, so unlike with folders a repeated micro-batch can add copies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoless.functions.text import decode_text, encode_text, partition_of
-from echoless.model import POSITION, TOPIC_PARTITIONS
+from echoless.model import TOPIC_PARTITIONS
+from echoless.operators.running import sample_cuts, with_range
+from echoless.settings import rows_per_batch, rows_per_group
+from echoless.sources.cache import Cache
+from echoless.sources.folders import read_folders, scratch_folder
 from echoless.sources.topics import WriteId, header_names
 
 CARRIER_HEADER = "echoless"
+GROUPS_PER_WAVE = 20
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,7 @@ class Broker:
             "subscribe": topic,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            **({"maxOffsetsPerTrigger": rows_per_batch(self.spark)} if streaming else {}),
         }
         return (self.spark.readStream if streaming else self.spark.read).format("kafka").options(**options).load()
 
@@ -65,7 +72,7 @@ class BrokerTopic:
         self._send(records, partition_of("rec_key", self.broker.partitions, F.xxhash64(*order)), order)
 
     def forward(self, records: DataFrame, write_id: WriteId | None = None) -> None:
-        self._send(records, F.col("partition_no"), POSITION)
+        self._send(records, F.col("partition_no"), ["offset_no", "partition_no"])
 
     def truncate(self) -> None:
         """Spark cannot empty a broker's topic, so this only makes sure that it is empty."""
@@ -75,19 +82,12 @@ class BrokerTopic:
     def _send(self, records: DataFrame, partition: Column, order: Sequence[str]) -> None:
         carried = F.struct(F.unix_millis("event_ts").alias("event_ms"), *header_names(self.headers))
         header = F.struct(F.lit(CARRIER_HEADER).alias("key"), F.to_json(carried).cast("binary").alias("value"))
-        # A broker keeps the order of one sender only, so each key is sent by one task.
-        sender = F.when(F.col("rec_key").isNull(), F.xxhash64(*order)).otherwise(F.xxhash64("rec_key"))
-        messages = (
-            records.repartition(sender)
-            .sortWithinPartitions(*order)
-            .select(
-                encode_text("rec_key").alias("key"),
-                encode_text("rec_value").alias("value"),
-                partition.alias("partition"),
-                F.array(header).alias("headers"),
-            )
-        )
-        self.broker.save(self.name, messages)
+        fields = [encode_text("rec_key").alias("key"), encode_text("rec_value").alias("value")]
+        # A broker keeps the order of one sender only, so in each wave a partition is sent by one task.
+        for wave in _in_waves(records.withColumn("_partition", partition), order):
+            ordered = wave.repartition("_partition").sortWithinPartitions(*order)
+            messages = ordered.select(*fields, F.col("_partition").alias("partition"), F.array(header).alias("headers"))
+            self.broker.save(self.name, messages)
 
     def _decode(self, messages: DataFrame, arrival: Column) -> DataFrame:
         header = F.expr(f"CAST(get(filter(headers, h -> h.key = '{CARRIER_HEADER}'), 0).value AS STRING)")
@@ -102,3 +102,19 @@ class BrokerTopic:
             arrival.alias("arrived_ts"),
             *(f"carried.{name}" for name in header_names(self.headers)),
         )
+
+
+def _in_waves(records: DataFrame, order: Sequence[str]) -> Iterator[DataFrame]:
+    """The records in successive ranges of ``order``, so that no task gets a crowded key or partition whole."""
+    spark = records.sparkSession
+    with Cache() as cache:
+        n_records = cache.keep(records).count()
+        cuts = sample_cuts(records, order, n_records, ceil(n_records / (GROUPS_PER_WAVE * rows_per_group(spark))))
+        if not cuts:
+            yield records
+            return
+        with scratch_folder(spark, "waves").draft() as waves:
+            numbered = with_range(records, order, cuts).withColumnRenamed("_range", "wave")
+            numbered.write.partitionBy("wave").parquet(waves.path)
+            for number in waves.numbers("wave"):
+                yield read_folders(spark, [waves / f"wave={number}"], records.schema)

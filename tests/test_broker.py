@@ -59,16 +59,27 @@ def test_records_of_other_producers_are_timed_by_their_timestamp(spark, tmp_path
     assert bag(broker.topic("t").read()) == Counter([(3, 0, None, "v", BROKER_TIME_MS, BROKER_TIME_MS)])
 
 
+def test_a_partition_keeps_its_order_when_it_is_sent_in_waves(spark, tmp_path, tiny_groups):
+    records = [record._replace(rec_key=str(record.offset_no % 3)) for record in log_of(*(("v", n) for n in range(900)))]
+    topic = file_broker(spark, tmp_path).topic("t")
+    topic.forward(frame(spark, records[::-1]))
+    assert bag(topic.read().drop("arrived_ts")) == Counter(record[:5] for record in records)
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "t").iterdir()) < 450
+
+
 @pytest.mark.parametrize("transport", ["broker", "folders"])
-def test_all_three_jobs_run_on_either_transport(spark, awkward_folder, tmp_path, transport):
+def test_all_three_jobs_run_on_either_transport_and_a_second_call_adds_nothing(
+    spark, awkward_folder, tmp_path, transport
+):
     broker = file_broker(spark, tmp_path) if transport == "broker" else None
+    first, second = (rows_of(run_all_jobs(spark, awkward_folder, tmp_path / "work", broker)) for _ in range(2))
+    assert Counter(first) == Counter(second)
     outputs = defaultdict(Counter)
-    for row in rows_of(run_all_jobs(spark, awkward_folder, broker)):
+    for row in second:
         outputs[row.job][row[3:]] += 1
 
     stored = stored_rows(awkward_folder, "input_log")
-    loaded = rows_of(broker.topic("trial-input").read()) if broker else stored
-    verdicts = brute_force.verdicts(loaded, PARTITION_RULE)
-    assert outputs["dedup"] == Counter(r[2:5] for r in loaded if verdicts[brute_force.position(r)] != "dropped")
+    verdicts = brute_force.verdicts(stored, PARTITION_RULE)
+    assert outputs["dedup"] == Counter(r[2:5] for r in stored if verdicts[brute_force.position(r)] != "dropped")
     assert outputs["join"] == bag(run_sql(awkward_folder, f"SELECT rec_key, rec_value, event_ts FROM ({PAIRS_SQL})"))
     assert outputs["rekey"] == Counter((r.rec_value, r.rec_value, r.event_ts) for r in stored)
