@@ -1,48 +1,81 @@
 """Strict access to the top-level members of JSON objects.
 
 ``get_json_object`` and ``from_json`` accept cut-off text and turn numbers into strings, which would give broken
-records an id. These functions go through Spark's variant type, which keeps each member's JSON type.
+records an id. These functions go through Spark's variant type, which keeps each member's JSON type. What that type
+cannot hold exactly, and what its parser refuses for its size, gets a second reading in Python.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from echoless.functions.json_text import canonical_members
 
-def parse_sealed(text: Column) -> Column:
-    """Parse text that starts like an object. ``unseal`` then gives the object.
+# Spark's parser limits the depth and the length of numbers and names. No text up to this length reaches a limit.
+SAFE_BYTES = 1000
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an array whose
-    second element is its hash: only if that is where it was put did the text end with its object.
+
+def with_members(rows: DataFrame, text: str, strings: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
+    """Add ``members``: the named top-level members of the column ``text``, or null unless it is one valid JSON object.
+
+    Each is given as text that is equal just for equal JSON values: spacing, escapes and the order of nested members
+    vanish, a missing member reads as null, and 100, 100.0 and 1e2 are one number. The members in ``strings`` come
+    first and are wanted only if they are strings, which ``as_string`` decodes; otherwise they may be left null.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
-    return F.try_parse_json(F.when(text.startswith("{") | text.rlike(r"^\s+\{"), sealed))
+    names, source = [*strings, *values], F.col(text)
 
+    def read_again(texts: pa.Array) -> pa.Array:
+        objects = (None if each is None else canonical_members(each) for each in texts.to_pylist())
+        found = [None if members is None else [members.get(name, "null") for name in names] for members in objects]
+        return pa.array(found, pa.list_(pa.string()))
 
-def unseal(parsed: Column, text: Column) -> Column:
-    """The text as a variant if it is exactly one valid JSON object, else null."""
-    intact = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.variant_get(parsed, "$[0]", "variant"))
+    def once(table: DataFrame, value: Column) -> DataFrame:
+        # Spark does not inline a generator's output, so later filters and projections share one evaluation.
+        return table.withColumn("members", F.explode(F.array(value)))
+
+    members = F.col("members")
+    parsed = once(rows, _parse_sealed(source)).withColumn("members", _unseal(members, source))
+    quick = once(parsed, F.when(members.isNotNull(), F.array(*(_plain_member(members, name) for name in names))))
+    in_doubt = members.isNull() & (F.octet_length(source) > SAFE_BYTES) & _starts_like_object(source)
+    for place in range(len(strings), len(names)):
+        in_doubt |= members.isNotNull() & members[place].isNull()
+    exact = F.arrow_udf(read_again, "array<string>").asNondeterministic()(F.when(in_doubt, F.make_valid_utf8(source)))
+    return quick.withColumn("members", F.coalesce(exact, members))
 
 
-def string_member(document: Column, name: str) -> Column:
-    """A top-level member of a parsed object, decoded; null if it is missing or not a string."""
-    member = _member(document, name)
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+def as_string(member: Column) -> Column:
+    """One of the ``members``, decoded; null if it is missing or not a string."""
+    return F.when(member.startswith('"'), F.substr(member, F.lit(2)))
 
 
-def canonical_member(document: Column, name: str) -> Column:
-    """A top-level member as text that is equal for equal JSON values.
+def _parse_sealed(text: Column) -> Column:
+    """Parse text that starts like an object. ``_unseal`` then gives the object.
 
-    Spacing, escapes and the order of nested members vanish, a missing member reads as null, and 100, 100.0 and
-    1e2 are one number.
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside an array whose
+    second element is its hash: only if that is where it was put did the text end with its object.
     """
-    member = _member(document, name)
-    # Only numbers written with an exponent are parsed as doubles.
-    number = F.when(F.schema_of_variant(member) == "DOUBLE", member.cast("double"))
-    decimals = [number.try_cast(kind) for kind in ("decimal(38, 0)", "decimal(38, 22)")]
-    plain = [F.when(decimal.cast("double") == number, decimal.cast("variant")) for decimal in decimals]
-    return F.coalesce(F.to_json(F.coalesce(*plain, F.try_parse_json(F.to_json(member)))), F.lit("null"))
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.try_parse_json(F.when(_starts_like_object(text), sealed))
+
+
+def _starts_like_object(text: Column) -> Column:
+    return text.startswith("{") | text.rlike(r"^\s+\{")
+
+
+def _unseal(parsed: Column, text: Column) -> Column:
+    """The text as a variant if it is exactly one valid JSON object, else null."""
+    intact = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(intact, F.variant_get(parsed, "$[0]", "variant"))
 
 
-def _member(document: Column, name: str) -> Column:
-    return F.try_variant_get(document, f'$["{name}"]', "variant")
+def _plain_member(document: Column, name: str) -> Column:
+    """A member as ``canonical_members`` gives it. Null for an array, an object or a number that became a double."""
+    member = F.try_variant_get(document, f'$["{name}"]', "variant")
+    kind = F.coalesce(F.schema_of_variant(member), F.lit("VOID"))
+    return (
+        F.when(kind == "STRING", F.concat(F.lit('"'), member.cast("string")))
+        .when(kind == "VOID", "null")
+        .when(kind.isin("BIGINT", "BOOLEAN") | kind.startswith("DECIMAL"), F.to_json(member))
+    )

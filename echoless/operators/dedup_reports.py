@@ -6,14 +6,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from echoless.functions.json import canonical_member, string_member
+from echoless.functions.json import as_string, with_members
 from echoless.functions.time import MINUTE_MS, floor_to, utc_date
 from echoless.model import ARRIVAL_ORDER, CONTENT
 from echoless.operators.comparison import block_columns, has_match, lay_out, timed, with_earlier_extremes
 from echoless.operators.dedup import drop_duplicates, flag_duplicates, sightings
 from echoless.operators.expiry import DROPPED, EXPIRED, quick_verdict, settle_doubts
 from echoless.operators.join import as_side, interval_join
-from echoless.operators.records import with_document
 from echoless.operators.rule import DEFAULT_RETENTION_MS, DEFAULT_WINDOW_MS, DedupRule
 from echoless.operators.skew import find_crowds, lookup_join
 from echoless.operators.sliding import so_far, with_sliding_sums
@@ -180,12 +179,11 @@ def state_peaks(log: DataFrame, retention_ms: int = DEFAULT_RETENTION_MS) -> Dat
 
 def conflicting_payloads(log: DataFrame, content: Sequence[str], id_member: str = "event_id") -> DataFrame:
     """The ids in JSON values that come with several versions of the ``content`` members, and their first value."""
-    document = F.col("document")
     return (
-        with_document(log)
+        with_members(log, "rec_value", [id_member], content)
         .select(
-            string_member(document, id_member).alias("event_id"),
-            F.concat_ws(",", *(canonical_member(document, name) for name in content)).alias("content"),
+            as_string(F.col("members")[0]).alias("event_id"),
+            F.slice("members", 2, len(content)).alias("content"),
             F.struct(*ARRIVAL_ORDER, "rec_value").alias("first"),
         )
         .where("event_id IS NOT NULL")

@@ -1,11 +1,12 @@
 """Record-by-record steps: decoding, validating, splitting lines, deriving ids and keys."""
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from echoless.functions.json import parse_sealed, string_member, unseal
+from echoless.functions.json import as_string, with_members
 from echoless.functions.text import decode_text, is_ill_formed
 from echoless.functions.time import producer_time
 from echoless.model import LINE_ID, POSITION, SOURCE_POSITION
@@ -13,6 +14,17 @@ from echoless.model import LINE_ID, POSITION, SOURCE_POSITION
 WIRE_POSITION = ("topic", *POSITION)
 
 
+@dataclass(frozen=True)
+class JsonMember:
+    """A top-level string member of a record's JSON value. It is null if the value is no object or has no such string."""
+
+    name: str
+
+
+# What an id or a key can be taken from: a column by its name, an expression, or the record's JSON value.
+Extractor = str | Column | JsonMember
+
+
 def decode_records(wire: DataFrame) -> DataFrame:
     """Raw ``key_bytes``, ``value_bytes`` and ``event_ms`` as text and a timestamp. No record fails."""
     return wire.select(
@@ -54,34 +66,35 @@ def parse_lines(lines: DataFrame, separator: str = ":") -> DataFrame:
     )
 
 
-def with_document(records: DataFrame, column: str = "rec_value") -> DataFrame:
-    """Add ``document``: the column parsed as a JSON object, or null if it is none."""
-    # Spark does not inline a generator's output, so later filters and projections share one parse.
-    parsed = records.withColumn("document", F.explode(F.array(parse_sealed(F.col(column)))))
-    return parsed.withColumn("document", unseal(F.col("document"), F.col(column)))
-
-
 def with_string_members(records: DataFrame, *names: str) -> DataFrame:
     """Add a column for each named top-level string member of the records' JSON values."""
-    members = F.struct(*(string_member(F.col("document"), name).alias(name) for name in names))
-    return with_document(records).select(*records.columns, F.inline(F.array(members)))
+    columns = {name: as_string(F.col("members")[place]) for place, name in enumerate(names)}
+    return with_members(records, "rec_value", names).withColumns(columns).drop("members")
+
+
+def with_extracted(records: DataFrame, name: str, extractor: Extractor) -> DataFrame:
+    """Add or replace the column ``name``."""
+    if isinstance(extractor, JsonMember):
+        found = with_members(records, "rec_value", [extractor.name])
+        return found.withColumn(name, as_string(F.col("members")[0])).drop("members")
+    return records.withColumn(name, F.col(extractor) if isinstance(extractor, str) else extractor)
 
 
 def with_event_id(records: DataFrame, member: str = "event_id") -> DataFrame:
     """Add the ``event_id`` inside each JSON value, and a ``status``: "no_value", "malformed", "no_id" or "ok"."""
     status = (
         F.when(F.col("rec_value").isNull(), "no_value")
-        .when(F.col("document").isNull(), "malformed")
+        .when(F.col("members").isNull(), "malformed")
         .when(F.col("event_id").isNull(), "no_id")
         .otherwise("ok")
     )
-    identified = with_document(records).withColumn("event_id", string_member(F.col("document"), member))
-    return identified.withColumn("status", status).drop("document")
+    identified = with_members(records, "rec_value", [member]).withColumn("event_id", as_string(F.col("members")[0]))
+    return identified.withColumn("status", status).drop("members")
 
 
-def select_key(records: DataFrame, key: Column | str = "rec_value") -> DataFrame:
-    """Replace each record's key by a column or an expression."""
-    return records.withColumn("rec_key", F.col(key) if isinstance(key, str) else key)
+def select_key(records: DataFrame, key: Extractor = "rec_value") -> DataFrame:
+    """Replace each record's key by a column, an expression or a member of its JSON value."""
+    return with_extracted(records, "rec_key", key)
 
 
 def leaving_topic(records: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from echoless import ParquetSource
+from echoless.functions.json_text import canonical_members
 from echoless.functions.time import END_OF_YEAR_9999_MS
 from echoless.operators.dedup_reports import conflicting_payloads
 from echoless.operators.records import decode_records, parse_lines, with_event_id
@@ -78,8 +79,31 @@ def test_damaged_objects_agree_with_python(spark, damages):
     assert_ids_agree_with_python(spark, [text[:at] + added + text[at:] for text, at, added in objects])
 
 
+def test_objects_beyond_the_limits_of_sparks_parser_keep_their_id(spark):
+    extremes = ['"deep":' + "[" * 50_000 + "]" * 50_000, '"long":' + "7" * 5_000, f'"{"n" * 60_000}":1']
+    texts = [f'{{{extreme},"event_id":"a"{ending}' for ending in ("}", "", ",}") for extreme in extremes]
+    rows = sorted(rows_of(with_event_id(frame(spark, log_of(*((text, 0) for text in texts))))))
+    assert [(row.event_id, row.status) for row in rows] == [("a", "ok")] * 3 + [(None, "malformed")] * 6
+
+
+@settings(max_examples=2000, deadline=None, database=None, derandomize=True)
+@given(st.integers(0, 60), st.integers(0, 3), st.text('{}[],:" 10e-.\\\tsv', max_size=3))
+def test_the_second_reading_accepts_what_python_accepts(at, removed, added):
+    whole = '{"event_id":"a\\u00e9","n":[1.5e3,{},[]],"o":{"t":true},"":-0}'
+    text = whole[:at] + added + whole[at + removed :]
+    event_id, status = id_and_status(text)
+    members = canonical_members(text)
+    assert (members is None) == (status == "malformed")
+    assert status != "ok" or members["event_id"] == f'"{event_id}'
+
+
 def test_payloads_compare_as_json_values(spark):
     same = [
+        ["1e23", "1" + "0" * 23],
+        ["1e-30", "0." + "0" * 29 + "1"],
+        ["9007199254740993e0", "9007199254740993"],
+        ["-12.50", "-125e-1", "-12.5" + "0" * 50],
+        ["1e400", "0.1e401", "1" + "0" * 400],
         ["100", "100.00", "1e2", "1000E-1"],
         ["0", "-0", "-0.0", "-0e0"],
         ["12345678", "1.2345678e7"],
@@ -88,10 +112,11 @@ def test_payloads_compare_as_json_values(spark):
         ['{"a":1,"b":[2.50]}', '{ "b":[25e-1], "a":1e0 }'],
     ]
     different = [["1", '"1"'], ["null", '"null"'], ["9007199254740993", "9007199254740992"], ["[1,2]", "[2,1]"]]
+    different += [["1" * 40, "1" * 39 + "2"], ["9007199254740993e0", "9007199254740992"], ["[1e400]", "[2e400]"]]
     texts = [f'{{"event_id":"{n}","amount":{amount}}}' for n, group in enumerate(different + same) for amount in group]
     texts += ['{"event_id":"absent"}', '{"event_id":"absent","amount":null,"other":1}']
     conflicts = conflicting_payloads(frame(spark, log_of(*((text, 0) for text in texts))), ["amount"])
-    assert sorted(row.event_id for row in rows_of(conflicts)) == ["0", "1", "2", "3"]
+    assert sorted(row.event_id for row in rows_of(conflicts)) == list("0123456")
 
 
 @pytest.mark.parametrize("separator", [".", "|*", "\\E", "\t", " é"])
