@@ -24,6 +24,14 @@ def epoch_ms(rows: DataFrame, column: str) -> Column:
     raise TypeError(f"{column} must be a timestamp or an integer, not {kind.simpleString()}")
 
 
+def time_literal(rows: DataFrame, column: str, ms: int) -> Column:
+    """Milliseconds as a constant of a time column's type, so that a comparison with it reaches the file scan."""
+    kind = rows.schema[column].dataType
+    if isinstance(kind, TimestampNTZType):
+        return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + INTERVAL 1 MILLISECOND * {ms}")
+    return F.timestamp_millis(F.lit(ms)) if isinstance(kind, TimestampType) else F.lit(ms)
+
+
 def floor_to(value: str, width: int | str) -> Column:
     """The start of the bucket of ``width`` that holds the SQL expression ``value``, which may be negative."""
     return F.expr(f"({value}) - pmod({value}, {width})")

@@ -1,14 +1,14 @@
 """Jobs that take a log one UTC day of arrival at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoless.functions.time import utc_date
+from echoless.functions.time import DAY_MS, epoch_ms, utc_date
 from echoless.model import ARRIVAL_ORDER, RECORD_SCHEMA
-from echoless.operators.dedup import drop_duplicates, relevant_sightings, sightings
+from echoless.operators.dedup import drop_duplicates, reach_of, sightings, sightings_in_reach
 from echoless.operators.rule import DedupRule
 from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, Location, read_folders, scratch_folder
@@ -54,12 +54,14 @@ class CleanTable:
         if loaded and name < loaded[-1]:
             raise ValueError(f"{day} cannot be loaded after a later day, whose duplicates it might reveal")
         own = sightings(records, self.rule)
-        (self._sightings / name).publish(own)
+        event_day = F.floor(epoch_ms(own, self.rule.time) / DAY_MS)
+        (self._sightings / name).publish(own.withColumn("event_day", event_day), partition_by=["event_day"])
         with Cache() as cache:
             seen = None
             if loaded:
-                earlier = read_folders(self.spark, [self._sightings / each for each in loaded], own.schema)
-                seen = cache.keep(relevant_sightings(earlier, records, self.rule))
+                reach = reach_of(records, self.rule)
+                earlier = read_folders(self.spark, list(self._days_within(reach.spans, loaded)), own.schema)
+                seen = cache.keep(sightings_in_reach(earlier, reach, self.rule))
             (self._records / name).publish(drop_duplicates(records, self.rule, seen))
 
     def read(self) -> DataFrame:
@@ -67,6 +69,13 @@ class CleanTable:
         schema = f"{RECORD_SCHEMA}, load_date date"
         return read_folders(self.spark, self._records.children(), schema, base=self._records)
 
+    def _days_within(self, spans: Sequence[tuple[int, int]], loads: Sequence[str]) -> Iterator[Folder]:
+        """The folders of these loads whose day of event time touches any of the spans."""
+        for load in loads:
+            for day in (self._sightings / load).numbers("event_day"):
+                if any(start < (day + 1) * DAY_MS and day * DAY_MS < end for start, end in spans):
+                    yield self._sightings / load / f"event_day={day}"
+
 
 class IdRegistry(KeyedTable):
     """One row for each value ever seen: its first arrival, its span of event time and its number of records."""

@@ -12,7 +12,7 @@ from echoless.operators.comparison import has_match, lay_out, timed, with_earlie
 from echoless.operators.expiry import DROPPED, quick_verdict, settle_doubts
 from echoless.operators.rule import DedupRule
 from echoless.operators.skew import lookup_join
-from echoless.operators.sliding import near_to
+from echoless.operators.sliding import Reach
 from echoless.sources.cache import Cache
 from echoless.sources.folders import materialize
 
@@ -80,14 +80,20 @@ def retained_sightings(seen: DataFrame, rule: DedupRule) -> DataFrame:
     return with_retained(seen, rule).where("retained").drop("retained")
 
 
-def relevant_sightings(seen: DataFrame, records: DataFrame, rule: DedupRule) -> DataFrame:
-    """``seen`` without most sightings that cannot matter to ``records``, so that a small batch shuffles little."""
-    relevant = near_to(timed(seen, rule), timed(records, rule), rule.keys, rule.before, rule.after)
-    relevant = relevant.select(*seen.columns)
-    if rule.retention_ms is None or rule.arrival_time:
-        return relevant
-    clock_setters = seen.groupBy(*rule.scope).agg(F.max_by(F.struct(*seen.columns), rule.time).alias("_latest"))
-    return relevant.unionByName(clock_setters.select("_latest.*"))
+def reach_of(records: DataFrame, rule: DedupRule) -> Reach:
+    """Where the sightings lie that can suppress any of these records."""
+    return Reach(timed(records, rule), rule.keys, rule.before, rule.after)
+
+
+def sightings_in_reach(seen: DataFrame, reach: Reach, rule: DedupRule) -> DataFrame:
+    """``seen`` without most sightings that are out of reach, so that a small batch shuffles little."""
+    return reach.narrow(timed(seen, rule)).select(*seen.columns)
+
+
+def clock_setters(seen: DataFrame, rule: DedupRule) -> DataFrame:
+    """The latest sighting of each scope. A rule that ``has_clock`` needs them besides those in reach."""
+    latest = F.max_by(F.struct(*rule.sighting_columns), rule.time).alias("_latest")
+    return seen.groupBy(*rule.scope).agg(latest).select("_latest.*")
 
 
 def _compare(records: DataFrame, rule: DedupRule, seen: DataFrame | None) -> DataFrame:

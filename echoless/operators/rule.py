@@ -57,6 +57,11 @@ class DedupRule:
         """How many milliseconds the window reaches ahead."""
         return self.window_ms - self.before
 
+    @property
+    def has_clock(self) -> bool:
+        """Whether sightings expire by the greatest event time so far."""
+        return self.retention_ms is not None and not self.arrival_time
+
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns in which a duplicate equals its original."""

@@ -9,14 +9,20 @@ only grow, so the cost is that of sorting.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from echoless.functions.time import HOUR_MS, MINUTE_MS, floor_to
+from echoless.functions.time import HOUR_MS, MINUTE_MS, floor_to, time_literal
+from echoless.operators.skew import NO_CROWDS, Crowds
 from echoless.settings import broadcast_rows
 
+STRETCH_MS = 10 * MINUTE_MS
 MAX_STRETCHES = 100_000
+MAX_SPANS = 16
 
 
 def block_width(before: int, after: int) -> int:
@@ -29,40 +35,68 @@ def block_of(before: int, after: int) -> Column:
     return floor_to("_ms", block_width(before, after))
 
 
-def in_time_blocks(rows: DataFrame, keys: Sequence[str], before: int, after: int) -> DataFrame:
+def in_time_blocks(
+    rows: DataFrame, keys: Sequence[str], before: int, after: int, crowds: Crowds = NO_CROWDS
+) -> DataFrame:
     """Shuffle rows by ``keys`` and ``_block``, so that each meets all from ``before`` ms earlier to ``after`` later.
 
     Rows near a border are repeated in the neighbouring block, where ``_home`` is false. Windows that are partitioned
-    by at least ``keys`` and ``_block`` need no further shuffle.
+    by at least ``keys`` and ``_block`` need no further shuffle. The blocks in ``crowds``, which refers to them as
+    ``_block``, are cut into narrow ones that are only as wide as the reach.
     """
     width = block_width(before, after)
     first, last = floor_to(f"_ms - {after}", width), floor_to(f"_ms + {before}", width)
-    return (
-        rows.withColumn("_block", F.explode_outer(F.sequence(first, last, F.lit(width))))
-        .repartition(*keys, "_block")
-        .withColumn("_home", F.col("_block").eqNullSafe(floor_to("_ms", width)))
-    )
+    rows, home = rows.withColumn("_block", F.explode_outer(F.sequence(first, last, F.lit(width)))), floor_to("_ms", width)
+    if crowds:
+        step = f"IF(_slices > 1, {before + after + 1}L, {width}L)"
+        times = f"greatest(_ms - {after}, _block)", f"least(_ms + {before}, _block + {width - 1})", "_ms"
+        first, last, own = (F.col("_block") + floor_to(f"{time} - _block", step) for time in times)
+        rows = crowds.with_slices(rows, "_slices").withColumn("_own", F.when(F.col("_block") == home, own))
+        rows, home = rows.withColumn("_block", F.explode_outer(F.sequence(first, last, F.expr(step)))), F.col("_own")
+    return rows.repartition(*keys, "_block").withColumn("_home", F.col("_block").eqNullSafe(home)).drop("_slices", "_own")
 
 
-def near_to(stored: DataFrame, arrivals: DataFrame, keys: Sequence[str], before: int, after: int) -> DataFrame:
-    """``stored`` without most rows that are out of reach of all ``arrivals``, found without shuffling either.
+class Reach:
+    """The times at which earlier rows can matter to ``arrivals``, found without shuffling them.
 
-    Nearly all arrivals fall in a few recent stretches of time, which are kept whole. Of the quiet stretches, which
-    only late records reach, just the wanted keys are kept. Their hashes are counted to fit a broadcast.
+    ``spans`` are at most MAX_SPANS ranges of milliseconds, end exclusive, that begin and end on a multiple of STRETCH_MS.
     """
-    stretch = floor_to("_ms", max(before + after + 1, 10 * MINUTE_MS))
-    ends = arrivals.where("_ms IS NOT NULL").withColumn("_ms", F.expr(f"explode(array(_ms - {before}, _ms + {after}))"))
-    sizes = ends.groupBy(stretch).count().orderBy("count").limit(MAX_STRETCHES + 1).collect()
-    if len(sizes) > MAX_STRETCHES:
-        return stored
-    room, busy = broadcast_rows(stored.sparkSession), []
-    for start, size in sizes:
-        room -= size
-        if room < 0:
-            busy.append(start)
-    place = F.when(stretch.isin(busy), 0).otherwise(F.xxhash64(*keys, stretch))
-    wanted = ends.select(place.alias("_wanted")).where("_wanted <> 0").union(stored.sparkSession.range(1))
-    return stored.join(F.broadcast(wanted), place == F.col("_wanted"), "left_semi")
+
+    def __init__(self, arrivals: DataFrame, keys: Sequence[str], before: int, after: int):
+        width = STRETCH_MS * ((before + after) // STRETCH_MS + 1)
+        self._keys, self._stretch = keys, floor_to("_ms", width)
+        ends = F.expr(f"explode(array(_ms - {before}, _ms + {after}))")
+        self._ends = arrivals.where("_ms IS NOT NULL").withColumn("_ms", ends)
+        self._sizes = self._ends.groupBy(self._stretch).count().orderBy("count").limit(MAX_STRETCHES + 1).collect()
+        starts = sorted(start for start, _ in self._sizes)
+        gaps = [(earlier + width, later) for earlier, later in pairwise(starts) if earlier + width < later]
+        if len(starts) > MAX_STRETCHES:
+            starts, gaps = self._ends.select(F.min(self._stretch), F.max(self._stretch)).first(), []
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1]
+        edges = sorted([starts[0], starts[-1] + width, *chain(*widest)]) if starts else []
+        self.spans = list(zip(edges[::2], edges[1::2]))
+
+    def covers(self, rows: DataFrame, time: str) -> Column:
+        """Whether the column ``time`` of ``rows`` lies in a span, as a filter by which Parquet can skip row groups."""
+        bounds = ([time_literal(rows, time, edge) for edge in span] for span in self.spans)
+        return reduce(or_, ((F.col(time) >= start) & (F.col(time) < end) for start, end in bounds), F.lit(False))
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """``stored`` without most rows that are out of reach, and without shuffling it.
+
+        Nearly all arrivals fall in a few recent stretches of time, which are kept whole. Of the quiet stretches, which
+        only late records reach, just the wanted keys are kept. Their hashes are counted to fit a broadcast.
+        """
+        if len(self._sizes) > MAX_STRETCHES:
+            return stored
+        room, busy = broadcast_rows(stored.sparkSession), []
+        for start, size in self._sizes:
+            room -= size
+            if room < 0:
+                busy.append(start)
+        place = F.when(self._stretch.isin(busy), 0).otherwise(F.xxhash64(*self._keys, self._stretch))
+        wanted = self._ends.select(place.alias("_wanted")).where("_wanted <> 0").union(stored.sparkSession.range(1))
+        return stored.join(F.broadcast(wanted), place == F.col("_wanted"), "left_semi")
 
 
 def so_far(groups: Sequence[Column | str], *order: Column | str) -> WindowSpec:

@@ -1,15 +1,24 @@
 """De-duplication of a stream."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoless.operators.dedup import flag_duplicates, relevant_sightings, retained_sightings, sightings
+from echoless.operators.dedup import (
+    clock_setters,
+    flag_duplicates,
+    reach_of,
+    retained_sightings,
+    sightings,
+    sightings_in_reach,
+)
+from echoless.operators.records import Extractor, with_extracted
 from echoless.operators.rule import PARTITION_RULE, DedupRule
 from echoless.sources.folders import Folder, Location
 from echoless.sources.topics import Source, Topic
 from echoless.streaming.job import MicroBatch, TopicJob, fan_out
-from echoless.streaming.ledger import Ledger
+from echoless.streaming.ledger import Layout, Ledger
 
 
 def flag_batch(
@@ -18,11 +27,16 @@ def flag_batch(
     """A micro-batch with ``is_duplicate``, judged against the sightings in ``changelog``, to which it adds its own."""
     records = batch.keep(records)
     own = sightings(records, rule)
-    ledger = Ledger(changelog, batch.number, keep_expired)
-    seen = ledger.recall(own.schema, lambda earlier: retained_sightings(earlier, rule))
+    layout = Layout(own.schema, age=rule.arrival_time or rule.time, time=rule.time, scope=rule.scope)
+    ledger, reach = Ledger(changelog, batch, layout, keep_expired), reach_of(records, rule) if batch.number else None
+    seen = ledger.recall(lambda earlier: retained_sightings(earlier, rule), reach)
     ledger.record(own if keep_expired else retained_sightings(own, rule))
-    relevant = None if seen is None else batch.store(relevant_sightings(seen, records, rule))
-    flagged = flag_duplicates(records, rule, relevant, batch)
+    if seen is not None:
+        seen = batch.store(sightings_in_reach(seen, reach, rule))
+    if rule.has_clock and ledger.outline is not None:
+        clocks = batch.keep(clock_setters(ledger.outline, rule))
+        seen = clocks if seen is None else seen.unionByName(clocks)
+    flagged = flag_duplicates(records, rule, seen, batch)
     return flagged if rule.retention_ms is not None else batch.keep(flagged)
 
 
@@ -31,6 +45,7 @@ class DedupJob(TopicJob):
 
     Earlier micro-batches count as earlier arrivals. A late record is never dropped for being late. With
     ``keep_changelog`` every sighting stays on record; without it, expired ones are not written or are removed.
+    ``event_id`` takes the place of the rule's column: it may also be an expression, or a member of the JSON value.
     """
 
     def __init__(
@@ -41,12 +56,15 @@ class DedupJob(TopicJob):
         outputs: Sequence[Topic],
         rule: DedupRule = PARTITION_RULE,
         keep_changelog: bool = True,
+        event_id: Extractor | None = None,
     ):
         super().__init__(spark, state_path, outputs)
-        self.source, self.rule, self.keep_changelog = source, rule, keep_changelog
+        self.source, self.keep_changelog, self.event_id = source, keep_changelog, event_id
+        self.rule = rule if event_id is None else replace(rule, event_id="extracted_id")
 
     def stream(self) -> DataFrame:
-        return self.source.stream()
+        records = self.source.stream()
+        return records if self.event_id is None else with_extracted(records, self.rule.event_id, self.event_id)
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         flagged = flag_batch(rows, self.rule, self.state / "changelog", batch, self.keep_changelog)

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from echoless.functions.text import join_values
 from echoless.functions.time import DAY_MS
@@ -21,12 +22,12 @@ from echoless.operators.join import (
 )
 from echoless.operators.records import stack
 from echoless.operators.rule import DedupRule
-from echoless.operators.sliding import near_to
+from echoless.operators.sliding import Reach
 from echoless.sources.folders import Location
 from echoless.sources.topics import Source, Topic
 from echoless.streaming.dedup import flag_batch
 from echoless.streaming.job import MicroBatch, TopicJob
-from echoless.streaming.ledger import Ledger
+from echoless.streaming.ledger import Layout, Ledger
 
 ANSWERED_SCHEMA = "side string, arrived_ts timestamp, left_partition int, left_offset bigint"
 
@@ -34,9 +35,9 @@ ANSWERED_SCHEMA = "side string, arrived_ts timestamp, left_partition int, left_o
 class JoinJob(TopicJob):
     """Appends each pair of a window join to ``output`` once, as soon as both of its records have arrived.
 
-    A record waits ``wait_ms`` of arrival time for partners. It is forgotten once the other stream has moved on
-    further than that, so one stream may run ahead of the other without losing pairs. The headers of ``output`` choose
-    which columns of a pair it keeps, such as ``left_offset`` or ``right_value``.
+    A record waits ``wait_ms`` of arrival time for partners, or for ever if that is None. It is forgotten once the other
+    stream has moved on further than that, so one stream may run ahead of the other without losing pairs. The headers of
+    ``output`` choose which columns of a pair it keeps, such as ``left_offset`` or ``right_value``.
 
     With ``dedup`` each stream first loses its own duplicates. With ``left_outer`` a left record whose wait ends
     without a partner is appended with a null right side.
@@ -50,7 +51,7 @@ class JoinJob(TopicJob):
         right: Source,
         output: Topic,
         window_ms: int = DEFAULT_JOIN_WINDOW_MS,
-        wait_ms: int = DAY_MS,
+        wait_ms: int | None = DAY_MS,
         joiner: Joiner = join_values,
         dedup: DedupRule | None = None,
         left_outer: bool = False,
@@ -68,7 +69,7 @@ class JoinJob(TopicJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         rows = batch.keep(rows)
-        ledger = Ledger(self.state / "waiting", batch.number)
+        ledger = self._waiting_ledger(batch, rows.schema)
         # A stream's clock is the latest arrival seen in it.
         clocks = dict(ledger.facts)
         for side, latest in rows.groupBy("side").agg(F.max(F.unix_millis("arrived_ts"))).collect():
@@ -79,13 +80,15 @@ class JoinJob(TopicJob):
             flagged = flag_batch(rows, self.dedup, self.state / "changelog", batch)
             rows = batch.store(flagged.where("NOT is_duplicate").drop("is_duplicate"))
         arrivals = rows.where(USABLE)
-        waiting = ledger.recall(arrivals.schema, lambda earlier: earlier.where(waited))
+        reach = Reach(_timed(arrivals), ["rec_key"], self.window_ms, self.window_ms) if batch.number else None
+        in_reach = ledger.recall(lambda earlier: earlier.where(waited), reach)
         ledger.record(arrivals.where(waits), clocks)
 
-        results = self._new_pairs(arrivals, waiting, batch)
+        near = None if in_reach is None else batch.store(reach.narrow(_timed(in_reach.where(waited))).drop("_ms"))
+        results = self._new_pairs(arrivals, near)
         if self.left_outer:
             answered = self._answered(batch.keep(results), batch, waited, waits)
-            given_up = (arrivals if waiting is None else arrivals.unionByName(waiting)).where(~waits)
+            given_up = arrivals.unionByName(ledger.live_rows().where(waited)).where(~waits)
             results = results.unionByName(self._unanswered(given_up, answered))
         self.output.append(results, PAIR_POSITION, batch.write_id)
 
@@ -97,13 +100,11 @@ class JoinJob(TopicJob):
             finished.publish(None, {"batch": max((self.state / "waiting").numbers("batch"), default=-1) + 1})
         if not self.left_outer:
             return
-        last = MicroBatch(self.run_id, finished.note()["batch"])
-        ledger, answers = (Ledger(self.state / name, last.number) for name in ("waiting", "answered"))
-        waited = self._waits(ledger.facts)
-        waiting = ledger.recall(self._both_sides().schema, lambda earlier: earlier.where(waited))
-        if waiting is not None:
-            answered = answers.recall(ANSWERED_SCHEMA, lambda earlier: earlier.where(waited))
-            self.output.append(self._unanswered(waiting, answered), PAIR_POSITION, last.write_id)
+        with MicroBatch(self.run_id, finished.note()["batch"]) as last:
+            ledger = self._waiting_ledger(last, self._both_sides().schema)
+            waiting, answered = ledger.live_rows(), self._answered_ledger(last).live_rows()
+            unanswered = self._unanswered(waiting.where(self._waits(ledger.facts)), answered)
+            self.output.append(unanswered, PAIR_POSITION, last.write_id)
 
     def is_finished(self) -> bool:
         """Whether ``finish`` has been called. If that call was cut short, it may be repeated."""
@@ -112,21 +113,30 @@ class JoinJob(TopicJob):
     def _both_sides(self) -> DataFrame:
         return stack("side", left=self.left.stream(), right=self.right.stream())
 
+    def _waiting_ledger(self, batch: MicroBatch, schema: StructType) -> Ledger:
+        return Ledger(self.state / "waiting", batch, Layout(schema, age="arrived_ts", time="event_ts", scope=["side"]))
+
+    def _answered_ledger(self, batch: MicroBatch) -> Ledger:
+        layout = Layout(StructType.fromDDL(ANSWERED_SCHEMA), age="arrived_ts", time="arrived_ts")
+        return Ledger(self.state / "answered", batch, layout)
+
     def _waits(self, clocks: dict[str, int]) -> Column:
         """Whether the other stream can still bring a partner for a record."""
+        if self.wait_ms is None:
+            return F.lit(True)
         other_clock = F.when(F.col("side") == "left", F.lit(clocks.get("right"))).otherwise(F.lit(clocks.get("left")))
         return F.coalesce(F.unix_millis("arrived_ts") + self.wait_ms >= other_clock, F.lit(True))
 
-    def _new_pairs(self, arrivals: DataFrame, waiting: DataFrame | None, batch: MicroBatch) -> DataFrame:
+    def _new_pairs(self, arrivals: DataFrame, waiting: DataFrame | None) -> DataFrame:
         """The pairs that have a new record on at least one side."""
         new_left, new_right = split_sides(arrivals)
         meetings = [(new_left, new_right)]
         if waiting is not None:
-            old, new = (records.withColumn("_ms", F.unix_millis("event_ts")) for records in (waiting, arrivals))
-            near = near_to(old, new, ["rec_key"], self.window_ms, self.window_ms).drop("_ms")
-            old_left, old_right = split_sides(batch.store(near))
+            old_left, old_right = split_sides(waiting)
             meetings = [(new_left, new_right.unionByName(old_right)), (old_left, new_right)]
         pairs = reduce(DataFrame.unionByName, (window_join(*sides, self.window_ms, self.joiner) for sides in meetings))
+        if self.wait_ms is None:
+            return pairs
         return pairs.where(f"abs(unix_millis(left_arrived_ts) - unix_millis(right_arrived_ts)) <= {self.wait_ms}")
 
     def _answered(self, pairs: DataFrame, batch: MicroBatch, waited: Column, waits: Column) -> DataFrame:
@@ -134,15 +144,18 @@ class JoinJob(TopicJob):
         now = pairs.selectExpr(
             "'left' AS side", "left_arrived_ts AS arrived_ts", "left_partition", "left_offset"
         ).distinct()
-        ledger = Ledger(self.state / "answered", batch.number)
-        before = ledger.recall(ANSWERED_SCHEMA, lambda earlier: earlier.where(waited))
+        ledger = self._answered_ledger(batch)
+        before = ledger.recall(lambda earlier: earlier.where(waited))
         ledger.record(now.where(waits))
         return now if before is None else now.unionByName(before)
 
-    def _unanswered(self, given_up: DataFrame, answered: DataFrame | None) -> DataFrame:
+    def _unanswered(self, given_up: DataFrame, answered: DataFrame) -> DataFrame:
         """The left records that are not ``answered``, as pairs with a null right side."""
         left, right = (as_side(records, side) for records, side in zip(split_sides(given_up), SIDES))
-        if answered is not None:
-            left = left.join(answered, ["left_offset", "left_partition"], "left_anti")
+        left = left.join(answered, ["left_offset", "left_partition"], "left_anti")
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in right.drop("rec_key").schema}
         return as_joined_records(left.withColumns({**nulls, "lag_ms": F.lit(None).cast("bigint")}), self.joiner)
+
+
+def _timed(records: DataFrame) -> DataFrame:
+    return records.withColumn("_ms", F.unix_millis("event_ts"))

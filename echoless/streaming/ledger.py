@@ -4,46 +4,103 @@ The rows lie in a Parquet folder per micro-batch rather than in Spark's state st
 for the life of the query. As a table they go through the ordinary operators, which split a hot key anew each time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from echoless.functions.time import epoch_ms
+from echoless.operators.sliding import STRETCH_MS, Reach
 from echoless.sources.folders import Folder, read_folders
+from echoless.streaming.job import MicroBatch
+
+# Hidden from whoever reads the batch's own rows.
+OUTLINE_FOLDER = "_outline/rows"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A ledger's rows: within each ``scope`` they expire in the order of ``age``, and they are sought by ``time``."""
+
+    schema: StructType
+    age: str
+    time: str
+    scope: Sequence[str] = ()
 
 
 class Ledger:
     """One micro-batch's view of the remembered rows: it recalls those of earlier batches and records its own.
 
-    Batches whose rows have all expired are never read again. Unless ``keep_expired`` is set they are also removed,
-    if this process wrote them.
+    The ledger's ``outline`` holds the newest retained row of each batch, scope and ten minutes. It alone decides which
+    batches have expired and which are in reach, so no other batch is opened. Unless ``keep_expired`` is set, expired
+    batches are removed if this process wrote them.
     """
 
-    def __init__(self, folder: Folder, batch_no: int, keep_expired: bool = False):
-        self._folder, self._batch_no = folder, batch_no
-        note = self._entry(batch_no - 1).note() if batch_no else {"live": [], "expired": [], "facts": {}}
+    def __init__(self, folder: Folder, batch: MicroBatch, layout: Layout, keep_expired: bool = False):
+        self._folder, self._batch, self._layout = folder, batch, layout
+        self._schema = StructType([*layout.schema, StructField("batch", LongType())])
+        note = self._entry(batch.number - 1).note() if batch.number else {"live": [], "expired": [], "facts": {}}
         self.facts: dict = note["facts"]
+        self.outline: DataFrame | None = None
         self._known = self._live = note["live"]
         if not keep_expired:
             for number in note["expired"]:
                 self._entry(number).discard_if_own()
 
-    def recall(self, schema: StructType | str, retained: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        """The earlier rows that ``retained`` lets through; None if there are none."""
+    def recall(self, retained: Callable[[DataFrame], DataFrame], reach: Reach | None = None) -> DataFrame | None:
+        """The earlier rows in ``reach`` that ``retained`` lets through, among others that it does not; None if none."""
         if not self._live:
             return None
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        numbered = StructType([*fields, StructField("batch", LongType())])
-        entries = [self._entry(number) for number in self._live]
-        rows = retained(read_folders(self._folder.spark, entries, numbered, base=self._folder))
-        self._live = sorted(number for (number,) in rows.select("batch").distinct().collect())
-        return rows.drop("batch") if self._live else None
+        time = self._layout.time
+        self.outline = self._batch.store(retained(self._extended_outline()))
+        in_reach = F.lit(True) if reach is None else reach.covers(self.outline, time)
+        batches = dict(self.outline.groupBy("batch").agg(F.bool_or(in_reach)).collect())
+        self._live = sorted(batches)
+        wanted = [number for number in self._live if batches[number]]
+        return self._read(wanted).where(in_reach).drop("batch") if wanted else None
+
+    def live_rows(self) -> DataFrame:
+        """All rows of the earlier batches that are not known to have expired."""
+        return self._read(self._live).drop("batch")
 
     def record(self, rows: DataFrame, facts: dict | None = None) -> None:
-        """Remember this batch's rows, and a few ``facts`` for the next one. Every batch must record once."""
+        """Remember this batch's rows, and a few ``facts`` for the next one. Every batch must recall, then record."""
         expired = sorted(set(self._known) - set(self._live))
-        note = {"live": [*self._live, self._batch_no], "expired": expired, "facts": facts or {}}
-        self._entry(self._batch_no).publish(rows, note)
+        if not self._entry(self._batch.number).exists():
+            with self._folder.draft() as draft:
+                rows.write.parquet(draft.path)
+                if self.outline is not None:
+                    self.outline.write.parquet((draft / OUTLINE_FOLDER).path)
+                draft.write_note({"live": [*self._live, self._batch.number], "expired": expired, "facts": facts or {}})
+                draft.rename_to(self._entry(self._batch.number))
+
+    def _extended_outline(self) -> DataFrame:
+        """The outline as the last batch left it, with that batch's own rows added."""
+        layout, last = self._layout, self._batch.number - 1
+        rows, earlier = self._read([last]), self._entry(last) / OUTLINE_FOLDER
+        stretches = rows.groupBy(*layout.scope, F.floor(epoch_ms(rows, layout.time) / STRETCH_MS))
+        newest = stretches.agg(F.max_by(F.struct(*rows.columns), layout.age).alias("_newest")).select("_newest.*")
+        return newest.union(read_folders(self._folder.spark, [earlier] if earlier.exists() else [], self._schema))
+
+    def _read(self, numbers: Sequence[int]) -> DataFrame:
+        return read_folders(self._folder.spark, list(map(self._entry, numbers)), self._schema, base=self._folder)
 
     def _entry(self, number: int) -> Folder:
         return self._folder / f"batch={number}"
+
+
+def expired_state(state: Folder) -> list[Folder]:
+    """What a job will never read again in its state folder: earlier runs, and expired batches of its ledgers.
+
+    The library removes only what the running process wrote. This names the rest, for whoever owns the folder.
+    """
+    runs = [state / f"run={number}" for number in state.numbers("run")]
+    expired = runs[:-1]
+    for ledger in runs[-1].children() if runs else ():
+        numbers = ledger.numbers("batch")
+        # The last batch may have to be repeated, and then starts from the one before it.
+        needed = (ledger / f"batch={numbers[-2]}").note()["live"] if numbers[1:] else ()
+        expired += [ledger / f"batch={number}" for number in sorted(set(numbers[:-1]).difference(needed))]
+    return expired

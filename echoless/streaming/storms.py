@@ -8,7 +8,7 @@ from echoless.operators.storms import StormRule, storm_onsets
 from echoless.sources.folders import Folder, Location, read_folders
 from echoless.sources.topics import Source
 from echoless.streaming.job import MicroBatch, StreamJob
-from echoless.streaming.ledger import Ledger
+from echoless.streaming.ledger import Layout, Ledger
 
 ALERT_SCHEMA = "partition_no int, offset_no bigint, event_id string, alert_ts timestamp"
 
@@ -32,13 +32,13 @@ class StormAlertJob(StreamJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         rows = batch.keep(rows)
-        ledger = Ledger(self.state / "arrivals", batch.number)
-        earlier = ledger.recall(rows.schema, self._recent)
+        ledger = Ledger(self.state / "arrivals", batch, Layout(rows.schema, age="arrived_ts", time="arrived_ts"))
+        earlier = ledger.recall(self._recent)
         ledger.record(self._recent(rows))
 
         arrivals = rows.withColumn("is_new", F.lit(True))
         if earlier is not None:
-            arrivals = arrivals.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            arrivals = arrivals.unionByName(self._recent(earlier).withColumn("is_new", F.lit(False)))
         onsets = storm_onsets(arrivals, self.rule).where("is_new")
         alerts = onsets.selectExpr(*POSITION, "rec_value AS event_id", "arrived_ts AS alert_ts")
         (self._alerts / batch.label).publish(alerts)

@@ -39,6 +39,15 @@ def test_a_stopped_load_resumes_at_its_first_unfinished_day(spark, tmp_path, mon
         table.load_day(date(1969, 12, 31), log.limit(0))
 
 
+def test_a_load_reads_only_the_sightings_of_the_days_in_its_reach(spark, tmp_path):
+    table = CleanTable(spark, tmp_path)
+    table.load_day(DAYS[0], frame(spark, log_of(("a", HOUR_MS), ("a", 5 * DAY_MS))))
+    # Damaged on purpose for the test: reading this day would fail.
+    next(tmp_path.glob("sightings/*/event_day=5/part-*")).write_bytes(b"not parquet")
+    table.load_day(DAYS[1], frame(spark, log_of(("a", HOUR_MS), ("b", HOUR_MS), first_offset=2)))
+    assert sorted(row.offset_no for row in rows_of(table.read())) == [0, 1, 3]
+
+
 def test_the_registry_takes_days_in_any_order_and_each_once(spark, tmp_path):
     registry = IdRegistry(spark, tmp_path)
     for index in (2, 0, 1, 0):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from echoless import PARTITION_RULE, DedupRule, drop_duplicates, flag_duplicates, with_verdicts
-from echoless.operators.dedup import relevant_sightings, retained_sightings, sightings
+from echoless.operators.dedup import clock_setters, reach_of, retained_sightings, sightings, sightings_in_reach
 from tests import brute_force
 from tests.brute_force import position
 from tests.support import Record, bag, frame, log_of, rows_of
@@ -110,7 +110,9 @@ def test_verdicts_equal_brute_force(spark, any_groups, rule):
 def test_relevant_retained_sightings_stand_for_all_earlier_records(spark, any_groups, rule):
     records = brute_force.by_arrival(dense_log(seed=3, size=530), rule.order)
     earlier, later = frame(spark, records[:500]), frame(spark, records[500:])
-    seen = relevant_sightings(retained_sightings(sightings(earlier, rule), rule), later, rule)
+    retained, reach = retained_sightings(sightings(earlier, rule), rule), reach_of(later, rule)
+    seen = sightings_in_reach(retained.where(reach.covers(retained, rule.time)), reach, rule)
+    seen = seen.unionByName(clock_setters(retained, rule)) if rule.has_clock else seen
     expected = brute_force.verdicts(records, rule)
     assert bag(drop_duplicates(later, rule, seen)) == Counter(
         record for record in records[500:] if expected[position(record)] != "dropped"

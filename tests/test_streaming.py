@@ -3,16 +3,20 @@
 import random
 import threading
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from echoless import ARRIVAL_RULE, DedupJob, JoinJob, RekeyJob, TopicStore
+from echoless import ARRIVAL_RULE, DedupJob, DedupRule, JoinJob, RekeyJob, TopicStore
 from echoless.cli import follow
 from echoless.functions.time import DAY_MS, HOUR_MS
 from echoless.model import PAIR_HEADERS, SOURCE_HEADERS
 from echoless.operators.storms import StormRule, storm_onsets
+from echoless.sources.folders import Folder
 from echoless.sources.tables import SCHEMAS
 from echoless.streaming.ingest import WireIngestJob
+from echoless.streaming.ledger import expired_state
 from echoless.streaming.storms import StormAlertJob
 from echoless.streaming.tables import CountByValueJob, LatestByKeyJob
 from tests import brute_force
@@ -74,6 +78,29 @@ def test_expired_sightings_are_forgotten(spark, tmp_path, store, feed):
     assert sorted(row.batch for row in rows_of(job.changelog())) == [1, 2, 3]
 
 
+def test_a_batch_opens_only_the_state_in_its_reach(spark, tmp_path, store, feed):
+    job = DedupJob(spark, tmp_path / "state", feed, [store.topic("output")], DedupRule())
+    for day in range(4):
+        feed.add(log_of(("a", day * DAY_MS), first_offset=day))
+        job.run_available()
+    # Damaged on purpose for the test: reading these days would fail.
+    for file in Path(job.state.path).glob("changelog/batch=[02]/part-*"):
+        file.write_bytes(b"not parquet")
+    feed.add(log_of(("a", DAY_MS + 1), ("b", 4 * DAY_MS), first_offset=4))
+    job.run_available()
+    assert values(store.topic("output")) == list("aaaab")
+
+
+def test_state_that_expired_in_an_earlier_process_is_listed(spark, tmp_path, store, feed, monkeypatch):
+    monkeypatch.setattr(Folder, "discard_if_own", lambda folder: None)
+    job = DedupJob(spark, tmp_path / "state", feed, [store.topic("output")], ARRIVAL_RULE, event_id=F.lower("rec_value"))
+    for offset, (value, hours) in enumerate([("a", 0), ("a", 2), ("A", 2), ("b", 2)]):
+        feed.add([Record(0, offset, "k", value, 0, hours * HOUR_MS)])
+        job.run_available()
+    assert expired_state(Folder(spark, str(tmp_path / "state"))) == [job.state / "changelog" / "batch=0"]
+    assert values(store.topic("output")) == list("aab")
+
+
 def test_a_join_emits_pairs_at_once_and_unanswered_records_when_their_wait_ends(spark, tmp_path, store):
     left, right = Feed(spark, tmp_path / "left"), Feed(spark, tmp_path / "right")
     output = store.topic("joined", PAIR_HEADERS)
