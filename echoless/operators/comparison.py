@@ -9,14 +9,17 @@ The working columns are ``_ms`` (the event time; null unless the record is a sig
 sightings remembered from before) and ``_copy`` (known to repeat an earlier record's id and very time).
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoless.functions.time import epoch_ms, floor_to
 from echoless.operators.rule import DedupRule
 from echoless.operators.running import with_running
-from echoless.operators.skew import Crowds, find_crowds
+from echoless.operators.skew import Crowds, crowds_in, draw_sample
 from echoless.operators.sliding import block_of, in_time_blocks
+from echoless.sources.cache import Cache
 
 GRIDS = (0, 1)
 IS_SIGHTING = "_ms IS NOT NULL"
@@ -40,17 +43,21 @@ def lay_out(rows: DataFrame, rule: DedupRule, remembered: DataFrame | None = Non
     """Shuffle timed rows and remembered sightings so that each meets those in its window, and no task gets too many.
 
     If sightings expire, the rows also get their ``_clock``. Those that need no comparison take a ``_lane`` of their
-    own, which spreads them evenly.
+    own, which spreads them evenly. One sample, and so one scan, finds all crowds and the ranges for the clock.
     """
     everything = rows if remembered is None else rows.unionByName(remembered, allowMissingColumns=True)
-    blocks = find_crowds(everything.where(IS_SIGHTING), [*rule.keys, block_of(rule.before, rule.after)])
-    marked = _mark_copies(rows, rule, blocks)
-    if rule.retention_ms is not None:
-        marked = _with_clock(marked, rows, rule, remembered)
+    surveyed = dict.fromkeys(("_new", "_ms", *rule.keys, *(rule.order if rule.has_clock else ())))
+    with Cache() as cache:
+        sample = cache.keep(draw_sample(everything.select(*surveyed)))
+        blocks = crowds_in(sample.where(IS_SIGHTING), [*rule.keys, block_of(rule.before, rule.after)])
+        marked = _mark_copies(rows, rule, blocks, sample.where("_new"))
+        if rule.retention_ms is not None:
+            marked = _with_clock(marked, rows, rule, remembered, sample.where("_new"))
     if remembered is not None:
         marked = marked.unionByName(_without_repeats(remembered, rule, blocks), allowMissingColumns=True)
     lane = F.when(F.expr("_copy OR _ms IS NULL"), F.hash(*rule.order)).otherwise(0)
-    return in_time_blocks(marked.withColumn("_lane", lane), [*rule.keys, "_lane"], rule.before, rule.after)
+    dense = replace(blocks, columns=(*rule.keys, "_block"))
+    return in_time_blocks(marked.withColumn("_lane", lane), [*rule.keys, "_lane"], rule.before, rule.after, dense)
 
 
 def block_columns(rule: DedupRule) -> list[str]:
@@ -88,7 +95,7 @@ def has_match(rule: DedupRule) -> Column:
     return F.expr(f"_copy OR ({' OR '.join(matches_in_cell(rule, grid) for grid in GRIDS)}) IS TRUE")
 
 
-def _mark_copies(rows: DataFrame, rule: DedupRule, blocks: Crowds) -> DataFrame:
+def _mark_copies(rows: DataFrame, rule: DedupRule, blocks: Crowds, sample: DataFrame) -> DataFrame:
     """In crowded blocks, mark all but the first arrival of each instant as ``_copy``.
 
     A copy has a match whatever else happened, and suppresses nothing that the first arrival does not, so it need not
@@ -98,7 +105,7 @@ def _mark_copies(rows: DataFrame, rule: DedupRule, blocks: Crowds) -> DataFrame:
     if not blocks:
         return rows.withColumn("_copy", F.lit(False))
     ordinary, crowded = blocks.separate(rows, only_if=IS_SIGHTING)
-    sliced = find_crowds(rows.where(IS_SIGHTING), [*rule.keys, "_ms"]).scatter(crowded, rule.order, "_slice")
+    sliced = crowds_in(sample.where(IS_SIGHTING), [*rule.keys, "_ms"]).scatter(crowded, rule.order, "_slice")
     arrivals = Window.partitionBy("_ms", *rule.keys, "_slice", *age_class(rule)).orderBy(*rule.order)
     copy = F.row_number().over(arrivals) > 1
     if rule.arrival_time:
@@ -116,12 +123,14 @@ def _without_repeats(remembered: DataFrame, rule: DedupRule, blocks: Crowds) ->
     return remembered.withColumn("_copy", F.lit(False))
 
 
-def _with_clock(marked: DataFrame, unmarked: DataFrame, rule: DedupRule, remembered: DataFrame | None) -> DataFrame:
+def _with_clock(
+    marked: DataFrame, unmarked: DataFrame, rule: DedupRule, remembered: DataFrame | None, sample: DataFrame
+) -> DataFrame:
     """Add the ``_clock`` that each row finds when it arrives."""
     if rule.arrival_time:
         return marked.withColumn("_clock", F.col("_stamp"))
     if remembered is not None:
         starts = remembered.groupBy(*rule.scope, "_new").agg(F.max("_ms").alias("_ms"))
         marked, unmarked = (rows.unionByName(starts, allowMissingColumns=True) for rows in (marked, unmarked))
-    clocked = with_running(marked, rule.scope, ["_new", *rule.order], same_rows=unmarked, _clock=("max", "_ms"))
-    return clocked.where("_new")
+    order = ["_new", *rule.order]
+    return with_running(marked, rule.scope, order, same_rows=unmarked, sample=sample, _clock=("max", "_ms")).where("_new")

@@ -45,6 +45,12 @@ def split_sides(records: DataFrame) -> list[DataFrame]:
     return [records.where(F.col("side") == side).drop("side") for side in SIDES]
 
 
+def without_copies(records: DataFrame) -> DataFrame:
+    """Of the usable records with one key, value and event time, only that with the least position."""
+    firsts = records.where(USABLE).groupBy(*CONTENT).agg(F.min(F.struct(*POSITION)).alias("_first"))
+    return firsts.select("_first.*", *CONTENT)
+
+
 def as_side(records: DataFrame, side: str, key: str = "rec_key") -> DataFrame:
     """Records with every column but the key prefixed by the side."""
     return records.toDF(*(name if name == key else f"{side}_{PAIR_NAMES.get(name, name)}" for name in records.columns))

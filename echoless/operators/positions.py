@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from echoless.model import POSITION
 from echoless.operators.running import as_cuts, with_range, with_running
+from echoless.sources.folders import materialize
 
 GROUP_PARTITION = ("group_name", "partition_no")
 MAX_BROADCAST_MARKS = 16_384
-MAX_TOPIC_PARTITIONS = 10_000
 
 
 def current_positions(commits: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def backlog_at(log: DataFrame, marks: DataFrame) -> DataFrame:
     marks = marks.toDF(*POSITION).distinct()
     records = log.selectExpr(*POSITION, "1L AS n", "arrived_ts")
     cuts = as_cuts(marks, POSITION, MAX_BROADCAST_MARKS + 1)
-    most_steps = None
+    n_steps = None
     if len(cuts) <= MAX_BROADCAST_MARKS:
-        most_steps = 2 * len(cuts) + MAX_TOPIC_PARTITIONS
+        n_steps = 2 * len(cuts)
         records = (
             with_range(records, POSITION, cuts)
             .groupBy("partition_no", "_range")
@@ -45,7 +45,7 @@ def backlog_at(log: DataFrame, marks: DataFrame) -> DataFrame:
         "*", "~offset_no AS from_end", "n IS NULL AS is_mark"
     )
     totals = {"n_ahead": ("sum", "n"), "oldest_ts": ("min", "arrived_ts")}
-    counted = with_running(steps, ["partition_no"], ["from_end", "is_mark"], most_steps, **totals)
+    counted = with_running(steps, ["partition_no"], ["from_end", "is_mark"], n_steps, **totals)
     return counted.where("is_mark").select(*POSITION, *totals)
 
 
@@ -90,10 +90,7 @@ def _extents(log: DataFrame, *figures: Column) -> DataFrame:
     extents = log.groupBy("partition_no").agg(
         F.expr("min(offset_no) AS first_offset"), F.expr("max(offset_no) + 1 AS end_offset"), *figures
     )
-    table = extents.limit(MAX_TOPIC_PARTITIONS + 1).toArrow()
-    if table.num_rows > MAX_TOPIC_PARTITIONS:
-        raise ValueError(f"a topic cannot have more than {MAX_TOPIC_PARTITIONS} partitions")
-    return log.sparkSession.createDataFrame(table, extents.schema)
+    return materialize(extents)
 
 
 def _standing(commits: DataFrame, extents: DataFrame) -> DataFrame:

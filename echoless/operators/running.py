@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from echoless.operators.skew import sampled_per_group
 from echoless.settings import PIECES_PER_GROUP, rows_per_group
 
 MAX_RANGES = 16_384
@@ -28,14 +29,16 @@ def with_running(
     order: Sequence[str],
     n_rows: int | None = None,
     same_rows: DataFrame | None = None,
+    sample: DataFrame | None = None,
     **totals: tuple[str, Column | str],
 ) -> DataFrame:
     """Add totals over the rows of the same ``scope`` that come strictly before each row in ``order``.
 
     Each total is given as ``name=(kind, value)``, where kind is "min", "max" or "sum". Over no rows a sum is 0 and
     the others are null. ``order`` must be unique within a scope. Finding the ranges reads ``rows`` up to three more
-    times. One of those counts them, which a caller can spare by giving ``n_rows`` or a bound on it. If ``rows`` is
-    costly, ``same_rows`` may stand in for these reads: a cheaper table that agrees in the columns used here.
+    times. One of those counts them, which a caller can spare by giving ``n_rows`` or an estimate; a ``sample`` from
+    ``draw_sample`` spares two. If ``rows`` is costly, ``same_rows`` may stand in for these reads: a cheaper table that
+    agrees in the columns used here.
     """
 
     def earlier(groups: Sequence[str], by: Sequence[str], kind: str, value: Column | str) -> Column:
@@ -43,10 +46,13 @@ def with_running(
         return _AGGREGATE[kind](value).over(frame)
 
     same_rows = rows if same_rows is None else same_rows
-    n_rows = same_rows.count() if n_rows is None else n_rows
+    surveyed, per_group = same_rows, rows_per_group(rows.sparkSession)
+    if sample is not None:
+        surveyed, per_group, n_rows = sample, sampled_per_group(sample), None
+    n_rows = surveyed.count() if n_rows is None else n_rows
     cuts = []
-    if (n_groups := n_rows // rows_per_group(rows.sparkSession)) > 1:
-        cuts = sample_cuts(same_rows, [*scope, *order], n_rows, PIECES_PER_GROUP * n_groups)
+    if (n_groups := n_rows // per_group) > 1:
+        cuts = sample_cuts(surveyed, [*scope, *order], n_rows, PIECES_PER_GROUP * n_groups)
     ranged = with_range(rows, [*scope, *order], cuts)
     carried = {name: F.lit(None) for name in totals}
     if cuts:

@@ -57,24 +57,33 @@ class Crowds:
 NO_CROWDS = Crowds((), {})
 
 
-def find_crowds(rows: DataFrame, columns: Sequence[Column | str], group_rows: int | None = None) -> Crowds:
-    """The groups by ``columns`` that have more than about ``group_rows`` rows."""
+def draw_sample(rows: DataFrame, group_rows: int | None = None) -> DataFrame:
+    """About SAMPLED_ROWS_PER_GROUP of every ``group_rows`` rows. If it is cached, it can answer several questions."""
     if rows.isStreaming:
         raise ValueError("the operators take stored rows; for a stream, use a job from echoless.streaming")
     group_rows = group_rows or rows_per_group(rows.sparkSession)
-    expected = min(SAMPLED_ROWS_PER_GROUP, group_rows)
-    largest = (
-        rows.sample(expected / group_rows, seed=0)
-        .groupBy(F.xxhash64(*columns))
-        .count()
-        .where(f"count > {expected}")
-        .orderBy(F.desc("count"))
-        .limit(MAX_CROWDS)
-    )
+    return rows.sample(sampled_per_group(rows, group_rows) / group_rows, seed=0)
+
+
+def sampled_per_group(sample: DataFrame, group_rows: int | None = None) -> int:
+    """How many rows of a sample stand for one group."""
+    return min(SAMPLED_ROWS_PER_GROUP, group_rows or rows_per_group(sample.sparkSession))
+
+
+def crowds_in(sample: DataFrame, columns: Sequence[Column | str], group_rows: int | None = None) -> Crowds:
+    """``find_crowds`` from a sample that was drawn already."""
+    expected = sampled_per_group(sample, group_rows)
+    sizes = sample.groupBy(F.xxhash64(*columns)).count()
+    largest = sizes.where(f"count > {expected}").orderBy(F.desc("count")).limit(MAX_CROWDS)
     slices = {group: min(PIECES_PER_GROUP * hits // expected, MAX_SLICES) for group, hits in largest.collect()}
     return Crowds(tuple(columns), slices)
 
 
+def find_crowds(rows: DataFrame, columns: Sequence[Column | str], group_rows: int | None = None) -> Crowds:
+    """The groups by ``columns`` that have more than about ``group_rows`` rows."""
+    return crowds_in(draw_sample(rows, group_rows), columns, group_rows)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -15,6 +15,7 @@ from echoless.operators.join import (
     split_sides,
     unmatched_records,
     window_join,
+    without_copies,
 )
 from echoless.operators.matching import match_one_to_one
 from echoless.operators.records import leaving_topic, select_key, stack, with_string_members
@@ -116,8 +117,12 @@ ON {PARTNERS_SQL}
 
 
 def join_then_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """The join's output without repeats, so that each combined value is delivered once per burst."""
-    pairs = materialize(window_join(*_logs(spark, folder)).select(*PAIR_POSITION, *CONTENT))
+    """The join's output without repeats, so that each combined value is delivered once per burst.
+
+    A pair with an exact copy on either side would only repeat an earlier pair, so copies go before the join.
+    """
+    left, right = (materialize(without_copies(log)) for log in _logs(spark, folder))
+    pairs = materialize(window_join(left, right).select(*PAIR_POSITION, *CONTENT))
     return drop_duplicates(pairs, DedupRule(order=("event_ts", *PAIR_POSITION)))
 
 

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from echoless import DedupRule
+from echoless import PARTITION_RULE, DedupRule
 from echoless.operators.comparison import lay_out, timed
+from echoless.operators.positions import lag_by_group
 from echoless.operators.running import with_running
 from echoless.operators.skew import find_crowds, lookup_join, narrow_to
-from echoless.operators.sliding import near_to
+from echoless.operators.sliding import Reach
 from echoless.plans import dedup, delivery, joins
 from echoless.settings import ROWS_PER_GROUP
 from tests.support import bag, run_sql, setting
@@ -43,7 +44,9 @@ def plan_of(rows, capsys):
 
 
 @pytest.mark.parametrize(
-    "value, time", [("'hot'", "id * 10000"), ("'hot'", "0"), ("'hot'", "id % 300"), ("NULL", "0")], ids=str
+    "value, time",
+    [("'hot'", "id * 10000"), ("'hot'", "id * 100"), ("'hot'", "0"), ("'hot'", "id % 300"), ("NULL", "0")],
+    ids=str,
 )
 def test_a_third_of_the_rows_with_one_id_is_spread(spark, many_tasks, value, time):
     rule = DedupRule(order=("id",))
@@ -78,7 +81,8 @@ def test_only_few_hashes_are_broadcast(spark, tiny_groups):
 def test_state_is_narrowed_to_busy_stretches_and_the_keys_of_late_records(spark, tiny_groups):
     stored = spark.range(3000).selectExpr("id % 1000 AS key", "(id DIV 1000) * 3600000 + 50 AS _ms")
     timely, late = stored.where("_ms > 7200000 AND key < 500"), stored.where("_ms = 50 AND key = 7")
-    assert bag(near_to(stored, timely.union(late), ["key"], 5, 5)) == bag(stored.where("_ms > 7200000").union(late))
+    near = Reach(timely.union(late), ["key"], 5, 5).narrow(stored)
+    assert bag(near) == bag(stored.where("_ms > 7200000").union(late))
 
 
 def test_lag_with_more_positions_than_can_be_broadcast(spark, awkward_folder, tiny_groups, monkeypatch):
@@ -98,3 +102,44 @@ def test_the_join_prunes_its_scans_and_has_a_time_cell_in_its_key(spark, sample_
     assert "arrived_ts" not in plan
     assert plan.count("IsNotNull(rec_key)") == 2
     assert re.search(r"Left keys \[2\]: \[_cell#\d+L, rec_key#", plan)
+
+
+@pytest.mark.parametrize("time", ["ms", "timestamp_millis(ms)", "timestampadd(MILLISECOND, ms, TIMESTAMP_NTZ '1970')"])
+def test_the_reach_of_a_batch_is_a_filter_that_parquet_can_use(spark, tmp_path, capsys, time):
+    spark.range(100).selectExpr("id * 300000 AS ms").selectExpr("ms", f"{time} AS at").write.parquet(f"{tmp_path}/state")
+    stored = spark.read.parquet(f"{tmp_path}/state")
+    reach = Reach(spark.range(2).selectExpr("id AS key", "id * 6000000 + 10 AS _ms"), ["key"], 5, 5)
+    covered = stored.where(reach.covers(stored, "at")).select("ms")
+    assert sorted(bag(covered)) == [(0,), (300_000,), (6_000_000,), (6_300_000,)]
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(at,", plan_of(covered, capsys))
+
+
+def test_a_retention_over_crowded_ids_is_planned_from_one_scan(spark, many_tasks, capsys):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    log = spark.range(N_ROWS).mapInArrow(counted, "id long")
+    log = log.selectExpr("0 AS partition_no", "id AS offset_no", "IF(id % 3 = 0, 0, id) AS rec_value", "7 AS event_ts")
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(lay_out(timed(log, PARTITION_RULE), PARTITION_RULE), capsys), re.M)
+    assert reads.value == N_ROWS
+    assert steps.count("Range") <= 3 and steps.count("Exchange") <= 5
+
+
+def test_storms_of_copies_on_both_sides_are_not_multiplied_before_dedup(spark, tmp_path):
+    for side in ("left", "right"):
+        copies = spark.range(100_000).selectExpr(
+            *("int(id % 12) AS partition_no", "id AS offset_no", "'k' AS rec_key", f"'{side}' AS rec_value"),
+            *("timestamp_millis(5) AS event_ts", "timestamp_millis(id) AS arrived_ts"),
+        )
+        copies.write.parquet(f"{tmp_path}/{side}_log.parquet")
+    assert bag(joins.join_then_dedup(spark, tmp_path)) == {(0, 0, 0, 0, "k", "left=left, right=right", 5): 1}
+
+
+def test_lag_over_any_number_of_partitions(spark):
+    log = spark.range(10_001).selectExpr("int(id) AS partition_no", "id AS offset_no", "timestamp(0) AS arrived_ts")
+    commits = spark.sql("SELECT 0L AS commit_no, 'g' AS group_name, 0 AS partition_no, 1L AS next_offset")
+    assert tuple(lag_by_group(log, commits).selectExpr("count(*)", "sum(n_waiting)").first()) == (10_001, 10_000)
