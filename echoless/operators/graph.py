@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from echoless.operators.skew import find_crowds, lookup_join
 from echoless.settings import rows_per_group
+from echoless.sources.cache import Relay
 from echoless.sources.folders import materialize
 
 JUMPS_PER_PASS = 3
@@ -51,8 +52,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time, this shrinks even a long chain by a constant factor (Bögeholz, Brand and Todor, "In-database connected
     component analysis", 2020). Once the remaining edges are counted to fit one group, a task finishes them.
     """
-    merges = []
-    edges = materialize(edges.where("a <> b"))
+    merges, relay = [], Relay()
+    edges = relay.store(edges.where("a <> b"))
     while edges.count() > rows_per_group(edges.sparkSession):
         both_ways = edges.union(edges.select("b", "a"))
         own, other = (F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in "ab")
@@ -63,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merged = merges[-1].withColumnRenamed("node", end)
             contracted = lookup_join(contracted, merged, [end], ["a", "b"], crowds=find_crowds(edges, [end]))
             contracted = contracted.drop(end).withColumnRenamed("component", end)
-        edges = materialize(contracted.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = relay.store(contracted.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
     labels = edges.coalesce(1).mapInPandas(_label_few_edges, "node string, component string")
     for merged in reversed(merges):

@@ -1,6 +1,7 @@
 """One-to-one matching of two logs, closest in time first.
 
-The closest pair on a time line is always a pair of neighbours, so a task matches its sorted records with a heap of
+The closest pair on a time line is always a pair of neighbours. Neighbours that are each other's one nearest partner
+are matched by window functions. For the contested rest, a task goes through its sorted records with a heap of
 neighbours and never lists all candidates. An ordinary key is settled in one go. A crowded key is cut into stretches
 of time; each accepts only the pairs that nothing beyond its ends could prevent, and a further pass takes up the
 records that are left.
@@ -20,6 +21,7 @@ from echoless.operators.records import stack
 from echoless.operators.running import sample_cuts, with_range, with_running
 from echoless.operators.skew import find_crowds, lookup_join
 from echoless.settings import rows_per_group
+from echoless.sources.cache import Relay
 from echoless.sources.folders import materialize
 
 TIME_ORDER = ("_ms", "side", *POSITION)
@@ -36,8 +38,10 @@ def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT
     """
     check_window(window_ms)
     both = stack("side", left=left.select(*RECORD), right=right.select(*RECORD)).where(USABLE)
-    waiting = both.select("rec_key", "side", *POSITION, "event_ts", F.unix_millis("event_ts").alias("_ms"))
-    found = []
+    records, relay = both.select("rec_key", "side", *POSITION, F.unix_millis("event_ts").alias("_ms")), Relay()
+    marked = relay.store(_with_mutual_partner(_with_neighbours(records, rows_per_group(left.sparkSession)), window_ms))
+    found = [materialize(marked.where("_pair IS NOT NULL").select("rec_key", "_pair.*"))]
+    waiting = marked.where("NOT _is_paired").select(*records.columns, F.timestamp_millis("_ms").alias("event_ts"))
     for pass_no in count():
         outcomes = materialize(_match_stretches(waiting.drop("event_ts"), window_ms, pass_no))
         found.append(outcomes.where("left_offset IS NOT NULL"))
@@ -45,38 +49,67 @@ def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT
         if unfinished.isEmpty():
             break
         waiting = lookup_join(waiting, unfinished.select("rec_key").distinct(), ["rec_key"], POSITION, "left_semi")
-        waiting = _without(waiting, found[-1])
+        waiting = relay.store(_without(waiting, found[-1]))
         crowded_instants = unfinished.where("left_ms IS NOT NULL")
         if not crowded_instants.isEmpty():
             found.append(materialize(_match_by_rank(waiting.drop("event_ts"), crowded_instants)))
-            waiting = _without(waiting, found[-1])
-        waiting = materialize(filter_by_partner(waiting, window_ms, has_partner=True))
+            waiting = relay.store(_without(waiting, found[-1]))
+        waiting = relay.store(filter_by_partner(waiting, window_ms, has_partner=True))
     return reduce(DataFrame.unionByName, found).selectExpr(*PAIR_POSITION, "rec_key", "right_ms - left_ms AS lag_ms")
 
 
+def _with_mutual_partner(rows: DataFrame, window_ms: int) -> DataFrame:
+    """The rows with a partner in reach. Two are ``_is_paired`` if no rival is as close; the earlier has the ``_pair``."""
+    in_order = Window.partitionBy("rec_key", "_range").orderBy(*TIME_ORDER)
+    own, other = ({way: f"IF(side = '{side}', {way}_left, {way}_right)" for way in DIRECTIONS} for side in SIDES)
+    is_single = f"{own['previous']} < _ms AND _ms < {own['next']}"
+    leaning = F.expr(f"IF({is_single}, (_ms - {other['previous']}) - ({other['next']} - _ms), 0)")
+    rows = rows.withColumn("_this", F.struct("side", *POSITION, "_ms", leaning.alias("leaning")))
+    is_mutual = f"_this.leaning > 0 AND _next.leaning < 0 AND _next.side <> side AND _next._ms - _ms <= {window_ms}"
+    fields = {"partition": "partition_no", "offset": "offset_no", "ms": "_ms"}
+    pair = (f"IF(side = '{side}', _this, _next).{fields[name]} AS {side}_{name}" for side in SIDES for name in fields)
+    return (
+        rows.withColumn("_next", F.lead("_this").over(in_order))
+        .withColumn("_pair", F.when(F.expr(is_mutual), F.struct(*map(F.expr, pair))))
+        .withColumn("_is_paired", F.coalesce("_pair", F.lag("_pair").over(in_order)).isNotNull())
+        .where(_has_partner(window_ms))
+        .select("rec_key", "side", *POSITION, "_ms", "_pair", "_is_paired")
+    )
+
+
 def _match_stretches(records: DataFrame, window_ms: int, pass_no: int) -> DataFrame:
     """One pass. Its stretches have a size of their own, so that no pair is cut apart in every pass."""
     group_rows = rows_per_group(records.sparkSession)
     stretch_rows = (GROUPS_PER_STRETCH + pass_no % 7) * group_rows
+    return (
+        _with_neighbours(records, stretch_rows, most_copies=group_rows)
+        .where(_has_partner(window_ms))
+        .sortWithinPartitions("rec_key", "_range", *TIME_ORDER)
+        .mapInPandas(partial(match_partition, window_ms=window_ms, stretch_rows=stretch_rows), OUTCOME_SCHEMA)
+    )
+
+
+def _has_partner(window_ms: int) -> str:
+    gap_to = {side: f"least(_ms - previous_{side}, next_{side} - _ms)" for side in SIDES}
+    return f"IF(side = 'left', {gap_to['right']}, {gap_to['left']}) <= {window_ms}"
+
+
+def _with_neighbours(records: DataFrame, range_rows: int, most_copies: int | None = None) -> DataFrame:
+    """Add a ``_range`` within the key, and the nearest time of either side before and after each row."""
     keys = find_crowds(records, ["rec_key"])
     ordinary, crowded = keys.separate(records)
     unbounded = {f"{direction}_{side}": F.lit(None) for direction in DIRECTIONS for side in SIDES}
     rows = ordinary.withColumns({"_range": F.lit(0), "_hides_more": F.lit(False), **unbounded})
     if keys:
-        rows = rows.unionByName(_cut_into_ranges(materialize(_first_copies(crowded, group_rows)), stretch_rows))
+        shown = _first_copies(crowded, most_copies) if most_copies else crowded.withColumn("_hides_more", F.lit(False))
+        rows = rows.unionByName(_cut_into_ranges(materialize(shown), range_rows))
 
-    # Each row learns the nearest time of either side before and after it, in case a stretch ends there.
     in_range = Window.partitionBy("rec_key", "_range").rowsBetween(Window.unboundedPreceding, -1)
     for direction, (sort, nearest, never) in DIRECTIONS.items():
         for side in SIDES:
             inside = nearest(_time_if(side)).over(in_range.orderBy(*map(sort, TIME_ORDER)))
             rows = rows.withColumn(f"{direction}_{side}", F.coalesce(inside, f"{direction}_{side}", F.lit(never)))
-    gap_to = {side: f"least(_ms - previous_{side}, next_{side} - _ms)" for side in SIDES}
-    return (
-        rows.where(f"IF(side = 'left', {gap_to['right']}, {gap_to['left']}) <= {window_ms}")
-        .sortWithinPartitions("rec_key", "_range", *TIME_ORDER)
-        .mapInPandas(partial(match_partition, window_ms=window_ms, stretch_rows=stretch_rows), OUTCOME_SCHEMA)
-    )
+    return rows
 
 
 def _cut_into_ranges(records: DataFrame, range_rows: int) -> DataFrame:
@@ -120,4 +153,4 @@ def _match_by_rank(records: DataFrame, instant_pairs: DataFrame) -> DataFrame:
 
 def _without(records: DataFrame, pairs: DataFrame) -> DataFrame:
     used = {side: pairs.select(f"{side}_partition", f"{side}_offset").toDF(*POSITION) for side in SIDES}
-    return materialize(records.join(stack("side", **used), ["offset_no", "partition_no", "side"], "left_anti"))
+    return records.join(stack("side", **used), ["offset_no", "partition_no", "side"], "left_anti")

@@ -42,3 +42,18 @@ class Cache:
             rows.unpersist()
         for folder in self._stored:
             folder.discard_if_own()
+
+
+class Relay:
+    """The scratch table of a loop, in which each pass needs only the one before."""
+
+    def __init__(self) -> None:
+        self._current: Folder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next table, and then remove the last."""
+        previous, self._current = self._current, scratch_folder(rows.sparkSession, "pass")
+        stored = materialize(rows, self._current)
+        if previous:
+            previous.discard_if_own()
+        return stored

@@ -75,3 +75,15 @@ def test_one_to_one_with_ties_crowds_and_lopsided_keys(spark, any_groups):
         for log, own in zip(logs, both):
             log += [Record(0, len(log) + index, key, "v", time, 0) for index, time in enumerate(own)]
     assert Counter(join(spark, *logs, match_one_to_one)) == Counter(brute_force.one_to_one(*logs, window=300_000))
+
+
+def test_untied_nearest_partners_never_reach_python(spark, any_groups, monkeypatch):
+    def refuse(batches, **_):
+        for batch in batches:
+            raise AssertionError(f"{len(batch)} records reached Python")
+        yield from ()
+
+    monkeypatch.setattr("echoless.operators.matching.match_partition", refuse)
+    lefts = log_of(*(("l", 1000 * n) for n in range(20)), ("alone", 10**9))
+    rights = log_of(*(("r", 1000 * n + n % 3 - 1) for n in range(20)))
+    assert Counter(join(spark, lefts, rights, match_one_to_one)) == Counter(brute_force.one_to_one(lefts, rights, 300_000))
