@@ -6,7 +6,7 @@ from echoless.jobs.producer import publish, publish_committed
 from echoless.operators.dedup import drop_duplicates, flag_duplicates, with_verdicts
 from echoless.operators.join import nearest_join, unmatched_records, window_join
 from echoless.operators.matching import match_one_to_one
-from echoless.operators.records import select_key, with_string_members
+from echoless.operators.records import JsonMember, select_key, with_string_members
 from echoless.operators.rule import ARRIVAL_RULE, PARTITION_RULE, DedupRule
 from echoless.operators.spacing import drop_duplicates_of_kept
 from echoless.session import build_session
@@ -27,6 +27,7 @@ __all__ = [
     "DedupRule",
     "IdRegistry",
     "JoinJob",
+    "JsonMember",
     "ParquetSource",
     "PositionTable",
     "RekeyJob",

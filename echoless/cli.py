@@ -4,10 +4,11 @@ import argparse
 import re
 import signal
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from py4j.protocol import Py4JError
 from pyspark.errors import StreamingQueryException
@@ -17,20 +18,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from echoless.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 from echoless.jobs.consumer import ConsumerGroup, PositionTable
-from echoless.jobs.lines import load_lines
 from echoless.jobs.producer import publish, publish_committed
-from echoless.model import LINE_HEADERS, PAIR_HEADERS, SOURCE_HEADERS
+from echoless.model import LINE_HEADERS, PAIR_HEADERS, POSITION, SOURCE_HEADERS
 from echoless.operators.positions import plan_rewind
+from echoless.operators.records import Extractor, JsonMember
 from echoless.operators.rule import ARRIVAL_RULE, PARTITION_RULE
 from echoless.session import build_session
 from echoless.sources.broker import Broker
 from echoless.sources.folders import Folder
 from echoless.sources.tables import SCHEMAS, ParquetSource
-from echoless.sources.text import export_lines, read_text_lines
-from echoless.sources.topics import TopicStore, WriteId
+from echoless.sources.text import export_lines
+from echoless.sources.topics import PositionError, TopicStore, WriteId
 from echoless.streaming.dedup import DedupJob
+from echoless.streaming.ingest import TextIngestJob
 from echoless.streaming.job import DEFAULT_INTERVAL, TopicJob
 from echoless.streaming.join import JoinJob
+from echoless.streaming.ledger import expired_state
 from echoless.streaming.rekey import RekeyJob
 
 UNITS_MS = {"ms": 1, "s": SECOND_MS, "m": MINUTE_MS, "h": HOUR_MS, "d": DAY_MS}
@@ -55,19 +58,36 @@ def duration_ms(text: str) -> int:
 
 def follow(queries: Sequence[StreamingQuery], stop: threading.Event) -> None:
     """Wait until ``stop`` is set or a query ends. Then stop all, and raise the error of any that failed."""
-    try:
+    with _quiet_once_stopped(stop):
         while all(query.isActive for query in queries) and not stop.wait(1):
             pass
         for query in queries:
             query.stop()
         for query in queries:
             query.awaitTermination()
+
+
+@contextmanager
+def _quiet_once_stopped(stop: threading.Event) -> Iterator[None]:
+    """A request to stop may interrupt a step, or end the JVM as well. The next start repeats that step."""
+    try:
+        yield
     except (ConnectionError, Py4JError, StreamingQueryException):
-        # A request to stop may interrupt a micro-batch, or end the JVM as well. The next start repeats that batch.
         if not stop.is_set():
             raise
 
 
+def _stop_on_signal() -> threading.Event:
+    stop = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stop.set())
+    return stop
+
+
+def _extractor(args: argparse.Namespace) -> Extractor | None:
+    return JsonMember(args.member) if args.member else F.expr(args.expression) if args.expression else None
+
+
 def _run(stages: Sequence[TopicJob], args: argparse.Namespace) -> None:
     if args.reset:
         for stage in stages:
@@ -76,17 +96,16 @@ def _run(stages: Sequence[TopicJob], args: argparse.Namespace) -> None:
         for stage in stages:
             stage.run_available()
         return
-    stop = threading.Event()
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: stop.set())
+    stop = _stop_on_signal()
     follow([stage.start(args.interval) for stage in stages], stop)
 
 
 def _dedup(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:
-    """Drop repeated values from a topic and deliver the rest to others."""
+    """Drop repeated events from a topic and deliver the rest to others."""
     rule = ARRIVAL_RULE if args.across_partitions else PARTITION_RULE
     rule = replace(rule, window_ms=args.window, retention_ms=args.retention)
-    _run([DedupJob(spark, args.state, topics.topic(args.input), list(map(topics.topic, args.outputs)), rule)], args)
+    source, outputs = topics.topic(args.input), list(map(topics.topic, args.outputs))
+    _run([DedupJob(spark, args.state, source, outputs, rule, event_id=_extractor(args))], args)
 
 
 def _join(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:
@@ -96,20 +115,31 @@ def _join(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None
 
 
 def _rekey(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:
-    """Key each record by its value, through an intermediate topic."""
+    """Give each record a new key, through an intermediate topic."""
     through, output = (topics.topic(name, SOURCE_HEADERS) for name in (args.through, args.output))
-    _run(RekeyJob(spark, args.state, topics.topic(args.input), through, output).stages, args)
+    _run(RekeyJob(spark, args.state, topics.topic(args.input), through, output, _extractor(args)).stages, args)
 
 
 def _load(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:
-    """Add a stored Parquet log to a topic, keeping its partitions."""
-    topics.topic(args.topic).forward(ParquetSource(spark, args.log).read(), WriteId(args.log, 0))
+    """Add a stored Parquet log to a topic: at its own positions, or at new ones if the topic has passed those."""
+    log, topic, write_id = ParquetSource(spark, args.log).read(), topics.topic(args.topic), WriteId(args.log, 0)
+    try:
+        topic.forward(log, write_id)
+    except PositionError:
+        topic.append(log, POSITION, write_id)
 
 
 def _ingest(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:
-    """Append the lines of a folder of text files to a topic."""
-    lines, topic = read_text_lines(spark, args.folder, keyed=not args.plain), topics.topic(args.topic, LINE_HEADERS)
-    load_lines(lines, topic, args.quarantine, WriteId(args.label or uuid4().hex, 0), args.separator)
+    """Append the lines of a folder's text files to a topic, each file once."""
+    source = Folder(spark, args.folder).uri().rstrip("/")
+    state = args.state or f"{args.quarantine}/_progress/{uuid5(NAMESPACE_URL, f'{source}#{args.topic}').hex}"
+    topic = topics.topic(args.topic, LINE_HEADERS)
+    job = TextIngestJob(spark, state, args.folder, topic, args.quarantine, args.separator, keyed=not args.plain)
+    if args.follow:
+        stop = _stop_on_signal()
+        follow([job.start(f"{args.follow} milliseconds")], stop)
+    else:
+        job.run_available()
 
 
 def _publish(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:
@@ -127,7 +157,12 @@ def _publish(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> N
 
 def _consume(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:
     """Deliver the records that a group has not read yet, and save its positions."""
-    ConsumerGroup(args.group, topics.topic(args.topic), _positions(spark, args), args.deliveries).poll()
+    group = ConsumerGroup(args.group, topics.topic(args.topic), _positions(spark, args), args.deliveries)
+    if args.follow:
+        with _quiet_once_stopped(stop := _stop_on_signal()):
+            group.follow(stop, args.follow)
+    else:
+        group.poll()
 
 
 def _rewind(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:
@@ -143,6 +178,12 @@ def _export(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> No
     export_lines(topics.topic(args.topic).read(), args.folder)
 
 
+def _expired(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:
+    """List the folders in a job's state that it will never read again. Nothing is removed."""
+    for folder in expired_state(Folder(spark, args.state)):
+        print(folder)
+
+
 def _positions(spark: SparkSession, args: argparse.Namespace) -> PositionTable:
     return PositionTable(spark, Folder(spark, args.positions) / args.topic)
 
@@ -161,6 +202,13 @@ def _parser() -> argparse.ArgumentParser:
     continuous.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between micro-batches (%(default)s)")
     grouped = argparse.ArgumentParser(add_help=False)
     grouped.add_argument("--positions", required=True, metavar="FOLDER", help="where groups save their positions")
+    lasting = argparse.ArgumentParser(add_help=False)
+    lasting.add_argument("--follow", type=duration_ms, metavar="INTERVAL", help="look for more this often until stopped")
+
+    def extracted(each: argparse.ArgumentParser, what: str, default: str | None = None) -> None:
+        choice = each.add_mutually_exclusive_group()
+        choice.add_argument(f"--{what}", dest="expression", default=default, help=f"SQL for the {what} (rec_value)")
+        choice.add_argument(f"--{what}-member", dest="member", help=f"the member of the JSON value that is the {what}")
 
     def command(run, *positionals: str, parents: Sequence[argparse.ArgumentParser] = ()) -> argparse.ArgumentParser:
         each = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__, parents=parents)
@@ -174,22 +222,24 @@ def _parser() -> argparse.ArgumentParser:
     dedup.add_argument("--window", type=duration_ms, default="5m", help="reaches half of it each way (%(default)s)")
     dedup.add_argument("--retention", type=duration_ms, default="60m", help="how long sightings count (%(default)s)")
     dedup.add_argument("--across-partitions", action="store_true", help="compare all records, ageing them by arrival")
+    extracted(dedup, "id")
     join = command(_join, "left", "right", "output", parents=[continuous])
     join.add_argument("--window", type=duration_ms, default="5m", help="reaches this far each way (%(default)s)")
     join.add_argument("--wait", type=duration_ms, default="1d", help="how long partners are awaited (%(default)s)")
     join.add_argument("--left-outer", action="store_true", help="also write left records that stay without a partner")
-    command(_rekey, "input", "through", "output", parents=[continuous])
+    extracted(command(_rekey, "input", "through", "output", parents=[continuous]), "key", default="rec_value")
     command(_load, "log", "topic")
-    ingest = command(_ingest, "folder", "topic")
+    ingest = command(_ingest, "folder", "topic", parents=[lasting])
     ingest.add_argument("--quarantine", required=True, metavar="FOLDER", help="where lines without a separator go")
     ingest.add_argument("--separator", default=":", help="between key and value (%(default)s)")
     ingest.add_argument("--plain", action="store_true", help="take each line as a value without a key")
-    ingest.add_argument("--label", help="a name for this load, so that repeating it adds nothing")
+    ingest.add_argument("--state", metavar="FOLDER", help="where progress is saved (hidden in the quarantine)")
     publisher = command(_publish, "sends")
     publisher.add_argument("--calls", metavar="TABLE", help="transaction calls; without them no transaction is sent")
     publisher.add_argument("--receipts", metavar="FOLDER", help="a new folder for the positions of all sends")
-    command(_consume, "topic", "group", "deliveries", parents=[grouped])
+    command(_consume, "topic", "group", "deliveries", parents=[grouped, lasting])
     rewind = command(_rewind, "topic", "group", parents=[grouped])
     rewind.add_argument("to", type=datetime.fromisoformat, help="an ISO time, in UTC unless it has an offset")
     command(_export, "topic", "folder")
+    command(_expired, "state")
     return parser

@@ -1,5 +1,8 @@
 """Text files in and out."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from echoless.functions.text import record_line
 from echoless.model import POSITION
 from echoless.operators.running import with_running
 from echoless.sources.folders import Location, materialize
+from echoless.sources.tables import ANY_FILE_AGE
 
 
 def read_text_lines(spark: SparkSession, path: Location, keyed: bool = True) -> DataFrame:
@@ -15,16 +19,24 @@ def read_text_lines(spark: SparkSession, path: Location, keyed: bool = True) ->
     ``file_id`` is a hash of the file's path and ``read_ts`` the time it was last changed. Large files are read and
     numbered in parallel.
     """
+    return number_lines(_with_origin(spark.read.text(str(path))), keyed, materialize)
+
+
+@dataclass(frozen=True)
+class TextSource:
+    """A folder of text files as a stream of lines, which ``number_lines`` completes. Files must appear whole."""
+
+    spark: SparkSession
+    path: Location
+
+    def stream(self) -> DataFrame:
+        return _with_origin(self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(str(self.path)))
+
+
+def number_lines(lines: DataFrame, keyed: bool, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give lines, as they come from the scan, their ``line_no`` within their file."""
     # Ids rise within one split of a file, but need not be the same in a second scan, so they are written down.
-    lines = materialize(
-        spark.read.text(str(path)).selectExpr(
-            "xxhash64(_metadata.file_path) AS file_id",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS id_in_split",
-            "make_valid_utf8(value) AS line_text",
-            "_metadata.file_modification_time AS read_ts",
-        )
-    )
+    lines = store(lines.withColumn("id_in_split", F.monotonically_increasing_id()))
     numbered = with_running(lines, ["file_id"], ["split_start", "id_in_split"], n_before=("sum", F.lit(1)))
     return numbered.selectExpr("file_id", "n_before + 1 AS line_no", "line_text", f"{keyed} AS keyed", "read_ts")
 
@@ -37,3 +49,12 @@ def as_lines(records: DataFrame) -> DataFrame:
 def export_lines(records: DataFrame, path: Location) -> None:
     """Write records as readable lines to a new folder of text files."""
     as_lines(records).select("line").write.text(str(path))
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_block_start AS split_start",
+        "make_valid_utf8(value) AS line_text",
+        "_metadata.file_modification_time AS read_ts",
+    )

@@ -8,6 +8,7 @@ from echoless.operators.records import WIRE_POSITION, decode_records, with_wire_
 from echoless.operators.skew import narrow_to
 from echoless.sources.folders import Folder, Location, read_folders
 from echoless.sources.tables import SCHEMAS
+from echoless.sources.text import TextSource, number_lines
 from echoless.sources.topics import Source, Topic
 from echoless.streaming.job import MicroBatch, StreamJob
 
@@ -78,3 +79,23 @@ class LineIngestJob(StreamJob):
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         load_lines(rows, self.topic, self.quarantine_path, batch.write_id, self.separator)
+
+
+class TextIngestJob(LineIngestJob):
+    """Takes the lines from a folder of text files, each file once. Unless ``keyed``, a line is a value without a key."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_path: Location,
+        folder: Location,
+        topic: Topic,
+        quarantine_path: Location,
+        separator: str = ":",
+        keyed: bool = True,
+    ):
+        super().__init__(spark, state_path, TextSource(spark, folder), topic, quarantine_path, separator)
+        self.keyed = keyed
+
+    def process(self, rows: DataFrame, batch: MicroBatch) -> None:
+        super().process(number_lines(rows, self.keyed, batch.store), batch)

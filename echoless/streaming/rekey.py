@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from echoless.model import SOURCE_POSITION
-from echoless.operators.records import leaving_topic, select_key
+from echoless.operators.records import Extractor, leaving_topic, select_key
 from echoless.sources.folders import Location
 from echoless.sources.topics import Source, Topic
 from echoless.streaming.job import DEFAULT_INTERVAL, MicroBatch, TopicJob, fan_out
@@ -29,7 +29,7 @@ class ForwardJob(TopicJob):
 class RepartitionJob(TopicJob):
     """Gives each record a new key and appends it to that key's partition of ``output``, keeping the source order."""
 
-    def __init__(self, spark: SparkSession, state_path: Location, source: Source, output: Topic, key: Column | str):
+    def __init__(self, spark: SparkSession, state_path: Location, source: Source, output: Topic, key: Extractor):
         super().__init__(spark, state_path, [output])
         self.source, self.output, self.key = source, output, key
 
@@ -54,7 +54,7 @@ class RekeyJob:
         source: Source,
         through: Topic,
         output: Topic,
-        key: Column | str = "rec_value",
+        key: Extractor = "rec_value",
     ):
         self.stages = (
             RepartitionJob(spark, f"{state_path}/rekey", source, through, key),

@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -49,6 +51,29 @@ def test_consuming_and_rewinding(tmp_path, run):
     assert sorted(pq.read_table(tmp_path / "deliveries")["rec_value"].to_pylist()) == ["early", "late", "late"]
 
 
+def test_logs_with_the_same_positions_are_each_delivered_once_into_folders_of_their_own(tmp_path, run):
+    for name in "abc":
+        pq.write_table(arrow_table(log_of((name, 0), (name, 1), partition=5, key="0")), tmp_path / f"{name}.parquet")
+        run(f"load @{name}.parquet input")
+        run(f"consume input readers @deliveries-{name} --positions @positions")
+    delivered = [rows_of(pq.read_table(tmp_path / f"deliveries-{name}")) for name in "abc"]
+    assert [(row.offset_no, row.rec_value) for rows in delivered for row in sorted(rows)] == list(enumerate("aabbcc"))
+
+
+def test_json_lines_are_ingested_once_and_deduplicated_by_their_id_across_a_restart(spark, tmp_path, run):
+    (tmp_path / "lines").mkdir()
+    values = [f'{{"event_id":"{event_id}","account":"x","attempt":{n}}}' for n, event_id in enumerate("aab")]
+    for name, lines in (("first", values[:1]), ("second", values[1:])):
+        (tmp_path / "lines" / name).write_text("\n".join(lines))
+        os.utime(tmp_path / "lines" / name, (1000, 1000))
+        run("ingest @lines input --plain --quarantine @quarantine")
+        run("dedup input output --state @state --once --across-partitions --id-member event_id")
+    run("ingest @lines input --plain --quarantine @quarantine")
+    run("rekey output through by-account --state @rekey --once --key-member account")
+    assert len(contents(spark, tmp_path, "input")) == 3
+    assert contents(spark, tmp_path, "by-account") == [("x", values[0]), ("x", values[2])]
+
+
 def test_durations(run):
     assert [duration_ms(text) for text in ("7ms", "150s", "5m", "1d")] == [7, 150_000, 300_000, 86_400_000]
     with pytest.raises(SystemExit):
