@@ -203,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     grouped = argparse.ArgumentParser(add_help=False)
     grouped.add_argument("--positions", required=True, metavar="FOLDER", help="where groups save their positions")
     lasting = argparse.ArgumentParser(add_help=False)
-    lasting.add_argument("--follow", type=duration_ms, metavar="INTERVAL", help="look for more this often until stopped")
+    lasting.add_argument("--follow", type=duration_ms, metavar="INTERVAL", help="look for more at this interval")
 
     def extracted(each: argparse.ArgumentParser, what: str, default: str | None = None) -> None:
         choice = each.add_mutually_exclusive_group()

@@ -133,4 +133,5 @@ def _with_clock(
         starts = remembered.groupBy(*rule.scope, "_new").agg(F.max("_ms").alias("_ms"))
         marked, unmarked = (rows.unionByName(starts, allowMissingColumns=True) for rows in (marked, unmarked))
     order = ["_new", *rule.order]
-    return with_running(marked, rule.scope, order, same_rows=unmarked, sample=sample, _clock=("max", "_ms")).where("_new")
+    clocked = with_running(marked, rule.scope, order, same_rows=unmarked, sample=sample, _clock=("max", "_ms"))
+    return clocked.where("_new")

@@ -59,7 +59,7 @@ def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT
 
 
 def _with_mutual_partner(rows: DataFrame, window_ms: int) -> DataFrame:
-    """The rows with a partner in reach. Two are ``_is_paired`` if no rival is as close; the earlier has the ``_pair``."""
+    """The rows with a partner in reach. Two without as close a rival get ``_is_paired``, and the first ``_pair``."""
     in_order = Window.partitionBy("rec_key", "_range").orderBy(*TIME_ORDER)
     own, other = ({way: f"IF(side = '{side}', {way}_left, {way}_right)" for way in DIRECTIONS} for side in SIDES)
     is_single = f"{own['previous']} < _ms AND _ms < {own['next']}"

@@ -16,7 +16,7 @@ WIRE_POSITION = ("topic", *POSITION)
 
 @dataclass(frozen=True)
 class JsonMember:
-    """A top-level string member of a record's JSON value. It is null if the value is no object or has no such string."""
+    """A top-level string member of a record's JSON value; null if the value is no object or has no such string."""
 
     name: str
 

@@ -46,20 +46,22 @@ def in_time_blocks(
     """
     width = block_width(before, after)
     first, last = floor_to(f"_ms - {after}", width), floor_to(f"_ms + {before}", width)
-    rows, home = rows.withColumn("_block", F.explode_outer(F.sequence(first, last, F.lit(width)))), floor_to("_ms", width)
+    rows = rows.withColumn("_block", F.explode_outer(F.sequence(first, last, F.lit(width))))
+    home = floor_to("_ms", width)
     if crowds:
         step = f"IF(_slices > 1, {before + after + 1}L, {width}L)"
         times = f"greatest(_ms - {after}, _block)", f"least(_ms + {before}, _block + {width - 1})", "_ms"
         first, last, own = (F.col("_block") + floor_to(f"{time} - _block", step) for time in times)
         rows = crowds.with_slices(rows, "_slices").withColumn("_own", F.when(F.col("_block") == home, own))
         rows, home = rows.withColumn("_block", F.explode_outer(F.sequence(first, last, F.expr(step)))), F.col("_own")
-    return rows.repartition(*keys, "_block").withColumn("_home", F.col("_block").eqNullSafe(home)).drop("_slices", "_own")
+    blocks = rows.drop("_slices").repartition(*keys, "_block")
+    return blocks.withColumn("_home", F.col("_block").eqNullSafe(home)).drop("_own")
 
 
 class Reach:
     """The times at which earlier rows can matter to ``arrivals``, found without shuffling them.
 
-    ``spans`` are at most MAX_SPANS ranges of milliseconds, end exclusive, that begin and end on a multiple of STRETCH_MS.
+    ``spans`` are at most MAX_SPANS ranges of milliseconds, end exclusive, whose ends are multiples of STRETCH_MS.
     """
 
     def __init__(self, arrivals: DataFrame, keys: Sequence[str], before: int, after: int):

@@ -82,7 +82,7 @@ class LineIngestJob(StreamJob):
 
 
 class TextIngestJob(LineIngestJob):
-    """Takes the lines from a folder of text files, each file once. Unless ``keyed``, a line is a value without a key."""
+    """Takes the lines from a folder of text files, each file once. Unless ``keyed``, lines have no key."""
 
     def __init__(
         self,

@@ -86,4 +86,5 @@ def test_untied_nearest_partners_never_reach_python(spark, any_groups, monkeypat
     monkeypatch.setattr("echoless.operators.matching.match_partition", refuse)
     lefts = log_of(*(("l", 1000 * n) for n in range(20)), ("alone", 10**9))
     rights = log_of(*(("r", 1000 * n + n % 3 - 1) for n in range(20)))
-    assert Counter(join(spark, lefts, rights, match_one_to_one)) == Counter(brute_force.one_to_one(lefts, rights, 300_000))
+    expected = Counter(brute_force.one_to_one(lefts, rights, window=300_000))
+    assert Counter(join(spark, lefts, rights, match_one_to_one)) == expected

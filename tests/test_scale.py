@@ -106,7 +106,7 @@ def test_the_join_prunes_its_scans_and_has_a_time_cell_in_its_key(spark, sample_
 
 @pytest.mark.parametrize("time", ["ms", "timestamp_millis(ms)", "timestampadd(MILLISECOND, ms, TIMESTAMP_NTZ '1970')"])
 def test_the_reach_of_a_batch_is_a_filter_that_parquet_can_use(spark, tmp_path, capsys, time):
-    spark.range(100).selectExpr("id * 300000 AS ms").selectExpr("ms", f"{time} AS at").write.parquet(f"{tmp_path}/state")
+    spark.range(100).selectExpr("id * 300000 AS ms", f"{time} AS at").write.parquet(f"{tmp_path}/state")
     stored = spark.read.parquet(f"{tmp_path}/state")
     reach = Reach(spark.range(2).selectExpr("id AS key", "id * 6000000 + 10 AS _ms"), ["key"], 5, 5)
     covered = stored.where(reach.covers(stored, "at")).select("ms")

@@ -93,7 +93,8 @@ def test_a_batch_opens_only_the_state_in_its_reach(spark, tmp_path, store, feed)
 
 def test_state_that_expired_in_an_earlier_process_is_listed(spark, tmp_path, store, feed, monkeypatch):
     monkeypatch.setattr(Folder, "discard_if_own", lambda folder: None)
-    job = DedupJob(spark, tmp_path / "state", feed, [store.topic("output")], ARRIVAL_RULE, event_id=F.lower("rec_value"))
+    any_case = F.lower("rec_value")
+    job = DedupJob(spark, tmp_path / "state", feed, [store.topic("output")], ARRIVAL_RULE, event_id=any_case)
     for offset, (value, hours) in enumerate([("a", 0), ("a", 2), ("A", 2), ("b", 2)]):
         feed.add([Record(0, offset, "k", value, 0, hours * HOUR_MS)])
         job.run_available()

@@ -4,6 +4,7 @@ import threading
 import zlib
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -189,7 +190,7 @@ def test_a_rewind_saves_the_positions_that_it_reports(spark, awkward_folder, tmp
     assert Counter() < bag(moves) <= bag(PositionTable(spark, tmp_path / "positions").read().drop("commit_no"))
 
 
-@pytest.mark.parametrize("label", ["change-{}".format, lambda number: WriteId("change-0", number)], ids=["name", "number"])
+@pytest.mark.parametrize("label", ["change-{}".format, partial(WriteId, "change-0")], ids=["name", "number"])
 def test_a_keyed_table_counts_each_upsert_once_across_compactions(spark, tmp_path, monkeypatch, label):
     monkeypatch.setattr("echoless.sources.keyed_table.MAX_UNCOMPACTED_CHANGES", 1)
     schema = "key bigint, n bigint"
