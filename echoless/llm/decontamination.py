@@ -79,7 +79,8 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, rule: LeakRule = L
 def questions_and_answers(items: DataFrame) -> DataFrame:
     """For items that have only a ``text``: its last sentence or line as the answer, and the rest as the question."""
     question = F.regexp_extract(text_of(), r"(?s)\A.*(?:[.?!]\s|\n)(?=\S)", 0)
-    return items.select("item_id", question.alias("question"), F.substr(text_of(), F.length(question) + 1).alias("answer"))
+    answer = F.substr(text_of(), F.length(question) + 1)
+    return items.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,8 @@ def _indexes(items: DataFrame, rule: LeakRule, words_per_index: int) -> Iterator
     texts = items.select(F.col("item_id").cast("long"), *(text_of(name).alias(name) for name in ("question", "answer")))
     with Scratch() as scratch:
         hashed = map_slices(texts.distinct(), _hash_items, "item_id long, question array<long>, answer array<long>")
-        hashed = scratch.store(hashed.withColumn("item", F.xxhash64("item_id", F.size("question"), "question", "answer")))
+        item = F.xxhash64("item_id", F.size("question"), "question", "answer")
+        hashed = scratch.store(hashed.withColumn("item", item))
         n_words = hashed.agg(F.sum(F.size("question") + F.size("answer"))).first()[0] or 0
         n_indexes = -(-n_words // words_per_index)
         postings = weigh_terms(_entries(hashed, rule))

@@ -130,14 +130,16 @@ WITH parts AS MATERIALIZED (
     WINDOW text AS (PARTITION BY number ORDER BY place)
 ), repeats AS (
     SELECT number, count(DISTINCT place + step) AS n
-    FROM (FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY number, phrase) > 1), range(3) s(step)
+    FROM (FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY number, phrase) > 1),
+        range(3) steps(step)
     GROUP BY number
 ), measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
         coalesce(n, 0) AS n_repeat_words,
         (n_words < 50)::BIGINT + 2 * (100 * n_repeat_words > 50 * n_words)::INT
-        + 4 * (100 * n_symbols > 10 * n_words)::INT + 8 * (n_dup_lines >= 3 AND 100 * n_dup_lines > 30 * len(lines))::INT
+        + 4 * (100 * n_symbols > 10 * n_words)::INT
+        + 8 * (n_dup_lines >= 3 AND 100 * n_dup_lines > 30 * len(lines))::INT
         + 16 * (100 * len(regexp_extract_all(body, '\p{Lu}')) > 50 * word_chars)::INT
         + 32 * (100 * len(regexp_extract_all(body, '[^\p{L}\p{M}\x20\x09-\x0D]')) > 40 * word_chars)::INT
         + 64 * (word_chars NOT BETWEEN 3 * n_words AND 10 * n_words)::INT

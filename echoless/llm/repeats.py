@@ -95,7 +95,7 @@ def _with_spans(texts: DataFrame, window: int, anchor_sizes: Sequence[int], crow
 
 
 def _shared_segments(texts: DataFrame, window: int, anchor_size: int, limit: int | None, scratch: Scratch) -> DataFrame:
-    """The segments of the different texts whose anchor occurs twice, and whether it occurs more than ``limit`` times."""
+    """The segments of the different texts whose anchor occurs twice; it is ``crowded`` above ``limit`` times."""
     with Scratch() as passing:
         schema = "digest binary, segments array<struct<anchor:long,start:int,length:int,places:int>>"
         outlines = map_slices(texts, partial(_outline, window, anchor_size), schema, _ANCHOR_SLICE_BYTES)
@@ -104,8 +104,8 @@ def _shared_segments(texts: DataFrame, window: int, anchor_size: int, limit: int
         shared = segments.groupBy("anchor").agg(F.sum("places").alias("total")).where("total > 1")
         shared = shared.select("anchor", (F.lit(False) if limit is None else F.col("total") > limit).alias("crowded"))
         wanted = lookup_join(segments.drop("places"), shared, ["anchor"], ["text", "start"])
-        wanted = wanted.repartition("text").groupBy("text")
-        wanted = wanted.agg(F.sort_array(F.collect_list(F.struct("start", "length", "anchor", "crowded"))).alias("cuts"))
+        cuts = F.sort_array(F.collect_list(F.struct("start", "length", "anchor", "crowded")))
+        wanted = wanted.repartition("text").groupBy("text").agg(cuts.alias("cuts"))
         wanted = scratch.store(wanted.join(outlines.select("text", "digest"), "text").drop("text"))
 
     def pieces(content: Column) -> Column:

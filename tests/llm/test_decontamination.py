@@ -65,7 +65,8 @@ def test_planted_items_are_found_in_any_place_and_form_with_any_size_of_index(sp
     ]
     rows = with_odd_rows([text for text, _ in cases])
     table, items = documents(spark, rows), spark.createDataFrame(ITEMS + ITEMS[:2], ITEM_SCHEMA)
-    whole, split = (with_leaks(table, items, words_per_index=size).select("row.doc_id", "leaks") for size in (10**6, 300))
+    results = with_leaks(table, items), with_leaks(table, items, words_per_index=300)
+    whole, split = (result.select("row.doc_id", "leaks") for result in results)
     found = Counter((doc_id, *leaks) for doc_id, leaks in whole.collect())
     assert found == Counter((doc_id, *leaks) for doc_id, leaks in split.collect()) and found.total() == len(rows)
     for doc_id, *leaks in found:

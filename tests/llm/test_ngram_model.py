@@ -55,7 +55,7 @@ def assert_scores(found, expected):
     np.testing.assert_allclose([row[3:] for row in found], [row[3:] for row in expected], rtol=1e-9, atol=1e-9)
 
 
-@pytest.mark.parametrize(("order", "tokens_per_range", "block_bytes"), [(2, 10**6, 10**6), (3, 150, 9000), (4, 400, 9000)])
+@pytest.mark.parametrize("order, tokens_per_range, block_bytes", [(2, 10**6, 10**6), (3, 150, 9000), (4, 400, 9000)])
 def test_scores_equal_brute_force_however_the_trie_is_cut(spark, order, tokens_per_range, block_bytes):
     corpus = encode_corpus(documents(spark, ROWS), learn=F.col("doc_id") % 7 != 3, block_bytes=block_bytes)
     scores = NgramModel.fit(corpus, order=order, tokens_per_range=tokens_per_range).score(corpus).drop("learnt")
@@ -98,7 +98,8 @@ def test_the_query_equals_brute_force(spark, sample_folder):
         return crc32(str(doc_id).encode()) % 10 != 0
 
     found = queries.language_model_scores(spark, sample_folder).collect()
-    expected = list(brute_force(queries.read_table(spark, sample_folder).select("doc_id", "text").collect(), is_learnt, 3))
+    rows = queries.read_table(spark, sample_folder).select("doc_id", "text").collect()
+    expected = list(brute_force(rows, is_learnt, 3))
     assert_scores([(row.doc_id, row.n_tokens, row.n_known, row.base_score, row.score) for row in found], expected)
     assert all(row.held_out != is_learnt(row.doc_id) for row in found)
     assert {row.train_tokens for row in found} == {sum(row[1] for row in expected if is_learnt(row[0]))}

@@ -26,7 +26,8 @@ ROWS = [(doc_id, text, LANGUAGES.get(doc_id), None, None) for doc_id, text in TE
 
 def tables(spark, folder, rows):
     documents(spark, rows, FIELDS).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame([(0, ITEM), (1, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = spark.createDataFrame([(0, ITEM), (1, None)], "item_id long, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

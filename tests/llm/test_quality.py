@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from echoless.llm import Policy, QualityClassifier, Rule, ablate_rules, apply_policy, compare_policies, queries, rule_ledger
+from echoless.llm import QualityClassifier, ablate_rules, apply_policy, compare_policies, queries, rule_ledger
 from echoless.llm.network import Network
 from echoless.llm.quality_classifier import WordVectors
-from echoless.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, RULES, mask_of
+from echoless.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, RULES, Policy, Rule, mask_of
 from tests.llm.corpora import documents, prose, run_sql, runs_of, spaced_words, tally, with_odd_rows
 
 GOOD = prose("good", 120, "hard")

@@ -14,6 +14,7 @@ from echoless.llm import queries, remove_repeats
 from echoless.llm.bwt import Merge, transform
 from tests.llm.corpora import documents, prose, tally, with_odd_rows
 
+SHARDS = st.lists(st.text("ab", max_size=25), min_size=1, max_size=4)
 PASSAGE = prose("passage", 70, "hard")
 ROWS = with_odd_rows(
     [
@@ -45,7 +46,7 @@ def assert_equals_brute_force(spark, rows, size, **options):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.text("ab", max_size=25), min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 30))
+@given(st.lists(SHARDS, min_size=1, max_size=4), st.integers(1, 30))
 def test_the_merge_orders_all_suffixes_and_knows_their_common_prefixes(shards, depth):
     transforms, suffixes = [], []
     for strings in shards:

@@ -34,7 +34,9 @@ def brute_force_identifiers(text):
         luhn = sum(sum(map(int, str(digit * (1 + place % 2)))) for place, digit in enumerate(digits))
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = ((kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text or ""))
     return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda s: s[1])
@@ -96,7 +98,8 @@ def test_words_that_point_to_an_entity_are_generalised_or_removed(spark):
     table = documents(spark, rows)
     result = sanitize(table)
     assert result.columns == table.columns
-    assert tally(result.select("doc_id", "text")) == Counter((row[0], dict(cases).get(row[1]) or row[1]) for row in rows)
+    expected = Counter((doc_id, dict(cases).get(text) or text) for doc_id, text in rows)
+    assert tally(result.select("doc_id", "text")) == expected
 
 
 def test_listed_names_are_protected_too(spark):
