@@ -42,8 +42,6 @@ TOKENS_PER_RANGE = 800_000
 # A few numbers for each range are collected and broadcast. Beyond this many, the ranges grow instead.
 MAX_RANGES = 1 << 20
 SAMPLES_PER_RANGE = 64
-# Blocks are scored in this many waves, so that only a part of the questions and answers is on disk at a time.
-WAVES = 2
 
 _SCORES = "doc_id long, learnt boolean, n_tokens long, n_known long, unigram_score double, score double"
 _RANGES = (
@@ -116,8 +114,7 @@ class NgramModel:
         files = share(dict(self.spark.read.parquet(f"{self.path}/index/files").collect()))
         mass = facts["n_tokens"] + PSEUDO_COUNT * (facts["n_words"] + 1)
 
-        def wave(number: int) -> DataFrame:
-            blocks = corpus.blocks.where(F.pmod(F.xxhash64("block"), F.lit(WAVES)) == number)
+        def score_wave(blocks: DataFrame) -> DataFrame:
             questions = map_partitions(blocks, partial(_ask, order, cuts), "range int, block long, ngrams binary")
             answer = partial(_answer, folder, order, files)
             answers = map_partitions(_by_range(questions), answer, "range int, block long, codes binary")
@@ -125,7 +122,7 @@ class NgramModel:
             answered = blocks.join(answers.repartition("block").groupBy("block").agg(in_order), "block")
             return store(map_partitions(answered, partial(_score_blocks, order, mass), _SCORES))
 
-        return reduce(lambda some, more: some.union(more), map(wave, range(WAVES)))
+        return reduce(lambda some, more: some.union(more), map(score_wave, corpus.waves))
 
 
 class _Block:

@@ -1,6 +1,7 @@
 """A corpus as blocks of word ids. The vocabulary is a table of any size, joined once with each block's own words."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from echoless.llm.tasks import Columns, map_slices
 from echoless.llm.texts import Texts
 
 BLOCK_BYTES = 4 << 20
+# Blocks are looked up in this many waves, so that only a part of the shuffle files is on disk at a time.
+WAVES = 3
 # The id of the token that ends a text and stands before its first word, and that of all words never learnt.
 BOUNDARY, UNKNOWN = 0, 1
 
@@ -30,7 +33,12 @@ class EncodedCorpus:
     """
 
     vocabulary: DataFrame
-    blocks: DataFrame
+    waves: tuple[DataFrame, ...]
+
+    @property
+    def blocks(self) -> DataFrame:
+        """The blocks of all waves."""
+        return reduce(lambda some, more: some.union(more), self.waves)
 
 
 def encode_corpus(
@@ -47,14 +55,18 @@ def encode_corpus(
         if vocabulary is None:
             uses = blocks.select(F.inline(F.arrays_zip("words", "uses"))).toDF("word", "uses").where("uses > 0")
             vocabulary = _numbered(uses.groupBy("word").agg(F.sum("uses").alias("count")))
-
-        # A word comes once from each block, however frequent it is, so no key of this join is crowded.
-        slots = blocks.select("block", F.posexplode("words").alias("slot", "word")).join(vocabulary, "word")
-        lists = (F.collect_list(name).alias(name) for name in ("slot", "id", "count"))
-        known = slots.drop("word").repartition("block").groupBy("block").agg(*lists)
-        joined = blocks.withColumn("n_slots", F.size("uses")).drop("words", "uses").join(known, "block", "left")
-        schema = "block long, doc_ids array<long>, learnt array<boolean>, tokens binary, ids binary, counts binary"
-        return EncodedCorpus(vocabulary, store(map_slices(joined, _attach_ids, schema)))
+        waves = (blocks.where(F.pmod(F.xxhash64("block"), F.lit(WAVES)) == number) for number in range(WAVES))
+        return EncodedCorpus(vocabulary, tuple(store(_with_ids(wave, vocabulary)) for wave in waves))
+
+
+def _with_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """A word comes once from each block, however frequent it is, so no key of this join is crowded."""
+    slots = blocks.select("block", F.posexplode("words").alias("slot", "word")).join(vocabulary, "word")
+    lists = (F.collect_list(name).alias(name) for name in ("slot", "id", "count"))
+    known = slots.drop("word").repartition("block").groupBy("block").agg(*lists)
+    joined = blocks.withColumn("n_slots", F.size("uses")).drop("words", "uses").join(known, "block", "left")
+    schema = "block long, doc_ids array<long>, learnt array<boolean>, tokens binary, ids binary, counts binary"
+    return map_slices(joined, _attach_ids, schema)
 
 
 def _numbered(counts: DataFrame) -> DataFrame:
