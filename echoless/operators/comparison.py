@@ -46,9 +46,9 @@ def lay_out(rows: DataFrame, rule: DedupRule, remembered: DataFrame | None = Non
     own, which spreads them evenly. One sample, and so one scan, finds all crowds and the ranges for the clock.
     """
     everything = rows if remembered is None else rows.unionByName(remembered, allowMissingColumns=True)
-    surveyed = dict.fromkeys(("_new", "_ms", *rule.keys, *(rule.order if rule.has_clock else ())))
+    sampled = dict.fromkeys(("_new", "_ms", *rule.keys, *(rule.order if rule.has_clock else ())))
     with Cache() as cache:
-        sample = cache.keep(draw_sample(everything.select(*surveyed)))
+        sample = cache.keep(draw_sample(everything.select(*sampled)))
         blocks = crowds_in(sample.where(IS_SIGHTING), [*rule.keys, block_of(rule.before, rule.after)])
         marked = _mark_copies(rows, rule, blocks, sample.where("_new"))
         if rule.retention_ms is not None:

@@ -46,13 +46,13 @@ def with_running(
         return _AGGREGATE[kind](value).over(frame)
 
     same_rows = rows if same_rows is None else same_rows
-    surveyed, per_group = same_rows, rows_per_group(rows.sparkSession)
+    examined, per_group = same_rows, rows_per_group(rows.sparkSession)
     if sample is not None:
-        surveyed, per_group, n_rows = sample, sampled_per_group(sample), None
-    n_rows = surveyed.count() if n_rows is None else n_rows
+        examined, per_group, n_rows = sample, sampled_per_group(sample), None
+    n_rows = examined.count() if n_rows is None else n_rows
     cuts = []
     if (n_groups := n_rows // per_group) > 1:
-        cuts = sample_cuts(surveyed, [*scope, *order], n_rows, PIECES_PER_GROUP * n_groups)
+        cuts = sample_cuts(examined, [*scope, *order], n_rows, PIECES_PER_GROUP * n_groups)
     ranged = with_range(rows, [*scope, *order], cuts)
     carried = {name: F.lit(None) for name in totals}
     if cuts:

@@ -131,6 +131,11 @@ class Folder:
             self._file_system.cancelDeleteOnExit(self._location)
             _own_paths.discard(self.path)
 
+    def discard_part_if_own(self, name: str) -> None:
+        """Remove an entry that was published with the folder, if this process published it."""
+        if self.path in _own_paths:
+            self._file_system.delete((self / name)._location, True)
+
     @cached_property
     def _configuration(self):
         return self.spark.sparkContext._jsc.hadoopConfiguration()

@@ -45,12 +45,13 @@ class Ledger:
         self.facts: dict = note["facts"]
         self.outline: DataFrame | None = None
         self._known = self._live = note["live"]
+        self._entry(batch.number - 2).discard_part_if_own(OUTLINE_FOLDER)
         if not keep_expired:
             for number in note["expired"]:
                 self._entry(number).discard_if_own()
 
     def recall(self, retained: Callable[[DataFrame], DataFrame], reach: Reach | None = None) -> DataFrame | None:
-        """The earlier rows in ``reach`` that ``retained`` lets through, among others that it does not; None if none."""
+        """The rows in ``reach`` of the batches of which ``retained`` lets any row through; None if there are none."""
         if not self._live:
             return None
         time = self._layout.time

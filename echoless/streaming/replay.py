@@ -88,5 +88,9 @@ def _write_slices(tables: dict[str, DataFrame], order: Sequence[str], target: Fo
     n_rows = everything.count()
     cuts = sample_cuts(everything, order, n_rows, ceil(n_rows / rows_per_batch(target.spark)))
     for name, rows in tables.items():
-        sliced = with_range(rows, order, cuts).withColumnRenamed("_range", "slice")
-        sliced.write.partitionBy("slice").parquet((target / name).path)
+        if cuts:
+            sliced = with_range(rows, order, cuts).withColumnRenamed("_range", "slice")
+            sliced.write.partitionBy("slice").parquet((target / name).path)
+        else:
+            # A partitioned write would sort the rows first, even by a constant.
+            rows.write.parquet((target / name / "slice=0").path)

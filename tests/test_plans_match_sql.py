@@ -111,12 +111,9 @@ def test_when_stopped_after_every_single_commit(spark, awkward_folder, tmp_path,
     commit, stops = Folder.rename_to, []
 
     def commit_and_stop(draft, target):
-        done = commit(draft, target)
-        # Every restart polls anew, so stopping after later polls too would never end.
-        if "poll" not in target.path or target.path.endswith(("poll=0", "poll-0")):
-            stops.append(target)
-            raise OSError("machine lost")
-        return done
+        commit(draft, target)
+        stops.append(target)
+        raise OSError("machine lost")
 
     monkeypatch.setattr(Folder, "rename_to", commit_and_stop)
     resumable = partial(query, work_path=tmp_path)
