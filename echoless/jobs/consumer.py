@@ -1,13 +1,16 @@
 """Reading a topic as a named group that remembers how far it got."""
 
 import threading
-from urllib.parse import quote
+from collections.abc import Callable
+from urllib.parse import quote, unquote
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoless.functions.time import SECOND_MS
 from echoless.operators.positions import GROUP_PARTITION, current_positions
+from echoless.operators.running import with_running
 from echoless.sources.folders import Folder, Location, read_folders
 from echoless.sources.keyed_table import KeyedTable
 from echoless.sources.tables import ParquetSource
@@ -21,6 +24,7 @@ class PositionTable(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: Location):
         super().__init__(spark, path, POSITIONS_SCHEMA, current_positions)
+        self.intents = Folder(spark, str(path)) / "intents"
 
     def move(self, positions: DataFrame, label: str | WriteId) -> None:
         """Commit each row's ``next_offset``, forwards or backwards. Other groups and partitions stay as they are."""
@@ -31,9 +35,9 @@ class PositionTable(KeyedTable):
 class ConsumerGroup:
     """Delivers a topic's records to a folder under ``deliveries_path``, each once unless the group is moved back.
 
-    A delivery is written first, and the positions saved afterwards are read from it. After a stop in between, the
-    next poll saves them before it looks for more. The group's saves are numbered in the positions table, so each poll
-    may go to another folder. A poll that finds nothing writes nothing.
+    A poll notes beside the positions where it is going to deliver, writes the delivery, and then saves the positions
+    that it reads from there. After a stop in between, the next poll saves them before it looks for more, even if it
+    delivers to another folder. A poll that finds nothing writes nothing.
     """
 
     def __init__(self, name: str, topic: Topic | ParquetSource, positions: PositionTable, deliveries_path: Location):
@@ -44,41 +48,58 @@ class ConsumerGroup:
     def poll(self) -> DataFrame:
         """Deliver and return the records at or past the saved positions; without one a partition is read whole."""
         records = self.topic.read()
-        number = max(self._deliveries.numbers("poll"), default=-1) + 1
-        if number:
-            self._save_positions(number - 1, records)
+        for intent in (self.positions.intents / self._label).children():
+            self._save_positions(intent, records)
         saved = self.saved_positions().collect()
         unread = ~F.col("partition_no").isin([partition for partition, _ in saved])
         for partition, offset in saved:
             unread |= F.expr(f"partition_no = {partition} AND offset_no >= {offset}")
         if records.where(unread).isEmpty():
             return self._read([], records)
-        self._poll_folder(number).publish(records.where(unread), {"save": self.positions.next_write(self._label)})
-        self._save_positions(number, records)
-        return self._read([self._poll_folder(number)], records)
-
-    def follow(self, stop: threading.Event, interval_ms: int) -> None:
-        """Poll again and again, until ``stop`` is set."""
-        self.poll()
-        while not stop.wait(interval_ms / SECOND_MS):
-            self.poll()
+        delivery = self._deliveries / f"poll={max(self._deliveries.numbers('poll'), default=-1) + 1}"
+        note = {"delivery": delivery.uri(), "save": self.positions.next_write(self._label).batch}
+        intent = self.positions.intents / self._label / uuid5(NAMESPACE_URL, str(note)).hex
+        intent.publish(None, note)
+        delivery.publish(records.where(unread), note)
+        self._save_positions(intent, records)
+        return self._read([delivery], records)
+
+    def follow(self, stop: threading.Event, interval_ms: int, when_idle: Callable[[], None] = lambda: None) -> None:
+        """Poll again and again until ``stop`` is set, and call ``when_idle`` whenever there was nothing new."""
+        while not stop.is_set():
+            if self.poll().isEmpty():
+                when_idle()
+            stop.wait(interval_ms / SECOND_MS)
 
     def delivered(self) -> DataFrame:
         """The records of all polls so far."""
         return self._read(self._deliveries.children(), self.topic.read())
 
+    def history(self) -> DataFrame:
+        """The records of all polls with a ``delivery_no``, which counts each partition's deliveries from 1."""
+        records = self.topic.read()
+        schema = f"{records.schema.toDDL()}, poll bigint"
+        polls = read_folders(self.positions.spark, self._deliveries.children(), schema, base=self._deliveries)
+        counted = with_running(polls, ["partition_no"], ["poll", "offset_no"], _before=("sum", F.lit(1)))
+        return counted.select(*records.columns, (F.col("_before") + 1).alias("delivery_no"))
+
+    def with_saved_offset(self, records: DataFrame) -> DataFrame:
+        """Add the position that the group has saved for each record's partition."""
+        one_per_partition = self.saved_positions().select(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
+        return records.withColumn("saved_offset", one_per_partition[F.col("partition_no")])
+
     def saved_positions(self) -> DataFrame:
         """The group's ``next_offset`` in each partition that it has read."""
         return self.positions.read().where(F.col("group_name") == self.name).select("partition_no", "next_offset")
 
-    def _save_positions(self, number: int, like: DataFrame) -> None:
-        delivery = self._read([self._poll_folder(number)], like)
-        reached = delivery.groupBy("partition_no").agg(F.expr("max(offset_no) + 1 AS next_offset"))
-        label = WriteId(*self._poll_folder(number).note()["save"])
-        self.positions.move(reached.withColumn("group_name", F.lit(self.name)), label)
-
-    def _poll_folder(self, number: int) -> Folder:
-        return self._deliveries / f"poll={number}"
+    def _save_positions(self, intent: Folder, like: DataFrame) -> None:
+        note = intent.note()
+        delivery = Folder(self.positions.spark, unquote(note["delivery"]))
+        if delivery.exists() and delivery.note() == note:
+            reached = self._read([delivery], like).groupBy(F.lit(self.name).alias("group_name"), "partition_no")
+            label = WriteId(self._label, note["save"])
+            self.positions.move(reached.agg(F.expr("max(offset_no) + 1 AS next_offset")), label)
+            intent.discard_if_own()
 
     def _read(self, folders: list[Folder], like: DataFrame) -> DataFrame:
         return read_folders(self.positions.spark, folders, like.schema)

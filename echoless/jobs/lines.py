@@ -1,6 +1,7 @@
 """Loading text lines into a topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from echoless.model import LINE_HEADERS, LINE_ID, LINE_ORDER
 from echoless.operators.records import parse_lines
@@ -23,3 +24,10 @@ def load_lines(
 def rejected_lines(spark: SparkSession, quarantine_path: Location) -> DataFrame:
     """The quarantined lines, with their text."""
     return read_folders(spark, Folder(spark, str(quarantine_path)).children(), REJECTED_SCHEMA)
+
+
+def loaded_lines(topic: Topic, quarantine_path: Location) -> DataFrame:
+    """The topic's records together with the quarantined lines, told apart by ``rejected``."""
+    accepted = topic.read().withColumn("rejected", F.lit(False))
+    rejected = rejected_lines(accepted.sparkSession, quarantine_path).withColumn("rejected", F.lit(True))
+    return accepted.unionByName(rejected, allowMissingColumns=True)

@@ -111,9 +111,7 @@ def consume_incremental(
     """Resume a group on the input log. Each delivered record comes with the position saved for its partition."""
     work, log = work_folder(spark, work_path), table_source(spark, folder, "input_log")
     consumer = ConsumerGroup(group, log, _saved_positions(work, folder), work / "deliveries")
-    delivered = consumer.poll()
-    one_per_partition = consumer.saved_positions().select(F.map_from_entries(F.collect_list(F.struct("*")))).scalar()
-    return delivered.select(*RECORD, one_per_partition[F.col("partition_no")].alias("saved_offset"))
+    return consumer.with_saved_offset(consumer.poll()).select(*RECORD, "saved_offset")
 
 
 UNREAD_RECORDS_SQL = """

@@ -1,9 +1,8 @@
 """Reading, writing and reshaping records."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from echoless.jobs.lines import load_lines, rejected_lines
+from echoless.jobs.lines import load_lines, loaded_lines
 from echoless.model import CONTENT, LINE_HEADERS, LINE_ID, POSITION, RECORD, SOURCE_HEADERS, SOURCE_POSITION
 from echoless.operators.records import decode_records, leaving_topic, select_key, with_event_id
 from echoless.sources.folders import Location, scratch_folder
@@ -31,9 +30,7 @@ def ingest_keyed_lines(spark: SparkSession, folder: str, separator: str = ":") -
     work = scratch_folder(spark, "lines")
     topic, quarantine = TopicStore(spark, work / "topics").topic("input", LINE_HEADERS), work / "quarantine"
     load_lines(read_table(spark, folder, "console_lines"), topic, quarantine, WriteId("console", 0), separator)
-    accepted = topic.read().withColumn("rejected", F.lit(False))
-    rejected = rejected_lines(spark, quarantine).withColumn("rejected", F.lit(True))
-    return accepted.unionByName(rejected, allowMissingColumns=True).select(*LINE_ID, *CONTENT, "rejected")
+    return loaded_lines(topic, quarantine).select(*LINE_ID, *CONTENT, "rejected")
 
 
 PARSED_LINES_SQL = """

@@ -30,7 +30,8 @@ class TextSource:
     path: Location
 
     def stream(self) -> DataFrame:
-        return _with_origin(self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(str(self.path)))
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        return _with_origin(reader.text(str(self.path)))
 
 
 def number_lines(lines: DataFrame, keyed: bool, store: Callable[[DataFrame], DataFrame]) -> DataFrame:

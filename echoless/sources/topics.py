@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -76,11 +77,15 @@ class PositionError(ValueError):
 
 def header_names(headers: str) -> list[str]:
     """The column names in a schema of headers, which may be empty."""
-    return StructType.fromDDL(headers).names if headers else []
+    return _header_fields(headers).names
+
+
+def _header_fields(headers: str) -> StructType:
+    return StructType.fromDDL(headers) if headers else StructType()
 
 
 class TopicStore:
-    """Any number of topics in one folder. Several jobs may write to it at once, but only one to each topic.
+    """Any number of topics in one folder. Several jobs may append at once, but only one may forward to each topic.
 
     ``headers`` arguments are the schema of the further columns that records carry, such as "file_id bigint".
     """
@@ -252,7 +257,10 @@ class FolderTopic:
         return self.store.stream(self.name, self.headers).drop("topic")
 
     def append(self, records: DataFrame, order: Sequence[str], write_id: WriteId | None = None) -> None:
-        self.store.append(self.name, records, order, self.headers, write_id)
+        """If another writer gets in between, the records are numbered anew and follow its own."""
+        while True:
+            with suppress(ConcurrentWriteError):
+                return self.store.append(self.name, records, order, self.headers, write_id)
 
     def forward(self, records: DataFrame, write_id: WriteId | None = None) -> None:
         self.store.forward(self.name, records, self.headers, write_id)
@@ -289,7 +297,7 @@ def _write(records: DataFrame, headers: str, only_topic: str | None, draft: Fold
         encode_text("rec_value").alias("value_bytes"),
         "event_ts",
         "arrived_ts",
-        *header_names(headers),
+        *(F.col(field.name).cast(field.dataType) for field in _header_fields(headers)),
     )
     if only_topic is not None:
         # A partitioned write would sort the rows first, even by a constant.
