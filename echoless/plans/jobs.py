@@ -22,7 +22,7 @@ from echoless.model import (
     SOURCE_POSITION,
 )
 from echoless.operators.join import DEFAULT_JOIN_WINDOW_MS
-from echoless.operators.records import stack
+from echoless.operators.records import Extractor, JsonMember, stack
 from echoless.operators.rule import DEFAULT_RETENTION_MS, DEFAULT_WINDOW_MS, PARTITION_RULE, DedupRule
 from echoless.plans.dedup import EARLIER_IN_PARTITION_SQL, LATEST_MATCHES_SQL, MATCH_SQL
 from echoless.plans.delivery import PUBLISHED_SQL, SENT_EARLIER_SQL
@@ -102,6 +102,28 @@ def rekey_job(spark: SparkSession, folder: str, work_path: Location | None = Non
     return output.read().select(*SOURCE_POSITION, *RECORD)
 
 
+def json_dedup_rekey_job(
+    spark: SparkSession,
+    folder: str,
+    work_path: Location | None = None,
+    event_id: Extractor = JsonMember("event_id"),
+    key: Extractor = JsonMember("account"),
+    window_ms: int = DEFAULT_WINDOW_MS,
+    retention_ms: int = DEFAULT_RETENTION_MS,
+) -> DataFrame:
+    """Stream the JSON log, drop repeats of the id inside it, and deliver the rest under a new key to two topics.
+
+    The result is the output topic. Each record names its position in the log and its ``event_id``.
+    """
+    rule = replace(PARTITION_RULE, window_ms=window_ms, retention_ms=retention_ms)
+    work = work_folder(spark, work_path)
+    replay = Replay.of_tables(work, folder, ["offset_no"], "json_log")
+    store = TopicStore(spark, work / "topics")
+    through, output = (store.topic(name, f"{SOURCE_HEADERS}, event_id string") for name in ("through", "output"))
+    replay.drive(RekeyJob(spark, work / "state", *replay.sources, through, output, key, rule, event_id))
+    return output.read().select(*SOURCE_POSITION, *RECORD, "event_id")
+
+
 def reprocess(
     spark: SparkSession, folder: str, work_path: Location | None = None, window_ms: int = 10 * SECOND_MS
 ) -> DataFrame:

@@ -1,14 +1,17 @@
 """Passing a stream on to other topics, with the same keys or with new ones."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from echoless.model import SOURCE_POSITION
-from echoless.operators.records import Extractor, leaving_topic, select_key
+from echoless.operators.records import Extractor, leaving_topic, select_key, with_extracted
+from echoless.operators.rule import DedupRule
 from echoless.sources.folders import Location
 from echoless.sources.topics import Source, Topic
+from echoless.streaming.dedup import flag_batch
 from echoless.streaming.job import DEFAULT_INTERVAL, MicroBatch, TopicJob, fan_out
 
 
@@ -27,24 +30,41 @@ class ForwardJob(TopicJob):
 
 
 class RepartitionJob(TopicJob):
-    """Gives each record a new key and appends it to that key's partition of ``output``, keeping the source order."""
+    """Gives each record a new key and appends it to that key's partition of ``output``, keeping the source order.
 
-    def __init__(self, spark: SparkSession, state_path: Location, source: Source, output: Topic, key: Extractor):
+    With ``dedup``, repeats are dropped first, by ``event_id`` if that is given. Every sighting goes to a changelog, and
+    ``output`` keeps a survivor's id if it has the header ``event_id``. Id and key are both taken from the old record.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_path: Location,
+        source: Source,
+        output: Topic,
+        key: Extractor,
+        dedup: DedupRule | None = None,
+        event_id: Extractor | None = None,
+    ):
         super().__init__(spark, state_path, [output])
-        self.source, self.output, self.key = source, output, key
+        self.source, self.output, self.key, self.dedup, self.event_id = source, output, key, dedup, event_id
 
     def stream(self) -> DataFrame:
-        return leaving_topic(select_key(self.source.stream(), self.key))
+        return self.source.stream()
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        self.output.append(rows, SOURCE_POSITION, batch.write_id)
+        if self.dedup:
+            rows = with_extracted(rows, "event_id", self.dedup.event_id if self.event_id is None else self.event_id)
+            rule = replace(self.dedup, event_id="event_id")
+            rows = flag_batch(rows, rule, self.state / "changelog", batch, keep_expired=True).where("NOT is_duplicate")
+        self.output.append(leaving_topic(select_key(rows, self.key)), SOURCE_POSITION, batch.write_id)
 
 
 class RekeyJob:
     """Re-keys a stream into the topic ``through``, and from there feeds ``output``.
 
     The two stages are separate queries, each with its own saved progress. If the topics have ``SOURCE_HEADERS``,
-    every record names the position that it had in the input.
+    every record names the position that it had in the input. With ``dedup``, repeats of ``event_id`` go first.
     """
 
     def __init__(
@@ -55,9 +75,11 @@ class RekeyJob:
         through: Topic,
         output: Topic,
         key: Extractor = "rec_value",
+        dedup: DedupRule | None = None,
+        event_id: Extractor | None = None,
     ):
         self.stages = (
-            RepartitionJob(spark, f"{state_path}/rekey", source, through, key),
+            RepartitionJob(spark, f"{state_path}/rekey", source, through, key, dedup, event_id),
             ForwardJob(spark, f"{state_path}/forward", through, [output]),
         )
 

@@ -10,18 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from echoless import ConsumerGroup, PositionTable, TopicStore, publish, publish_committed
+from echoless import PARTITION_RULE, ConsumerGroup, PositionTable, TopicStore, publish, publish_committed
 from echoless.model import POSITION
 from echoless.plans.delivery import rewind_to_time, write_idempotent
-from echoless.plans.jobs import rekey_job
-from echoless.plans.records import write_records
+from echoless.plans.jobs import json_dedup_rekey_job, rekey_job
+from echoless.plans.records import JSON_MEMBERS_SQL, write_records
 from echoless.settings import ROWS_PER_BATCH
 from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, scratch_folder
 from echoless.sources.keyed_table import KeyedTable
 from echoless.sources.tables import SCHEMAS
 from echoless.sources.topics import ConcurrentWriteError, PositionError, WriteId
-from tests.support import bag, frame, log_of, rows_of, setting, stored_rows
+from tests import brute_force
+from tests.support import bag, frame, log_of, rows_of, run_sql, setting, stored_rows
 
 
 def assert_placed(rows, source, order, starts=None):
@@ -69,6 +70,20 @@ def test_rekeyed_records_keep_their_order_across_batches(spark, awkward_folder,
     assert_placed(rows, "source_partition", "source_offset")
 
 
+@pytest.mark.slow
+def test_json_events_are_deduplicated_and_rekeyed_across_batches(spark, awkward_folder):
+    with setting(spark, ROWS_PER_BATCH, 150):
+        rows = rows_of(json_dedup_rekey_job(spark, awkward_folder))
+    log = rows_of(run_sql(awkward_folder, JSON_MEMBERS_SQL))
+    verdicts = brute_force.verdicts([record._replace(rec_value=record.event_id) for record in log], PARTITION_RULE)
+    survivors = [record for record in log if verdicts[brute_force.position(record)] != "dropped"]
+    assert len(survivors) < len(log)
+    assert Counter(row[:2] + row[4:] for row in rows) == Counter(
+        (r.partition_no, r.offset_no, r.account, r.rec_value, r.event_ts, r.event_id) for r in survivors
+    )
+    assert_placed(rows, "source_partition", "source_offset")
+
+
 def test_keys_and_values_are_stored_as_bytes_and_a_named_write_happens_once(spark, tmp_path):
     topic, records = TopicStore(spark, tmp_path).topic("t"), log_of(("é", 1), ("", None), (None, 2))
     assert topic.read().count() == 0
@@ -106,11 +121,11 @@ def test_the_next_commit_is_found_without_a_listing(spark, tmp_path, monkeypatch
         (tmp_path / f"commit={number:010d}").mkdir()
 
 
-def test_writers_of_different_topics_may_race(spark, tmp_path):
+def test_appending_writers_may_race(spark, tmp_path):
     store, records = TopicStore(spark, tmp_path), frame(spark, log_of(("v", 0)))
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(lambda name: store.topic(name).append(records, POSITION, WriteId(name, 0)), "abcd"))
-    assert bag(store.read().select("topic", "offset_no")) == Counter((name, 0) for name in "abcd")
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(lambda name: store.topic(name.lower()).append(records, POSITION, WriteId(name, 0)), "abcdD"))
+    assert bag(store.read().select("topic", "offset_no")) == Counter([*((name, 0) for name in "abcd"), ("d", 1)])
 
 
 def test_a_write_planned_before_another_to_its_topic_is_refused(spark, tmp_path):
@@ -172,6 +187,15 @@ def test_a_group_gets_each_record_once_despite_a_stop_and_again_after_a_rewind(s
     assert sorted(row.rec_value for row in rows_of(group.poll())) == ["b", "c"]
 
 
+def test_a_delivery_whose_positions_were_not_saved_is_not_repeated_in_another_folder(spark, tmp_path, monkeypatch):
+    topic, positions = TopicStore(spark, tmp_path / "topics").topic("t"), PositionTable(spark, tmp_path / "positions")
+    topic.forward(frame(spark, log_of(("a", 0))))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(positions, "move", lambda *_: 1 / 0)
+        ConsumerGroup("g", topic, positions, tmp_path / "first").poll()
+    assert ConsumerGroup("g", topic, positions, tmp_path / "second").poll().isEmpty()
+
+
 def test_a_group_follows_its_topic_until_it_is_stopped(spark, tmp_path):
     topic, positions = TopicStore(spark, tmp_path / "topics").topic("t"), PositionTable(spark, tmp_path / "positions")
     group, stop = ConsumerGroup("g", topic, positions, tmp_path / "deliveries"), threading.Event()
