@@ -19,7 +19,6 @@ from pyspark.sql.types import StructType
 
 import echoless
 from echoless.llm.arrays import changes, offsets_of, run_offsets
-from echoless.llm.columns import text_of
 from echoless.sources.folders import scratch_folder
 
 SLICE_BYTES = 1 << 20
