@@ -105,14 +105,18 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 class _SelfJoin:
-    """The steps of the join. ``rows`` has each document's digest, and ``texts`` a numbered ``node`` for each text."""
+    """The steps of the join.
+
+    ``rows`` has each document's digest, and ``texts`` a numbered ``node`` for each different text. The candidates,
+    which share a bucket, are stored with their text, so that the corpus is shuffled only once.
+    """
 
     def __init__(self, documents: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
         self._similarity, self._scratch = similarity, scratch
-        self._documents = ids_and_texts(documents).withColumn("digest", digest_of("text"))
+        documents = ids_and_texts(documents).withColumn("digest", digest_of("text"))
         sign = partial(_sign, similarity, *similarity.banding())
         self.rows = scratch.store(
-            map_slices(self._documents, sign, "doc_id long, digest binary, weight long, buckets array<long>")
+            map_slices(documents, sign, "doc_id long, digest binary, weight long, buckets array<long>")
         )
         texts = self.rows.groupBy("digest", "weight", "buckets").agg(
             F.min("doc_id").alias("representative"), F.count("*").alias("copies")
@@ -129,7 +133,9 @@ class _SelfJoin:
         home = F.array_max("shared")
         part = F.pmod(F.xxhash64("node"), F.ceil(home["load"] / similarity.block_weight))
         nodes = nodes.withColumn("block", F.xxhash64(home["bucket"], part))
-        self._members = scratch.store(nodes.select("node", "block", "centrality", F.inline("shared")))
+        named = self.texts.select("node", "representative", "copies", _row_key("digest", "representative"))
+        contents = first_per_key(documents.select(_row_key("digest", "doc_id"), "text"), "key")
+        self._candidates = scratch.store(nodes.join(named, "node").join(contents, "key").drop("key"))
 
     def classes(self, core_similarity: float) -> DataFrame:
         """Each text's ``digest``, ``representative`` and ``n_links``, and the ``leader`` of its class."""
@@ -156,10 +162,11 @@ class _SelfJoin:
 
     def meetings(self, cores: DataFrame | None = None) -> DataFrame:
         """For each ``node``: its ``block``, and its ``partners``, the blocks in its buckets but not in its core."""
-        members = self._members.withColumn("core", F.lit(NO_CORE))
+        nodes = self._candidates.withColumn("core", F.lit(NO_CORE))
         if cores is not None:
-            members = self._members.join(cores.select("node", "core"), "node", "left").fillna({"core": NO_CORE})
-        members = members.select("node", "bucket", "core", F.xxhash64("block", "core").alias("block"))
+            nodes = self._candidates.join(cores.select("node", "core"), "node", "left").fillna({"core": NO_CORE})
+        block = F.xxhash64("block", "core").alias("block")
+        members = nodes.select("node", F.explode("shared.bucket").alias("bucket"), "core", block)
         present = members.drop("node").distinct().toDF("bucket", "other_core", "other_block")
         pairs = members.select("bucket", "core").distinct().join(present, "bucket")
         pairs = pairs.where((F.col("core") != F.col("other_core")) | (F.col("core") == NO_CORE))
@@ -169,9 +176,8 @@ class _SelfJoin:
 
     def compare(self, meetings: DataFrame, similarity: Similarity, report: Callable, schema: str) -> DataFrame:
         """What ``report`` makes of each tile, given its rows and the two rows and the similarity of each link."""
-        wanted = self.texts.join(meetings, "node").withColumn("key", _row_key("digest", "representative"))
-        contents = first_per_key(self._documents.select(_row_key("digest", "doc_id"), "text"), "key")
-        visits = wanted.join(contents, "key").withColumn("partner", F.explode("partners"))
+        contents = self._candidates.select("node", "representative", "copies", "text")
+        visits = contents.join(meetings, "node").withColumn("partner", F.explode("partners"))
         tiles = visits.select(
             F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
             *("block", "node", "representative", "copies", "text"),
@@ -180,7 +186,8 @@ class _SelfJoin:
 
     def _cores(self, threshold: float) -> DataFrame | None:
         """Each ``node`` of a crowd that is so similar to a central text, its ``core``. None if there is no crowd."""
-        crowded = self._members.where(F.col("load") > self._similarity.block_weight)
+        overfull = F.filter("shared", lambda bucket: bucket["load"] > self._similarity.block_weight)
+        crowded = self._candidates.select("node", "block", "centrality", F.inline(overfull))
         if crowded.isEmpty():
             return None
         centres = crowded.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
