@@ -39,8 +39,8 @@ class PrivacyPolicy:
 
     A term is a word in lower case, or its generalisation, the first ``stem_letters`` letters. It is near an entity
     within ``context_words`` words. It is revealing if its disclosure exceeds ``max_disclosure`` and it is near the
-    entity in ``min_support`` documents: a single meeting is no evidence. ``names`` are matched as whole words in any
-    case.
+    entity in ``min_support`` different texts: a single meeting is no evidence, however often it is copied. ``names``
+    are matched as whole words in any case.
     """
 
     max_disclosure: float = 0.8
@@ -77,8 +77,9 @@ def with_sanitized(documents: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()
     exposed, harmless = rows.where(policy.may_apply(text)), rows.where(~policy.may_apply(text))
 
     with Scratch() as scratch:
-        schema = "document long, entity string, terms array<long>"
-        contexts = map_slices(exposed.select("document", text), partial(_contexts, policy), schema)
+        sources = exposed.select("document", F.xxhash64("row.text").alias("content"), text)
+        schema = "document long, content long, entity string, terms array<long>"
+        contexts = map_slices(sources, partial(_contexts, policy), schema)
         contexts = scratch.store(contexts.withColumn("entity", F.xxhash64("entity")))
         sightings = contexts.select("document", "entity", F.explode("terms").alias("term"))
         revealing = _revealing_terms(rows.select(text), contexts, policy, scratch)
@@ -100,8 +101,9 @@ def sanitize(documents: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> D
 
 def _revealing_terms(texts: DataFrame, contexts: DataFrame, policy: PrivacyPolicy, scratch: Scratch) -> DataFrame:
     """Each ``entity`` and ``term`` whose disclosure, counted over all texts, is too high."""
-    pairs = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").count()
-    pairs = scratch.store(pairs.where(F.col("count") >= policy.min_support))
+    different = contexts.groupBy("content", "entity", "terms").count().withColumn("term", F.explode("terms"))
+    pairs = different.groupBy("entity", "term").agg(F.sum("count").alias("count"), F.count("*").alias("support"))
+    pairs = scratch.store(pairs.where(F.col("support") >= policy.min_support))
     count_terms = partial(_count_terms, policy, _term_filter(pairs))
     term_counts = map_slices(texts, count_terms, "term long, holders long").groupBy("term").sum("holders")
     pairs = lookup_join(pairs, contexts.groupBy("entity").count().toDF("entity", "with_entity"), ["entity"], ["term"])
@@ -149,7 +151,8 @@ def _contexts(policy: PrivacyPolicy, rows: pa.RecordBatch) -> Columns:
             near.setdefault((number, _identity(entity, text)), []).append(window.ravel())
     terms = [distinct(np.concatenate(windows)) for windows in near.values()]
     lists = list_array(offsets_of(list(map(len, terms))), np.concatenate([np.zeros(0, np.int64), *terms]))
-    return rows["document"].to_numpy()[[number for number, _ in near]], [entity for _, entity in near], lists
+    sources = rows.select(["document", "content"]).take(np.array([number for number, _ in near], np.int64))
+    return *sources.columns, [entity for _, entity in near], lists
 
 
 def _identity(entity: Span, text: str) -> str:

@@ -58,10 +58,11 @@ def brute_force_spans(texts):
         free_words.append(free)
         pairs.append([(entity, term) for entity, terms in near.items() for term in terms])
     together = Counter(pair for own in pairs for pair in own)
+    support = Counter(pair for own in dict(zip(texts, pairs)).values() for pair in own)
 
     def reveals(entity, term):
         mutual = math.log(together[entity, term] * len(texts) / (with_entity[entity] * holders[term]))
-        return together[entity, term] >= 2 and mutual > 0.8 * math.log(len(texts) / with_entity[entity])
+        return support[entity, term] >= 2 and mutual > 0.8 * math.log(len(texts) / with_entity[entity])
 
     for spans, free, own in zip(entities, free_words, pairs):
         terms = {term for entity, term in own if reveals(entity, term)}
