@@ -115,6 +115,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_equals_brute_force(spark, sample_folder, tmp_path, tiny_groups):
     texts = [row.text for row in queries.read_table(spark, sample_folder).collect()] + TRICKY + TRICKY[:1] * 40
+    texts += [f"{prose(number, 30)} Theodora of Zyx, +1 202 555 0100" for number in range(12)]
     documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
     expected = Counter()
     for doc_id, spans in enumerate(brute_force_spans(texts)):
