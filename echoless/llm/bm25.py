@@ -77,8 +77,17 @@ class BlockMaxIndex:
         by_term = np.argsort(keys)
         keys, cells = keys[by_term], np.where(by_term < len(cell_keys), by_term, -1)
         return cls(
-            *(vocabulary, n_blocks, cell_term, cell_block, np.maximum.reduceat(weights, offsets[:-1])),
-            *(term_max[cell_term], offsets, slot, weights.astype(np.float64), keys, cells),
+            terms=vocabulary,
+            n_blocks=n_blocks,
+            cell_term=cell_term,
+            cell_block=cell_block,
+            cell_max=np.maximum.reduceat(weights, offsets[:-1]),
+            list_max=term_max[cell_term],
+            cell_offsets=offsets,
+            posting_slot=slot,
+            posting_weight=weights.astype(np.float64),
+            skip_keys=keys,
+            skip_cells=cells,
             first_cell=cells[np.searchsorted(keys, list_keys)],
             next_cell=cells[np.searchsorted(keys, cell_keys + 1)],
         )

@@ -1,6 +1,6 @@
 """An n-gram language model over all n-grams of a corpus, as an Elias-Fano trie that is cut into ranges.
 
-No n-gram is pruned, and no task or driver ever holds the model. Each block of text sends its different n-grams to the
+No n-gram is pruned, and no process ever holds the whole model. Each block of text sends its different n-grams to the
 ranges that they fall in. For training, a range adds them up and writes its file. For scoring, it maps the file and
 answers with a few bytes for each. Ranges are cut by a sample of n-grams, also within a frequent context.
 """
@@ -62,7 +62,11 @@ class NgramModel:
 
     @classmethod
     def fit(
-        cls, corpus: EncodedCorpus, path: Location | None = None, order: int = 3, tokens_per_range: int = TOKENS_PER_RANGE
+        cls,
+        corpus: EncodedCorpus,
+        path: Location | None = None,
+        order: int = 3,
+        tokens_per_range: int = TOKENS_PER_RANGE,
     ) -> NgramModel:
         """Count every n-gram of the corpus's learnt documents into a new shared folder, by default a scratch one.
 
@@ -86,9 +90,8 @@ class NgramModel:
             write = partial(_write_ranges, folder.uri(), order, discounts, share(totals))
             store(map_partitions(counted.drop("rare", "outer"), write, "range int, file string"), index / "files")
             store(corpus.vocabulary, index / "vocabulary")
-            index.write_note(
-                {"order": order, "n_words": n_words, "n_tokens": n_tokens, "discounts": discounts, "cuts": cuts.tolist()}
-            )
+            sizes = {"order": order, "n_words": n_words, "n_tokens": n_tokens}
+            index.write_note({**sizes, "discounts": discounts, "cuts": cuts.tolist()})
             index.rename_to(folder / "index")
         return cls(spark, folder.path)
 

@@ -110,10 +110,10 @@ class QualityClassifier:
         """The probability of quality 1, from the whole text alone. Null and empty texts are pooled to zeros."""
         shared = SparkSession.active().sparkContext.broadcast(self)
 
-        def judge(texts: pa.Array) -> Columns:
+        def rate(texts: pa.Array) -> Columns:
             return [shared.value.network.probabilities(shared.value.vectors.pool(texts))]
 
-        return column_function(judge, "score double", text_of(text))["score"]
+        return column_function(rate, "score double", text_of(text))["score"]
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:

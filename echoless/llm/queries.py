@@ -28,11 +28,6 @@ def in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def language_profiles(documents: DataFrame) -> LanguageProfiles:
-    """Prototypes from three quarters of the documents. The other quarter shows how good they are."""
-    return LanguageProfiles.fit(documents.where(~in_fold(2, of=4)))
-
-
 def training_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of 2,048-token sequences under the word-level tokenizer, with ``ids`` and their checksum."""
     pieces = pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=1)
@@ -94,10 +89,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's predicted language and its cosine, and whether it was held out from learning."""
-    documents = read_table(spark, folder)
-    found = language_profiles(documents).identify().alias("found")
-    judged = documents.select("doc_id", in_fold(2, of=4).alias("held_out"), found)
+    """Each document's predicted language and its cosine, by prototypes that were learnt from three quarters of them."""
+    documents, held_out = read_table(spark, folder), in_fold(2, of=4)
+    profiles = LanguageProfiles.fit(documents.where(~held_out))
+    judged = documents.select("doc_id", held_out.alias("held_out"), profiles.identify().alias("found"))
     return judged.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 

@@ -42,7 +42,10 @@ class EncodedCorpus:
 
 
 def encode_corpus(
-    documents: DataFrame, learn: Column | None = None, vocabulary: DataFrame | None = None, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    learn: Column | None = None,
+    vocabulary: DataFrame | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> EncodedCorpus:
     """Split all texts at ASCII white space, lower A to Z, and end each with the boundary token, the empty word.
 
