@@ -9,7 +9,7 @@ to the entity and at most 0 if it says nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from echoless.llm.arrays import distinct, factorize, find, list_array, offsets_o
 from echoless.llm.columns import text_of
 from echoless.llm.identifiers import KINDS, Span, find_identifiers, may_hold_identifier
 from echoless.llm.scratch import Scratch, store
-from echoless.llm.tasks import Columns, column_function, map_slices
+from echoless.llm.tasks import Columns, column_function, map_partitions, map_slices
 from echoless.llm.texts import Texts
 from echoless.operators.skew import lookup_join
 
@@ -31,6 +31,7 @@ SPAN_KINDS = (*KINDS, "name", "generalised", "removed")
 SANITIZED = "struct<text:string,spans:array<struct<kind:string,start:long,end:long>>>"
 # Corpus counts are needed only for terms that recur near an entity. A filter of this many bits spares most others.
 FILTER_BITS = 1 << 24
+TERMS_PER_TALLY = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def _revealing_terms(texts: DataFrame, contexts: DataFrame, policy: PrivacyPolic
     pairs = different.groupBy("entity", "term").agg(F.sum("count").alias("count"), F.count("*").alias("support"))
     pairs = scratch.store(pairs.where(F.col("support") >= policy.min_support))
     count_terms = partial(_count_terms, policy, _term_filter(pairs))
-    term_counts = map_slices(texts, count_terms, "term long, holders long").groupBy("term").sum("holders")
+    term_counts = map_partitions(texts, count_terms, "term long, holders long").groupBy("term").sum("holders")
     pairs = lookup_join(pairs, contexts.groupBy("entity").count().toDF("entity", "with_entity"), ["entity"], ["term"])
     pairs = lookup_join(pairs, term_counts.toDF("term", "with_term"), ["term"], ["entity"])
 
@@ -167,13 +168,22 @@ def _outside(entities: list[Span], starts: np.ndarray, ends: np.ndarray) -> np.n
     return outside
 
 
-def _count_terms(policy: PrivacyPolicy, wanted: Broadcast[np.ndarray], rows: pa.RecordBatch) -> Columns:
-    """In how many texts of the slice each wanted term occurs, as a word or as a stem."""
-    terms = _Terms(rows["text"], policy)
-    hashes, text = terms.hashes.ravel(), np.tile(owners(terms.words.offsets), 2)
-    chosen = np.flatnonzero(wanted.value[(hashes & FILTER_BITS - 1) >> 6] >> (hashes & 63) & 1 == 1)
-    values, term = factorize(hashes[chosen])
-    return values, np.bincount(distinct(term * len(rows) + text[chosen]) // len(rows), minlength=len(values))
+def _count_terms(
+    policy: PrivacyPolicy, wanted: Broadcast[np.ndarray], slices: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """In how many texts each wanted term occurs, as a word or as a stem. A task's tally is passed on when it is full."""
+    values = counts = nothing = np.zeros(0, np.int64)
+    for rows in slices:
+        terms = _Terms(rows["text"], policy)
+        hashes, text = terms.hashes.ravel(), np.tile(owners(terms.words.offsets), 2)
+        chosen = np.flatnonzero(wanted.value[(hashes & FILTER_BITS - 1) >> 6] >> (hashes & 63) & 1 == 1)
+        values, term = factorize(np.concatenate([values, hashes[chosen]]))
+        holdings = distinct(term[len(counts) :] * len(rows) + text[chosen]) // len(rows)
+        counts = np.pad(counts, (0, len(values) - len(counts))) + np.bincount(holdings, minlength=len(values))
+        if len(values) >= TERMS_PER_TALLY:
+            yield values, counts
+            values = counts = nothing
+    yield values, counts
 
 
 def _sanitize(policy: PrivacyPolicy, column: pa.Array, revealing: pa.Array) -> Columns:
