@@ -10,7 +10,8 @@ import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -152,6 +153,14 @@ class Folder:
 Location = str | PurePath | Folder
 
 
+def first_missing(numbered: Callable[[int], Folder]) -> int:
+    """The least number whose folder does not exist. The numbers must have no gaps, so that a few probes find it."""
+    limit = 1
+    while numbered(limit - 1).exists():
+        limit *= 2
+    return bisect_left(range(limit - 1), True, limit // 2, key=lambda number: not numbered(number).exists())
+
+
 def read_folders(
     spark: SparkSession, folders: Sequence[Folder], schema: StructType | str, base: Folder | None = None
 ) -> DataFrame:

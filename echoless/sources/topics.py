@@ -12,7 +12,6 @@ rename, even if it spans topics. The latest commit's note holds all that a write
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -26,7 +25,7 @@ from echoless.functions.text import decode_text, encode_text, partition_of
 from echoless.model import CONTENT, POSITION, TOPIC_PARTITIONS
 from echoless.operators.running import with_running
 from echoless.sources.cache import Cache
-from echoless.sources.folders import Folder, Location, read_folders
+from echoless.sources.folders import Folder, Location, first_missing, read_folders
 from echoless.sources.tables import ANY_FILE_AGE, escape_glob
 
 STORED_SCHEMA = (
@@ -97,11 +96,8 @@ class TopicStore:
         return FolderTopic(self, name, headers)
 
     def next_commit(self) -> int:
-        """The number that the next commit will get. Numbers have no gaps, so a few probes find it."""
-        limit = 1
-        while self._commit_folder(limit - 1).exists():
-            limit *= 2
-        return bisect_left(range(limit - 1), True, limit // 2, key=lambda each: not self._commit_folder(each).exists())
+        """The number that the next commit will get."""
+        return first_missing(self._commit_folder)
 
     def read(
         self, headers: str = "", topic: str | None = None, from_commit: int = 0, before_commit: int | None = None

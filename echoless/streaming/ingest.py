@@ -11,6 +11,7 @@ from echoless.sources.tables import SCHEMAS
 from echoless.sources.text import TextSource, number_lines
 from echoless.sources.topics import Source, Topic
 from echoless.streaming.job import MicroBatch, StreamJob
+from echoless.streaming.marks import OffsetMarks, offset_spans
 
 LANDED_SCHEMA = "topic string, partition_no int, offset_no bigint, rec_key string, rec_value string, event_ts timestamp"
 QUARANTINE_SCHEMA = f"{SCHEMAS['wire_records']}, status string"
@@ -19,7 +20,8 @@ QUARANTINE_SCHEMA = f"{SCHEMAS['wire_records']}, status string"
 class WireIngestJob(StreamJob):
     """Lands raw records in a table of decoded ones, or with their bytes and status in a quarantine.
 
-    Each position lands once, however much later it is fetched again: the two tables are the job's memory.
+    Each position lands once, however much later it is fetched again: the two tables are the job's memory. A batch
+    looks back only as far as its lowest offsets reach.
     """
 
     def __init__(
@@ -28,12 +30,14 @@ class WireIngestJob(StreamJob):
         super().__init__(spark, state_path)
         self.source = source
         self._table, self._quarantine = Folder(spark, str(table_path)), Folder(spark, str(quarantine_path))
+        self._marks = OffsetMarks(self._table / "_marks")
 
     def stream(self) -> DataFrame:
         return self.source.stream()
 
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
-        fresh = batch.keep(with_wire_status(self._not_landed(rows.distinct(), batch)))
+        fetched = batch.keep(with_wire_status(rows.distinct()))
+        fresh = batch.keep(self._not_landed(fetched, batch))
         (self._table / batch.label).publish(decode_records(fresh.where("status = 'ok'")))
         (self._quarantine / batch.label).publish(fresh.where("status <> 'ok'"))
 
@@ -46,14 +50,14 @@ class WireIngestJob(StreamJob):
         return read_folders(self.spark, self._quarantine.children(), QUARANTINE_SCHEMA)
 
     def _not_landed(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
-        tables = self._table, self._quarantine
-        earlier = [table / name for table in tables for name in table.names() if name != batch.label]
+        spans = offset_spans(rows)
+        labels = self._marks.announce(batch.label, spans)
+        announced = (table / label for table in (self._table, self._quarantine) for label in labels)
+        earlier = [folder for folder in announced if folder.exists()]
         if not earlier:
             return rows
-        rows = batch.keep(rows)
         landed = read_folders(rows.sparkSession, earlier, rows.select(*WIRE_POSITION).schema)
-        # Offsets mostly rise, so file statistics rule out nearly all that landed before.
-        lowest, n_rows = rows.select(F.min("offset_no"), F.count("*")).first()
+        lowest, n_rows = min(span.lowest for span in spans), sum(span.n_rows for span in spans)
         position = F.xxhash64(*WIRE_POSITION)
         landed = narrow_to(landed.where(F.col("offset_no") >= lowest), position, rows.select(position), n_rows)
         return rows.join(landed, list(WIRE_POSITION), "left_anti")
