@@ -1,5 +1,6 @@
 """The window join of two streams."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,9 +72,10 @@ class JoinJob(TopicJob):
         rows = batch.keep(rows)
         ledger = self._waiting_ledger(batch, rows.schema)
         # A stream's clock is the latest arrival seen in it.
-        clocks = dict(ledger.facts)
-        for side, latest in rows.groupBy("side").agg(F.max(F.unix_millis("arrived_ts"))).collect():
-            clocks[side] = max(latest, clocks.get(side, latest))
+        clocks, earliest, arrival = dict(ledger.facts), {}, F.unix_millis("arrived_ts")
+        for side, first, latest in rows.groupBy("side").agg(F.min(arrival), F.max(arrival)).dropna().collect():
+            earliest[side], clocks[side] = first, max(latest, clocks.get(side, latest))
+        ledger.note_oldest(earliest.get("left"))
         waited, waits = self._waits(ledger.facts), self._waits(clocks)
 
         if self.dedup:
@@ -87,8 +89,9 @@ class JoinJob(TopicJob):
         near = None if in_reach is None else batch.store(reach.narrow(_timed(in_reach.where(waited))).drop("_ms"))
         results = self._new_pairs(arrivals, near)
         if self.left_outer:
-            answered = self._answered(batch.keep(results), batch, waited, waits)
-            given_up = arrivals.unionByName(ledger.live_rows().where(waited)).where(~waits)
+            answered = self._answered(batch.keep(results), batch, waited, clocks)
+            due = ledger.live_rows(skip=ledger.not_due(self._left_cutoff(clocks)))
+            given_up = arrivals.unionByName(due.where(waited)).where(~waits)
             results = results.unionByName(self._unanswered(given_up, answered))
         self.output.append(results, PAIR_POSITION, batch.write_id)
 
@@ -127,6 +130,10 @@ class JoinJob(TopicJob):
         other_clock = F.when(F.col("side") == "left", F.lit(clocks.get("right"))).otherwise(F.lit(clocks.get("left")))
         return F.coalesce(F.unix_millis("arrived_ts") + self.wait_ms >= other_clock, F.lit(True))
 
+    def _left_cutoff(self, clocks: dict[str, int]) -> float:
+        """The arrival time before which left records wait no longer."""
+        return -math.inf if self.wait_ms is None else clocks.get("right", -math.inf) - self.wait_ms
+
     def _new_pairs(self, arrivals: DataFrame, waiting: DataFrame | None) -> DataFrame:
         """The pairs that have a new record on at least one side."""
         new_left, new_right = split_sides(arrivals)
@@ -139,14 +146,15 @@ class JoinJob(TopicJob):
             return pairs
         return pairs.where(f"abs(unix_millis(left_arrived_ts) - unix_millis(right_arrived_ts)) <= {self.wait_ms}")
 
-    def _answered(self, pairs: DataFrame, batch: MicroBatch, waited: Column, waits: Column) -> DataFrame:
-        """The waiting left records that have had a partner, in this batch or before."""
+    def _answered(self, pairs: DataFrame, batch: MicroBatch, waited: Column, clocks: dict[str, int]) -> DataFrame:
+        """Left records that have had a partner, in this batch or before: at least all whose wait ends now."""
         now = pairs.selectExpr(
             "'left' AS side", "left_arrived_ts AS arrived_ts", "left_partition", "left_offset"
         ).distinct()
         ledger = self._answered_ledger(batch)
-        before = ledger.recall(lambda earlier: earlier.where(waited))
-        ledger.record(now.where(waits))
+        before = ledger.recall(lambda earlier: earlier.where(waited), skip=ledger.not_due(self._left_cutoff(clocks)))
+        ledger.note_oldest(pairs.select(F.min(F.unix_millis("left_arrived_ts"))).first()[0])
+        ledger.record(now.where(self._waits(clocks)))
         return now if before is None else now.unionByName(before)
 
     def _unanswered(self, given_up: DataFrame, answered: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The rows lie in a Parquet folder per micro-batch rather than in Spark's state st
 for the life of the query. As a table they go through the ordinary operators, which split a hot key anew each time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -45,13 +45,19 @@ class Ledger:
         self.facts: dict = note["facts"]
         self.outline: DataFrame | None = None
         self._known = self._live = note["live"]
+        self._oldest: dict[int, int | None] = dict(note.get("oldest", ()))
         self._entry(batch.number - 2).discard_part_if_own(OUTLINE_FOLDER)
         if not keep_expired:
             for number in note["expired"]:
                 self._entry(number).discard_if_own()
 
-    def recall(self, retained: Callable[[DataFrame], DataFrame], reach: Reach | None = None) -> DataFrame | None:
-        """The rows in ``reach`` of the batches of which ``retained`` lets any row through; None if there are none."""
+    def recall(
+        self, retained: Callable[[DataFrame], DataFrame], reach: Reach | None = None, skip: Collection[int] = ()
+    ) -> DataFrame | None:
+        """The rows in ``reach`` of the batches of which ``retained`` lets any row through; None if there are none.
+
+        The batches in ``skip`` are not opened.
+        """
         if not self._live:
             return None
         time = self._layout.time
@@ -59,22 +65,31 @@ class Ledger:
         in_reach = F.lit(True) if reach is None else reach.covers(self.outline, time)
         batches = dict(self.outline.groupBy("batch").agg(F.bool_or(in_reach)).collect())
         self._live = sorted(batches)
-        wanted = [number for number in self._live if batches[number]]
+        wanted = [number for number in self._live if batches[number] and number not in skip]
         return self._read(wanted).where(in_reach).drop("batch") if wanted else None
 
-    def live_rows(self) -> DataFrame:
-        """All rows of the earlier batches that are not known to have expired."""
-        return self._read(self._live).drop("batch")
+    def live_rows(self, skip: Collection[int] = ()) -> DataFrame:
+        """All rows of the earlier batches that are not known to have expired, except the batches in ``skip``."""
+        return self._read([number for number in self._live if number not in skip]).drop("batch")
+
+    def note_oldest(self, age_ms: int | None) -> None:
+        """Before recording, give the least age of this batch's rows whose expiry matters; None if it has none."""
+        self._oldest[self._batch.number] = age_ms
+
+    def not_due(self, cutoff_ms: float) -> set[int]:
+        """The batches that were noted to hold nothing older than ``cutoff_ms``."""
+        return {number for number, age_ms in self._oldest.items() if age_ms is None or age_ms >= cutoff_ms}
 
     def record(self, rows: DataFrame, facts: dict | None = None) -> None:
         """Remember this batch's rows, and a few ``facts`` for the next one. Every batch must recall, then record."""
-        expired = sorted(set(self._known) - set(self._live))
+        live, expired = [*self._live, self._batch.number], sorted(set(self._known) - set(self._live))
+        oldest = [(number, self._oldest[number]) for number in live if number in self._oldest]
         if not self._entry(self._batch.number).exists():
             with self._folder.draft() as draft:
                 rows.write.parquet(draft.path)
                 if self.outline is not None:
                     self.outline.write.parquet((draft / OUTLINE_FOLDER).path)
-                draft.write_note({"live": [*self._live, self._batch.number], "expired": expired, "facts": facts or {}})
+                draft.write_note({"live": live, "expired": expired, "oldest": oldest, "facts": facts or {}})
                 draft.rename_to(self._entry(self._batch.number))
 
     def _extended_outline(self) -> DataFrame:

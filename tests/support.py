@@ -110,3 +110,17 @@ def setting(spark, name, value):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, previous)
+
+
+@contextmanager
+def unreadable(files):
+    """Damage files on purpose for a while, so that a test fails if they are opened."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not parquet")
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -20,7 +20,7 @@ from echoless.streaming.ledger import expired_state
 from echoless.streaming.storms import StormAlertJob
 from echoless.streaming.tables import CountByValueJob, LatestByKeyJob
 from tests import brute_force
-from tests.support import Feed, Record, bag, frame, log_of, rows_of
+from tests.support import Feed, Record, bag, frame, log_of, rows_of, unreadable
 
 
 @pytest.fixture
@@ -102,6 +102,27 @@ def test_state_that_expired_in_an_earlier_process_is_listed(spark, tmp_path, sto
     assert values(store.topic("output")) == list("aab")
 
 
+def test_an_outer_join_opens_only_the_batches_in_which_a_wait_ends(spark, tmp_path, store):
+    def record(offset, key, hours):
+        return Record(0, offset, key, "v", hours * HOUR_MS, hours * HOUR_MS)
+
+    left, right = Feed(spark, tmp_path / "left"), Feed(spark, tmp_path / "right")
+    output = store.topic("joined", PAIR_HEADERS)
+    job = JoinJob(spark, tmp_path / "state", left, right, output, wait_ms=10 * HOUR_MS, left_outer=True)
+    for step in range(3):
+        left.add([record(2 * step, "answered", 4 * step), record(2 * step + 1, "alone", 4 * step)])
+        right.add([record(step, "answered", 4 * step)])
+        job.run_available()
+    # The records of hour 4 are at the very end of their wait.
+    right.add([record(3, "other", 14)])
+    with unreadable(Path(job.state.path).glob("*/batch=1/part-*")):
+        job.run_available()
+    so_far = [(0, 0), (2, 1), (4, 2), (1, None)]
+    assert bag(output.read().select("left_offset", "right_offset")) == Counter(so_far)
+    job.finish()
+    assert bag(output.read().select("left_offset", "right_offset")) == Counter([*so_far, (3, None), (5, None)])
+
+
 def test_a_join_emits_pairs_at_once_and_unanswered_records_when_their_wait_ends(spark, tmp_path, store):
     left, right = Feed(spark, tmp_path / "left"), Feed(spark, tmp_path / "right")
     output = store.topic("joined", PAIR_HEADERS)
@@ -177,6 +198,24 @@ def test_a_position_lands_once_however_late_it_is_fetched_again(spark, tmp_path)
     assert bag(job.quarantined()) == Counter([(*fetched[1], "bad_key")])
 
 
+def test_an_ingest_looks_back_only_as_far_as_its_offsets_reach(spark, tmp_path):
+    def fetched(offsets):
+        starts = [("t", 0, 0), ("t", 1, 1 << 40), ("u", 0, 500)]
+        return [(topic, number, start + step, b"k", b"v", 5) for topic, number, start in starts for step in offsets]
+
+    feed, tables = Feed(spark, tmp_path / "feed", SCHEMAS["wire_records"]), (tmp_path / "records", tmp_path / "bad")
+    job = WireIngestJob(spark, tmp_path / "state", feed, *tables)
+    for offsets in ([0, 1], [2, 4]):
+        feed.add(fetched(offsets))
+        job.run_available()
+    # Another job takes the tables over. It fetches an offset again, fills a gap and goes on.
+    later = Feed(spark, tmp_path / "later", SCHEMAS["wire_records"])
+    later.add(fetched([2, 3, 5]))
+    with unreadable(tables[0].glob(f"{job.run_id}-0/part-*")):
+        WireIngestJob(spark, tmp_path / "other state", later, *tables).run_available()
+    assert bag(job.records()) == Counter((*row[:3], "k", "v", 5) for row in fetched(range(6)))
+
+
 def test_a_storm_that_spans_restarts_raises_one_alert(spark, tmp_path, feed):
     job = StormAlertJob(spark, tmp_path / "state", feed, tmp_path / "alerts")
     feed.add(log_of(*[("a", None)] * 6))
