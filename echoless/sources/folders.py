@@ -71,9 +71,13 @@ class Folder:
 
     def note(self) -> dict:
         """The small JSON document that was published with the folder."""
-        stream = self._file_system.open((self / NOTE_FILE)._location)
+        return json.loads(self.read_file(NOTE_FILE))
+
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._file_system.open((self / name)._location)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
