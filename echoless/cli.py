@@ -96,8 +96,9 @@ def _run(stages: Sequence[TopicJob], args: argparse.Namespace) -> None:
         for stage in stages:
             stage.run_available()
         return
-    stop = _stop_on_signal()
-    follow([stage.start(args.interval) for stage in stages], stop)
+    # Starting may take as long as a backlog does, so until then a signal ends the process as usual.
+    queries = [stage.start(args.interval) for stage in stages]
+    follow(queries, _stop_on_signal())
 
 
 def _dedup(spark: SparkSession, topics: Topics, args: argparse.Namespace) -> None:

@@ -15,6 +15,7 @@ import re
 from collections.abc import Collection, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,7 @@ STORED_SCHEMA = (
 )
 # Characters of a topic's name that are left out of its folder's name.
 _UNSAFE = r"[^A-Za-z0-9._-]"
+_COMMIT_NUMBER = "{:010d}"
 
 
 class WriteId(NamedTuple):
@@ -109,12 +111,24 @@ class TopicStore:
         stored = read_folders(self.spark, commits, _with_folder_columns(headers), base=self.folder)
         return _decode(stored, headers, topic, starts)
 
-    def stream(self, topic: str, headers: str = "") -> DataFrame:
+    def has_several_commits(self, topic: str, from_commit: int) -> bool:
+        """Whether more than one commit from ``from_commit`` on has files of the topic. No file is opened."""
+        parts = (commit / f"topic_dir={_folder_name(topic)}" for commit in self._visible_commits(topic, from_commit))
+        return len(list(islice(filter(Folder.exists, parts), 2))) == 2
+
+    def commit_sizes(self, topic: str, from_commit: int) -> list[tuple[int, int]]:
+        """The number of each commit from ``from_commit`` on that has records of the topic, and how many it has."""
+        commits = self._visible_commits(topic, from_commit)
+        stored = _of_topic(read_folders(self.spark, commits, _with_folder_columns(""), base=self.folder), topic)
+        return sorted(map(tuple, stored.groupBy("commit").count().collect()))
+
+    def stream(self, topic: str, headers: str = "", before_commit: int | None = None) -> DataFrame:
         """One topic as a stream. Each micro-batch holds whole commits, in order."""
         self.folder.make()
         reader = self.spark.readStream.schema(_with_folder_columns(headers)).option("basePath", self.folder.path)
         reader = reader.option("maxFileAge", ANY_FILE_AGE)
-        stored = reader.parquet(f"{escape_glob(self.folder.path)}/commit=*/topic_dir={_folder_name(topic)}")
+        numbers = "*" if before_commit is None else _numbers_below(before_commit)
+        stored = reader.parquet(f"{escape_glob(self.folder.path)}/commit={numbers}/topic_dir={_folder_name(topic)}")
         return _decode(stored, headers, topic, self._note_before(self.next_commit())["starts"])
 
     def append(
@@ -228,8 +242,13 @@ class TopicStore:
             return {"writers": {}, "last_writers": {}, "starts": {}, "ends": {}, "ends_at": 0}
         return self._commit_folder(number - 1).note()
 
+    def _visible_commits(self, topic: str, from_commit: int) -> list[Folder]:
+        end = self.next_commit()
+        first = max(from_commit, self._note_before(end)["starts"].get(topic, 0))
+        return [self._commit_folder(number) for number in range(first, end)]
+
     def _commit_folder(self, number: int) -> Folder:
-        return self.folder / f"commit={number:010d}"
+        return self.folder / f"commit={_COMMIT_NUMBER.format(number)}"
 
 
 @dataclass(frozen=True)
@@ -249,8 +268,8 @@ class FolderTopic:
         records = self.store.read(self.headers, self.name, max(known, default=-1) + 1, end).drop("topic")
         return records, [] if records.isEmpty() else [end - 1]
 
-    def stream(self) -> DataFrame:
-        return self.store.stream(self.name, self.headers).drop("topic")
+    def stream(self, before_commit: int | None = None) -> DataFrame:
+        return self.store.stream(self.name, self.headers, before_commit).drop("topic")
 
     def append(self, records: DataFrame, order: Sequence[str], write_id: WriteId | None = None) -> None:
         """If another writer gets in between, the records are numbered anew and follow its own."""
@@ -281,6 +300,17 @@ def _folder_name(topic: str) -> str:
     return re.sub(_UNSAFE, "", topic)[:100] or "-"
 
 
+def _numbers_below(end: int) -> str:
+    """A file pattern for the commit numbers that agree with ``end`` up to some digit, and are lower in that one."""
+    digits = _COMMIT_NUMBER.format(end)
+    choices = (f"{digits[:place]}[0-{int(digit) - 1}]*" for place, digit in enumerate(digits) if digit != "0")
+    return f"{{{','.join(choices)}}}"
+
+
+def _of_topic(stored: DataFrame, topic: str) -> DataFrame:
+    return stored.where((F.col("topic_dir") == _folder_name(topic)) & (F.col("topic") == topic))
+
+
 def _with_folder_columns(headers: str) -> str:
     return ", ".join(filter(None, (STORED_SCHEMA, headers, "commit bigint, topic_dir string")))
 
@@ -305,7 +335,7 @@ def _write(records: DataFrame, headers: str, only_topic: str | None, draft: Fold
 
 def _decode(stored: DataFrame, headers: str, topic: str | None, starts: dict[str, int]) -> DataFrame:
     if topic is not None:
-        stored = stored.where((F.col("topic_dir") == _folder_name(topic)) & (F.col("topic") == topic))
+        stored = _of_topic(stored, topic)
     for name, start in starts.items():
         if topic in (None, name):
             visible = F.col("commit") >= start

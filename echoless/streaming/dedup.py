@@ -59,7 +59,7 @@ class DedupJob(TopicJob):
         event_id: Extractor | None = None,
     ):
         super().__init__(spark, state_path, outputs)
-        self.source, self.keep_changelog, self.event_id = source, keep_changelog, event_id
+        self.source, self.keep_changelog, self.event_id = self.paced(source), keep_changelog, event_id
         self.rule = rule if event_id is None else replace(rule, event_id="extracted_id")
 
     def stream(self) -> DataFrame:

@@ -8,6 +8,7 @@ cut short is therefore run again with the same outcome, and whatever it had writ
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from echoless.session import MICRO_BATCH_SETTINGS
 from echoless.sources.cache import Cache
 from echoless.sources.folders import Folder, Location
-from echoless.sources.topics import Topic, WriteId
+from echoless.sources.topics import FolderTopic, Source, Topic, WriteId
+from echoless.streaming.backlog import PacedTopic
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -40,6 +42,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, state_path: Location):
         self.spark = spark
         self._runs = Folder(spark, str(state_path))
+        self._paced: list[PacedTopic] = []
         self._enter_run(max(self._runs.numbers("run"), default=0))
 
     @abstractmethod
@@ -50,12 +53,37 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, batch: MicroBatch) -> None:
         """Handle one micro-batch, in a way that is safe to repeat."""
 
+    def paced(self, source: Source) -> Source:
+        """The source as this job should read it: a folder topic then gives its backlog in steps of ``rowsPerBatch``."""
+        if not isinstance(source, FolderTopic):
+            return source
+        self._paced.append(PacedTopic(source))
+        return self._paced[-1]
+
     def start(self, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Follow the input until the returned query is stopped."""
+        """Follow the input until the returned query is stopped. A backlog is first worked down to its last step."""
+        self._catch_up()
         return self._start(processingTime=interval)
 
     def run_available(self) -> None:
         """Process the input that is there now, then return."""
+        self._catch_up()
+        self._run_once()
+
+    def _catch_up(self) -> None:
+        progress = {topic: self.state / f"backlog={number}" for number, topic in enumerate(self._paced)}
+        try:
+            for stops in zip_longest(*(topic.stops(folder) for topic, folder in progress.items())):
+                for topic, stop in zip(progress, stops):
+                    topic.before_commit = stop
+                self._run_once()
+                for topic, folder in progress.items():
+                    topic.note_step(folder)
+        finally:
+            for topic in progress:
+                topic.before_commit = None
+
+    def _run_once(self) -> None:
         query = self._start(availableNow=True)
         try:
             query.awaitTermination()

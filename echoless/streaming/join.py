@@ -59,7 +59,7 @@ class JoinJob(TopicJob):
     ):
         check_window(window_ms)
         super().__init__(spark, state_path, [output])
-        self.left, self.right, self.output = left, right, output
+        self.left, self.right, self.output = self.paced(left), self.paced(right), output
         self.window_ms, self.wait_ms, self.joiner, self.left_outer = window_ms, wait_ms, joiner, left_outer
         self.dedup = dedup and dedup.within("side")
 

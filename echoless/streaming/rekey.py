@@ -20,7 +20,7 @@ class ForwardJob(TopicJob):
 
     def __init__(self, spark: SparkSession, state_path: Location, source: Source, outputs: Sequence[Topic]):
         super().__init__(spark, state_path, outputs)
-        self.source = source
+        self.source = self.paced(source)
 
     def stream(self) -> DataFrame:
         return self.source.stream()
@@ -47,7 +47,8 @@ class RepartitionJob(TopicJob):
         event_id: Extractor | None = None,
     ):
         super().__init__(spark, state_path, [output])
-        self.source, self.output, self.key, self.dedup, self.event_id = source, output, key, dedup, event_id
+        self.source, self.output = self.paced(source), output
+        self.key, self.dedup, self.event_id = key, dedup, event_id
 
     def stream(self) -> DataFrame:
         return self.source.stream()

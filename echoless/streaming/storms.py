@@ -25,7 +25,7 @@ class StormAlertJob(StreamJob):
         rule: StormRule = StormRule(),
     ):
         super().__init__(spark, state_path)
-        self.source, self.rule, self._alerts = source, rule, Folder(spark, str(alerts_path))
+        self.source, self.rule, self._alerts = self.paced(source), rule, Folder(spark, str(alerts_path))
 
     def stream(self) -> DataFrame:
         return self.source.stream().select("rec_value", *ARRIVAL_ORDER).where("rec_value IS NOT NULL")

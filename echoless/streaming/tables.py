@@ -27,7 +27,7 @@ class TableJob(StreamJob):
 
     def __init__(self, spark: SparkSession, state_path: Location, source: Source, table_path: Location):
         super().__init__(spark, state_path)
-        self.source = source
+        self.source = self.paced(source)
         self.table = KeyedTable(spark, table_path, self.schema, self.merge)
 
     @abstractmethod

@@ -3,6 +3,7 @@
 import random
 import threading
 from collections import Counter
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -13,14 +14,16 @@ from echoless.cli import follow
 from echoless.functions.time import DAY_MS, HOUR_MS
 from echoless.model import PAIR_HEADERS, SOURCE_HEADERS
 from echoless.operators.storms import StormRule, storm_onsets
+from echoless.settings import ROWS_PER_BATCH
 from echoless.sources.folders import Folder
 from echoless.sources.tables import SCHEMAS
+from echoless.sources.topics import WriteId
 from echoless.streaming.ingest import WireIngestJob
 from echoless.streaming.ledger import expired_state
 from echoless.streaming.storms import StormAlertJob
 from echoless.streaming.tables import CountByValueJob, LatestByKeyJob
 from tests import brute_force
-from tests.support import Feed, Record, bag, frame, log_of, rows_of, unreadable
+from tests.support import Feed, Record, bag, frame, log_of, rows_of, setting, unreadable
 
 
 @pytest.fixture
@@ -69,6 +72,36 @@ def test_a_stop_between_the_two_writes_loses_and_doubles_nothing(spark, tmp_path
     assert sorted(row.event_ts for row in rows_of(job.changelog())) == [0, 0, 1000, 151_000]
 
 
+def test_a_backlog_comes_in_steps_of_whole_commits_even_across_a_crash(spark, tmp_path, store):
+    source, log = store.topic("input"), log_of(*((value, 0) for value in "abacbdeafgah"))
+
+    def job():
+        return DedupJob(spark, tmp_path / "state", source, [store.topic("output")], DedupRule())
+
+    for start, end in pairwise([0, 1, 3, 8, 10]):
+        source.forward(frame(spark, log[start:end]), WriteId("loader", start))
+    with setting(spark, ROWS_PER_BATCH, 3):
+        run_and_crash_before_saving_progress(job())
+        job().run_available()
+        source.forward(frame(spark, log[10:]), WriteId("loader", 10))
+        job().run_available()
+    assert Counter(row.batch for row in rows_of(job().changelog())) == {0: 3, 1: 5, 2: 2, 3: 2}
+    assert sorted(row.offset_no for row in rows_of(store.topic("output").read())) == [0, 1, 3, 5, 6, 8, 9, 11]
+
+
+def test_a_join_works_off_backlogs_of_different_lengths_before_it_follows(spark, tmp_path, store):
+    left, right, output = store.topic("left"), store.topic("right"), store.topic("joined", PAIR_HEADERS)
+    for topic, count in ((left, 3), (right, 2)):
+        for record in log_of(*[("v", 0)] * count):
+            topic.forward(frame(spark, [record]), WriteId(topic.name, record.offset_no))
+    with setting(spark, ROWS_PER_BATCH, 1):
+        query = JoinJob(spark, tmp_path / "state", left, right, output).start("100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    assert query.recentProgress[0].batchId == 2
+    assert bag(output.read().select("left_offset", "right_offset")) == Counter(product(range(3), range(2)))
+
+
 def test_expired_sightings_are_forgotten(spark, tmp_path, store, feed):
     job = DedupJob(spark, tmp_path / "state", feed, [store.topic("output")], ARRIVAL_RULE, keep_changelog=False)
     for offset, arrival in enumerate([0, HOUR_MS + 1, 2 * HOUR_MS + 1, 4 * HOUR_MS]):
