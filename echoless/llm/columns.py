@@ -30,10 +30,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def first_per_key(rows: DataFrame, key: str, order: Column | None = None) -> DataFrame:
-    """One row of each key. Each task sends on only its own first row, so a frequent key crowds no task."""
+def first_per_key(rows: DataFrame, key: str, order: Column | None = None, count: int = 1) -> DataFrame:
+    """The first ``count`` rows of each key. Each task sends on only its own, so a frequent key crowds no task."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(key if order is None else order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
 def with_partition_start(rows: DataFrame, size: Column) -> DataFrame:

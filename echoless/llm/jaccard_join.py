@@ -7,7 +7,9 @@ product. Each candidate pair lies in exactly one tile, however many bands it agr
 
 A small group of near copies is a single tile. A crowd of them is first compared with its most central text. Those
 that are close enough to it form a core, which the triangle inequality shows to be linked throughout, so tiles within
-a core are skipped. The rest of the crowd is cut into tiles, each of which returns only one row for each text.
+a core are skipped. If much of a crowd lies in no core, as with pages that only share a template, those of its texts
+that have enough rare n-grams leave it and meet only the other holders of these. What remains is cut into tiles, each
+of which returns only one row for each text.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from echoless.llm.arrays import changes, distinct, factorize, list_array, mix, offsets_of, owners
 from echoless.llm.columns import digest_of, first_per_key, ids_and_texts, text_of
+from echoless.llm.prefix_filter import regroup_by_rare_ngrams
 from echoless.llm.scratch import Scratch, store
 from echoless.llm.tasks import Columns, map_groups, map_slices
 from echoless.llm.texts import Texts, shingles
@@ -125,17 +128,9 @@ class _SelfJoin:
 
         postings = self.texts.select("node", "weight", F.explode("buckets").alias("bucket"))
         self._crowds = find_crowds(postings, ["bucket"])
-        loads = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
-        shared = self._by_bucket(postings.drop("weight"), loads.where("size > 1"))
-        nodes = shared.groupBy("node").agg(
-            F.collect_list(F.struct("load", "bucket")).alias("shared"), F.sum("load").alias("centrality")
-        )
-        home = F.array_max("shared")
-        part = F.pmod(F.xxhash64("node"), F.ceil(home["load"] / similarity.block_weight))
-        nodes = nodes.withColumn("block", F.xxhash64(home["bucket"], part))
-        named = self.texts.select("node", "representative", "copies", _row_key("digest", "representative"))
+        named = self.texts.select("node", "weight", "representative", "copies", _row_key("digest", "representative"))
         contents = first_per_key(documents.select(_row_key("digest", "doc_id"), "text"), "key")
-        self._candidates = scratch.store(nodes.join(named, "node").join(contents, "key").drop("key"))
+        self._candidates = scratch.store(self._in_blocks(postings).join(named, "node").join(contents, "key").drop("key"))
 
     def classes(self, core_similarity: float) -> DataFrame:
         """Each text's ``digest``, ``representative`` and ``n_links``, and the ``leader`` of its class."""
@@ -162,9 +157,7 @@ class _SelfJoin:
 
     def meetings(self, cores: DataFrame | None = None) -> DataFrame:
         """For each ``node``: its ``block``, and its ``partners``, the blocks in its buckets but not in its core."""
-        nodes = self._candidates.withColumn("core", F.lit(NO_CORE))
-        if cores is not None:
-            nodes = self._candidates.join(cores.select("node", "core"), "node", "left").fillna({"core": NO_CORE})
+        nodes = _with_core(self._thinned(cores) if self._has_crowds else self._candidates, cores)
         block = F.xxhash64("block", "core").alias("block")
         members = nodes.select("node", F.explode("shared.bucket").alias("bucket"), "core", block)
         present = members.drop("node").distinct().toDF("bucket", "other_core", "other_block")
@@ -184,12 +177,51 @@ class _SelfJoin:
         )
         return map_groups(tiles, "tile", lambda tile: report(tile, *_links(similarity, tile)), schema)
 
+    def _in_blocks(self, postings: DataFrame) -> DataFrame:
+        """Each ``node`` that shares a bucket: the ``shared`` ones with their loads, its ``centrality`` and ``block``."""
+        loads = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
+        shared = self._by_bucket(postings.drop("weight"), loads.where("size > 1"))
+        nodes = shared.groupBy("node").agg(
+            F.collect_list(F.struct("load", "bucket")).alias("shared"), F.sum("load").alias("centrality")
+        )
+        home = F.array_max("shared")
+        part = F.pmod(F.xxhash64("node"), F.ceil(home["load"] / self._similarity.block_weight))
+        return nodes.withColumn("block", F.xxhash64(home["bucket"], part))
+
+    def _in_crowds(self) -> DataFrame:
+        """The candidates that have ``overfull`` buckets, which fill more than a block."""
+        overfull = F.filter("shared", lambda bucket: bucket["load"] > self._similarity.block_weight)
+        return self._candidates.withColumn("overfull", overfull).where(F.size("overfull") > 0)
+
+    @cached_property
+    def _has_crowds(self) -> bool:
+        return not self._in_crowds().isEmpty()
+
+    def _thinned(self, cores: DataFrame | None) -> DataFrame:
+        """The candidates in blocks, after those with enough rare n-grams have left the loose buckets.
+
+        A bucket is loose if it is overfull even without the texts that are in a core.
+        """
+        crowded, keep = self._in_crowds(), self._scratch.store
+        strays = _with_core(crowded, cores).where(F.col("core") == NO_CORE).select("weight", F.inline("overfull"))
+        is_loose = (F.sum("weight") > self._similarity.block_weight).alias("is_loose")
+        loose = keep(strays.groupBy("bucket").agg(is_loose).where("is_loose"))
+        if loose.isEmpty():
+            return self._candidates
+        postings = self._candidates.select("node", F.explode("shared.bucket").alias("bucket"))
+        postings = keep(self._by_bucket(postings, loose, how="left"))
+        texts = crowded.select("node", "text").join(postings.where("is_loose"), "node", "left_semi")
+        ngrams = map_slices(texts, partial(_list_ngrams, self._similarity), "node long, size int, ngram long")
+        leaving, added = regroup_by_rare_ngrams(ngrams, self._similarity.threshold, self._scratch)
+        staying = postings.join(leaving.withColumn("is_loose", F.lit(True)), ["node", "is_loose"], "left_anti")
+        postings = staying.drop("is_loose").unionByName(added).join(self._candidates.select("node", "weight"), "node")
+        return keep(self._in_blocks(keep(postings)))
+
     def _cores(self, threshold: float) -> DataFrame | None:
         """Each ``node`` of a crowd that is so similar to a central text, its ``core``. None if there is no crowd."""
-        overfull = F.filter("shared", lambda bucket: bucket["load"] > self._similarity.block_weight)
-        crowded = self._candidates.select("node", "block", "centrality", F.inline(overfull))
-        if crowded.isEmpty():
+        if not self._has_crowds:
             return None
+        crowded = self._in_crowds().select("node", "block", "centrality", F.inline("overfull"))
         centres = crowded.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
         chosen = self._by_bucket(crowded, centres).groupBy("node", "block").agg(F.max("centre")["node"].alias("core"))
         # A centre is a block of its own, named by its node. The others are negative, which puts them on the left.
@@ -199,8 +231,14 @@ class _SelfJoin:
         similarity = replace(self._similarity, threshold=threshold)
         return self._scratch.store(self.compare(meetings, similarity, _list_core, "node long, copies long, core long"))
 
-    def _by_bucket(self, members: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
-        return lookup_join(members, lookup, ["bucket", *keys], ["node"], crowds=self._crowds)
+    def _by_bucket(self, members: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+        return lookup_join(members, lookup, ["bucket", *keys], ["node"], how, crowds=self._crowds)
+
+
+def _with_core(nodes: DataFrame, cores: DataFrame | None) -> DataFrame:
+    if cores is None:
+        return nodes.withColumn("core", F.lit(NO_CORE))
+    return nodes.join(cores.select("node", "core"), "node", "left").fillna({"core": NO_CORE})
 
 
 def _row_key(digest: str | Column, doc_id: str) -> Column:
@@ -225,11 +263,22 @@ def _sign(similarity: Similarity, bands: int, rows: int, documents: pa.RecordBat
     return documents["doc_id"], documents["digest"], np.diff(offsets) + TEXT_WEIGHT, buckets
 
 
+def _ngram_sets(similarity: Similarity, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the different n-grams, and in their order each pair of an n-gram's number and a text with it."""
+    hashes, offsets = similarity.ngrams(texts)
+    different, numbers = factorize(hashes)
+    return different, *np.divmod(distinct(numbers * len(texts) + owners(offsets)), len(texts))
+
+
+def _list_ngrams(similarity: Similarity, texts: pa.RecordBatch) -> Columns:
+    hashes, ngram, text = _ngram_sets(similarity, texts["text"])
+    return texts["node"].take(text), np.bincount(text)[text], hashes[ngram].view(np.int64)
+
+
 def _links(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The similar pairs of rows from the two blocks of a tile, or from its only one."""
     count = len(tile)
-    hashes, offsets = similarity.ngrams(tile["text"].combine_chunks())
-    ngram, text = np.divmod(distinct(factorize(hashes)[1] * count + owners(offsets)), count)
+    _, ngram, text = _ngram_sets(similarity, tile["text"].combine_chunks())
     sizes = np.bincount(text, minlength=count)
     is_shared = np.bincount(ngram)[ngram] > 1
     column, text = np.cumsum(changes(ngram[is_shared])) - 1, text[is_shared]

@@ -6,6 +6,7 @@ import pytest
 
 from echoless.llm import Similarity, drop_near_duplicates, queries, similar_pairs, similarity_classes
 from echoless.llm.jaccard_join import _SelfJoin
+from echoless.llm.prefix_filter import RARE_HOLDERS, regroup_by_rare_ngrams
 from echoless.llm.scratch import Scratch
 from tests.llm.corpora import documents, prose, run_sql, runs_of, spaced_words, tally, with_odd_rows
 
@@ -79,6 +80,37 @@ def test_a_crowd_is_cut_into_tiles_and_none_is_needed_within_its_core(spark):
         assert cores.count() == 200 and join.meetings(cores).isEmpty()
 
 
+def test_pages_that_only_share_a_template_are_not_compared_and_no_link_is_lost(spark):
+    def page(name, n_words):
+        return " ".join([*NUMBERED[:104], *(f"{name}-{place}" for place in range(n_words))])
+
+    unrelated = [page(number, 35) for number in range(400)]
+    twins = [page(number, 33) for number in range(10)]
+    # With 25 words of its own a page is just linked with the bare template, and with 26 it may leave the crowd.
+    borderline = [page("edge", 0), page("edge", 25), page("edge", 26), page("other", 25), page("another", 26)]
+    texts, similarity = [*unrelated, *twins, *borderline], Similarity(block_weight=3_000)
+    n_links = Counter(text for pair in brute_force_links(texts) for text in pair)
+    with Scratch() as scratch:
+        join = _SelfJoin(documents(spark, list(enumerate(texts))), similarity, scratch)
+        assert sum(len(row.partners) for row in join.meetings().collect()) < 40
+        found = join.classes(core_similarity=0.9).select("representative", "n_links")
+        assert tally(found) == Counter((doc_id, n_links[text]) for doc_id, text in enumerate(texts))
+
+
+def test_a_text_that_leaves_its_crowd_still_meets_every_partner(spark):
+    chance = random.Random(0)
+    stocks = [range(start, start + 12) for start in range(100, 400, 10)]
+    sets = [{*range(20), *chance.sample(chance.choice(stocks), chance.randrange(12))} for _ in range(3 * RARE_HOLDERS)]
+    rows = [(node, len(ngrams), ngram) for node, ngrams in enumerate(sets) for ngram in ngrams]
+    with Scratch() as scratch:
+        regrouped = regroup_by_rare_ngrams(spark.createDataFrame(rows, "node long, size int, ngram long"), 0.8, scratch)
+        leaving, postings = (table.collect() for table in regrouped)
+    buckets = [{bucket for holder, bucket in postings if holder == node} for node in range(len(sets))]
+    assert {node for (node,) in leaving} == {node for node, ngrams in enumerate(sets) if len(ngrams) > 25}
+    links = [(a, b) for (a,) in leaving for b, other in enumerate(sets) if len(sets[a] & other) / len(sets[a]) >= 0.8]
+    assert len(links) > 2 * len(leaving) and all(buckets[a] & buckets[b] for a, b in links)
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.5, 0.99), (0.95, 0.9), (1, 0.9)])
 def test_the_banding_reaches_the_recall_with_the_most_rows(threshold, recall):
     bands, rows = Similarity(threshold=threshold, recall=recall).banding()
