@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from echoless.llm.arrays import factorize, mix, offsets_of, ranges
 from echoless.llm.columns import text_of
+from echoless.llm.model_files import load_arrays, save_arrays
 from echoless.llm.tasks import Columns, column_function, map_partitions
 from echoless.llm.texts import LETTER, MARK, Texts, character_kinds, code_points, window_hashes
+from echoless.sources.folders import Location
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
@@ -115,6 +117,18 @@ class LanguageProfiles:
         languages = tuple(table["lang"][:: space.dimensions].to_pylist())
         return cls(space, languages, table["weight"].to_numpy().reshape(-1, space.dimensions))
 
+    def save(self, spark: SparkSession, path: Location) -> None:
+        """Write the profiles to a folder that holds none yet."""
+        arrays = {"languages": self.languages, "prototypes": self.prototypes, **asdict(self.space)}
+        save_arrays(spark, path, "language_profiles", **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: Location) -> LanguageProfiles:
+        """The profiles that were saved in a folder."""
+        arrays = load_arrays(spark, path, "language_profiles")
+        languages, prototypes = tuple(arrays.pop("languages").tolist()), arrays.pop("prototypes")
+        return cls(ProfileSpace(**arrays), languages, prototypes)
+
     def identify(self, text: str | Column = "text") -> Column:
         """A struct of the nearest language, ``lang``, and its cosine cut off below 0, ``score``.
 

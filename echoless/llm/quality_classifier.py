@@ -7,7 +7,7 @@ throughout the corpus (Kanerva, Kristoferson and Holst, 2000). Words keep their
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from echoless.llm.arrays import distinct, from_varints, list_array, mix, owners, to_varints
 from echoless.llm.columns import ids_and_texts, text_of
+from echoless.llm.model_files import load_arrays, save_arrays
 from echoless.llm.network import Network
 from echoless.llm.tasks import Columns, column_function, groups, map_partitions, map_slices
 from echoless.llm.texts import Texts
+from echoless.sources.folders import Location
 
 # Words share this many rows by their hash, so the vectors have the same size for any corpus.
 SLOTS = 1 << 16
@@ -106,6 +108,17 @@ class QualityClassifier:
         network = Network.fit(features[~aside], targets[~aside])
         return cls(vectors, network.calibrated(features[aside], targets[aside]))
 
+    def save(self, spark: SparkSession, path: Location) -> None:
+        """Write the classifier to a folder that holds none yet."""
+        save_arrays(spark, path, "quality_classifier", vectors=self.vectors.table, **asdict(self.network))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: Location) -> QualityClassifier:
+        """The classifier that was saved in a folder."""
+        arrays = load_arrays(spark, path, "quality_classifier")
+        vectors = WordVectors(arrays.pop("vectors"))
+        return cls(vectors, Network(**arrays))
+
     def score(self, text: str | Column = "text") -> Column:
         """The probability of quality 1, from the whole text alone. Null and empty texts are pooled to zeros."""
         shared = SparkSession.active().sparkContext.broadcast(self)

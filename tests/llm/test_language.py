@@ -45,6 +45,15 @@ def test_only_wanted_languages_that_are_near_enough_stay(spark, profiles):
     assert tally(keep_languages(table, profiles, wanted=["hard"])) == tally(table.where("doc_id = 1"))
 
 
+def test_saved_profiles_judge_like_the_fitted_ones_and_are_not_overwritten(spark, profiles, tmp_path):
+    profiles.save(spark, tmp_path)
+    loaded, table = LanguageProfiles.load(spark, tmp_path), documents(spark, with_odd_rows([]))
+    assert loaded.space == profiles.space
+    assert tally(table.select(loaded.identify())) == tally(table.select(profiles.identify()))
+    with pytest.raises(FileExistsError):
+        profiles.save(spark, tmp_path)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = LanguageProfiles.fit(documents(spark, [(1, "same text", "b"), (2, "same text", "a")], LANG))
     assert documents(spark, [(1, "Same text")]).select(twins.identify()).first()[0] == ("a", 1)
