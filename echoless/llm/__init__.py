@@ -9,7 +9,17 @@ from echoless.llm.language import LanguageProfiles, ProfileSpace, keep_languages
 from echoless.llm.ngram_model import NgramModel
 from echoless.llm.packing import assemble_sequences, pack_documents
 from echoless.llm.quality_classifier import QualityClassifier
-from echoless.llm.quality_rules import Policy, Rule, ablate_rules, apply_policy, compare_policies, mask_of, rule_ledger
+from echoless.llm.quality_rules import (
+    Policy,
+    Rule,
+    ablate_rules,
+    apply_policy,
+    compare_policies,
+    mask_of,
+    read_ledger,
+    rule_ledger,
+    write_ledger,
+)
 from echoless.llm.repeats import remove_repeats
 from echoless.llm.sanitization import PrivacyPolicy, sanitize, with_sanitized
 from echoless.llm.token_files import TokenFiles, write_token_files
@@ -37,6 +47,7 @@ __all__ = [
     "mask_of",
     "pack_documents",
     "questions_and_answers",
+    "read_ledger",
     "remove_repeats",
     "rule_ledger",
     "sanitize",
@@ -44,5 +55,6 @@ __all__ = [
     "similarity_classes",
     "with_leaks",
     "with_sanitized",
+    "write_ledger",
     "write_token_files",
 ]

@@ -5,13 +5,14 @@ Everything here is built from Spark's own functions. Most limits follow Rae et a
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoless.llm.columns import ids_and_texts, let
+from echoless.sources.folders import Folder, Location, work_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -108,10 +109,29 @@ def rule_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
         "n_repeat_words": let(F.col("words"), _words_in_repeats),
     }
     measured = parts.select("doc_id", *(value.cast("long").alias(name) for name, value in measurements.items()))
+    # A filter on the verdicts would otherwise be pushed below this, and measure each text again for every rule.
+    measured = measured.select(F.inline(F.array(F.struct("*"))))
     bits = (F.when(F.expr(rule.fails), 1 << rule.bit).otherwise(0).cast("long") for rule in rules)
     return measured.withColumn("failures", reduce(lambda a, b: a.bitwiseOR(b), bits, F.lit(0).cast("long")))
 
 
+def write_ledger(documents: DataFrame, path: Location | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Store the ``rule_ledger`` with its rules in a new shared folder, by default a scratch one, and read it back."""
+    folder = work_folder(documents.sparkSession, path)
+    if not (folder / "entries").publish(rule_ledger(documents, rules), {"rules": list(map(asdict, rules))}):
+        raise FileExistsError(f"{folder} already holds a ledger")
+    return read_ledger(documents.sparkSession, folder, rules)
+
+
+def read_ledger(spark: SparkSession, path: Location, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """A stored ledger. It must have been made with all of ``rules``, or a bit that is not set would pass for a verdict."""
+    entries = Folder(spark, str(path)) / "entries"
+    stored = entries.note()["rules"]
+    if unknown := [rule.name for rule in rules if asdict(rule) not in stored]:
+        raise ValueError(f"the ledger in {path} was made without, or with another version of: {', '.join(unknown)}")
+    return spark.read.parquet(entries.path)
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """The ledger with the policy's verdict, ``kept``, and its ``policy_version``."""
     return ledger.withColumns({"kept": policy.keeps(), "policy_version": F.lit(policy.version)})

@@ -10,7 +10,7 @@ from echoless.llm.language import LanguageProfiles
 from echoless.llm.ngram_model import NgramModel
 from echoless.llm.packing import pack_documents
 from echoless.llm.quality_classifier import QualityClassifier
-from echoless.llm.quality_rules import BASE_POLICY, apply_policy, rule_ledger
+from echoless.llm.quality_rules import BASE_POLICY, apply_policy, write_ledger
 from echoless.llm.repeats import remove_repeats
 from echoless.llm.sanitization import with_sanitized
 from echoless.llm.token_files import write_token_files
@@ -151,7 +151,7 @@ FROM measured
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measurements and failure bits, and its verdicts under the base and the current policy."""
-    return apply_policy(rule_ledger(read_table(spark, folder))).select(
+    return apply_policy(write_ledger(read_table(spark, folder))).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~BASE_POLICY.keeps()).alias("base_failed"),
         *("kept", "failures", "policy_version"),

@@ -6,7 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from echoless.llm import QualityClassifier, ablate_rules, apply_policy, compare_policies, queries, rule_ledger
+from echoless.llm import (
+    QualityClassifier,
+    ablate_rules,
+    apply_policy,
+    compare_policies,
+    queries,
+    read_ledger,
+    rule_ledger,
+    write_ledger,
+)
 from echoless.llm.network import Network
 from echoless.llm.quality_classifier import WordVectors
 from echoless.llm.quality_rules import BASE_POLICY, CURRENT_POLICY, RULES, Policy, Rule, mask_of
@@ -82,8 +91,25 @@ def test_own_rules_run_without_python_or_a_shuffle(spark, sample_folder):
     assert verdicts.where("kept").selectExpr("min(n_words) >= 500").first()[0]
 
 
+def test_filtering_by_the_verdict_measures_no_text_again(spark, sample_folder):
+    verdicts = apply_policy(rule_ledger(queries.read_table(spark, sample_folder)))
+    whole, kept = (rows._jdf.queryExecution().optimizedPlan().toString() for rows in (verdicts, verdicts.where("kept")))
+    assert whole.count("regexp_extract_all") == kept.count("regexp_extract_all") > 0
+
+
+def test_a_stored_ledger_is_read_only_under_the_rules_that_made_it(spark, tmp_path):
+    table = documents(spark, [(1, GOOD), (2, None)])
+    write_ledger(table, tmp_path)
+    assert tally(read_ledger(spark, tmp_path, RULES[:2])) == tally(rule_ledger(table))
+    with pytest.raises(ValueError, match="too_few_words"):
+        read_ledger(spark, tmp_path, [Rule(0, "too_few_words", "n_words < 20")])
+    with pytest.raises(FileExistsError):
+        write_ledger(table, tmp_path)
+
+
 def test_an_empty_table_has_an_empty_ledger(spark):
     assert ablate_rules(rule_ledger(documents(spark, []))).collect() == []
+    assert apply_policy(write_ledger(documents(spark, []))).collect() == []
 
 
 def test_the_verdicts_equal_their_sql(spark, sample_folder, tmp_path):
@@ -121,6 +147,14 @@ def test_the_classifier_takes_odd_rows_and_odd_labels(spark):
     assert np.ptp([score for _, text, score in scores if not text]) < 1e-9
 
 
+def test_a_saved_classifier_scores_like_the_fitted_one(spark, tmp_path):
+    table = documents(spark, [(number, prose(number, 30, "hard" if number % 2 else "soft")) for number in range(40)])
+    fitted = QualityClassifier.fit(table, table.selectExpr("doc_id", "doc_id % 2 AS quality"))
+    fitted.save(spark, tmp_path)
+    scores = np.array(table.select(fitted.score(), QualityClassifier.load(spark, tmp_path).score()).collect())
+    assert fitted.network.temperature != 1 and np.ptp(scores) > 0.5 and (scores[:, 0] == scores[:, 1]).all()
+
+
 def test_without_examples_every_score_is_a_half(spark):
     classifier = QualityClassifier.fit(documents(spark, []), spark.createDataFrame([], "doc_id long, quality int"))
     assert tally(documents(spark, [(1, "text"), (2, None)]).select(classifier.score())) == {(0.5,): 2}
