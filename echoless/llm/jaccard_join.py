@@ -37,6 +37,8 @@ from echoless.operators.skew import find_crowds, lookup_join
 TEXT_WEIGHT = 400
 CELLS_PER_PRODUCT = 1 << 22
 NO_CORE = -1
+# Up to this many blocks in a bucket, comparing its tiles costs less than listing its n-grams.
+CHEAP_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -178,7 +180,7 @@ class _SelfJoin:
         return map_groups(tiles, "tile", lambda tile: report(tile, *_links(similarity, tile)), schema)
 
     def _in_blocks(self, postings: DataFrame) -> DataFrame:
-        """Each ``node`` that shares a bucket: the ``shared`` ones with their loads, its ``centrality`` and ``block``."""
+        """Each ``node`` that shares a bucket: those ``shared`` with their loads, its ``centrality`` and ``block``."""
         loads = postings.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
         shared = self._by_bucket(postings.drop("weight"), loads.where("size > 1"))
         nodes = shared.groupBy("node").agg(
@@ -204,10 +206,10 @@ class _SelfJoin:
         """
         crowded, keep = self._in_crowds(), self._scratch.store
         strays = _with_core(crowded, cores).where(F.col("core") == NO_CORE).select("weight", F.inline("overfull"))
-        is_loose = (F.sum("weight") > self._similarity.block_weight).alias("is_loose")
-        loose = keep(strays.groupBy("bucket").agg(is_loose).where("is_loose"))
-        if loose.isEmpty():
+        sizes = keep(strays.groupBy("bucket").agg((F.sum("weight") / self._similarity.block_weight).alias("blocks")))
+        if sizes.where(F.col("blocks") > CHEAP_BLOCKS).isEmpty():
             return self._candidates
+        loose = sizes.where("blocks > 1").select("bucket", F.lit(True).alias("is_loose"))
         postings = self._candidates.select("node", F.explode("shared.bucket").alias("bucket"))
         postings = keep(self._by_bucket(postings, loose, how="left"))
         texts = crowded.select("node", "text").join(postings.where("is_loose"), "node", "left_semi")

@@ -16,7 +16,7 @@ RARE_HOLDERS = 64
 
 
 def regroup_by_rare_ngrams(ngrams: DataFrame, threshold: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Each ``node`` that may leave its crowd, and the postings, ``node`` and ``bucket``, in which it meets all partners.
+    """Each ``node`` that may leave its crowd, and the postings (``node``, ``bucket``) that hold all its partners.
 
     ``ngrams`` has a row for each different ``ngram`` of each ``node``, with the number of these as ``size``.
     """

@@ -124,7 +124,7 @@ def write_ledger(documents: DataFrame, path: Location | None = None, rules: Sequ
 
 
 def read_ledger(spark: SparkSession, path: Location, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A stored ledger. It must have been made with all of ``rules``, or a bit that is not set would pass for a verdict."""
+    """A stored ledger. It must have been made with all of ``rules``, or an unset bit would pass for a verdict."""
     entries = Folder(spark, str(path)) / "entries"
     stored = entries.note()["rules"]
     if unknown := [rule.name for rule in rules if asdict(rule) not in stored]:
