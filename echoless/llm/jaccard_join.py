@@ -132,7 +132,8 @@ class _SelfJoin:
         self._crowds = find_crowds(postings, ["bucket"])
         named = self.texts.select("node", "weight", "representative", "copies", _row_key("digest", "representative"))
         contents = first_per_key(documents.select(_row_key("digest", "doc_id"), "text"), "key")
-        self._candidates = scratch.store(self._in_blocks(postings).join(named, "node").join(contents, "key").drop("key"))
+        nodes = self._in_blocks(postings).join(named, "node")
+        self._candidates = scratch.store(nodes.join(contents, "key").drop("key"))
 
     def classes(self, core_similarity: float) -> DataFrame:
         """Each text's ``digest``, ``representative`` and ``n_links``, and the ``leader`` of its class."""
