@@ -1,7 +1,7 @@
 """Removing personal data, and the words that would give it away (Sánchez and Batet, "C-sanitized", 2016).
 
 The protected entities are the direct identifiers in the texts and any names that the caller lists. Of N documents,
-let n(c) hold entity c, n(t) hold term t, and n(c, t) hold t near c. The entity carries log(N / n(c)) of information,
+let n(c) hold entity c, n(t) hold term t, and n(c, t) hold both. The entity carries log(N / n(c)) of information,
 and the term reveals log(n(c, t) N / (n(c) n(t))) of it. Their ratio, the disclosure, is 1 if the term always points
 to the entity and at most 0 if it says nothing.
 """
@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +28,6 @@ from echoless.operators.skew import lookup_join
 
 SPAN_KINDS = (*KINDS, "name", "generalised", "removed")
 SANITIZED = "struct<text:string,spans:array<struct<kind:string,start:long,end:long>>>"
-# Corpus counts are needed only for terms that recur near an entity. A filter of this many bits spares most others.
-FILTER_BITS = 1 << 24
 TERMS_PER_TALLY = 1 << 18
 
 
@@ -38,15 +35,14 @@ TERMS_PER_TALLY = 1 << 18
 class PrivacyPolicy:
     """What is protected, and how much a word may reveal.
 
-    A term is a word in lower case, or its generalisation, the first ``stem_letters`` letters. It is near an entity
-    within ``context_words`` words. It is revealing if its disclosure exceeds ``max_disclosure`` and it is near the
-    entity in ``min_support`` different texts: a single meeting is no evidence, however often it is copied. ``names``
-    are matched as whole words in any case.
+    A term is a word in lower case, or its generalisation, the first ``stem_letters`` letters. It meets an entity in
+    every text that holds both, however far apart. It is revealing if its disclosure exceeds ``max_disclosure`` and it
+    meets the entity in ``min_support`` different texts: a single meeting is no evidence, however often it is copied.
+    ``names`` are matched as whole words in any case.
     """
 
     max_disclosure: float = 0.8
     min_support: int = 2
-    context_words: int = 10
     stem_letters: int = 3
     names: tuple[str, ...] = ()
 
@@ -64,9 +60,9 @@ class PrivacyPolicy:
 def with_sanitized(documents: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
     """Each row of ``documents`` as the struct ``row``, with its sanitised ``text`` and the ``spans`` that were changed.
 
-    An entity becomes a tag such as ``[EMAIL]``. A word that reveals an entity near it is generalised throughout that
-    document, to its stem and an asterisk, or removed if the stem is revealing too. Documents without an entity stay
-    as they are and are not shuffled. Spans count code points of the original and are ordered by start, then kind.
+    An entity becomes a tag such as ``[EMAIL]``. A word that reveals an entity is generalised in every document that
+    holds the entity, to its stem and an asterisk, or removed if the stem is revealing too. Documents without an entity
+    stay as they are and are not shuffled. Spans count code points of the original and are ordered by start, then kind.
 
     A null text stays null and an empty one empty, both without spans. Long texts are read to their end. Every row
     counts as a document, also if it is repeated or has no ``doc_id``. Other columns may have any name, and an empty
@@ -79,13 +75,15 @@ def with_sanitized(documents: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()
 
     with Scratch() as scratch:
         sources = exposed.select("document", F.xxhash64("row.text").alias("content"), text)
-        schema = "document long, content long, entity string, terms array<long>"
+        schema = "document long, content long, entities array<string>, terms array<long>"
         contexts = map_slices(sources, partial(_contexts, policy), schema)
-        contexts = scratch.store(contexts.withColumn("entity", F.xxhash64("entity")))
-        sightings = contexts.select("document", "entity", F.explode("terms").alias("term"))
-        revealing = _revealing_terms(rows.select(text), contexts, policy, scratch)
-        found = lookup_join(sightings, revealing, ["entity", "term"], ["document"], "left_semi")
-        by_document = store(found.groupBy("document").agg(F.sort_array(F.collect_set("term")).alias("revealing")))
+        contexts = scratch.store(contexts.withColumn("entities", F.transform("entities", lambda e: F.xxhash64(e))))
+        sightings = _sightings(contexts, policy, scratch)
+        revealing = _revealing_terms(rows.select(text), sightings, policy, scratch)
+        found = lookup_join(sightings, revealing, ["entity", "term"], ["content"], "left_semi")
+        by_content = found.groupBy("content").agg(F.sort_array(F.collect_set("term")).alias("revealing"))
+        copies = contexts.select("document", "content").distinct()
+        by_document = store(lookup_join(copies, by_content, ["content"], ["document"]).drop("content"))
 
     sanitized = column_function(partial(_sanitize, policy), SANITIZED, text, F.col("revealing")).alias("sanitized")
     changed = exposed.join(by_document, "document", "left").select("row", sanitized)
@@ -100,14 +98,29 @@ def sanitize(documents: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> D
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _revealing_terms(texts: DataFrame, contexts: DataFrame, policy: PrivacyPolicy, scratch: Scratch) -> DataFrame:
+def _sightings(contexts: DataFrame, policy: PrivacyPolicy, scratch: Scratch) -> DataFrame:
+    """Each ``entity`` and ``term`` of each different text, with the text's ``copies`` and n(c) as ``with_entity``.
+
+    An entity in too few different texts has no revealing term and is left out. Entities that stand in just the same
+    texts have the same counts and go as one, so a recurring list of addresses is not multiplied by its words.
+    """
+    mentions = contexts.select("content", F.explode("entities").alias("entity")).groupBy("content", "entity").count()
+    alike = F.struct(F.bit_xor("content").alias("entity"), F.sum("count").alias("with_entity"))
+    entities = mentions.groupBy("entity").agg(alike.alias("alike"), F.count("*").alias("support"))
+    supported = lookup_join(mentions, entities.where(F.col("support") >= policy.min_support), ["entity"], ["content"])
+    held = supported.groupBy("content").agg(F.collect_set("alike").alias("entities"))
+    different = contexts.groupBy("content", "terms").agg(F.count("*").alias("copies"))
+    texts = scratch.store(different.join(held, "content")).select("content", "copies", "terms", F.inline("entities"))
+    return texts.withColumn("term", F.explode("terms")).drop("terms")
+
+
+def _revealing_terms(texts: DataFrame, sightings: DataFrame, policy: PrivacyPolicy, scratch: Scratch) -> DataFrame:
     """Each ``entity`` and ``term`` whose disclosure, counted over all texts, is too high."""
-    different = contexts.groupBy("content", "entity", "terms").count().withColumn("term", F.explode("terms"))
-    pairs = different.groupBy("entity", "term").agg(F.sum("count").alias("count"), F.count("*").alias("support"))
+    meetings = sightings.groupBy("entity", "with_entity", "term")
+    pairs = meetings.agg(F.sum("copies").alias("count"), F.count("*").alias("support"))
     pairs = scratch.store(pairs.where(F.col("support") >= policy.min_support))
-    count_terms = partial(_count_terms, policy, _term_filter(pairs))
+    count_terms = partial(_count_terms, policy)
     term_counts = map_partitions(texts, count_terms, "term long, holders long").groupBy("term").sum("holders")
-    pairs = lookup_join(pairs, contexts.groupBy("entity").count().toDF("entity", "with_entity"), ["entity"], ["term"])
     pairs = lookup_join(pairs, term_counts.toDF("term", "with_term"), ["term"], ["entity"])
 
     information = F.log(texts.count() / F.col("with_entity"))
@@ -115,14 +128,6 @@ def _revealing_terms(texts: DataFrame, contexts: DataFrame, policy: PrivacyPolic
     return pairs.where(revealed > policy.max_disclosure * information).select("entity", "term")
 
 
-def _term_filter(pairs: DataFrame) -> Broadcast[np.ndarray]:
-    slots = pairs.select(F.pmod("term", F.lit(FILTER_BITS)).alias("slot"))
-    used = slots.groupBy(F.expr("slot DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    words[used[0].to_numpy()] = used[1].to_numpy()
-    return pairs.sparkSession.sparkContext.broadcast(words)
-
-
 class _Terms:
     """The words of a slice of texts: ``hashes`` has a row for the words themselves and one for their stems."""
 
@@ -139,21 +144,13 @@ class _Terms:
 
 
 def _contexts(policy: PrivacyPolicy, rows: pa.RecordBatch) -> Columns:
-    """The different terms near each different entity of each text."""
-    near: dict[tuple[int, str], list[np.ndarray]] = {}
-    words = _Terms(rows["text"], policy).by_text()
-    for number, (text, (starts, ends, hashes)) in enumerate(zip(rows["text"].to_pylist(), words)):
-        entities = policy.entities(text)
-        outside = _outside(entities, starts, ends)
-        starts, hashes = starts[outside], hashes[:, outside]
-        for entity in entities:
-            place = np.searchsorted(starts, entity.start)
-            window = hashes[:, max(0, place - policy.context_words) : place + policy.context_words]
-            near.setdefault((number, _identity(entity, text)), []).append(window.ravel())
-    terms = [distinct(np.concatenate(windows)) for windows in near.values()]
+    """The different entities and terms of each text that has an entity. All words count, as in ``_count_terms``."""
+    entities = [sorted({_identity(span, text) for span in policy.entities(text)}) for text in rows["text"].to_pylist()]
+    words, chosen = _Terms(rows["text"], policy), np.flatnonzero(list(map(len, entities)))
+    offsets = words.words.offsets
+    terms = [distinct(words.hashes[:, offsets[number] : offsets[number + 1]].ravel()) for number in chosen]
     lists = list_array(offsets_of(list(map(len, terms))), np.concatenate([np.zeros(0, np.int64), *terms]))
-    sources = rows.select(["document", "content"]).take(np.array([number for number, _ in near], np.int64))
-    return *sources.columns, [entity for _, entity in near], lists
+    return *rows.select(["document", "content"]).take(chosen).columns, list(filter(None, entities)), lists
 
 
 def _identity(entity: Span, text: str) -> str:
@@ -168,17 +165,14 @@ def _outside(entities: list[Span], starts: np.ndarray, ends: np.ndarray) -> np.n
     return outside
 
 
-def _count_terms(
-    policy: PrivacyPolicy, wanted: Broadcast[np.ndarray], slices: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    """In how many texts each wanted term occurs, as a word or as a stem. A task's tally is passed on when it is full."""
+def _count_terms(policy: PrivacyPolicy, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """In how many texts each term occurs, as a word or as a stem. A task's tally is passed on when it is full."""
     values = counts = nothing = np.zeros(0, np.int64)
     for rows in slices:
         terms = _Terms(rows["text"], policy)
         hashes, text = terms.hashes.ravel(), np.tile(owners(terms.words.offsets), 2)
-        chosen = np.flatnonzero(wanted.value[(hashes & FILTER_BITS - 1) >> 6] >> (hashes & 63) & 1 == 1)
-        values, term = factorize(np.concatenate([values, hashes[chosen]]))
-        holdings = distinct(term[len(counts) :] * len(rows) + text[chosen]) // len(rows)
+        values, term = factorize(np.concatenate([values, hashes]))
+        holdings = distinct(term[len(counts) :] * len(rows) + text) // len(rows)
         counts = np.pad(counts, (0, len(values) - len(counts))) + np.bincount(holdings, minlength=len(values))
         if len(values) >= TERMS_PER_TALLY:
             yield values, counts

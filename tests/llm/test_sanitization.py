@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,14 +50,11 @@ def brute_force_spans(texts):
     entities, free_words, pairs, with_entity = list(map(brute_force_identifiers, texts)), [], [], Counter()
     for text, own, spans in zip(texts, words, entities):
         free = [word for word in own if all(word[2] <= start or end <= word[1] for _, start, end in spans)]
-        near = {}
-        for kind, start, end in spans:
-            window = [word for word in free if word[1] < start][-10:] + [word for word in free if word[1] >= start][:10]
-            entity = re.sub(r"\D", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower()
-            near.setdefault(entity, set()).update(term for word, _, _ in window for term in (word, word[:3]))
-        with_entity.update(near.keys())
+        values = ((kind, text[start:end].lower()) for kind, start, end in spans)
+        held = {re.sub(r"\D", "", value) if kind in ("card", "phone") else value for kind, value in values}
+        with_entity.update(held)
         free_words.append(free)
-        pairs.append([(entity, term) for entity, terms in near.items() for term in terms])
+        pairs.append({(entity, term) for entity in held for word, _, _ in own for term in (word, word[:3])})
     together = Counter(pair for own in pairs for pair in own)
     support = Counter(pair for own in dict(zip(texts, pairs)).values() for pair in own)
 
@@ -103,6 +101,31 @@ def test_words_that_point_to_an_entity_are_generalised_or_removed(spark):
     assert tally(result.select("doc_id", "text")) == expected
 
 
+def sanitized_among_others(spark, texts):
+    others = [prose(f"other {number}", 200) for number in range(200)]
+    result = sanitize(documents(spark, list(enumerate(texts + others)))).where(f"doc_id < {len(texts)}")
+    return [text for _, text in sorted(result.select("doc_id", "text").collect())]
+
+
+@pytest.mark.parametrize("n_close", [0, 2, 18])
+def test_a_name_is_hidden_however_far_it_stands_from_its_address(spark, n_close):
+    texts = [f"Quillfeather {prose(number, 3 if number < n_close else 300)} jo@example.com" for number in range(20)]
+    for text in sanitized_among_others(spark, texts):
+        assert "Qui" not in text and text.endswith("[EMAIL]")
+
+
+def test_a_name_within_an_address_counts_as_meeting_it(spark):
+    texts = [f"{prose(number, 5)} quillfeather@example.com" for number in range(20)]
+    assert sanitized_among_others(spark, ["Quillfeather: quillfeather@example.com", *texts])[0] == ": [EMAIL]"
+
+
+def test_all_names_of_a_long_recurring_list_of_addresses_are_hidden(spark):
+    names, addresses = (" ".join(map(form.format, range(5000))) for form in ("Quill{}", "box{}@example.com"))
+    texts = [f"{edition} {names} {addresses}" for edition in ("old", "new")]
+    found = [text.split() for text in sanitized_among_others(spark, texts)]
+    assert found == [[edition, *["[EMAIL]"] * 5000] for edition in ("old", "new")]
+
+
 def test_listed_names_are_protected_too(spark):
     table = documents(spark, [(1, "JO MARSH met Jo Marshall."), (2, None), (3, "")])
     found = with_sanitized(table, PrivacyPolicy(names=("Jo Marsh",))).select("row.doc_id", "text", "spans").collect()
