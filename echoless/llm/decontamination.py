@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents.
 
 The items go into a BM25 index. Every passage of every document is a query, and each item that it retrieves is
-verified by how much of its question and of its answer stands near the passage. The corpus is never shuffled.
+verified by how much of its question and of its answer stands near the passage. Long verbatim runs are also looked up
+by their hashes, since one that lies across two entries may retrieve neither. The corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoless.llm.arrays import distinct, find, list_array, offsets_of, owners, ranges
+from echoless.llm.arrays import changes, distinct, find, list_array, offsets_of, owners, ranges
 from echoless.llm.bm25 import BlockMaxIndex, weigh_terms
 from echoless.llm.columns import text_of
 from echoless.llm.scratch import Scratch, store
@@ -37,7 +39,8 @@ class LeakRule:
 
     The overlap of a question or an answer is the share of its words that lie in runs of ``run_words`` found in or
     around those passages; a shorter part must be found whole. An item has leaked if its overlap is ``min_overlap``,
-    or that of one part is and amounts to ``telling_words``, so that a common short answer alone is no leak.
+    or that of one part is and amounts to ``telling_words``, so that a common short answer alone is no leak. It has
+    also leaked if ``entry_words`` of its words stand in one unbroken run, whatever its overlap and score.
     """
 
     min_score: float = 0.5
@@ -89,6 +92,8 @@ class _ItemIndex:
     postings: BlockMaxIndex
     item_of_entry: np.ndarray
     items: pa.Table
+    runs: np.ndarray
+    item_of_run: np.ndarray
 
     def leaks_in(self, text: str) -> Column:
         shared = SparkSession.active().sparkContext.broadcast(self)
@@ -110,12 +115,34 @@ class _ItemIndex:
         retrieved = defaultdict(list)
         for passage, entry, score in zip(*self.postings.search(queries, terms, self.rule.min_score)):
             retrieved[text[passage], self.item_of_entry[entry]].append((start[passage], score))
-        leaks = [[] for _ in range(len(texts))]
+
+        holder, place, copied_item = self._copied_runs(hashes, words.offsets)
+        passages = offsets_of(counts)[holder] + np.minimum(place // stride, counts[holder] - 1)
+        copies = set(zip(passages, copied_item))
+        if missed := {(passage, item) for passage, item in copies if (text[passage], item) not in retrieved}:
+            again = np.isin(queries, [passage for passage, _ in missed])
+            for passage, entry, score in zip(*self.postings.search(queries[again], terms[again], 0)):
+                if (passage, self.item_of_entry[entry]) in missed:
+                    retrieved[text[passage], self.item_of_entry[entry]].append((start[passage], score))
+
+        leaks, copied = [[] for _ in range(len(texts))], {(text[passage], item) for passage, item in copies}
         for (number, item), hits in retrieved.items():
-            leaks[number] += self._verify(item, hashes[words.offsets[number] : words.offsets[number + 1]], *zip(*hits))
+            own = hashes[words.offsets[number] : words.offsets[number + 1]]
+            leaks[number] += self._verify(item, own, (number, item) in copied, *zip(*hits))
         return leaks
 
-    def _verify(self, item: int, words: np.ndarray, starts: tuple[int], scores: tuple[float]) -> list[tuple]:
+    def _copied_runs(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the place in it and the item of each run of an entry's length that a text shares with an item."""
+        runs, offsets = _runs(hashes, offsets, self.rule.entry_words)
+        shared = np.flatnonzero(find(self.runs, runs) >= 0)
+        first, end = (np.searchsorted(self.runs, runs[shared], side) for side in ("left", "right"))
+        shared = np.repeat(shared, end - first)
+        text = np.searchsorted(offsets, shared, "right") - 1
+        return text, shared - offsets[text], self.item_of_run[ranges(first, end - first)]
+
+    def _verify(
+        self, item: int, words: np.ndarray, has_long_run: bool, starts: tuple[int], scores: tuple[float]
+    ) -> list[tuple]:
         rule = self.rule
         parts = [self.items[name][item].values.to_numpy().view(np.uint64) for name in ("question", "answer")]
         total, is_near = sum(map(len, parts)), np.zeros(len(words), bool)
@@ -124,7 +151,7 @@ class _ItemIndex:
         covered = [_covered_words(part, words[is_near], rule.run_words) for part in parts]
         shares = [count / len(part) if len(part) else None for count, part in zip(covered, parts)]
         is_telling = any(n >= max(rule.telling_words, rule.min_overlap * len(part)) for n, part in zip(covered, parts))
-        if not is_telling and sum(covered) < rule.min_overlap * total:
+        if not has_long_run and not is_telling and sum(covered) < rule.min_overlap * total:
             return []
         return [(sum(covered) / total, self.items["item_id"][item].as_py(), min(1.0, max(scores)), *shares)]
 
@@ -135,6 +162,22 @@ def _covered_words(part: np.ndarray, words: np.ndarray, run_words: int) -> int:
     return len(distinct((found[:, None] + np.arange(size)).ravel()))
 
 
+def _runs(hashes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each row's runs of ``size`` words, and their offsets. A shorter row has none."""
+    counts = np.maximum(np.diff(offsets) - size + 1, 0)
+    return window_hashes(hashes, size)[ranges(offsets[:-1], counts)], offsets_of(counts)
+
+
+def _item_runs(words: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each item's different runs of ``size`` words, all ascending, and the item of each."""
+    hashes, lengths = pc.list_flatten(words).to_numpy().view(np.uint64), pc.list_value_length(words).to_numpy()
+    runs, offsets = _runs(hashes, offsets_of(lengths), size)
+    order = np.argsort(runs, kind="stable")
+    runs, item = runs[order], owners(offsets)[order]
+    is_new = changes(runs) | changes(item)
+    return runs[is_new], item[is_new]
+
+
 def _indexes(items: DataFrame, rule: LeakRule, words_per_index: int) -> Iterator[_ItemIndex]:
     """The items in indexes of bounded size. Terms are weighed over all items, so the split changes no score."""
     texts = items.select(F.col("item_id").cast("long"), *(text_of(name).alias(name) for name in ("question", "answer")))
@@ -147,10 +190,12 @@ def _indexes(items: DataFrame, rule: LeakRule, words_per_index: int) -> Iterator
         postings = weigh_terms(_entries(hashed, rule))
         for number in range(n_indexes):
             chosen = F.pmod("item", F.lit(n_indexes)) == number
-            table, lists = hashed.where(chosen).toArrow().sort_by("item"), postings.where(chosen).toArrow()
+            table = hashed.where(chosen).withColumn("words", F.concat("question", "answer")).toArrow().sort_by("item")
+            lists, runs = postings.where(chosen).toArrow(), _item_runs(table["words"], rule.entry_words)
             _, example, entry = np.unique(lists["entry"].to_numpy(), return_index=True, return_inverse=True)
             index = BlockMaxIndex.build(lists["term"].to_numpy(), entry, lists["weight"].to_numpy())
-            yield _ItemIndex(rule, index, find(table["item"].to_numpy(), lists["item"].to_numpy()[example]), table)
+            item_of_entry = find(table["item"].to_numpy(), lists["item"].to_numpy()[example])
+            yield _ItemIndex(rule, index, item_of_entry, table.drop_columns("words"), *runs)
 
 
 def _hash_items(items: pa.RecordBatch) -> Columns:

@@ -75,6 +75,23 @@ def test_planted_items_are_found_in_any_place_and_form_with_any_size_of_index(sp
     assert tally(drop_contaminated(table, items)) == tally(table.where(f"doc_id IS NULL OR doc_id >= {len(cases) - 2}"))
 
 
+def test_a_verbatim_run_of_an_entrys_length_is_a_leak_wherever_it_is_cut_from_a_long_item(spark):
+    # The middle of the answer has so few different words that it retrieves neither of the answer's two entries.
+    question = prose("long question", 400, "hard")
+    answer = " ".join(f"w{place % 5 if 24 <= place < 72 else 100 + place}" for place in range(96))
+    words = f"{question} {answer}".split()
+    excerpts = [words[100:250], *(words[start : start + 48] for start in range(len(words) - 47))]
+    leaked = [within_prose(" ".join(excerpt), number % 170) for number, excerpt in enumerate(excerpts)]
+    leaked += [f"{prose('before', before)} {' '.join(words[20:68])}" for before in (0, 80)]
+    clean = [" ".join(part) for part in (words[20:67], words[67:114], [*words[20:60], "changed", *words[61:100]])]
+    items = spark.createDataFrame([(7, question, answer), (8, question, answer), *ITEMS], ITEM_SCHEMA)
+    result = with_leaks(documents(spark, list(enumerate(leaked + clean)), partitions=1), items)
+    found = [leaks for _, leaks in sorted(result.select("row.doc_id", "leaks").collect())]
+    assert [[leak.item_id for leak in leaks] for leaks in found] == [[8, 7]] * len(leaked) + [[]] * len(clean)
+    assert found[0][0].question_overlap == 150 / 400
+    assert 0 < min(leak.score for leaks in found for leak in leaks) < 0.5
+
+
 def test_either_table_may_be_empty(spark):
     table = documents(spark, [(1, "text"), (2, None)])
     assert tally(drop_contaminated(table, spark.createDataFrame([], ITEM_SCHEMA))) == tally(table)
