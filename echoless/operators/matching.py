@@ -1,7 +1,8 @@
 """One-to-one matching of two logs, closest in time first.
 
 The closest pair on a time line is always a pair of neighbours. Neighbours that are each other's one nearest partner
-are matched by window functions. For the contested rest, a task goes through its sorted records with a heap of
+are matched by window functions, copies by their rank, and that is repeated on what is left. Ties remain, and chains in
+which each pair must wait for the one before. For those, a task goes through its sorted records with a heap of
 neighbours and never lists all candidates. An ordinary key is settled in one go. A crowded key is cut into stretches
 of time; each accepts only the pairs that nothing beyond its ends could prevent, and a further pass takes up the
 records that are left.
@@ -21,14 +22,17 @@ from echoless.operators.records import stack
 from echoless.operators.running import sample_cuts, with_range, with_running
 from echoless.operators.skew import find_crowds, lookup_join
 from echoless.settings import rows_per_group
-from echoless.sources.cache import Relay
+from echoless.sources.cache import Cache, Relay
 from echoless.sources.folders import materialize
 
+INSTANT = ("rec_key", "side", "_ms")
 TIME_ORDER = ("_ms", "side", *POSITION)
 # For each direction in time: how to sort towards a row, how to pick the nearest time, and the time if there is none.
 DIRECTIONS = {"next": (F.desc, F.min, 2**60), "previous": (F.asc, F.max, -(2**60))}
 # Room for the shown copies of a pair's two instants and their two neighbours, twice over.
 GROUPS_PER_STRETCH = 8
+# A chain may need a sweep for each pair. The heap takes over once a sweep settles less than this share of the instants.
+LEAST_PROGRESS = 0.1
 
 
 def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT_JOIN_WINDOW_MS) -> DataFrame:
@@ -39,9 +43,14 @@ def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT
     check_window(window_ms)
     both = stack("side", left=left.select(*RECORD), right=right.select(*RECORD)).where(USABLE)
     records, relay = both.select("rec_key", "side", *POSITION, F.unix_millis("event_ts").alias("_ms")), Relay()
-    marked = relay.store(_with_mutual_partner(_with_neighbours(records, rows_per_group(left.sparkSession)), window_ms))
-    found = [materialize(marked.where("_pair IS NOT NULL").select("rec_key", "_pair.*"))]
-    waiting = marked.where("NOT _is_paired").select(*records.columns, F.timestamp_millis("_ms").alias("event_ts"))
+    with Cache() as cache:
+        marked = cache.store(_with_mutual_partner(records, window_ms))
+        singles = marked.where("side = 'left' AND _partner IS NOT NULL")
+        found = [materialize(_pairs(singles.select("rec_key", _record("left"), F.col("_partner").alias("right"))))]
+        placed = materialize(_place_copies(marked.where("_partner IS NULL").drop("_partner"), window_ms, cache))
+    lefts, rights = (placed.where(f"side = '{side}'").select("rec_key", "_place", _record(side)) for side in SIDES)
+    found.append(_pairs(lefts.join(rights, ["rec_key", "_place"])))
+    waiting = placed.where("_place IS NULL").select(*records.columns, F.timestamp_millis("_ms").alias("event_ts"))
     for pass_no in count():
         outcomes = materialize(_match_stretches(waiting.drop("event_ts"), window_ms, pass_no))
         found.append(outcomes.where("left_offset IS NOT NULL"))
@@ -58,25 +67,66 @@ def match_one_to_one(left: DataFrame, right: DataFrame, window_ms: int = DEFAULT
     return reduce(DataFrame.unionByName, found).selectExpr(*PAIR_POSITION, "rec_key", "right_ms - left_ms AS lag_ms")
 
 
+def _record(side: str) -> Column:
+    return F.struct(*POSITION, "_ms").alias(side)
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """The records in the structs ``left`` and ``right``, as the columns of a pair."""
+    fields = {"partition": "partition_no", "offset": "offset_no", "ms": "_ms"}
+    columns = (F.col(side)[field].alias(f"{side}_{name}") for side in SIDES for name, field in fields.items())
+    return rows.select("rec_key", *columns)
+
+
 def _with_mutual_partner(rows: DataFrame, window_ms: int) -> DataFrame:
-    """The rows with a partner in reach. Two without as close a rival get ``_is_paired``, and the first ``_pair``."""
-    in_order = Window.partitionBy("rec_key", "_range").orderBy(*TIME_ORDER)
+    """The rows with a partner in reach. Two without as close a rival get each other as the struct ``_partner``."""
+    in_order = Window.partitionBy("rec_key", "_range").orderBy(*_time_order(rows))
     own, other = ({way: f"IF(side = '{side}', {way}_left, {way}_right)" for way in DIRECTIONS} for side in SIDES)
     is_single = f"{own['previous']} < _ms AND _ms < {own['next']}"
     leaning = F.expr(f"IF({is_single}, (_ms - {other['previous']}) - ({other['next']} - _ms), 0)")
-    rows = rows.withColumn("_this", F.struct("side", *POSITION, "_ms", leaning.alias("leaning")))
     is_mutual = f"_this.leaning > 0 AND _next.leaning < 0 AND _next.side <> side AND _next._ms - _ms <= {window_ms}"
-    fields = {"partition": "partition_no", "offset": "offset_no", "ms": "_ms"}
-    pair = (f"IF(side = '{side}', _this, _next).{fields[name]} AS {side}_{name}" for side in SIDES for name in fields)
+    earlier = F.lag(F.when(F.expr(is_mutual), F.col("_this"))).over(in_order)
     return (
-        rows.withColumn("_next", F.lead("_this").over(in_order))
-        .withColumn("_pair", F.when(F.expr(is_mutual), F.struct(*map(F.expr, pair))))
-        .withColumn("_is_paired", F.coalesce("_pair", F.lag("_pair").over(in_order)).isNotNull())
+        _with_neighbours(rows, rows_per_group(rows.sparkSession))
+        .withColumn("_this", F.struct(*rows.drop("rec_key").columns, leaning.alias("leaning")))
+        .withColumn("_next", F.lead("_this").over(in_order))
+        .withColumn("_partner", F.when(F.expr(is_mutual), F.col("_next")).otherwise(earlier))
         .where(_has_partner(window_ms))
-        .select("rec_key", "side", *POSITION, "_ms", "_pair", "_is_paired")
+        .select(*rows.columns, "_partner")
     )
 
 
+def _place_copies(records: DataFrame, window_ms: int, cache: Cache) -> DataFrame:
+    """Sweep for mutual nearest instants again and again. The two records of a pair get the same ``_place``.
+
+    It is null for those that are still contested. The sweeps see one row for each instant, whose free copies are those
+    from rank ``_first`` up to ``_end``.
+    """
+    free = records.groupBy(*INSTANT).agg(F.lit(0).cast("long").alias("_first"), F.count("*").alias("_end"))
+    shares, n_free = [], free.count()
+    while n_free:
+        marked = cache.store(_with_mutual_partner(free, window_ms))
+        reached = F.expr("least(_end, _first + zeroifnull(_partner._end - _partner._first))")
+        taken = marked.where("_partner IS NOT NULL").withColumns({"_end": reached, "_other": F.col("_partner._ms")})
+        shares.append(taken.drop("_partner"))
+        free = marked.withColumn("_first", reached).where("_first < _end").drop("_partner")
+        n_before, n_free = n_free, free.count()
+        if n_before - n_free < LEAST_PROGRESS * n_before:
+            break
+    shares = reduce(DataFrame.unionByName, shares, free.withColumn("_other", F.lit(None).cast("long")))
+    ranked = with_running(records, INSTANT, POSITION, _rank=("sum", F.lit(1)))
+    in_share, crowds = "_first <= _rank AND _rank < _end", find_crowds(records, INSTANT)
+    times = (F.expr(f"IF(side = '{side}', _ms, _other) AS {side}_ms") for side in SIDES)
+    place = F.struct(*times, F.expr("_rank - _first AS rank"))
+    placed = lookup_join(ranked, shares, INSTANT, POSITION, condition=in_share, crowds=crowds)
+    return placed.select(*records.columns, F.when(F.col("_other").isNotNull(), place).alias("_place"))
+
+
+def _time_order(rows: DataFrame) -> list[str]:
+    """Rows that stand for whole instants have no position."""
+    return [name for name in TIME_ORDER if name in rows.columns]
+
+
 def _match_stretches(records: DataFrame, window_ms: int, pass_no: int) -> DataFrame:
     """One pass. Its stretches have a size of their own, so that no pair is cut apart in every pass."""
     group_rows = rows_per_group(records.sparkSession)
@@ -107,14 +157,14 @@ def _with_neighbours(records: DataFrame, range_rows: int, most_copies: int | Non
     in_range = Window.partitionBy("rec_key", "_range").rowsBetween(Window.unboundedPreceding, -1)
     for direction, (sort, nearest, never) in DIRECTIONS.items():
         for side in SIDES:
-            inside = nearest(_time_if(side)).over(in_range.orderBy(*map(sort, TIME_ORDER)))
+            inside = nearest(_time_if(side)).over(in_range.orderBy(*map(sort, _time_order(records))))
             rows = rows.withColumn(f"{direction}_{side}", F.coalesce(inside, f"{direction}_{side}", F.lit(never)))
     return rows
 
 
 def _cut_into_ranges(records: DataFrame, range_rows: int) -> DataFrame:
     """Add a ``_range``, and the key's nearest times of either side before and after that range."""
-    order, n_rows = ["rec_key", *TIME_ORDER], records.count()
+    order, n_rows = ["rec_key", *_time_order(records)], records.count()
     ranged = with_range(records, order, sample_cuts(records, order, n_rows, ceil(n_rows / range_rows)))
     other_ranges = Window.partitionBy("rec_key").rowsBetween(Window.unboundedPreceding, -1)
     outside = (

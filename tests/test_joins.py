@@ -77,14 +77,31 @@ def test_one_to_one_with_ties_crowds_and_lopsided_keys(spark, any_groups):
     assert Counter(join(spark, *logs, match_one_to_one)) == Counter(brute_force.one_to_one(*logs, window=300_000))
 
 
-def test_untied_nearest_partners_never_reach_python(spark, any_groups, monkeypatch):
+@pytest.fixture
+def no_python(monkeypatch):
     def refuse(batches, **_):
         for batch in batches:
             raise AssertionError(f"{len(batch)} records reached Python")
         yield from ()
 
     monkeypatch.setattr("echoless.operators.matching.match_partition", refuse)
+
+
+def test_untied_nearest_partners_never_reach_python(spark, any_groups, no_python):
     lefts = log_of(*(("l", 1000 * n) for n in range(20)), ("alone", 10**9))
     rights = log_of(*(("r", 1000 * n + n % 3 - 1) for n in range(20)))
     expected = Counter(brute_force.one_to_one(lefts, rights, window=300_000))
     assert Counter(join(spark, lefts, rights, match_one_to_one)) == expected
+
+
+def test_copies_and_partners_that_become_nearest_later_never_reach_python(spark, any_groups, no_python):
+    nested, copies = ([0, 20, 30], [31, 45, 70]), ([10**6] * 20 + [10**6 + 50] * 3, [10**6] * 14 + [10**6 + 9] * 8)
+    lefts, rights = (log_of(*(("v", time) for time in late + early)) for early, late in zip(nested, copies))
+    expected = Counter(brute_force.one_to_one(lefts, rights, window=300_000))
+    assert Counter(join(spark, lefts, rights, match_one_to_one)) == expected
+
+
+def test_one_to_one_on_a_long_chain_of_widening_gaps(spark):
+    lefts, rights = (log_of(*(("v", n * n) for n in range(first, 600, 2))) for first in (0, 1))
+    expected = Counter(brute_force.one_to_one(lefts, rights, window=300_000))
+    assert Counter(join(spark, lefts, rights, match_one_to_one)) == expected
