@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from echoless.functions.time import epoch_ms, floor_to
 from echoless.operators.rule import DedupRule
 from echoless.operators.running import with_running
-from echoless.operators.skew import Crowds, crowds_in, draw_sample
+from echoless.operators.skew import Crowds, crowds_in, draw_sample, estimate_rows
 from echoless.operators.sliding import block_of, in_time_blocks
 from echoless.sources.cache import Cache
 
@@ -39,17 +39,19 @@ def age_class(rule: DedupRule) -> list[Column]:
     return [floor_to("_stamp", rule.retention_ms + 1)] if rule.arrival_time else []
 
 
-def lay_out(rows: DataFrame, rule: DedupRule, remembered: DataFrame | None = None) -> DataFrame:
+def lay_out(rows: DataFrame, rule: DedupRule, remembered: DataFrame | None = None, repeats: int = 0) -> DataFrame:
     """Shuffle timed rows and remembered sightings so that each meets those in its window, and no task gets too many.
 
     If sightings expire, the rows also get their ``_clock``. Those that need no comparison take a ``_lane`` of their
     own, which spreads them evenly. One sample, and so one scan, finds all crowds and the ranges for the clock.
+    If the caller will make up to ``repeats`` rows of each, the tasks are sized for that many.
     """
     everything = rows if remembered is None else rows.unionByName(remembered, allowMissingColumns=True)
     sampled = dict.fromkeys(("_new", "_ms", *rule.keys, *(rule.order if rule.has_clock else ())))
     with Cache() as cache:
         sample = cache.keep(draw_sample(everything.select(*sampled)))
         blocks = crowds_in(sample.where(IS_SIGHTING), [*rule.keys, block_of(rule.before, rule.after)])
+        n_sorted = repeats and repeats * estimate_rows(sample)
         marked = _mark_copies(rows, rule, blocks, sample.where("_new"))
         if rule.retention_ms is not None:
             marked = _with_clock(marked, rows, rule, remembered, sample.where("_new"))
@@ -57,7 +59,8 @@ def lay_out(rows: DataFrame, rule: DedupRule, remembered: DataFrame | None = Non
         marked = marked.unionByName(_without_repeats(remembered, rule, blocks), allowMissingColumns=True)
     lane = F.when(F.expr("_copy OR _ms IS NULL"), F.hash(*rule.order)).otherwise(0)
     dense = replace(blocks, columns=(*rule.keys, "_block"))
-    return in_time_blocks(marked.withColumn("_lane", lane), [*rule.keys, "_lane"], rule.before, rule.after, dense)
+    in_lanes = marked.withColumn("_lane", lane)
+    return in_time_blocks(in_lanes, [*rule.keys, "_lane"], rule.before, rule.after, dense, n_sorted)
 
 
 def block_columns(rule: DedupRule) -> list[str]:
@@ -65,34 +68,43 @@ def block_columns(rule: DedupRule) -> list[str]:
     return [*rule.keys, "_lane", "_block", "_copy"]
 
 
-def with_earlier_extremes(laid_out: DataFrame, rule: DedupRule) -> DataFrame:
+def with_earlier_extremes(laid_out: DataFrame, rule: DedupRule, window: str | None = None) -> DataFrame:
     """Add ``_low`` and ``_high`` for each grid: the extreme times of the earlier arrivals in the record's cell.
 
-    If sightings age by arrival, also add their ``_oldest`` and ``_newest`` stamps.
+    If sightings age by arrival, also add their ``_oldest`` and ``_newest`` stamps. ``window`` may name a column
+    that gives each row its own window, no wider than the rule's. A row then meets only those with the same window.
     """
-    half_cell = rule.before + 1
+    before, _ = reach_sql(rule, window)
+    half_cell = f"({before} + 1L)"
+    groups = [*block_columns(rule), window] if window else block_columns(rule)
     rows, order = laid_out, ["_new", *rule.order, "_ms"]
     for grid in GRIDS:
-        cell = floor_to(f"_ms + {grid * half_cell}", 2 * half_cell)
-        arrivals = Window.partitionBy(*block_columns(rule), cell).orderBy(*order)
+        cell = floor_to(f"_ms + {grid} * {half_cell}", f"2 * {half_cell}")
+        arrivals = Window.partitionBy(*groups, cell).orderBy(*order)
         earlier = arrivals.rowsBetween(Window.unboundedPreceding, -1)
         extremes = {"_low": F.min("_ms"), "_high": F.max("_ms")}
         if rule.arrival_time:
             extremes |= {"_oldest": F.min("_stamp"), "_newest": F.max("_stamp")}
         rows = rows.withColumns({f"{name}{grid}": extreme.over(earlier) for name, extreme in extremes.items()})
         # Of identical rows, the one that came first here must come first in the next grid, even if a sort spills.
-        order.append(F.expr(f"{matches_in_cell(rule, grid)} IS TRUE"))
+        order.append(F.expr(f"{matches_in_cell(rule, grid, window)} IS TRUE"))
     return rows
 
 
-def matches_in_cell(rule: DedupRule, grid: int) -> str:
+def reach_sql(rule: DedupRule, window: str | None = None) -> tuple[str, str]:
+    """SQL for how far the rule's window, or else that in the column ``window``, reaches back and ahead."""
+    return (f"({window} DIV 2)", f"({window} - {window} DIV 2)") if window else (str(rule.before), str(rule.after))
+
+
+def matches_in_cell(rule: DedupRule, grid: int, window: str | None = None) -> str:
     """SQL for whether an earlier sighting in the record's cell of this grid lies in its window."""
-    return f"(_high{grid} >= _ms - {rule.before} AND _low{grid} <= _ms + {rule.after})"
+    before, after = reach_sql(rule, window)
+    return f"(_high{grid} >= _ms - {before} AND _low{grid} <= _ms + {after})"
 
 
-def has_match(rule: DedupRule) -> Column:
+def has_match(rule: DedupRule, window: str | None = None) -> Column:
     """Whether any earlier sighting, expired or not, lies in the record's window. Never null."""
-    return F.expr(f"_copy OR ({' OR '.join(matches_in_cell(rule, grid) for grid in GRIDS)}) IS TRUE")
+    return F.expr(f"_copy OR ({' OR '.join(matches_in_cell(rule, grid, window) for grid in GRIDS)}) IS TRUE")
 
 
 def _mark_copies(rows: DataFrame, rule: DedupRule, blocks: Crowds, sample: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from echoless.functions.json import as_string, with_members
 from echoless.functions.time import MINUTE_MS, floor_to, utc_date
 from echoless.model import ARRIVAL_ORDER, CONTENT
-from echoless.operators.comparison import block_columns, has_match, lay_out, timed, with_earlier_extremes
+from echoless.operators.comparison import block_columns, has_match, lay_out, reach_sql, timed, with_earlier_extremes
 from echoless.operators.dedup import drop_duplicates, flag_duplicates, sightings
 from echoless.operators.expiry import DROPPED, EXPIRED, quick_verdict, settle_doubts
 from echoless.operators.join import as_side, interval_join
 from echoless.operators.rule import DEFAULT_RETENTION_MS, DEFAULT_WINDOW_MS, DedupRule
 from echoless.operators.skew import find_crowds, lookup_join
-from echoless.operators.sliding import so_far, with_sliding_sums
+from echoless.operators.sliding import nearest_gap, so_far, with_sliding_sums
 from echoless.sources.folders import materialize
 
 
@@ -114,22 +114,23 @@ def scope_leaks(log: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> DataFrame
 def sweep_windows(log: DataFrame, windows_ms: Sequence[int], rule: DedupRule = DedupRule()) -> DataFrame:
     """For each window: how many records the rule would keep and drop if nothing expired.
 
-    One shuffle, laid out for the widest window, serves them all. A record that is alone in its block passes every
-    window and is left out of the comparisons.
+    One shuffle, laid out for the widest window, and three sorts serve any number of windows. A record is compared only
+    under those that reach its nearest neighbour in time; under the others it passes and suppresses nothing.
     """
     rules = [replace(rule, window_ms=ms, retention_ms=None, arrival_time=None) for ms in sorted(set(windows_ms))]
-    widest = rules[-1]
+    widest, widths = rules[-1], [F.lit(each.window_ms).cast("bigint") for each in rules]
+    _, after = reach_sql(widest, "_window")
     rows = (
-        lay_out(timed(log, widest).where("_ms IS NOT NULL"), widest)
-        .withColumn("_company", F.count("*").over(Window.partitionBy(*block_columns(widest))))
-        .where("_copy OR _company > 1")
+        lay_out(timed(log, widest).where("_ms IS NOT NULL"), widest, repeats=len(rules))
+        .withColumn("_gap", nearest_gap(block_columns(widest)))
+        .withColumn("_window", F.explode(F.array(*widths)))
+        .where(f"_copy OR _gap <= {after}")
     )
-    report_rows = []
-    for each in rules:
-        rows = with_earlier_extremes(rows, each).withColumn(f"_dropped_{each.window_ms}", has_match(each))
-        n_dropped = F.count_if(f"_dropped_{each.window_ms}").alias("n_dropped")
-        report_rows.append(F.struct(F.lit(each.window_ms).cast("bigint").alias("window_ms"), n_dropped))
-    report = rows.where("_home").agg(F.array(*report_rows).alias("report")).select(F.inline("report"))
+    dropped = with_earlier_extremes(rows, widest, "_window").where(F.col("_home") & has_match(widest, "_window"))
+    report_rows = (
+        F.struct(width.alias("window_ms"), F.count_if(F.col("_window") == width).alias("n_dropped")) for width in widths
+    )
+    report = dropped.agg(F.array(*report_rows).alias("report")).select(F.inline("report"))
     n_records = log.select(F.count("*")).scalar()
     return report.select("window_ms", (n_records - F.col("n_dropped")).alias("n_kept"), "n_dropped")
 

@@ -70,6 +70,11 @@ def sampled_per_group(sample: DataFrame, group_rows: int | None = None) -> int:
     return min(SAMPLED_ROWS_PER_GROUP, group_rows or rows_per_group(sample.sparkSession))
 
 
+def estimate_rows(sample: DataFrame) -> int:
+    """About how many rows a sample was drawn from."""
+    return sample.count() * rows_per_group(sample.sparkSession) // sampled_per_group(sample)
+
+
 def crowds_in(sample: DataFrame, columns: Sequence[Column | str], group_rows: int | None = None) -> Crowds:
     """``find_crowds`` from a sample that was drawn already."""
     expected = sampled_per_group(sample, group_rows)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from echoless.functions.time import HOUR_MS, MINUTE_MS, floor_to, time_literal
 from echoless.operators.skew import NO_CROWDS, Crowds
-from echoless.settings import broadcast_rows
+from echoless.settings import broadcast_rows, sorting_tasks
 
 STRETCH_MS = 10 * MINUTE_MS
 MAX_STRETCHES = 100_000
@@ -36,13 +36,16 @@ def block_of(before: int, after: int) -> Column:
 
 
 def in_time_blocks(
-    rows: DataFrame, keys: Sequence[str], before: int, after: int, crowds: Crowds = NO_CROWDS
+    rows: DataFrame, keys: Sequence[str], before: int, after: int, crowds: Crowds = NO_CROWDS, n_sorted: int = 0
 ) -> DataFrame:
     """Shuffle rows by ``keys`` and ``_block``, so that each meets all from ``before`` ms earlier to ``after`` later.
 
     Rows near a border are repeated in the neighbouring block, where ``_home`` is false. Windows that are partitioned
     by at least ``keys`` and ``_block`` need no further shuffle. The blocks in ``crowds``, which refers to them as
     ``_block``, are cut into narrow ones that are only as wide as the reach.
+
+    Spark sizes tasks by their shuffled bytes, and cannot foresee that rows will be repeated within them. A caller that
+    does so gives about how many it will sort in all as ``n_sorted``, and the number of tasks follows that.
     """
     width = block_width(before, after)
     first, last = floor_to(f"_ms - {after}", width), floor_to(f"_ms + {before}", width)
@@ -54,7 +57,8 @@ def in_time_blocks(
         first, last, own = (F.col("_block") + floor_to(f"{time} - _block", step) for time in times)
         rows = crowds.with_slices(rows, "_slices").withColumn("_own", F.when(F.col("_block") == home, own))
         rows, home = rows.withColumn("_block", F.explode_outer(F.sequence(first, last, F.expr(step)))), F.col("_own")
-    blocks = rows.drop("_slices").repartition(*keys, "_block")
+    rows, n_tasks = rows.drop("_slices"), n_sorted and sorting_tasks(rows.sparkSession, n_sorted)
+    blocks = rows.repartition(n_tasks, *keys, "_block") if n_tasks else rows.repartition(*keys, "_block")
     return blocks.withColumn("_home", F.col("_block").eqNullSafe(home)).drop("_own")
 
 
@@ -131,11 +135,15 @@ def sum_within_blocks(
     return sweep.withColumn("_at", at).withColumns(sums).where("_sign = 0").drop("_sign", "_at")
 
 
+def nearest_gap(groups: Sequence[str]) -> Column:
+    """The milliseconds to the nearest other row of the group, or null if there is none."""
+    in_order = Window.partitionBy(*groups).orderBy("_ms")
+    return F.least(F.col("_ms") - F.lag("_ms").over(in_order), F.lead("_ms").over(in_order) - F.col("_ms"))
+
+
 def with_alone(instants: DataFrame, keys: Sequence[str], before: int, after: int) -> DataFrame:
     """Put instants in time blocks, and add ``_alone``: whether no other is in reach."""
-    in_order = Window.partitionBy(*keys, "_block").orderBy("_ms")
-    nearest = F.least(F.col("_ms") - F.lag("_ms").over(in_order), F.lead("_ms").over(in_order) - F.col("_ms"))
-    alone = F.coalesce(nearest > max(before, after), F.lit(True))
+    alone = F.coalesce(nearest_gap([*keys, "_block"]) > max(before, after), F.lit(True))
     return in_time_blocks(instants, keys, before, after).withColumn("_alone", alone)
 
 

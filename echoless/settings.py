@@ -8,6 +8,7 @@ BROKER_SERVERS = "spark.echoless.brokerServers"
 
 # What is split at all is split finer than a group: pieces reach tasks by hash, and small ones even out better.
 PIECES_PER_GROUP = 2
+GROUPS_PER_TASK = 5
 
 
 def rows_per_group(spark: SparkSession) -> int:
@@ -15,6 +16,13 @@ def rows_per_group(spark: SparkSession) -> int:
     return _positive(spark, ROWS_PER_GROUP, 100_000)
 
 
+def sorting_tasks(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks must share ``n_rows`` for each to sort only a few groups. None if one for each core will do."""
+    needed = -(-n_rows // (GROUPS_PER_TASK * rows_per_group(spark)))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(needed, configured) if needed > min(configured, spark.sparkContext.defaultParallelism) else None
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows whose 8-byte hashes may be broadcast."""
     return 10 * rows_per_group(spark)

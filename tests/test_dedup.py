@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from echoless import PARTITION_RULE, DedupRule, drop_duplicates, flag_duplicates, with_verdicts
 from echoless.operators.dedup import clock_setters, reach_of, retained_sightings, sightings, sightings_in_reach
+from echoless.operators.dedup_reports import sweep_windows
 from tests import brute_force
 from tests.brute_force import position
 from tests.support import Record, bag, frame, log_of, rows_of
@@ -68,6 +69,15 @@ def test_senseless_rules_are_rejected(settings):
         DedupRule(**settings)
 
 
+def test_a_sweep_of_odd_and_even_windows_equals_brute_force(spark, any_groups):
+    records, windows, expected = dense_log(seed=3, size=600), [1, 2, 3, 4, 5, 8, 21, 60, 2**32 - 1], Counter()
+    for window_ms in windows:
+        n_dropped = Counter(brute_force.verdicts(records, DedupRule(window_ms=window_ms)).values())["dropped"]
+        expected[window_ms, len(records) - n_dropped, n_dropped] += 1
+    assert bag(sweep_windows(frame(spark, records), windows)) == expected
+    assert bag(sweep_windows(frame(spark, []), [7, 1, 7])) == {(1, 0, 0): 1, (7, 0, 0): 1}
+
+
 def test_composite_ids_and_any_payload(spark, any_groups):
     rows = spark.range(60).select(
         F.col("id").alias("n"), F.struct(F.col("id") % 2, F.lit(None).cast("int")).alias("pair"), F.lit(5).alias("ms")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from echoless import PARTITION_RULE, DedupRule
 from echoless.operators.comparison import lay_out, timed
+from echoless.operators.dedup_reports import sweep_windows
 from echoless.operators.positions import lag_by_group
 from echoless.operators.running import with_running
 from echoless.operators.skew import find_crowds, lookup_join, narrow_to
@@ -38,6 +39,11 @@ def largest_share(rows, needed):
     return max(sizes) / sum(sizes)
 
 
+def largest_task(rows):
+    """The number of rows in the busiest task of the last stage."""
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def plan_of(rows, capsys):
     rows.explain("formatted")
     return capsys.readouterr().out
@@ -97,6 +103,20 @@ def test_dedup_is_one_scan_and_one_shuffle_inside_the_jvm(spark, sample_folder,
     assert "Python" not in plan
 
 
+def test_a_sweep_sorts_three_times_however_many_windows_it_has(spark, capsys):
+    log = spark.range(100).selectExpr("id", "id % 7 AS rec_value", "id AS event_ts")
+    plan = plan_of(sweep_windows(log, range(1, 13), DedupRule(order=("id",))), capsys)
+    assert re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE).count("Sort") == 3
+
+
+@pytest.mark.parametrize("n_rows", [N_ROWS // 4, N_ROWS])
+def test_rows_that_will_be_repeated_get_more_tasks_not_larger_ones(spark, n_rows):
+    rule = DedupRule(order=("id",))
+    log = spark.range(n_rows).selectExpr("id", "id DIV 2 AS rec_value", "id + 3600000 AS event_ts")
+    with setting(spark, ROWS_PER_GROUP, 1000), setting(spark, "spark.sql.shuffle.partitions", 4):
+        assert largest_task(lay_out(timed(log, rule), rule, repeats=5)) < 1500
+
+
 def test_the_join_prunes_its_scans_and_has_a_time_cell_in_its_key(spark, sample_folder, capsys):
     plan = plan_of(joins.join_logs(spark, sample_folder), capsys)
     assert "arrived_ts" not in plan
