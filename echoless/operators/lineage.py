@@ -23,7 +23,7 @@ def trace_duplicates(log: DataFrame, window_ms: int = DEFAULT_WINDOW_MS) -> Data
         "rec_value", F.unix_millis("event_ts").alias("_ms"), F.struct(*ARRIVAL_ORDER).alias("arrival")
     )
     instants = records.groupBy(*on).agg(F.min("arrival").alias("first"), F.count("*").alias("n_copies"))
-    repeated = with_alone(instants, ["rec_value"], rule.before, rule.after).where("NOT _alone OR n_copies > 1")
+    repeated = with_alone(instants, ["rec_value"], rule.before, rule.after, records).where("NOT _alone OR n_copies > 1")
     links = (
         with_sliding_minima(repeated, ["rec_value"], rule.before, rule.after, "first")
         .withColumn("parent", F.least("_least_before", "_least_after"))

@@ -9,6 +9,7 @@ only grow, so the cost is that of sorting.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import chain, pairwise
 from operator import or_
@@ -17,12 +18,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from echoless.functions.time import HOUR_MS, MINUTE_MS, floor_to, time_literal
-from echoless.operators.skew import NO_CROWDS, Crowds
+from echoless.operators.skew import NO_CROWDS, Crowds, crowds_in, draw_sample, estimate_rows
 from echoless.settings import broadcast_rows, sorting_tasks
+from echoless.sources.cache import Cache
 
 STRETCH_MS = 10 * MINUTE_MS
 MAX_STRETCHES = 100_000
 MAX_SPANS = 16
+SHIFTS = (-1, 0, 1)
 
 
 def block_width(before: int, after: int) -> int:
@@ -141,10 +144,20 @@ def nearest_gap(groups: Sequence[str]) -> Column:
     return F.least(F.col("_ms") - F.lag("_ms").over(in_order), F.lead("_ms").over(in_order) - F.col("_ms"))
 
 
-def with_alone(instants: DataFrame, keys: Sequence[str], before: int, after: int) -> DataFrame:
-    """Put instants in time blocks, and add ``_alone``: whether no other is in reach."""
+def with_alone(
+    instants: DataFrame, keys: Sequence[str], before: int, after: int, records: DataFrame | None = None
+) -> DataFrame:
+    """Put instants in time blocks, and add ``_alone``: whether no other is in reach.
+
+    One sample finds the crowded blocks, which are cut up, and the number of tasks that ``with_sliding_minima`` needs.
+    If ``instants`` is costly, pass the ``records`` that it stands for, with the same ``keys`` and ``_ms``, to sample.
+    """
+    with Cache() as cache:
+        sample = cache.keep(draw_sample((instants if records is None else records).select(*keys, "_ms")))
+        dense = replace(crowds_in(sample, [*keys, block_of(before, after)]), columns=(*keys, "_block"))
+        n_sorted = len(SHIFTS) * estimate_rows(sample)
     alone = F.coalesce(nearest_gap([*keys, "_block"]) > max(before, after), F.lit(True))
-    return in_time_blocks(instants, keys, before, after).withColumn("_alone", alone)
+    return in_time_blocks(instants, keys, before, after, dense, n_sorted).withColumn("_alone", alone)
 
 
 def with_sliding_minima(blocks: DataFrame, keys: Sequence[str], before: int, after: int, value: str) -> DataFrame:
@@ -153,9 +166,13 @@ def with_sliding_minima(blocks: DataFrame, keys: Sequence[str], before: int, aft
     The columns are ``_least_before`` and ``_least_after``. ``blocks`` comes from ``with_alone``, and ``after`` must be
     ``before`` or one more. In cells as wide as the reach, either stretch is the rest of the instant's own cell plus a
     part of the neighbouring one. Shifting the neighbours' instants into the cell turns both parts into running minima.
+    A shifted instant takes only its value along, so that the other columns are not sorted three times over.
     """
+    payload = [name for name in blocks.columns if name not in (*keys, "_block", "_ms")]
     shifted = (
-        blocks.withColumn("_shift", F.expr("explode(IF(_alone, array(0), array(-1, 0, 1)))"))
+        blocks.withColumn("_value", F.expr(value))
+        .withColumn("_shift", F.expr(f"explode(IF(_alone, array(0), array{SHIFTS}))"))
+        .withColumns({name: F.when(F.col("_shift") == 0, F.col(name)) for name in payload})
         .withColumn("_at", F.expr(f"_ms + CASE _shift WHEN -1 THEN -{after} WHEN 0 THEN 0 ELSE {before} END"))
         .withColumn("_cell", floor_to("_at", before + 1))
     )
@@ -163,10 +180,11 @@ def with_sliding_minima(blocks: DataFrame, keys: Sequence[str], before: int, aft
     falling = so_far([*keys, "_block", "_cell"], F.desc("_at"), F.desc("_shift"))
 
     def least(shift: int, frame: WindowSpec) -> Column:
-        return F.min(F.expr(f"IF(_shift = {shift}, {value}, NULL)")).over(frame)
+        return F.min(F.expr(f"IF(_shift = {shift}, _value, NULL)")).over(frame)
 
     minima = {
         "_least_before": F.least(least(0, rising), least(1, falling)),
         "_least_after": F.least(least(-1, rising), least(0, falling)),
     }
-    return shifted.withColumns(minima).where("_shift = 0 AND _home").drop("_shift", "_at", "_cell", "_block", "_home")
+    own = shifted.withColumns(minima).where("_shift = 0 AND _home")
+    return own.drop("_value", "_shift", "_at", "_cell", "_block", "_home")

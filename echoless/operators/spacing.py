@@ -28,14 +28,13 @@ def drop_duplicates_of_kept(records: DataFrame, rule: DedupRule = DedupRule()) -
     reach = rule.before
     rows = timed(records, rule)
     payload = [name for name in records.columns if name not in (*rule.keys, *rule.order)]
-    instants = (
-        rows.where("_ms IS NOT NULL")
-        .groupBy("_ms", F.struct(*rule.keys).alias("_key"))
-        .agg(F.min(F.struct(F.struct(*rule.order).alias("_arrival"), *payload)).alias("_first"))
-    )
+    sighted = rows.where("_ms IS NOT NULL")
+    key = F.struct(*rule.keys).alias("_key")
+    first = F.min(F.struct(F.struct(*rule.order).alias("_arrival"), *payload)).alias("_first")
+    instants, sightings = sighted.groupBy("_ms", key).agg(first), sighted.select("_ms", key)
     # Spark sorts by a leading number much faster than by a struct.
-    keys = ["_hash", "_key"]
-    blocks = with_alone(instants.withColumn("_hash", F.xxhash64("_key")), keys, reach, reach)
+    keys, hashed = ["_hash", "_key"], {"_hash": F.xxhash64("_key")}
+    blocks = with_alone(instants.withColumns(hashed), keys, reach, reach, sightings.withColumns(hashed))
     ranked = materialize(
         with_sliding_minima(blocks, keys, reach, reach, "_first._arrival").selectExpr(
             "_key",

@@ -32,6 +32,14 @@ def test_dedup_without_refresh_in_rising_falling_and_random_order(spark):
     assert bag(kept) == Counter(brute_force.kept_without_refresh(records, reach=5 * step))
 
 
+def test_dedup_without_refresh_of_a_busy_id_in_split_blocks(spark, tiny_groups):
+    rng = random.Random(7)
+    ticks = [rng.randrange(-400, 400) for _ in range(300)]
+    records = log_of(*(("busy", tick * 30_000 + rng.choice([-1, 0, 0, 1])) for tick in ticks))
+    kept = drop_duplicates_of_kept(frame(spark, records))
+    assert bag(kept) == Counter(brute_force.kept_without_refresh(records, reach=150_000))
+
+
 def test_dedup_without_refresh_needs_a_symmetric_window(spark):
     with pytest.raises(ValueError):
         drop_duplicates_of_kept(frame(spark, []), DedupRule(window_ms=5))

@@ -12,7 +12,7 @@ from echoless.operators.dedup_reports import sweep_windows
 from echoless.operators.positions import lag_by_group
 from echoless.operators.running import with_running
 from echoless.operators.skew import find_crowds, lookup_join, narrow_to
-from echoless.operators.sliding import Reach
+from echoless.operators.sliding import Reach, with_alone, with_sliding_minima
 from echoless.plans import dedup, delivery, joins
 from echoless.settings import ROWS_PER_GROUP
 from tests.support import bag, run_sql, setting
@@ -117,6 +117,18 @@ def test_rows_that_will_be_repeated_get_more_tasks_not_larger_ones(spark, n_rows
         assert largest_task(lay_out(timed(log, rule), rule, repeats=5)) < 1500
 
 
+@pytest.mark.parametrize("rows_per_id", [2, N_ROWS], ids=["many ids", "one busy id"])
+@pytest.mark.parametrize("n_rows", [N_ROWS // 4, N_ROWS])
+def test_sliding_minima_of_a_denser_log_get_more_tasks_not_larger_ones(spark, n_rows, rows_per_id):
+    step = 6_000_000 // n_rows
+    instants = spark.range(n_rows).selectExpr("id", f"id DIV {rows_per_id} AS key", f"id * {step} AS _ms")
+    least_before = f"greatest(key * {rows_per_id}, id - {5000 // step})"
+    with setting(spark, ROWS_PER_GROUP, 1000), setting(spark, "spark.sql.shuffle.partitions", 4):
+        minima = with_sliding_minima(with_alone(instants, ["key"], 5000, 5000), ["key"], 5000, 5000, "id")
+        assert minima.where(f"_least_before = {least_before}").count() == n_rows
+        assert largest_task(minima) < 5000
+
+
 def test_the_join_prunes_its_scans_and_has_a_time_cell_in_its_key(spark, sample_folder, capsys):
     plan = plan_of(joins.join_logs(spark, sample_folder), capsys)
     assert "arrived_ts" not in plan
